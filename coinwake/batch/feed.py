@@ -5,14 +5,13 @@ from pyspark.sql import DataFrame
 from coinwake.operators.frames import decode_transactions, encode_transactions, incomplete_records
 from coinwake.operators.parsing import rejected_messages
 from coinwake.schemas import QUARANTINED_MESSAGE, TX_RECORD, WIRE_FRAME
-from coinwake.session import spread
 from coinwake.sources.store import AppendTable
 
 
 def quarantine(messages: DataFrame, target: str) -> AppendTable:
     """Add the messages that the parser rejects to a table that can itself be read as a message feed."""
     table = AppendTable(messages.sparkSession, f"{target}/quarantined", QUARANTINED_MESSAGE)
-    table.add_missing(rejected_messages(spread(messages)), ["msg_id"])
+    table.add_missing(rejected_messages(messages), ["msg_id"])
     return table
 
 
@@ -21,7 +20,7 @@ def import_frames(frames: DataFrame, target: str) -> tuple[AppendTable, AppendTa
     frames = frames.where("topic = 'tx'")
     records = AppendTable(frames.sparkSession, f"{target}/records", TX_RECORD)
     unreadable = AppendTable(frames.sparkSession, f"{target}/unreadable", WIRE_FRAME)
-    records.add_missing(decode_transactions(spread(frames)).where("decoded"), ["rec_id"])
+    records.add_missing(decode_transactions(frames).where("decoded"), ["rec_id"])
     imported = records.read().selectExpr("rec_id AS frame_id")
     unreadable.add_missing(frames.join(imported, "frame_id", "left_anti"), ["frame_id"])
     return records, unreadable

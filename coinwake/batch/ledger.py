@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coinwake.operators.parsing import check_messages
 from coinwake.schemas import BOOLEAN, DOUBLE, LONG, QUARANTINED_MESSAGE, STRING, TIMESTAMP, struct
-from coinwake.session import materialize, spread
+from coinwake.session import materialize
 from coinwake.sources.store import AppendTable, KeyedTable
 
 _LATEST = ["tx_index", "relayed_by", "total_input", "is_message", "position"]
@@ -43,7 +43,7 @@ class Ledger:
     def merge_messages(self, messages: DataFrame) -> None:
         """Merge the valid messages and quarantine the others."""
         checked = materialize(
-            check_messages(spread(messages)).selectExpr(
+            check_messages(messages).selectExpr(
                 "* EXCEPT (payload, inputs, outs)", "if(reason IS NULL, NULL, payload) AS payload"
             )
         )

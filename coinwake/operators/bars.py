@@ -32,7 +32,6 @@ BAR = struct(CANDLE, advances=LONG, declines=LONG, gains=DOUBLE, losses=DOUBLE)
 
 # A tick is a bar of its own, so ticks, parts of a window and shorter windows all merge in the same way.
 _TICK_AS_BAR = [
-    "struct(event_time, rec_id) AS place",
     *(f"price AS {name}" for name in ("open", "high", "low", "close", "volume")),
     "1L AS ticks",
     *("0L AS advances", "0L AS declines", "0D AS gains", "0D AS losses"),
@@ -67,7 +66,8 @@ def to_ticks(records: DataFrame, window: float = TREND_WINDOW, series: Column |
 
 def candles(ticks: DataFrame) -> DataFrame:
     """Return the open, high, low, close, volume and tick count of every window, in one aggregation."""
-    return ticks.selectExpr(*BAR_KEY, *_TICK_AS_BAR).groupBy(*BAR_KEY).agg(*map(F.expr, _MERGED_CANDLE))
+    parts = ticks.selectExpr(*BAR_KEY, "struct(event_time, rec_id) AS place", *_TICK_AS_BAR)
+    return parts.groupBy(*BAR_KEY).agg(*map(F.expr, _MERGED_CANDLE))
 
 
 def roll_up(short: DataFrame, lengths: Sequence[int]) -> DataFrame:
@@ -92,14 +92,17 @@ def bars(ticks: DataFrame, max_group: int = MAX_TICKS_PER_GROUP) -> DataFrame:
     window are folded again.
     """
     if ticks.groupBy(*BAR_KEY).count().where(f"count > {max_group}").isEmpty():
-        parts = ticks.selectExpr(*BAR_KEY, *_TICK_AS_BAR)
-    else:
-        sliced = slice_by_range(ticks, BAR_KEY, ["event_time", "rec_id"])
-        parts = _fold(sliced.selectExpr(*BAR_KEY, SLICE, *_TICK_AS_BAR), [*BAR_KEY, SLICE])
-    return _fold(parts, BAR_KEY).select(*BAR.names)
+        return _fold_ticks(ticks, BAR_KEY)
+    parts = _fold_ticks(slice_by_range(ticks, BAR_KEY, ["event_time", "rec_id"]), [*BAR_KEY, SLICE])
+    change = f"open - lag(close) OVER (PARTITION BY {', '.join(BAR_KEY)} ORDER BY {SLICE})"
+    return _merge(parts.selectExpr("*", f"{change} AS change", f"{SLICE} AS place"), BAR_KEY)
 
 
-def _fold(parts: DataFrame, group: Sequence[str]) -> DataFrame:
-    change = f"open - lag(close) OVER (PARTITION BY {', '.join(group)} ORDER BY place.event_time, place.rec_id)"
-    merged = [*_MERGED_CANDLE, *_MERGED_MOVES, "min(place) AS place"]
-    return parts.withColumn("change", F.expr(change)).groupBy(*group).agg(*map(F.expr, merged))
+def _fold_ticks(ticks: DataFrame, group: Sequence[str]) -> DataFrame:
+    in_order = f"OVER (PARTITION BY {', '.join(group)} ORDER BY event_time, rec_id)"
+    moves = ticks.selectExpr("*", f"price - lag(price) {in_order} AS change", f"row_number() {in_order} AS place")
+    return _merge(moves.selectExpr(*group, "change", "place", *_TICK_AS_BAR), group)
+
+
+def _merge(parts: DataFrame, group: Sequence[str]) -> DataFrame:
+    return parts.groupBy(*group).agg(*map(F.expr, [*_MERGED_CANDLE, *_MERGED_MOVES]))

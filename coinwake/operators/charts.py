@@ -11,11 +11,12 @@ from coinwake.schemas import BINARY, DOUBLE, LONG, STRING, struct
 # Each chart and the trend column that it shows.
 CHARTS = {"ad": "ad_line", "rsi": "rsi", "adx": "adx"}
 
-CHART_POINT = struct(window_key=BINARY, value_text=STRING)
+CHART_POINT = struct(window_key=BINARY, value_text=STRING, chart=STRING)
+TREND_FRAME = struct(window_key=BINARY, value_bytes=BINARY)
 
 # The published trend record, in field order: 23 doubles and the tick count.
-_TREND_DOUBLES = """open close volume mean high low advances declines ad_line gains losses window_rsi
-    avg_gain avg_loss rsi up_sum down_sum range_sum atr plus_di minus_di dx adx""".split()
+_TREND_DOUBLES = """open close volume mean high low advances declines unchanged ad_line gains losses window_rsi
+    avg_gain avg_loss rsi avg_up avg_down atr plus_di minus_di dx adx""".split()
 WIRE_TREND = struct(**dict.fromkeys(_TREND_DOUBLES, DOUBLE), ticks=LONG)
 TREND_SCHEMA_ID = 2
 
@@ -36,7 +37,8 @@ def encode_trends(trends: DataFrame, schema_id: int = TREND_SCHEMA_ID) -> DataFr
     """Return each window's whole trend record as a frame. What is still warming up is 0.0."""
     doubles = ", ".join(f"double(coalesce({name}, 0)) AS {name}" for name in _TREND_DOUBLES)
     value = to_tagged_avro(F.expr(f"struct({doubles}, ticks)"), schema_id)
-    complete = with_window_rsi(trends).selectExpr("*", "volume / ticks AS mean")
+    directional = (f"CASE WHEN dx IS NOT NULL THEN levels.{move} END AS avg_{move}" for move in ("up", "down"))
+    complete = with_window_rsi(trends).selectExpr("*", "volume / ticks AS mean", *directional)
     return complete.select(_window_key(), value.alias("value_bytes"))
 
 

@@ -1,55 +1,45 @@
 """The advance/decline line, RSI and ADX of series of bars.
 
-RSI and ADX follow J. Welles Wilder, "New Concepts in Technical Trading Systems" (1978). His smoothed sum
-of a quantity starts as the plain sum of its first ``periods`` values; from then on it decays by
-``1 - 1/periods`` per bar and takes in the new value. That recurrence is linear, so it is computed here as
-a weighted running sum within slices of a series plus the decayed remainder of the slices before. No task
-walks a whole series, and the result differs from the step-by-step one only by floating-point error.
+The indicators are recurrences, yet no task walks a whole series. A series is cut into stretches of a
+bounded number of bars. The advance/decline line of a stretch starts from the total of those before it.
+Wilder's averages forget their past, so a stretch first runs through the last bars of the one before: so
+many that nothing older can still show in a double.
 """
 
-import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinwake.operators.bars import BAR, TREND_WINDOW, bars
-from coinwake.operators.ordered import SLICE, WINDOWS_PER_SLICE, previous, scan_slices, slice_by_time, total
+from coinwake.functions.wilder import LEVELS, add_levels, memory
+from coinwake.operators.bars import BAR, BAR_KEY, TREND_WINDOW, bars
+from coinwake.operators.ordered import SLICE, scan_windows, slice_by_time, total
 from coinwake.schemas import DOUBLE, LONG, struct
 from coinwake.session import materialize
 
 PERIODS = 14
 
-# What a series has to remember besides its last bar. ``position`` counts its bars from 1.
-STATE = struct(
-    position=LONG,
-    ad_line=LONG,
-    gain_sum=DOUBLE,
-    loss_sum=DOUBLE,
-    up_sum=DOUBLE,
-    down_sum=DOUBLE,
-    range_sum=DOUBLE,
-    dx_sum=DOUBLE,
-)
+_LEVELS = struct(**dict.fromkeys(LEVELS, DOUBLE))
+# ``position`` counts a series' bars from 1. With ``ad_line`` and ``levels`` it is all that the next bar needs.
+_PLACED_BAR = struct(BAR, position=LONG, ad_line=LONG)
 TREND = struct(
-    BAR,
-    **{field.name: field.dataType for field in STATE},
-    **dict.fromkeys(["avg_gain", "avg_loss", "rsi", "atr", "plus_di", "minus_di", "dx", "adx"], DOUBLE),
+    _PLACED_BAR,
+    levels=_LEVELS,
+    **dict.fromkeys(["avg_gain", "avg_loss", "rsi", "prior_rsi", "atr", "plus_di", "minus_di", "dx", "adx"], DOUBLE),
 )
 
-# What each bar adds to the smoothed sums. A series' first bar has no ``prior`` and adds nothing.
-_MOVES = {
-    "gain_sum": "greatest(close - prior.close, 0)",
-    "loss_sum": "greatest(prior.close - close, 0)",
-    "up_sum": "if(high - prior.high > greatest(prior.low - low, 0), high - prior.high, 0)",
-    "down_sum": "if(prior.low - low > greatest(high - prior.high, 0), prior.low - low, 0)",
-    "range_sum": "if(prior IS NULL, 0, greatest(high, prior.close) - least(low, prior.close))",
-}
-_WITHIN_SLICE = f"PARTITION BY series_key, {SLICE} ORDER BY window_start ROWS UNBOUNDED PRECEDING"
-
+# What a bar adds to each of the averages, given the bar before it as ``prior``.
+_MOVES = """struct(
+    greatest(close - prior.close, 0) AS gain,
+    greatest(prior.close - close, 0) AS loss,
+    if(high - prior.high > greatest(prior.low - low, 0), high - prior.high, 0) AS up,
+    if(prior.low - low > greatest(high - prior.high, 0), prior.low - low, 0) AS down,
+    greatest(high, prior.close) - least(low, prior.close) AS range,
+    0D AS dx)"""
+_AT_REST = "struct(" + ", ".join(f"0D AS {name}" for name in LEVELS) + ")"
 
-def percent(part: str, whole: str, if_zero: int) -> str:
-    """SQL for ``part`` as a percentage of ``whole``: exactly 100 if they are equal, ``if_zero`` for 0 of 0."""
-    return f"CASE WHEN {whole} = 0 THEN {if_zero} WHEN {part} = {whole} THEN 100 ELSE 100 * ({part}) / ({whole}) END"
+# A stretch is this many times as long as its run-up.
+_STRETCH_FACTOR = 4
 
 
 def trends(ticks: DataFrame, window: float = TREND_WINDOW, periods: int = PERIODS) -> DataFrame:
@@ -57,6 +47,12 @@ def trends(ticks: DataFrame, window: float = TREND_WINDOW, periods: int = PERIOD
     return indicators(materialize(bars(ticks)), window, periods)
 
 
+def advance_decline(ticks: DataFrame, window: float = TREND_WINDOW) -> DataFrame:
+    """Return each window's rises and falls, their difference ``ad_net`` and its running total ``ad_line``."""
+    moves = bars(ticks).selectExpr(*BAR_KEY, "advances", "declines", "advances - declines AS ad_net")
+    return scan_windows(materialize(moves), ["series_key"], "window_start", window, ad_line=total("ad_net"))
+
+
 def indicators(
     series: DataFrame, window: float = TREND_WINDOW, periods: int = PERIODS, resume_from: DataFrame | None = None
 ) -> DataFrame:
@@ -64,88 +60,77 @@ def indicators(
 
     RSI and the directional indicators are null until ``periods`` changes have been seen, and ADX until
     ``periods`` values of DX have. ``resume_from`` may hold one earlier result row per series, from which
-    that series goes on instead of starting afresh. The inputs are read several times.
+    that series goes on instead of starting afresh. The inputs are read twice.
     """
     if periods < 2:
         raise ValueError(f"smoothing needs at least 2 periods, got {periods}")
-    rows = series.select(*BAR.names, F.lit(None).cast(STATE).alias("resumed"))
-    if resume_from is not None:
-        rows = rows.unionByName(resume_from.select(*BAR.names, F.struct(*STATE.names).alias("resumed")))
-
-    # Short periods decay fast and need short slices to keep the weights within the range of a double.
-    slice_length = min(WINDOWS_PER_SLICE, 128 * periods)
-    rows = scan_slices(
-        slice_by_time(rows, "window_start", window, slice_length),
-        ["series_key"],
-        ["window_start"],
-        position=total("coalesce(resumed.position, 1)"),
-        ad_line=total("coalesce(resumed.ad_line, advances - declines)"),
-        prior=previous("struct(high, low, close)"),
-    ).selectExpr("*", f"min(position) OVER ({_WITHIN_SLICE}) AS first_position")
-
-    rows = _smoothed_sums(rows, _MOVES, periods + 1, periods, slice_length)
-    warmed_up = {
-        "avg_gain": f"gain_sum / {periods}",
-        "avg_loss": f"loss_sum / {periods}",
-        "rsi": percent("gain_sum", "gain_sum + loss_sum", 50),
-        "atr": f"range_sum / {periods}",
-        "plus_di": percent("up_sum", "range_sum", 0),
-        "minus_di": percent("down_sum", "range_sum", 0),
-        "dx": percent("abs(up_sum - down_sum)", "up_sum + down_sum", 0),
-    }
-    rows = rows.selectExpr(
-        "*", *(f"CASE WHEN position > {periods} THEN {value} END AS {name}" for name, value in warmed_up.items())
-    )
-    return (
-        _smoothed_sums(rows, {"dx_sum": "coalesce(dx, 0)"}, 2 * periods, periods, slice_length)
-        .where("resumed IS NULL")
-        .withColumn("adx", F.expr(f"CASE WHEN position >= {2 * periods} THEN least(dx_sum / {periods}, 100) END"))
-        .select(*TREND.names)
+    rows = series.selectExpr(
+        *BAR.names, "1L AS step", "advances - declines AS net", f"{_AT_REST} AS levels", "true AS wanted"
     )
+    if resume_from is not None:
+        rows = rows.union(resume_from.selectExpr(*BAR.names, "position", "ad_line", "levels", "false"))
 
-
-def _smoothed_sums(
-    rows: DataFrame, values: dict[str, str], seeded_at: int, periods: int, slice_length: int
-) -> DataFrame:
-    """Add the smoothed sum of each value; the sums begin to decay after the bar at position ``seeded_at``."""
-    decay = 1 - 1 / periods
-    # A power of two scales exactly, and this one keeps every weight at or below 1.
-    scale = 2.0 ** math.floor(slice_length * math.log2(decay))
-    # Past this many bars the decay is exactly 0 as a double, so older slices have nothing left to add.
-    horizon = math.ceil(math.log(math.ulp(0.0), decay)) + seeded_at + 2 * slice_length
-
-    aged = rows.selectExpr(
+    so_far = "OVER (PARTITION BY series_key, stretch ORDER BY window_start)"
+    placed = _stretches(slice_by_time(rows, "window_start", window), memory(periods)).selectExpr(
         "*",
-        f"greatest(position - {seeded_at}, 0) AS age",
-        f"pow({decay}D, greatest(first_position, {seeded_at}) - greatest(position, {seeded_at})) AS growth",
+        f"first(steps_before) {so_far} + sum(step) {so_far} AS position",
+        f"first(net_before) {so_far} + sum(net) {so_far} AS ad_line",
+        f"lag(struct(high, low, close)) {so_far} AS prior",
     )
-    terms = {name: f"coalesce(resumed.{name}, {value}) * (growth * {scale}D)" for name, value in values.items()}
-
-    closing = ", ".join(f"sum({term}) / (max(growth) * {scale}D) AS {name}" for name, term in terms.items())
-    earlier = f"PARTITION BY series_key ORDER BY start RANGE BETWEEN {horizon} PRECEDING AND 1 PRECEDING"
-    remainders = ", ".join(
-        f"aggregate(earlier, 0D, (rest, s) -> rest + s.{name} * pow({decay}D, first_age - s.age)) AS {name}"
-        for name in values
+    moves = placed.sortWithinPartitions("series_key", "stretch", "window_start").selectExpr(
+        *_PLACED_BAR.names,
+        "wanted AND stretch = own_stretch AS wanted",
+        "if(prior IS NULL, 0, position - 1) AS changes",
+        f"if(prior IS NULL, levels, {_MOVES}) AS moves",
     )
-    inheritances = (
-        aged.groupBy("series_key", SLICE)
-        .agg(
-            F.expr("min(position) AS start"),
-            F.expr("min(age) AS first_age"),
-            F.expr(f"struct(max(age) AS age, {closing}) AS closing"),
-        )
-        .selectExpr("*", f"collect_list(closing) OVER ({earlier}) AS earlier")
-        .selectExpr("series_key", SLICE, f"struct({remainders}) AS inherited")
-    )
-    sums = (
-        f"sum({term}) OVER ({_WITHIN_SLICE}) / (growth * {scale}D) + inherited.{name} / growth AS {name}"
-        for name, term in terms.items()
-    )
-    return aged.join(inheritances, ["series_key", SLICE], "left").selectExpr(*rows.columns, *sums)
+    layout = struct(moves.drop("moves").schema, before=_LEVELS, levels=_LEVELS)
+    smoothed = moves.mapInArrow(partial(add_levels, periods=periods), layout)
+    return smoothed.where("wanted").selectExpr(*_PLACED_BAR.names, "levels", *_readings(periods))
 
 
 def with_window_rsi(series: DataFrame) -> DataFrame:
     """Add to bars the RSI of the moves inside their own window and the number of ticks that did not move."""
     return series.selectExpr(
-        "*", "ticks - 1 - advances - declines AS unchanged", f"{percent('gains', 'gains + losses', 50)} AS window_rsi"
+        "*", "ticks - 1 - advances - declines AS unchanged", f"{_percent('gains', 'gains + losses', 50)} AS window_rsi"
+    )
+
+
+def _stretches(sliced: DataFrame, run_up: int) -> DataFrame:
+    """Put each slice of bars into its stretch and, near the end of that, also into the run-up of the next."""
+    length = _STRETCH_FACTOR * run_up
+    so_far = f"OVER (PARTITION BY series_key ORDER BY {SLICE})"
+    offsets = (
+        sliced.groupBy("series_key", SLICE)
+        .agg(*map(F.expr, ("count(*) AS bars", "sum(step) AS steps", "sum(net) AS net")))
+        .selectExpr(
+            "series_key",
+            SLICE,
+            f"sum(steps) {so_far} - steps AS steps_before",
+            f"sum(net) {so_far} - net AS net_before",
+            f"(sum(bars) {so_far} - bars) div {length} AS own_stretch",
+            f"(sum(bars) {so_far} + {run_up}) div {length} AS last_stretch",
+        )
     )
+    stretches = "explode(sequence(own_stretch, last_stretch)) AS stretch"
+    return sliced.join(offsets, ["series_key", SLICE]).selectExpr("*", stretches)
+
+
+def _readings(periods: int) -> list[str]:
+    """SQL for each indicator, from the position at which it is first defined."""
+    readings = {
+        "avg_gain": (periods + 1, "levels.gain"),
+        "avg_loss": (periods + 1, "levels.loss"),
+        "rsi": (periods + 1, _percent("levels.gain", "levels.gain + levels.loss", 50)),
+        "prior_rsi": (periods + 2, _percent("before.gain", "before.gain + before.loss", 50)),
+        "atr": (periods + 1, "levels.range"),
+        "plus_di": (periods + 1, _percent("levels.up", "levels.range", 0)),
+        "minus_di": (periods + 1, _percent("levels.down", "levels.range", 0)),
+        "dx": (periods + 1, _percent("abs(levels.up - levels.down)", "levels.up + levels.down", 0)),
+        "adx": (2 * periods, "least(levels.dx, 100)"),
+    }
+    return [f"CASE WHEN position >= {first} THEN {value} END AS {name}" for name, (first, value) in readings.items()]
+
+
+def _percent(part: str, whole: str, if_zero: int) -> str:
+    """SQL for ``part`` as a percentage of ``whole``: exactly 100 if they are equal, ``if_zero`` for 0 of 0."""
+    return f"CASE WHEN {whole} = 0 THEN {if_zero} WHEN {part} = {whole} THEN 100 ELSE 100 * ({part}) / ({whole}) END"

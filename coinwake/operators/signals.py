@@ -19,18 +19,14 @@ ZONE_CHANGE = struct(
 )
 
 
-def zone_changes(
-    trends: DataFrame, window: float = TREND_WINDOW, low: float = RSI_LOW, high: float = RSI_HIGH
-) -> DataFrame:
+def zone_changes(trends: DataFrame, low: float = RSI_LOW, high: float = RSI_HIGH) -> DataFrame:
     """Return the windows in which the RSI enters another zone. A series is neutral until it has an RSI."""
-    zone = f"CASE WHEN rsi > {high} THEN 'high' WHEN rsi < {low} THEN 'low' ELSE 'neutral' END"
-    zoned = trends.selectExpr(*BAR_KEY, "rsi", "close", f"{zone} AS to_zone")
-    return (
-        scan_windows(zoned, ["series_key"], "window_start", window, from_zone=previous("to_zone"))
-        .fillna({"from_zone": "neutral"})
-        .where("from_zone != to_zone")
-        .select(*ZONE_CHANGE.names)
-    )
+
+    def zone(rsi: str) -> str:
+        return f"CASE WHEN {rsi} > {high} THEN 'high' WHEN {rsi} < {low} THEN 'low' ELSE 'neutral' END"
+
+    zoned = trends.selectExpr("*", f"{zone('prior_rsi')} AS from_zone", f"{zone('rsi')} AS to_zone")
+    return zoned.where("from_zone != to_zone").select(*ZONE_CHANGE.names)
 
 
 def strong_episodes(trends: DataFrame, window: float = TREND_WINDOW, threshold: float = STRONG_ADX) -> DataFrame:

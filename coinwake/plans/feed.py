@@ -7,12 +7,16 @@ from coinwake.batch.ledger import Ledger
 from coinwake.operators.feed_quality import lateness_report, outages, record_problems, schema_profile
 from coinwake.operators.parsing import input_rows, output_rows, parse_transactions
 from coinwake.plans.running import run_to_end
-from coinwake.session import scratch_path, spread
+from coinwake.session import scratch_path
 from coinwake.sources.tables import DataFolder
 from coinwake.streaming.ingest import BlockSplitJob, FeedHealthJob, LandingJob, ParsingJob
 from coinwake.streaming.ledger import DedupeJob
 
 
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DataFolder(spark, data_dir).read("raw_messages", spread=True)
+
+
 def land_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as the landing job stored it, character for character."""
     return run_to_end(LandingJob, spark, data_dir, "raw_messages").landed.read()
@@ -20,24 +24,24 @@ def land_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scalar columns of the typed record that the parsing job wrote for each valid message."""
-    records = run_to_end(ParsingJob, spark, data_dir, "raw_messages").parsed.read()
+    records = run_to_end(ParsingJob, spark, data_dir, "raw_messages", spread=True).parsed.read()
     return records.drop("inputs", "outs").withColumnRenamed("rec_id", "msg_id")
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that the parser rejects, with a reason, as kept for inspection and replay."""
-    return quarantine(DataFolder(spark, data_dir).read("raw_messages"), scratch_path(spark, "quarantine")).read()
+    return quarantine(_messages(spark, data_dir), scratch_path(spark, "quarantine")).read()
 
 
 def parse_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each input of each valid message, with its amount in coins."""
-    records = parse_transactions(spread(DataFolder(spark, data_dir).read("raw_messages")))
+    records = parse_transactions(_messages(spark, data_dir))
     return input_rows(records).withColumnRenamed("rec_id", "msg_id")
 
 
 def parse_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each output of each valid message, with its amount in coins."""
-    records = parse_transactions(spread(DataFolder(spark, data_dir).read("raw_messages")))
+    records = parse_transactions(_messages(spark, data_dir))
     return output_rows(records).withColumnRenamed("rec_id", "msg_id")
 
 
@@ -51,7 +55,7 @@ def merge_feed_into_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per hash, after the raw feed is merged into a ledger made from the typed records."""
     data, ledger = DataFolder(spark, data_dir), Ledger(spark, scratch_path(spark, "ledger"))
     ledger.merge_records(data.read("tx_records"))
-    ledger.merge_messages(data.read("raw_messages"))
+    ledger.merge_messages(data.read("raw_messages", spread=True))
     return ledger.read()
 
 
@@ -68,7 +72,7 @@ def validate_tx_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages, bytes and rejected share of each minute of the raw feed."""
-    return run_to_end(FeedHealthJob, spark, data_dir, "raw_messages").table.read()
+    return run_to_end(FeedHealthJob, spark, data_dir, "raw_messages", spread=True).table.read()
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +82,7 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON paths and value kinds in the raw feed and when they occur, which shows drift."""
-    return schema_profile(spread(DataFolder(spark, data_dir).read("raw_messages")))
+    return schema_profile(_messages(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def _run(spark: SparkSession, data_dir: str, consumers: Sequence[str]) -> Flow:
 
 def feed_to_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size category and alert severity of every message that is landed, parsed and routed."""
-    routed = _run(spark, data_dir, ["routing"]).routing.routes.read()
+    routed = _run(spark, data_dir, ["routing"]).routing.routed.read()
     return routed.selectExpr("rec_id AS msg_id", "tx_hash", "total_input", "category").withColumn(
         "severity", severity(F.col("total_input"))
     )

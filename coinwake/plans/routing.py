@@ -7,14 +7,14 @@ from coinwake.operators.alerts import hourly_digest
 from coinwake.operators.parsing import parse_transactions
 from coinwake.operators.routing import category_totals, route_by_rules
 from coinwake.plans.running import run_to_end
-from coinwake.session import scratch_path, spread
+from coinwake.session import scratch_path
 from coinwake.sources.tables import DataFolder
 from coinwake.streaming.routing import AlertBurstJob, AlertJob, CategoryVolumeJob, MovingVolumeJob, RoutingJob
 
 
 def route_by_size_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in the six tables that the routing job wrote, with the category of each."""
-    routed = run_to_end(RoutingJob, spark, data_dir, "tx_records").routes.read()
+    routed = run_to_end(RoutingJob, spark, data_dir, "tx_records").routed.read()
     return routed.select("rec_id", "category", "event_time", "tx_hash", "total_input")
 
 
@@ -26,7 +26,8 @@ def size_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def size_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records, coins and fees of each size category, over the typed records and the raw feed together."""
     data = DataFolder(spark, data_dir)
-    return category_totals(data.read("tx_records").unionByName(parse_transactions(spread(data.read("raw_messages")))))
+    parsed = parse_transactions(data.read("raw_messages", spread=True))
+    return category_totals(data.read("tx_records").unionByName(parsed))
 
 
 def route_by_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:

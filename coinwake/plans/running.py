@@ -1,18 +1,16 @@
 """Running a job over a data folder, for the queries that return a job's output."""
 
-from typing import TypeVar
-
 from pyspark.sql import SparkSession
 
 from coinwake.session import scratch_path
 from coinwake.sources.tables import DataFolder
 from coinwake.streaming.job import StreamJob
 
-Job = TypeVar("Job", bound=StreamJob)
-
 
-def run_to_end(job: type[Job], spark: SparkSession, data_dir: str, *tables: str) -> Job:
+def run_to_end[Job: StreamJob](
+    job: type[Job], spark: SparkSession, data_dir: str, *tables: str, spread: bool = False
+) -> Job:
     """Stream the named tables through a stream job, from a clean start to the end of the input."""
     root = scratch_path(spark, job.__name__)
-    streams = map(DataFolder(spark, data_dir).stream, tables)
+    streams = (DataFolder(spark, data_dir).stream(table, spread) for table in tables)
     return job(*streams, f"{root}/output").drain(f"{root}/checkpoint")

@@ -7,7 +7,7 @@ from coinwake.batch.backfill import restate_trends, write_rollups
 from coinwake.functions.times import interval
 from coinwake.operators.bars import TREND_WINDOW, candles, to_ticks
 from coinwake.operators.charts import decode_points
-from coinwake.operators.indicators import trends
+from coinwake.operators.indicators import advance_decline, trends
 from coinwake.operators.signals import alerts_in_context, strong_episodes
 from coinwake.plans.running import run_to_end
 from coinwake.session import materialize, scratch_path
@@ -58,9 +58,7 @@ def trend_window_fold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_advance_decline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running balance of rising over falling ticks through the stored history."""
-    return _history(spark, data_dir).selectExpr(
-        "window_start", "advances", "declines", "advances - declines AS ad_net", "ad_line"
-    )
+    return advance_decline(to_ticks(_records(spark, data_dir))).drop("series_key")
 
 
 def trend_rsi(spark: SparkSession, data_dir: str) -> DataFrame:

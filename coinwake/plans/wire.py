@@ -27,7 +27,8 @@ def encode_link_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_tx_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every archived transaction frame, whether it could be imported and a digest of its record."""
-    records, unreadable = import_frames(DataFolder(spark, data_dir).read("wire_frames"), scratch_path(spark, "import"))
+    frames = DataFolder(spark, data_dir).read("wire_frames", spread=True)
+    records, unreadable = import_frames(frames, scratch_path(spark, "import"))
     digests = records.read().selectExpr(
         "rec_id AS frame_id",
         "true AS decoded",

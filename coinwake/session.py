@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,9 +17,8 @@ _temporary_steps: ContextVar[list[str] | None] = ContextVar("temporary_steps", d
 
 
 def build_session(name: str = "coinwake") -> SparkSession:
-    """Return a session in UTC; master and resources come from ``spark-submit`` or Spark's defaults."""
-    settings = {"spark.sql.session.timeZone": "UTC", "spark.python.sql.dataFrameDebugging.enabled": "false"}
-    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    """Return the running session or a new one; master and resources come from ``spark-submit``."""
+    return SparkSession.builder.appName(name).getOrCreate()
 
 
 @contextmanager
@@ -76,6 +75,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return saved
 
 
+def materialize_measured(rows: DataFrame, *measures: str) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """Return ``materialize(rows)`` and the values of some SQL aggregates, taken as the rows are written."""
+    observation = Observation()
+    named = {f"measure_{place}": measure for place, measure in enumerate(measures)}
+    saved = materialize(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in named.items())))
+    values = observation.get
+    return saved, *(values[name] for name in named)
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """Remove, when the block ends, the folders that ``materialize`` has made inside it."""
@@ -89,12 +97,6 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
         FileSystem(spark, path).remove(path)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; a large scan is left as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """Return a frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

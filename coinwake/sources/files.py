@@ -1,4 +1,4 @@
-"""The few folder operations that the output tables need, on whatever file system a path names."""
+"""The few folder operations that logs and tables need, on whatever file system a path names."""
 
 from pyspark.sql import SparkSession
 
@@ -10,10 +10,27 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether this is the operating system's own file tree."""
+        return self._system.getUri().getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         """Tell whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Tell whether there is a folder at ``path``."""
+        return self._system.isDirectory(self._path(path))
+
+    def size(self, path: str) -> int:
+        """Return the number of bytes in or below ``path``, 0 if there is nothing."""
+        return self._system.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
+
+    def matches(self, pattern: str) -> bool:
+        """Tell whether any path fits a glob pattern."""
+        return bool(self._system.globStatus(self._path(pattern)))
+
     def partition_values(self, folder: str, column: str) -> list[str]:
         """List the values of the ``column=value`` folders directly inside ``folder``."""
         found = self._system.globStatus(self._path(f"{folder}/{column}=*")) or []

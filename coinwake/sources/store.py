@@ -1,4 +1,4 @@
-"""Output tables on plain Parquet folders.
+"""Parquet tables for the writes that Spark's file sink cannot do: upserts, and appends from batch code.
 
 A table grows by numbered batches, counted from 0. Each batch is written to a hidden staging folder and
 then renamed to ``batch=<number>``, so readers see all of it or none, and committing a number again does
@@ -7,9 +7,8 @@ never changed or deleted. A table has one writer, and its file system must renam
 """
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,12 +17,12 @@ from pyspark.sql.types import StructType
 from coinwake.schemas import BOOLEAN, LONG, struct
 from coinwake.session import empty_frame, session_defaults, value_range
 from coinwake.sources.files import FileSystem
-from coinwake.sources.tables import stream_parquet
+from coinwake.sources.logs import Log
 
 BATCH = "batch"
 DELETED = "deleted"
 
-_WRITE_DEFAULTS = {
+WRITE_DEFAULTS = {
     # Spark's default form of timestamps carries no statistics, so time ranges could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task that may keep a few files open need not sort its rows by partition.
@@ -31,12 +30,11 @@ _WRITE_DEFAULTS = {
 }
 
 
-def stage(rows: DataFrame, root: str, partition_by: Sequence[str], file_format: str = "parquet") -> str:
+def _stage(rows: DataFrame, root: str, partition_by: Sequence[str]) -> str:
     """Write rows to a new hidden folder below ``root`` and return its path."""
     path = f"{root}/_staging/{uuid.uuid4().hex}"
-    compression = "zstd" if file_format == "parquet" else "none"
-    with session_defaults(rows.sparkSession, _WRITE_DEFAULTS):
-        rows.write.partitionBy(*partition_by).save(path, file_format, compression=compression)
+    with session_defaults(rows.sparkSession, WRITE_DEFAULTS):
+        rows.write.partitionBy(*partition_by).parquet(path)
     return path
 
 
@@ -44,25 +42,17 @@ def _join_on(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Semi- or anti-join on all columns of ``keys``, with null equal to null."""
     names = keys.columns
     other = keys.toDF(*(f"other_{name}" for name in names))
-    return rows.join(other, [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in names], how)
+    return rows.join(other, F.expr(" AND ".join(f"{name} <=> other_{name}" for name in names)), how)
 
 
 class AppendTable:
     """A table whose content is the rows of all its batches. Any Parquet reader can read its folder."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
-        self.file_format = file_format
         self._stored_schema = schema
         self._files = FileSystem(spark, path)
 
@@ -80,62 +70,62 @@ class AppendTable:
 
     def commit(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows as the given batch, unless that batch is already there."""
-        if not self.holds(batch_id):
-            self.publish(self._stage(rows), batch_id)
-
-    def publish(self, staged: str, batch_id: int) -> None:
-        """Commit a staged folder as the given batch."""
         if batch_id and not self.holds(batch_id - 1):
             raise ValueError(f"{self.path} lacks batch {batch_id - 1}: it does not belong to this checkpoint")
-        self._files.publish(staged, self.folder(batch_id))
+        self._write_once(rows, self.folder(batch_id))
 
     def add_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add, as the next batch, the rows whose key the table does not hold yet."""
         batch_id = self.next_batch()
-        self.commit(_join_on(rows, self.read(batch_id).select(*key), "left_anti"), batch_id)
+        self.commit(_join_on(rows, self.read(batch_id).select(*key), "left_anti") if batch_id else rows, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the content as it was before the given batch, by default as it is now."""
-        return self._load(self.path, range(self._stop(before))).select(*self.schema.names)
+        batches = self.next_batch() if before is None else before
+        return self._content(self._scan(batches), batches)
 
     def batch(self, batch_id: int) -> DataFrame:
         """Return the rows that one batch wrote."""
-        return self._load(self.path, [batch_id]).select(*self.schema.names)
+        return self._content(self._load(self.path, [batch_id]), 1)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Follow the rows as they are committed."""
-        return stream_parquet(self.spark, self.path, self._stored_schema, files_per_batch)
+    def stream(self) -> DataFrame:
+        """Follow the rows of an unpartitioned table as they are committed."""
+        return Log(self.spark, self.path, self._stored_schema).stream()
 
-    def _stop(self, before: int | None) -> int:
-        return self.next_batch() if before is None else before
+    def _write_once(self, rows: DataFrame, folder: str) -> None:
+        if not self._files.exists(folder):
+            self._files.publish(_stage(rows.select(*self._stored_schema.names), self.path, self.partition_by), folder)
 
-    def _stage(self, rows: DataFrame) -> str:
-        return stage(rows.select(*self._stored_schema.names), self.path, self.partition_by, self.file_format)
+    def _scan(self, batches: int) -> DataFrame:
+        return self._load(self.path, range(batches))
+
+    def _content(self, stored: DataFrame, batches: int) -> DataFrame:
+        return stored.select(*self.schema.names)
 
     def _load(self, root: str, batch_ids: Iterable[int]) -> DataFrame:
         schema = struct(self._stored_schema, **{BATCH: LONG})
         folders = [f"{root}/{BATCH}={batch_id}" for batch_id in batch_ids]
         if not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.load(folders, self.file_format, schema, basePath=root)
+        return self.spark.read.load(folders, "parquet", schema, basePath=root)
 
 
 class HistoryTable(AppendTable):
     """An append table that its job looks earlier rows up in, batch after batch.
 
     To keep such reads from opening ever more small files, every ``fan_in`` batches are also written as
-    one run, every ``fan_in`` runs as a longer one, and so on. A read takes the longest runs that fit.
+    one compacted folder, every ``fan_in`` of those as a larger one, and so on.
     """
 
     fan_in = 16
 
-    def publish(self, staged: str, batch_id: int) -> None:
-        self._write_runs(batch_id)
-        super().publish(staged, batch_id)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        stop = self._stop(before)
-        return self._content(self._scan(stop), stop)
+    def commit(self, rows: DataFrame, batch_id: int) -> None:
+        span = self.fan_in
+        while batch_id and batch_id % span == 0:
+            parts = self._load_spans(span // self.fan_in, batch_id - span, batch_id)
+            self._write_once(self._condense(parts), f"{self._root(span)}/{BATCH}={batch_id - 1}")
+            span *= self.fan_in
+        super().commit(rows, batch_id)
 
     def lookup(self, keys: DataFrame, before: int) -> DataFrame:
         """Return the rows, as of before the given batch, that agree with some row of ``keys``.
@@ -150,43 +140,32 @@ class HistoryTable(AppendTable):
             rows = _join_on(rows.where(in_range), keys.distinct(), "left_semi")
         return self._content(rows, before)
 
-    def _content(self, stored: DataFrame, stop: int) -> DataFrame:
-        return stored.select(*self.schema.names)
-
-    def _condense(self, stored: DataFrame) -> DataFrame:
-        return stored
-
-    def _root(self, length: int) -> str:
-        return self.path if length == 1 else f"{self.path}/_runs/{length}"
+    def _scan(self, batches: int) -> DataFrame:
+        """Read the largest compacted folders that there are; each is written ahead of the batch after it."""
+        parts, stop, span = [], batches, 1
+        while stop or not parts:
+            start = max(batches - 1, 0) // (span * self.fan_in) * (span * self.fan_in)
+            parts.append(self._load_spans(span, start, stop))
+            stop, span = start, span * self.fan_in
+        return reduce(DataFrame.unionByName, parts)
 
-    def _has_run(self, length: int, last: int) -> bool:
-        return length == 1 or self._files.exists(f"{self._root(length)}/{BATCH}={last}")
+    def _load_spans(self, span: int, start: int, stop: int) -> DataFrame:
+        return self._load(self._root(span), range(start + span - 1, stop, span))
 
-    def _write_runs(self, stop: int) -> None:
-        length = self.fan_in
-        while stop and stop % length == 0:
-            if not self._has_run(length, stop - 1):
-                part = length // self.fan_in
-                rows = self._condense(self._load(self._root(part), range(stop - length + part - 1, stop, part)))
-                self._files.publish(self._stage(rows), f"{self._root(length)}/{BATCH}={stop - 1}")
-            length *= self.fan_in
+    def _root(self, span: int) -> str:
+        return self.path if span == 1 else f"{self.path}/_compacted/{span}"
 
-    def _scan(self, stop: int) -> DataFrame:
-        lengths = [self.fan_in**level for level in reversed(range(stop.bit_length()))]
-        start, parts = 0, []
-        for length in lengths:
-            ends = range(start + length - 1, stop, length)
-            if found := list(takewhile(lambda last, length=length: self._has_run(length, last), ends)):
-                parts.append(self._load(self._root(length), found))
-                start = found[-1] + 1
-        return reduce(DataFrame.unionByName, parts) if parts else self._load(self.path, [])
+    def _condense(self, stored: DataFrame) -> DataFrame:
+        return stored
 
 
 class KeyedTable(HistoryTable):
     """A table of one current row per key, stored as a change log in which the latest batch wins."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], partition_by: Sequence[str] = ()
+    ):
+        super().__init__(spark, path, schema, partition_by)
         self.key = key
         self._stored_schema = struct(schema, **{DELETED: BOOLEAN})
 
@@ -197,29 +176,26 @@ class KeyedTable(HistoryTable):
     def replace(self, groups: DataFrame, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole content of the given groups, writing only what differs."""
         if not batch_id:
-            return self.upsert(rows, batch_id)
-        names = self.schema.names
-        new = rows.select(F.struct(*names).alias("new"))
-        old = self.lookup(groups, batch_id).select(F.struct(*names).alias("old"))
-        same_key = [F.col("new")[name].eqNullSafe(F.col("old")[name]) for name in self.key]
-        changed = new.join(old, same_key, "full").where(~F.col("new").eqNullSafe(F.col("old")))
-        changes = changed.select(F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias(DELETED))
-        return self.commit(changes.select("row.*", DELETED), batch_id)
+            self.upsert(rows, batch_id)
+            return
+        row = f"struct({', '.join(self.schema.names)})"
+        new, old = rows.selectExpr(f"{row} AS new"), self.lookup(groups, batch_id).selectExpr(f"{row} AS old")
+        same_key = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in self.key))
+        changed = new.join(old, same_key, "full").where("NOT new <=> old")
+        changes = changed.selectExpr("coalesce(new, old) AS change", f"new IS NULL AS {DELETED}")
+        self.commit(changes.select("change.*", DELETED), batch_id)
 
     def keys_written(self, before: int) -> DataFrame:
         """Return the key of every change before the given batch, repeats included, without a shuffle."""
         return self._scan(before).select(*self.key)
 
-    def batch(self, batch_id: int) -> DataFrame:
-        return self._content(self._load(self.path, [batch_id]), 1)
-
-    def _content(self, stored: DataFrame, stop: int) -> DataFrame:
-        latest = self._condense(stored) if stop > 1 else stored
-        return latest.where(~F.col(DELETED)).select(*self.schema.names)
+    def _content(self, stored: DataFrame, batches: int) -> DataFrame:
+        latest = self._condense(stored) if batches > 1 else stored
+        return latest.where(f"NOT {DELETED}").select(*self.schema.names)
 
     def _condense(self, stored: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(BATCH)))
-        return stored.withColumn("age", age).where(F.col("age") == 1).drop("age")
+        return stored.withColumn("age", age).where("age = 1").drop("age")
 
 
 def as_changes(rows: DataFrame, delete_where: str = "false") -> DataFrame:
@@ -227,32 +203,6 @@ def as_changes(rows: DataFrame, delete_where: str = "false") -> DataFrame:
     return rows.withColumn(DELETED, F.expr(delete_where))
 
 
-class TableSet:
-    """Separately readable tables that are written in one pass, each taking one value of ``column``."""
-
-    def __init__(self, column: str, tables: Mapping[str | int, AppendTable]):
-        self.column = column
-        self.tables = tables
-
-    def __getitem__(self, value: str | int) -> AppendTable:
-        return self.tables[value]
-
-    def commit(self, rows: DataFrame, batch_id: int) -> None:
-        """Add each table's share of the rows as the given batch, unless that table already holds it."""
-        waiting = {value: table for value, table in self.tables.items() if not table.holds(batch_id)}
-        if waiting:
-            first = next(iter(waiting.values()))
-            staged = stage(rows, first.path, [self.column, *first.partition_by], first.file_format)
-            for value, table in waiting.items():
-                table.publish(f"{staged}/{self.column}={value}", batch_id)
-            FileSystem(first.spark, staged).remove(staged)
-
-    def read(self) -> DataFrame:
-        """Return the content of all tables, which must share a layout, with ``column`` telling them apart."""
-        parts = (table.read().withColumn(self.column, F.lit(value)) for value, table in self.tables.items())
-        return reduce(DataFrame.unionByName, parts)
-
-
 class PartitionedTable:
     """A table that is replaced one value of its first partition column at a time.
 
@@ -269,10 +219,10 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame, also_empty: Iterable[object] = ()) -> None:
         """Replace the values that occur in ``rows``, and empty those of ``also_empty`` that do not."""
-        staged = stage(rows.select(*self.schema.names), self.path, self.partition_by)
+        staged = _stage(rows.select(*self.schema.names), self.path, self.partition_by)
         for value in {*self._files.partition_values(staged, self._column), *map(str, also_empty)}:
             versions = self._versions(value)
-            versions.publish(f"{staged}/{self._column}={value}", versions.next_batch())
+            self._files.publish(f"{staged}/{self._column}={value}", versions.folder(versions.next_batch()))
         self._files.remove(staged)
 
     def read(self) -> DataFrame:

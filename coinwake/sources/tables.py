@@ -1,11 +1,11 @@
-"""Readers of the input tables, always with a declared schema."""
+"""The input tables of a data folder."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from coinwake import schemas
+from coinwake.sources.logs import Log
 
 TABLE_SCHEMAS = {
     "raw_messages": schemas.RAW_MESSAGE,
@@ -18,18 +18,6 @@ TABLE_SCHEMAS = {
 }
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a Parquet file, or the files that are or will be below a folder, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Spark refuses to stream a single file or a folder that is not there yet, unless a pattern names it.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
-
-
 @dataclass(frozen=True)
 class DataFolder:
     """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files."""
@@ -37,14 +25,14 @@ class DataFolder:
     spark: SparkSession
     path: str
 
-    def read(self, table: str) -> DataFrame:
+    def log(self, table: str) -> Log:
+        """Open a table with its declared schema."""
+        return Log(self.spark, f"{self.path}/{table}.parquet", TABLE_SCHEMAS[table])
+
+    def read(self, table: str, spread: bool = False) -> DataFrame:
         """Read a table as it is now."""
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.location(table))
+        return self.log(table).read(spread)
 
-    def stream(self, table: str) -> DataFrame:
+    def stream(self, table: str, spread: bool = False) -> DataFrame:
         """Read a table as a stream."""
-        return stream_parquet(self.spark, self.location(table), TABLE_SCHEMAS[table])
-
-    def location(self, table: str) -> str:
-        """Return the path of a table."""
-        return f"{self.path}/{table}.parquet"
+        return self.log(table).stream(spread)

@@ -20,16 +20,16 @@ from coinwake.operators.correlation import (
 )
 from coinwake.schemas import BLOCK_LINK, DATE, DOUBLE, LONG, STRING, TIMESTAMP, struct
 from coinwake.session import empty_frame, value_range
-from coinwake.sources.store import AppendTable, HistoryTable, TableSet
-from coinwake.streaming.job import RefreshJob, StreamJob, commit_stateful, with_allowance
+from coinwake.sources.store import AppendTable, HistoryTable
+from coinwake.streaming.job import RefreshJob, TableJob, commit_stateful, with_allowance
 
 
-class WindowJoinJob(StreamJob):
+class WindowJoinJob(TableJob):
     """Appends an inner join of streams whose matching rows lie at most ``reach`` seconds apart.
 
     With a ``lateness`` allowance this is Spark's stream-stream join, whose state the watermark bounds; it
     suits small, frequent batches. Without one no row may ever be forgotten, which a state store cannot
-    afford. The rows then wait in Parquet tables, of which a batch reads only the stretch of time it can
+    afford. The rows then wait in a Parquet table, of which a batch reads only the stretch of time it can
     reach. That suits replays and large batches. A checkpoint is tied to one of the two ways.
     """
 
@@ -49,11 +49,7 @@ class WindowJoinJob(StreamJob):
         super().__init__(rows, target)
         self._join, self._reach, self._lateness = join, timedelta(seconds=reach), lateness
         self._layouts = {side: stream.schema for side, stream in streams.items()}
-        waiting = {
-            side: HistoryTable(self.spark, f"{target}/waiting_{side}", struct(layout, day=DATE), ["day"])
-            for side, layout in self._layouts.items()
-        }
-        self._waiting = TableSet("side", waiting)
+        self._waiting = HistoryTable(self.spark, f"{target}/waiting", struct(rows.schema, day=DATE), ["side", "day"])
         layout = join(*(empty_frame(self.spark, layout) for layout in self._layouts.values())).schema
         self.joined = AppendTable(self.spark, f"{target}/joined", layout)
 
@@ -66,21 +62,23 @@ class WindowJoinJob(StreamJob):
 
     def _new_matches(self, batch_id: int) -> DataFrame:
         """Return each match that has a row of this batch once: under the first side on which it has one."""
-        new = [table.batch(batch_id).drop("day") for table in self._waiting.tables.values()]
-        if not batch_id:
-            return self._join(*new)
-        first, last = value_range(reduce(DataFrame.union, (rows.select("event_time") for rows in new)))
+        arrived = self._waiting.batch(batch_id)
+        new = self._sides(arrived)
+        first, last = value_range(arrived.select("event_time")) if batch_id else (None, None)
         if first is None:
             return self._join(*new)
         first, last = first - self._reach, last + self._reach
         near = F.col("event_time").between(first, last) & F.col("day").between(
             utc_day(F.lit(first)), utc_day(F.lit(last))
         )
-        old = [table.read(batch_id).where(near).drop("day") for table in self._waiting.tables.values()]
+        old = self._sides(self._waiting.read(batch_id).where(near))
         both = list(map(DataFrame.unionByName, old, new))
         matches = (self._join(*old[:side], new[side], *both[side + 1 :]) for side in range(len(new)))
         return reduce(DataFrame.unionByName, matches)
 
+    def _sides(self, waiting: DataFrame) -> list[DataFrame]:
+        return [waiting.where(f"side = '{side}'").select(*layout.names) for side, layout in self._layouts.items()]
+
 
 class LinkJoinJob(WindowJoinJob):
     """Key each whole transaction record by the hash of a block that is linked to it within the window."""

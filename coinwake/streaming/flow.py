@@ -1,21 +1,22 @@
 """The five core jobs as one flow: landing, parsing, and then routing, correlation and trends."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coinwake.functions.amounts import SIZE_BOUNDS
 from coinwake.operators.alerts import SEVERITIES
 from coinwake.operators.bars import TREND_WINDOW
+from coinwake.operators.charts import CHARTS
 from coinwake.operators.correlation import JOIN_WINDOW
 from coinwake.operators.indicators import PERIODS
 from coinwake.streaming.correlation import CorrelationJob
 from coinwake.streaming.ingest import LandingJob, ParsingJob
+from coinwake.streaming.job import EMIT_INTERVAL, finish
 from coinwake.streaming.routing import RoutingJob
 from coinwake.streaming.trends import TrendJob
 
@@ -26,7 +27,7 @@ CONSUMERS = ("routing", "correlation", "trends")
 class Flow:
     """Run landing, parsing, routing, correlation and trends together.
 
-    Each stage follows the table that the one before it writes, and has its own checkpoint. It can
+    Each stage follows the log that the one before it writes, and has its own checkpoint. It can
     therefore be stopped, resumed or run on its own.
     """
 
@@ -39,60 +40,65 @@ class Flow:
     trend_window: float = TREND_WINDOW
     periods: int = PERIODS
     lateness: float | None = None
+    console: bool = False
 
     @cached_property
     def landing(self) -> LandingJob:
+        """The stage that stores the raw feed."""
         return LandingJob(self.messages, f"{self.target}/landing")
 
     @cached_property
     def parsing(self) -> ParsingJob:
-        return ParsingJob(self.landing.landed.stream(), f"{self.target}/parsing")
+        """The stage that writes the typed records, which the other three read."""
+        return ParsingJob(self.landing.landed.stream(spread=True), f"{self.target}/parsing")
 
     @cached_property
     def routing(self) -> RoutingJob:
-        return RoutingJob(self.parsing.parsed.stream(), f"{self.target}/routing", self.bounds)
+        """The stage that splits the records by size and raises alerts."""
+        return RoutingJob(self.parsing.parsed.stream(), f"{self.target}/routing", self.bounds, self.console)
 
     @cached_property
     def correlation(self) -> CorrelationJob:
+        """The stage that attaches blocks to the records."""
         records, target = self.parsing.parsed.stream(), f"{self.target}/correlation"
         return CorrelationJob(records, self.links, self.blocks, target, self.join_window, self.lateness)
 
     @cached_property
     def trends(self) -> TrendJob:
+        """The stage that keeps the trend table and its charts."""
         records, target = self.parsing.parsed.stream(), f"{self.target}/trends"
         return TrendJob(records, target, self.trend_window, self.periods, self.lateness)
 
-    def start(self, checkpoint: str, interval: float) -> list[StreamingQuery]:
-        """Follow the inputs with all stages at once. The queries are returned upstream first."""
-        return self._start(["landing", "parsing", *CONSUMERS], checkpoint, interval)
+    def start(self, checkpoint: str, interval: float = EMIT_INTERVAL) -> list[StreamingQuery]:
+        """Follow the inputs with all stages at once. Returns the queries, upstream first."""
+        stages = ("landing", "parsing", *CONSUMERS)
+        return [query for stage in stages for query in self._launch(stage, checkpoint, interval)]
 
     def drain(self, checkpoint: str, consumers: Sequence[str] = CONSUMERS) -> Self:
         """Take the input that is there now through landing, parsing and, side by side, the given consumers."""
         for stages in (["landing"], ["parsing"], consumers):
-            queries = self._start(stages, checkpoint, None)
-            try:
-                for query in queries:
-                    query.awaitTermination()
-            finally:
-                for query in queries:
-                    query.stop()
+            finish(self._launch(stage, checkpoint) for stage in stages)
         return self
 
     def row_counts(self) -> DataFrame:
         """Count what each output holds, so that the stages can be reconciled with each other."""
-        outputs = {
+        parts = {
             "landed": self.landing.landed.read(),
             "parsed": self.parsing.parsed.read(),
             "quarantined": self.parsing.quarantined.read(),
-            **{f"category_{number}": table.read() for number, table in self.routing.routes.tables.items()},
             **{f"alerts_{severity}": self.routing.feeds.value_lines(severity) for severity in SEVERITIES},
             "correlated": self.correlation.joined.read(),
             "trends": self.trends.trends.read(),
-            **{f"chart_{chart}": table.read() for chart, table in self.trends.charts.tables.items()},
         }
-        tagged = reduce(DataFrame.union, (rows.select(F.lit(name).alias("name")) for name, rows in outputs.items()))
-        counts = ", ".join(f"'{name}', count_if(name = '{name}')" for name in outputs)
-        return tagged.selectExpr(f"map({counts}) AS counts").selectExpr("explode(counts) AS (output_name, row_count)")
-
-    def _start(self, stages: Sequence[str], checkpoint: str, interval: float | None) -> list[StreamingQuery]:
-        return [getattr(self, stage).start(f"{checkpoint}/{stage}", interval) for stage in stages]
+        names = [*parts, *(f"category_{n}" for n in self.routing.routes), *(f"chart_{chart}" for chart in CHARTS)]
+        tagged = [
+            *(rows.selectExpr(f"'{name}' AS name") for name, rows in parts.items()),
+            self.routing.routed.read().selectExpr("'category_' || category"),
+            self.trends.charts.read().selectExpr("'chart_' || chart"),
+        ]
+        counts = ", ".join(f"'{name}', count_if(name = '{name}')" for name in names)
+        totals = reduce(DataFrame.union, tagged).selectExpr(f"map({counts}) AS counts")
+        return totals.selectExpr("explode(counts) AS (output_name, row_count)")
+
+    def _launch(self, stage: str, checkpoint: str, interval: float | None = None) -> Iterator[StreamingQuery]:
+        return getattr(self, stage).launch(f"{checkpoint}/{stage}", interval)

@@ -2,41 +2,43 @@
 
 from pyspark.sql import DataFrame
 
+from coinwake.functions.times import utc_day
 from coinwake.operators.feed_quality import feed_health
 from coinwake.operators.parsing import check_messages, parse_blocks, split_blocks
 from coinwake.schemas import QUARANTINED_MESSAGE, RAW_MESSAGE, TX_RECORD
-from coinwake.session import spread
-from coinwake.sources.store import AppendTable, TableSet
-from coinwake.streaming.job import AggregateJob, StreamJob, with_allowance
+from coinwake.sources.logs import Log, append_to
+from coinwake.streaming.job import AggregateJob, Steps, StreamJob, with_allowance
 
 
 class LandingJob(StreamJob):
-    """Append every message, untouched, to a table that later jobs can replay."""
+    """Append every message, untouched, to a log that later jobs can replay, whole or by UTC day."""
 
     def __init__(self, messages: DataFrame, target: str):
-        super().__init__(messages, target)
-        self.landed = AppendTable(self.spark, f"{target}/landed", RAW_MESSAGE)
+        super().__init__(messages.select(*RAW_MESSAGE.names, utc_day("event_time").alias("event_day")), target)
+        self.landed = Log(self.spark, f"{target}/landed", RAW_MESSAGE)
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.landed.commit(batch, batch_id)
+    def steps(self) -> Steps:
+        yield "landed", append_to(self.rows, self.landed.path, "event_day")
 
 
 class ParsingJob(StreamJob):
-    """Turn each message into a typed record or, if it is not valid, into a quarantine row with the reason."""
+    """Turn each message into a typed record or, if it is not valid, into a quarantine row with the reason.
 
-    def __init__(self, messages: DataFrame, target: str):
-        super().__init__(messages, target)
-        self.parsed = AppendTable(self.spark, f"{target}/parsed", TX_RECORD)
-        self.quarantined = AppendTable(self.spark, f"{target}/quarantined", QUARANTINED_MESSAGE)
-        self._outputs = TableSet("outcome", {"parsed": self.parsed, "quarantined": self.quarantined})
+    The two outputs are partitions of one sink, so each message is parsed once and both commit together.
+    """
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        checked = check_messages(spread(batch)).selectExpr(
+    def __init__(self, messages: DataFrame, target: str):
+        checked = check_messages(messages).selectExpr(
             "* EXCEPT (payload)",
             "if(reason IS NULL, NULL, payload) AS payload",
             "if(reason IS NULL, 'parsed', 'quarantined') AS outcome",
         )
-        self._outputs.commit(checked, batch_id)
+        super().__init__(checked, target)
+        self.parsed = Log(self.spark, f"{target}/messages/outcome=parsed", TX_RECORD)
+        self.quarantined = Log(self.spark, f"{target}/messages/outcome=quarantined", QUARANTINED_MESSAGE)
+
+    def steps(self) -> Steps:
+        yield "messages", append_to(self.rows, f"{self.target}/messages", "outcome")
 
 
 class BlockSplitJob(StreamJob):
@@ -44,10 +46,21 @@ class BlockSplitJob(StreamJob):
 
     def __init__(self, messages: DataFrame, target: str):
         super().__init__(split_blocks(parse_blocks(messages)), target)
-        self.links = AppendTable(self.spark, f"{target}/links", self.rows.schema)
+        self.links = Log(self.spark, f"{target}/links", self.rows.schema)
+
+    def steps(self) -> Steps:
+        yield "links", append_to(self.rows, self.links.path)
+
+
+class BlockParsingJob(StreamJob):
+    """Turn block announcements into the typed block records that correlation reads."""
+
+    def __init__(self, messages: DataFrame, target: str):
+        super().__init__(parse_blocks(messages), target)
+        self.blocks = Log(self.spark, f"{target}/blocks", self.rows.schema)
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.links.commit(batch, batch_id)
+    def steps(self) -> Steps:
+        yield "blocks", append_to(self.rows, self.blocks.path)
 
 
 class FeedHealthJob(AggregateJob):

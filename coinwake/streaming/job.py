@@ -1,17 +1,22 @@
-"""What all stream jobs share, and the two ways in which they keep a keyed table up to date."""
+"""What all stream jobs share, and the ways in which they keep a keyed table up to date."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from coinwake.functions.times import to_micros
 from coinwake.session import runs_locally, session_defaults, temporary_steps
 from coinwake.sources.files import FileSystem
-from coinwake.sources.store import BATCH, AppendTable, HistoryTable, KeyedTable, as_changes
+from coinwake.sources.store import BATCH, WRITE_DEFAULTS, AppendTable, HistoryTable, KeyedTable, as_changes
+
+EMIT_INTERVAL = 1.0
+
+type Steps = Iterator[tuple[str, DataStreamWriter]]
 
 # State lives on disk, not on the heap, and a commit uploads only what changed.
 _STATE_DEFAULTS = {
@@ -21,6 +26,12 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a mounted file system a plain rename is atomic, and Spark's default way starts several processes for it.
+_MOUNTED_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def with_allowance(rows: DataFrame, lateness: float | None) -> DataFrame:
@@ -36,49 +47,81 @@ def commit_stateful(table: AppendTable, batch: DataFrame, batch_id: int) -> None
         table.commit(batch, batch_id)
 
 
+def finish(runs: Iterable[Iterator[StreamingQuery]]) -> None:
+    """Run jobs side by side to the end of their input, the queries of each one after another."""
+    active = deque()
+    try:
+        active.extend((next(run), run) for run in runs)
+        while active:
+            active[0][0].awaitTermination()
+            _, run = active.popleft()
+            if following := next(run, None):
+                active.append((following, run))
+    finally:
+        for query, _ in active:
+            query.stop()
+
+
 class StreamJob(ABC):
-    """A stream of rows, and the tables below ``target`` that each micro-batch of it is committed to.
+    """A stream of rows, and the streaming queries that write it to the folders below ``target``.
 
-    Building a job starts nothing, so its tables can be read at any time. A target and a checkpoint belong
+    Building a job starts nothing, so its outputs can be read at any time. A target and a checkpoint belong
     together: a job resumes with both, and a clean start takes a new pair.
     """
 
-    output_mode = "append"
-
     def __init__(self, rows: DataFrame, target: str):
         self.rows = rows
         self.spark = rows.sparkSession
         self.target = target
 
     @abstractmethod
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Commit a micro-batch to the tables. After a failure it is called again with the same batch."""
+    def steps(self) -> Steps:
+        """Yield the job's queries by name. Each may follow what an earlier one writes."""
+
+    def start(self, checkpoint: str, interval: float = EMIT_INTERVAL) -> list[StreamingQuery]:
+        """Follow the input with a micro-batch every ``interval`` seconds. Returns the queries, upstream first."""
+        return list(self.launch(checkpoint, interval))
+
+    def drain(self, checkpoint: str) -> Self:
+        """Process the input that is there now and return when that is done."""
+        finish([self.launch(checkpoint)])
+        return self
 
-    def start(self, checkpoint: str, interval: float | None = None) -> StreamingQuery:
-        """Follow the input with a micro-batch every ``interval`` seconds, or else up to its present end."""
-        resumes = FileSystem(self.spark, checkpoint).exists(f"{checkpoint}/offsets")
-        if not resumes and FileSystem(self.spark, self.target).partition_values(f"{self.target}/*", BATCH):
+    def launch(self, checkpoint: str, interval: float | None = None) -> Iterator[StreamingQuery]:
+        """Start one query each time the next is asked for. Without an interval it stops at the input's end."""
+        checkpoints, outputs = FileSystem(self.spark, checkpoint), FileSystem(self.spark, self.target)
+        resumes = checkpoints.matches(f"{checkpoint}/*/offsets")
+        if not resumes and outputs.matches(f"{self.target}/*/{{{BATCH}=0,_spark_metadata/*}}"):
             raise ValueError(f"{self.target} was written under another checkpoint; give a clean start a new target")
 
         trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval} seconds"}
-        writer = self.rows.writeStream.outputMode(self.output_mode).trigger(**trigger)
-        defaults = dict(_STATE_DEFAULTS)
+        defaults = WRITE_DEFAULTS | _STATE_DEFAULTS | (_MOUNTED_DEFAULTS if checkpoints.is_mounted else {})
         if runs_locally(self.spark):
             defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        with session_defaults(self.spark, defaults):
-            return writer.foreachBatch(self._write_and_tidy).start(checkpointLocation=checkpoint)
+        for name, writer in self.steps():
+            with session_defaults(self.spark, defaults):
+                query = writer.trigger(**trigger).start(checkpointLocation=f"{checkpoint}/{name}")
+            yield query
 
-    def drain(self, checkpoint: str) -> Self:
-        """Process the input that is there now and return when that is done."""
-        self.start(checkpoint).awaitTermination()
-        return self
+
+class TableJob(StreamJob):
+    """A job of one query, which commits each micro-batch to tables under the batch's number."""
+
+    output_mode = "append"
+
+    @abstractmethod
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Commit a micro-batch to the tables. After a failure it is called again with the same batch."""
+
+    def steps(self) -> Steps:
+        yield "tables", self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._write_and_tidy)
 
     def _write_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_steps(self.spark):
             self.write(batch, batch_id)
 
 
-class AggregateJob(StreamJob):
+class AggregateJob(TableJob):
     """Upserts the changed rows of a streaming aggregation, whose state Spark keeps, into ``table``."""
 
     output_mode = "update"
@@ -91,7 +134,7 @@ class AggregateJob(StreamJob):
         commit_stateful(self.table, batch, batch_id)
 
 
-class RefreshJob(StreamJob):
+class RefreshJob(TableJob):
     """Keeps a ``table`` whose rows depend on order or on distinct values, so that no small state holds them.
 
     Each micro-batch is reduced to narrow facts, which are stored. The groups it touches are then worked

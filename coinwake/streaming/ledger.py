@@ -10,7 +10,7 @@ from coinwake.operators.spends import double_spends, spend_claims
 from coinwake.schemas import LONG, TIMESTAMP, struct
 from coinwake.session import materialize
 from coinwake.sources.store import KeyedTable
-from coinwake.streaming.job import AggregateJob, RefreshJob, StreamJob
+from coinwake.streaming.job import AggregateJob, RefreshJob, TableJob
 
 
 def _keep_first_arrivals(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
@@ -21,7 +21,7 @@ def _keep_first_arrivals(table: KeyedTable, batch: DataFrame, batch_id: int) ->
     table.upsert(first_per_key(batch, key, "rec_id").join(known, repeats, "left_anti"), batch_id)
 
 
-class DedupeJob(StreamJob):
+class DedupeJob(TableJob):
     """Keep each transaction's first record, by hash. The table itself is the memory of what has been seen."""
 
     def __init__(self, records: DataFrame, target: str):
@@ -32,7 +32,7 @@ class DedupeJob(StreamJob):
         _keep_first_arrivals(self.table, batch, batch_id)
 
 
-class AddressTotalsJob(StreamJob):
+class AddressTotalsJob(TableJob):
     """Keep what every address has received and sent, counting each transaction once, by its first record.
 
     New transactions are added to the stored totals. Only when an earlier record of a counted transaction

@@ -6,70 +6,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinwake.functions.amounts import SIZE_BOUNDS, raises_alert
-from coinwake.operators.alerts import BURST_GAP, CONSOLE_PREFIXES, SEVERITIES, alerts, burst_pieces, merge_bursts
+from coinwake.operators.alerts import BURST_GAP, CONSOLE_PREFIXES, alerts, burst_pieces, merge_bursts
 from coinwake.operators.routing import categorize
 from coinwake.operators.sketches import fee_rate_quantiles
 from coinwake.operators.volumes import category_volume, moving_volume
 from coinwake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
-from coinwake.sources.store import AppendTable, TableSet
-from coinwake.streaming.job import AggregateJob, RefreshJob, StreamJob, with_allowance
+from coinwake.sources.logs import Log, append_to
+from coinwake.streaming.job import AggregateJob, RefreshJob, Steps, StreamJob, with_allowance
 
 
-class AlertFeeds(TableSet):
+class AlertFeeds:
     """One plain-text feed per severity, whose files are the alert messages one after another."""
 
-    def __init__(self, spark: SparkSession, target: str, console: bool = False):
-        line = struct(value=STRING)
-        feeds = {name: AppendTable(spark, f"{target}/alerts_{name}", line, file_format="text") for name in SEVERITIES}
-        super().__init__("severity", feeds)
-        self.console = console
+    def __init__(self, spark: SparkSession, path: str, console: bool = False):
+        self.spark, self.path, self.console = spark, path, console
 
-    def append(self, raised: DataFrame, batch_id: int) -> None:
-        """Add the alerts of one batch. A replayed batch is printed again, but not stored again."""
-        # The text writer ends each row with the line feed that is taken off here.
-        self.commit(raised.selectExpr("severity", r"trim(TRAILING '\n' FROM message) AS value"), batch_id)
+    def steps(self, raised: DataFrame) -> Steps:
+        """Yield the queries that append a stream of alerts. After a failure the console may repeat some."""
+        # The text sink ends each row with the line feed that is taken off here.
+        texts = raised.selectExpr(r"trim(TRAILING '\n' FROM message) AS value", "severity")
+        yield "feeds", append_to(texts, self.path, "severity", file_format="text")
         if self.console:
-            for alert in raised.select("severity", "message").toLocalIterator():
-                print(CONSOLE_PREFIXES[alert.severity] + alert.message)
+            yield "console", raised.select("severity", "message").writeStream.foreachBatch(_print_alerts)
+
+    def lines(self, severity: str) -> DataFrame:
+        """Return the lines of a feed as ``value``."""
+        return Log(self.spark, f"{self.path}/severity={severity}", struct(value=STRING), "text").read()
 
     def value_lines(self, severity: str) -> DataFrame:
         """Return the second line of every message in a feed."""
-        return self[severity].read().where(F.col("value").rlike(r"^\S+ <= Value: "))
+        return self.lines(severity).where(F.col("value").rlike(r"^\S+ <= Value: \{"))
+
+
+def _print_alerts(batch: DataFrame, _batch_id: int) -> None:
+    for alert in batch.toLocalIterator():
+        print(CONSOLE_PREFIXES[alert.severity] + alert.message)
 
 
 class RoutingJob(StreamJob):
-    """Write each record, whole, to the table of its size category, and alert on the two largest."""
+    """Write each record, whole, to the log of its size category, and alert on the two largest.
 
-    def __init__(
-        self, records: DataFrame, target: str, bounds: Sequence[float] = SIZE_BOUNDS, console: bool = False
-    ):
+    One pass writes all categories. The alerts follow the two logs concerned and never read the others.
+    """
+
+    def __init__(self, records: DataFrame, target: str, bounds: Sequence[float] = SIZE_BOUNDS, console: bool = False):
         super().__init__(categorize(records, bounds), target)
         self.bounds = bounds
-        categories = range(1, len(bounds) + 2)
-        self.routes = TableSet(
-            "category", {n: AppendTable(self.spark, f"{target}/category_{n}", records.schema) for n in categories}
-        )
-        self.feeds = AlertFeeds(self.spark, target, console)
+        self.routed = Log(self.spark, f"{target}/routes", self.rows.schema, partitioned=True)
+        self.routes = {
+            number: Log(self.spark, f"{self.routed.path}/category={number}", records.schema)
+            for number in range(1, len(bounds) + 2)
+        }
+        self.feeds = AlertFeeds(self.spark, f"{target}/feeds", console)
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.routes.commit(batch, batch_id)
-        high, very_high = (self.routes[len(self.bounds) + n].batch(batch_id) for n in (0, 1))
-        self.feeds.append(alerts(high.unionByName(very_high), self.bounds), batch_id)
+    def steps(self) -> Steps:
+        yield "routes", append_to(self.rows, self.routed.path, "category")
+        largest = self.routed.stream().where(f"category >= {len(self.bounds)}").drop("category")
+        yield from self.feeds.steps(alerts(largest, self.bounds))
 
 
 class AlertJob(StreamJob):
-    """Raise the alerts without routing: into the two text feeds and a table that can be queried."""
+    """Raise the alerts without routing: into the two text feeds and a log that can be queried."""
 
-    def __init__(
-        self, records: DataFrame, target: str, bounds: Sequence[float] = SIZE_BOUNDS, console: bool = False
-    ):
+    def __init__(self, records: DataFrame, target: str, bounds: Sequence[float] = SIZE_BOUNDS, console: bool = False):
         super().__init__(alerts(records, bounds), target)
-        self.alerts = AppendTable(self.spark, f"{target}/alerts", self.rows.schema)
-        self.feeds = AlertFeeds(self.spark, target, console)
+        self.alerts = Log(self.spark, f"{target}/alerts", self.rows.schema)
+        self.feeds = AlertFeeds(self.spark, f"{target}/feeds", console)
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.commit(batch, batch_id)
-        self.feeds.append(self.alerts.batch(batch_id), batch_id)
+    def steps(self) -> Steps:
+        yield "alerts", append_to(self.rows, self.alerts.path)
+        yield from self.feeds.steps(self.alerts.stream())
 
 
 class AlertBurstJob(RefreshJob):

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from coinwake.functions.amounts import SIZE_BOUNDS, size_category
 from coinwake.functions.times import MINUTE
 from coinwake.operators.bars import BAR, BAR_KEY, TICK, TREND_WINDOW, bars, to_ticks
-from coinwake.operators.charts import CHART_POINT, CHARTS, chart_points, encode_trends, latest_updates
+from coinwake.operators.charts import CHART_POINT, TREND_FRAME, chart_points, encode_trends, latest_updates
 from coinwake.operators.indicators import PERIODS, TREND, indicators, trends, with_window_rsi
 from coinwake.operators.signals import RSI_HIGH, RSI_LOW, ZONE_CHANGE, zone_changes
-from coinwake.schemas import BINARY, DOUBLE, LONG, struct
-from coinwake.session import materialize, value_range
-from coinwake.sources.store import HistoryTable, KeyedTable, TableSet, as_changes
-from coinwake.streaming.job import AggregateJob, RefreshJob, StreamJob, commit_stateful, with_allowance
+from coinwake.schemas import DOUBLE, LONG, struct
+from coinwake.session import materialize, materialize_measured
+from coinwake.sources.store import HistoryTable, KeyedTable
+from coinwake.streaming.job import AggregateJob, RefreshJob, TableJob, commit_stateful, with_allowance
 
 
 class TrendStore:
@@ -42,36 +42,29 @@ class TrendStore:
         revised = self._resumed(new, batch_id) if batch_id else trends(new, self.window, self.periods)
         self.trends.upsert(revised, batch_id)
 
-    def rows_before(self, changed: DataFrame, batch_id: int) -> DataFrame:
-        """Return, for each series in ``changed``, its last stored row before its first window there."""
-        last_kept = (
-            self.trends.keys_written(batch_id)
-            .join(_first_windows(changed), "series_key")
-            .where("window_start < first_window")
-            .groupBy("series_key")
-            .agg(F.max("window_start").alias("window_start"))
-        )
-        return materialize(self.trends.lookup(materialize(last_kept.select(*BAR_KEY)), batch_id))
-
     def _resumed(self, new: DataFrame, batch_id: int) -> DataFrame:
         changed = materialize(bars(new.unionByName(self.ticks.lookup(new.select(*BAR_KEY), batch_id))))
-        earliest, _ = value_range(changed)
-        following = (
+        # Each series resumes at its last stored window before the first that changes, if it has one.
+        starts, earliest = materialize_measured(
+            changed.groupBy("series_key")
+            .agg(F.expr("min(window_start) AS first_changed"))
+            .join(self.trends.keys_written(batch_id), "series_key")
+            .groupBy("series_key", "first_changed")
+            .agg(F.expr("nvl(max(window_start) FILTER (WHERE window_start < first_changed), first_changed) AS start")),
+            "nvl(unix_micros(min(start)), 0)",
+        )
+        stored = materialize(
             self.trends.read(batch_id)
-            .where(F.col("window_start") > F.lit(earliest))
-            .join(_first_windows(changed), "series_key")
-            .where("window_start > first_window")
+            .where(f"window_start >= timestamp_micros({earliest})")
+            .join(starts, "series_key")
+            .where("window_start >= start")
             .join(changed, BAR_KEY, "left_anti")
         )
-        series = materialize(changed.unionByName(following.select(*BAR.names)))
-        return indicators(series, self.window, self.periods, self.rows_before(changed, batch_id))
+        series = changed.unionByName(stored.where("window_start > first_changed").select(*BAR.names))
+        return indicators(series, self.window, self.periods, stored.where("window_start < first_changed"))
 
 
-def _first_windows(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("series_key").agg(F.min("window_start").alias("first_window"))
-
-
-class TrendTableJob(StreamJob):
+class TrendTableJob(TableJob):
     """Keep the bars and indicators of one series, or of one per value of ``series``, up to date."""
 
     def __init__(
@@ -99,17 +92,17 @@ class TrendJob(TrendTableJob):
     """Keep the advance/decline line, RSI and ADX of the amounts, and publish each as a chart feed."""
 
     @cached_property
-    def charts(self) -> TableSet:
-        """The three feeds of windowed keys and text values."""
-        feeds = {
-            chart: KeyedTable(self.spark, f"{self.target}/chart_{chart}", CHART_POINT, ["window_key"])
-            for chart in CHARTS
-        }
-        return TableSet("chart", feeds)
+    def charts(self) -> KeyedTable:
+        """The three feeds of windowed keys and text values, each in folders of its own."""
+        return KeyedTable(self.spark, f"{self.target}/charts", CHART_POINT, ["chart", "window_key"], ["chart"])
+
+    def chart(self, name: str) -> DataFrame:
+        """Return the current points of one feed, without reading the others."""
+        return self.charts.read().where(F.col("chart") == name).drop("chart")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         super().write(batch, batch_id)
-        self.charts.commit(as_changes(chart_points(self.trends.batch(batch_id))), batch_id)
+        self.charts.upsert(chart_points(self.trends.batch(batch_id)), batch_id)
 
 
 class TrendRecordJob(TrendTableJob):
@@ -118,7 +111,7 @@ class TrendRecordJob(TrendTableJob):
     @cached_property
     def frames(self) -> KeyedTable:
         """The published records."""
-        return KeyedTable(self.spark, f"{self.target}/frames", struct(window_key=BINARY, value_bytes=BINARY), ["window_key"])
+        return KeyedTable(self.spark, f"{self.target}/frames", TREND_FRAME, ["window_key"])
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         super().write(batch, batch_id)
@@ -160,9 +153,7 @@ class RsiSignalJob(TrendTableJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         super().write(batch, batch_id)
         revised = self.trends.batch(batch_id)
-        context = self.store.rows_before(revised, batch_id) if batch_id else revised.limit(0)
-        changes = zone_changes(revised.unionByName(context), self.store.window, self.low, self.high)
-        self.signals.replace(revised.select(*BAR_KEY), changes.join(context, BAR_KEY, "left_anti"), batch_id)
+        self.signals.replace(revised.select(*BAR_KEY), zone_changes(revised, self.low, self.high), batch_id)
 
 
 class WindowFoldJob(RefreshJob):

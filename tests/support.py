@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from coinwake.sources.tables import TABLE_SCHEMAS, stream_parquet
+from coinwake.sources.logs import Log
+from coinwake.sources.tables import TABLE_SCHEMAS
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -123,7 +124,7 @@ class Folder:
         return self
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, str(self.path), self.schema)
+        return Log(spark, str(self.path), self.schema).stream()
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
