@@ -15,6 +15,7 @@ from coinwake.operators.feed_quality import with_lateness
 from coinwake.operators.link_audits import correlate_history
 from coinwake.operators.routing import categorize
 from coinwake.schemas import DATE, INT, TX_RECORD, struct
+from coinwake.scratch import materialize
 from coinwake.sources.store import AppendTable, PartitionedTable
 from coinwake.streaming.trends import TrendStore
 
@@ -73,7 +74,7 @@ def restate_trends(records: DataFrame, target: str, lateness: float = MINUTE) ->
 
     Returns the repaired table, with each window's row from before the repair, if it had one, as ``old``.
     """
-    timed = with_lateness(records.select("rec_id", "event_time", "total_input"))
+    timed = materialize(with_lateness(records.select("rec_id", "event_time", "total_input")))
     store = TrendStore(records.sparkSession, target)
     store.add(to_ticks(timed.where(F.col("lateness") <= lateness)))
     before = store.trends.read().select(*BAR_KEY, F.struct("*").alias("old"))

@@ -31,6 +31,6 @@ def export_frames(records: DataFrame, target: str) -> tuple[AppendTable, AppendT
     encoded = encode_transactions(records)
     frames = AppendTable(records.sparkSession, f"{target}/frames", encoded.schema)
     incomplete = AppendTable(records.sparkSession, f"{target}/incomplete", records.schema)
-    frames.add_missing(encoded, ["rec_id"])
+    frames.add_missing(encoded, ["frame_id"])
     incomplete.add_missing(incomplete_records(records), ["rec_id"])
     return frames, incomplete

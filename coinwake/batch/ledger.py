@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coinwake.operators.parsing import check_messages
 from coinwake.schemas import BOOLEAN, DOUBLE, LONG, QUARANTINED_MESSAGE, STRING, TIMESTAMP, struct
-from coinwake.session import materialize
+from coinwake.scratch import materialize
 from coinwake.sources.store import AppendTable, KeyedTable
 
 _LATEST = ["tx_index", "relayed_by", "total_input", "is_message", "position"]
@@ -42,11 +42,7 @@ class Ledger:
 
     def merge_messages(self, messages: DataFrame) -> None:
         """Merge the valid messages and quarantine the others."""
-        checked = materialize(
-            check_messages(messages).selectExpr(
-                "* EXCEPT (payload, inputs, outs)", "if(reason IS NULL, NULL, payload) AS payload"
-            )
-        )
+        checked = materialize(check_messages(messages).drop("inputs", "outs"))
         self.quarantined.add_missing(checked.where("reason IS NOT NULL"), ["msg_id"])
         self._merge(checked.where("reason IS NULL"), is_message=True)
 
@@ -72,6 +68,18 @@ class Ledger:
             self.entries.upsert(_combine(new.unionByName(stored)), batch_id)
 
 
+def merge_into_ledger(target: str, records: DataFrame | None = None, messages: DataFrame | None = None) -> DataFrame:
+    """Merge typed records and then raw messages into the table of one row per hash, and return that table."""
+    if records is None and messages is None:
+        raise ValueError("give records, messages or both")
+    ledger = Ledger((messages if records is None else records).sparkSession, target)
+    if records is not None:
+        ledger.merge_records(records)
+    if messages is not None:
+        ledger.merge_messages(messages)
+    return ledger.read()
+
+
 def _combine(entries: DataFrame) -> DataFrame:
     return (
         entries.groupBy("tx_hash")

@@ -1,13 +1,14 @@
 """Schema-tagged Avro values: byte 0, a four-byte schema id, then the record in Avro's binary encoding.
 
 Spark's own Avro functions live in a connector that PySpark does not ship, so the few types that the
-records use are coded here, in Arrow batches: long, double, boolean, string, array and record, no unions.
+records use are coded here, in Arrow batches: long, double, boolean, string, array and record.
 """
 
 import math
 import struct
 import sys
 from collections.abc import Callable
+from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
@@ -22,45 +23,63 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 # The functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# From bytes and an offset to the value there and the offset after it.
 _Reader = Callable[[bytes, int], tuple[Any, int]]
+_Writer = Callable[[pa.Array], pa.Array]
 
 
-def to_tagged_avro(record: Column, schema_id: int) -> Column:
-    """Encode a struct that holds no null at any depth."""
-    header = _header(schema_id)
+@dataclass(frozen=True)
+class AvroCodec:
+    """A record layout and the id that tags it. If it is ``nullable``, each field and element is a union with null."""
 
-    @F.arrow_udf("binary")
-    def encode(records: pa.Array) -> pa.Array:
-        return _concat(header, _encode(records))
+    name: str
+    layout: StructType
+    schema_id: int
+    nullable: bool = False
 
-    return encode(record)
+    def encode(self, record: Column) -> Column:
+        """Encode a struct of the layout, which may hold nulls only if the codec is nullable."""
+        header, write_member = self._header(), _write_optional if self.nullable else _write_required
 
+        @F.arrow_udf("binary")
+        def to_avro(records: pa.Array) -> pa.Array:
+            return _concat(header, _write(records, write_member))
 
-def from_tagged_avro(data: Column, layout: StructType, schema_id: int) -> Column:
-    """Decode a struct; a value with another tag or an unreadable record gives null."""
-    header, kind = _header(schema_id), to_arrow_type(layout)
+        return to_avro(record)
 
-    @F.arrow_udf(layout)
-    def decode(values: pa.Array) -> pa.Array:
-        read = _reader(kind)
-        return pa.array([_read_value(value, header, read) for value in values.to_pylist()], kind)
+    def decode(self, data: Column) -> Column:
+        """Decode a struct of the layout; a value with another tag or an unreadable record gives null."""
+        header, kind, nullable = self._header(), to_arrow_type(self.layout), self.nullable
 
-    # Without the mark, a filter on the result would decode every value a second time.
-    return decode.asNondeterministic()(data)
+        @F.arrow_udf(self.layout)
+        def from_avro(values: pa.Array) -> pa.Array:
+            read = _reader(kind, nullable)
+            return pa.array([_read_tagged(value, header, read) for value in values.to_pylist()], kind)
 
+        # Without the mark, a filter on the result would decode every value a second time.
+        return from_avro.asNondeterministic()(data)
 
-def avro_schema(layout: DataType, name: str) -> dict | str:
-    """Describe a layout in Avro's schema language, for a schema registry."""
-    if isinstance(layout, StructType):
-        fields = [{"name": f.name, "type": avro_schema(f.dataType, f"{name}_{f.name}")} for f in layout]
-        return {"type": "record", "name": name, "fields": fields}
-    if isinstance(layout, ArrayType):
-        return {"type": "array", "items": avro_schema(layout.elementType, name)}
-    return layout.typeName()
+    def schema(self) -> dict:
+        """Describe the layout in Avro's schema language, for a schema registry."""
+        return self._describe(self.layout, self.name)
+
+    def _describe(self, kind: DataType, name: str) -> dict | str:
+        def member(kind: DataType, name: str) -> dict | list | str:
+            return ["null", self._describe(kind, name)] if self.nullable else self._describe(kind, name)
+
+        if isinstance(kind, StructType):
+            fields = [{"name": field.name, "type": member(field.dataType, f"{name}_{field.name}")} for field in kind]
+            return {"type": "record", "name": name, "fields": fields}
+        if isinstance(kind, ArrayType):
+            return {"type": "array", "items": member(kind.elementType, name)}
+        return kind.typeName()
+
+    def _header(self) -> bytes:
+        return b"\0" + self.schema_id.to_bytes(4, "big")
 
 
 def has_no_nulls(value: str, layout: DataType) -> str:
-    """SQL that tests whether a value can be encoded: no part of it, at any depth, is null."""
+    """SQL that tests whether no part of a value, at any depth, is null."""
     if isinstance(layout, StructType):
         return " AND ".join(has_no_nulls(f"{value}.{field.name}", field.dataType) for field in layout)
     if isinstance(layout, ArrayType):
@@ -68,48 +87,56 @@ def has_no_nulls(value: str, layout: DataType) -> str:
     return f"{value} IS NOT NULL"
 
 
-def _header(schema_id: int) -> bytes:
-    return b"\0" + schema_id.to_bytes(4, "big")
-
-
-def _concat(*parts: pa.Array | bytes) -> pa.Array:
-    return pc.binary_join_element_wise(*parts, b"")
+def _write_required(values: pa.Array) -> pa.Array:
+    return _write(values, _write_required)
 
 
-def _split(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+def _write_optional(values: pa.Array) -> pa.Array:
+    """Write the number of the union's branch, 0 for null and 1 otherwise, and then the value."""
+    present = _concat(b"\2", _write(values.drop_null(), _write_optional))
+    return pc.replace_with_mask(pa.repeat(b"\0", len(values)), values.is_valid(), present)
 
 
-def _encode(values: pa.Array) -> pa.Array:
+def _write(values: pa.Array, write_member: _Writer) -> pa.Array:
     """Encode a whole column at a time; the bytes of a record are those of its fields, side by side."""
     if pa.types.is_struct(values.type):
-        return _concat(*map(_encode, values.flatten()))
+        return _concat(*map(write_member, values.flatten()))
     if pa.types.is_list(values.type):
         counts = pc.list_value_length(values)
-        items = pa.ListArray.from_arrays(pc.subtract(values.offsets, values.offsets[0]), _encode(values.flatten()))
-        return _concat(_encode(counts), pc.binary_join(items, b""), pc.if_else(pc.greater(counts, 0), b"\0", b""))
+        items = pa.ListArray.from_arrays(pc.subtract(values.offsets, values.offsets[0]), write_member(values.flatten()))
+        return _concat(_write_longs(counts), pc.binary_join(items, b""), pc.if_else(pc.greater(counts, 0), b"\0", b""))
     if pa.types.is_boolean(values.type):
         return pc.if_else(values, b"\1", b"\0")
     if pa.types.is_floating(values.type):
         numbers = values.to_numpy()
         return _split(np.where(np.isnan(numbers), math.nan, numbers).astype("<f8"), np.full(len(values), 8))
     if pa.types.is_integer(values.type):
-        return _encode_longs(values.to_numpy().astype(np.int64))
-    return _concat(_encode(pc.binary_length(values)), values.cast(pa.binary()))
+        return _write_longs(values)
+    return _concat(_write_longs(pc.binary_length(values)), values.cast(pa.binary()))
 
 
-def _encode_longs(numbers: np.ndarray) -> pa.Array:
+def _write_longs(values: pa.Array) -> pa.Array:
+    """Write zigzag integers in groups of seven bits, lowest first, with the top bit set on all but the last."""
+    numbers = values.to_numpy().astype(np.int64)
     zigzag = ((numbers << 1) ^ (numbers >> 63)).view(np.uint64)
     width = max(int(zigzag.max(initial=0)).bit_length(), 1)
     remaining = zigzag[:, None] >> np.arange(0, width, 7, dtype=np.uint64)
     used = remaining > 0
     used[:, 0] = True
-    digits = remaining.astype(np.uint8) | ((remaining > 0x7F).astype(np.uint8) << 7)
-    return _split(digits[used], used.sum(axis=1))
+    groups = remaining.astype(np.uint8) | ((remaining > 0x7F).astype(np.uint8) << 7)
+    return _split(groups[used], used.sum(axis=1))
 
 
-def _read_value(data: bytes | None, header: bytes, read: _Reader) -> Any:
+def _concat(*parts: pa.Array | bytes) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, b"")
+
+
+def _split(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _read_tagged(data: bytes | None, header: bytes, read: _Reader) -> Any:
     if data is None or not data.startswith(header):
         return None
     try:
@@ -118,6 +145,22 @@ def _read_value(data: bytes | None, header: bytes, read: _Reader) -> Any:
         return None
 
 
+def _reader(kind: pa.DataType, nullable: bool) -> _Reader:
+    def member(kind: pa.DataType) -> _Reader:
+        return _optional_reader(_reader(kind, nullable)) if nullable else _reader(kind, nullable)
+
+    if pa.types.is_struct(kind):
+        return _record_reader([member(field.type) for field in kind])
+    if pa.types.is_list(kind):
+        return _array_reader(member(kind.value_type))
+    return {
+        pa.int64(): _read_long,
+        pa.string(): _read_string,
+        pa.float64(): lambda data, at: (struct.unpack_from("<d", data, at)[0], at + 8),
+        pa.bool_(): lambda data, at: ((False, True)[data[at]], at + 1),
+    }[kind]
+
+
 def _read_long(data: bytes, at: int) -> tuple[int, int]:
     zigzag = shift = 0
     while (byte := data[at]) > 0x7F and shift < 63:
@@ -137,6 +180,16 @@ def _read_string(data: bytes, at: int) -> tuple[str, int]:
     return data[at : at + length].decode("utf-8", "replace"), at + length
 
 
+def _optional_reader(read_value: _Reader) -> _Reader:
+    def read(data: bytes, at: int) -> tuple[Any, int]:
+        branch, at = _read_long(data, at)
+        if branch not in (0, 1):
+            raise ValueError("no such branch in the union")
+        return read_value(data, at) if branch else (None, at)
+
+    return read
+
+
 def _record_reader(fields: list[_Reader]) -> _Reader:
     def read(data: bytes, at: int) -> tuple[tuple, int]:
         values = []
@@ -163,17 +216,3 @@ def _array_reader(read_item: _Reader) -> _Reader:
         return items, at
 
     return read
-
-
-def _reader(kind: pa.DataType) -> _Reader:
-    """Build a function from bytes and an offset to the value there and the offset after it."""
-    if pa.types.is_struct(kind):
-        return _record_reader([_reader(field.type) for field in kind])
-    if pa.types.is_list(kind):
-        return _array_reader(_reader(kind.value_type))
-    return {
-        pa.int64(): _read_long,
-        pa.string(): _read_string,
-        pa.float64(): lambda data, at: (struct.unpack_from("<d", data, at)[0], at + 8),
-        pa.bool_(): lambda data, at: ((False, True)[data[at]], at + 1),
-    }[kind]

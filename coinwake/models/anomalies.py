@@ -4,12 +4,12 @@ The model counts how often each trait of a transaction falls into each of its bi
 is the sum over its traits of the surprise, in bits, of the bin it is in, so every alert can be explained.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinwake.functions.amounts import raises_alert
 from coinwake.operators.firsts import transactions
-from coinwake.session import materialize
+from coinwake.scratch import materialize
 
 ALERT_SHARE = 0.005
 
@@ -21,31 +21,31 @@ _TRAITS = {
     "fee_rate": "try_divide(fees, tx_size)",
     "fee_share": "try_divide(fees, total_input)",
 }
-_COLUMNS = ["event_time", "tx_hash", "total_input", "fees", "tx_size", "vin_sz", "vout_sz"]
-_BINS = 84
+# A trait's bins are: missing, negative, zero, and one for each power of two up to this exponent either way.
+_MAX_EXPONENT = 40
+_BINS = 3 + 2 * _MAX_EXPONENT + 1
+_QUANTILE_ACCURACY = 20_000
 
 
-def _bin(value: str) -> str:
-    """SQL for one of ``_BINS`` bins: missing, negative, zero, and the powers of two from -40 to 40."""
-    return f"""CASE WHEN {value} IS NULL OR isnan({value}) THEN 0 WHEN {value} < 0 THEN 1 WHEN {value} = 0 THEN 2
-        ELSE int(least(greatest(log2({value}), -40), 40) + 43.5) END"""
+def shapes_of(records: DataFrame) -> DataFrame:
+    """Return each transaction's first record, narrowed to what is scored and what an alert shows."""
+    return transactions(records, "event_time", "tx_hash", "total_input", "fees", "tx_size", "vin_sz", "vout_sz")
 
 
-def learn_shapes(records: DataFrame, alert_share: float = ALERT_SHARE) -> DataFrame:
+def learn_shapes(shapes: DataFrame, alert_share: float = ALERT_SHARE) -> DataFrame:
     """Return the model: each trait's counts per bin, and the score that ``alert_share`` of history exceeds."""
-    shapes = transactions(records, *_COLUMNS)
     bins = ", ".join(f"'{trait}', {_bin(value)}" for trait, value in _TRAITS.items())
-    counts = materialize(shapes.selectExpr(f"stack({len(_TRAITS)}, {bins}) AS (trait, bin)").groupBy("trait", "bin").count())
-    threshold = _with_score(shapes, counts).select(F.percentile_approx("score", 1 - alert_share, 100_000)).first()[0]
-    return counts.withColumn("threshold", F.lit(threshold).cast("double"))
+    binned = shapes.selectExpr(f"stack({len(_TRAITS)}, {bins}) AS (trait, bin)")
+    counts = materialize(binned.groupBy("trait", "bin").count())
+    threshold = _with_score(shapes, counts).select(F.percentile_approx("score", 1 - alert_share, _QUANTILE_ACCURACY))
+    return counts.withColumn("threshold", threshold.scalar())
 
 
-def unusual_transactions(records: DataFrame, model: DataFrame) -> DataFrame:
+def unusual_transactions(shapes: DataFrame, model: DataFrame) -> DataFrame:
     """Return the transactions that score above the model's threshold but are too small for a size alert."""
-    threshold = model.select(F.max("threshold")).first()[0]
     return (
-        _with_score(transactions(records, *_COLUMNS), model)
-        .where(F.col("score") > F.lit(threshold))
+        _with_score(shapes, model)
+        .where(F.col("score") > model.select(F.max("threshold")).scalar())
         .where(~raises_alert(F.col("total_input")).eqNullSafe(True))
     )
 
@@ -53,12 +53,19 @@ def unusual_transactions(records: DataFrame, model: DataFrame) -> DataFrame:
 def _with_score(shapes: DataFrame, model: DataFrame) -> DataFrame:
     # The model has at most one row per trait and bin, whatever it was learned from.
     counts = {(row.trait, row.bin): row["count"] for row in model.collect()}
-    surprises = {trait: _surprise(trait, counts) for trait in _TRAITS}
-    oddest = F.greatest(*(F.struct(bits.alias("bits"), F.lit(trait).alias("trait")) for trait, bits in surprises.items()))
-    return shapes.withColumns({"score": sum(surprises.values()), "oddest_trait": oddest["trait"]})
+    surprises = shapes.selectExpr("*", *(f"{_surprise(trait, counts)} AS {trait}_bits" for trait in _TRAITS))
+    named = ", ".join(f"struct({trait}_bits AS bits, '{trait}' AS trait)" for trait in _TRAITS)
+    score = " + ".join(f"{trait}_bits" for trait in _TRAITS)
+    return surprises.selectExpr(*shapes.columns, f"{score} AS score", f"greatest({named}).trait AS oddest_trait")
 
 
-def _surprise(trait: str, counts: dict[tuple[str, int], int]) -> Column:
-    """Look up a bin's surprise. Every bin counts once more than it was seen, so a new one has a finite score."""
+def _surprise(trait: str, counts: dict[tuple[str, int], int]) -> str:
+    """SQL for a trait's surprise. Every bin counts once more than it was seen, so a new one has a finite score."""
     smoothed = [counts.get((trait, number), 0) + 1 for number in range(_BINS)]
-    return F.expr(f"log2({sum(smoothed)} / array({', '.join(map(str, smoothed))})[{_bin(_TRAITS[trait])}])")
+    return f"log2({sum(smoothed)} / array({', '.join(map(str, smoothed))})[{_bin(_TRAITS[trait])}])"
+
+
+def _bin(value: str) -> str:
+    exponent = f"int(rint(least(greatest(log2({value}), -{_MAX_EXPONENT}), {_MAX_EXPONENT})))"
+    return f"""CASE WHEN {value} IS NULL OR isnan({value}) THEN 0 WHEN {value} < 0 THEN 1 WHEN {value} = 0 THEN 2
+        ELSE 3 + {_MAX_EXPONENT} + {exponent} END"""

@@ -17,13 +17,15 @@ from coinwake.schemas import DOUBLE, INT, LONG, ROUTE_RULE, struct
 
 BAND = struct(band=INT, min_input=DOUBLE, max_input=DOUBLE, records=LONG, mean_log10=DOUBLE, next_min=DOUBLE)
 
+BANDS = 6
+
 _CUTS_PER_PASS = 512
 _MAX_PASSES = 8
 # Bins are fine enough once they hide no more than this share of the split's squared error.
 _TOLERANCE = 0.005
 
 
-def learn_bands(records: DataFrame, bands: int = 6) -> DataFrame:
+def learn_bands(records: DataFrame, bands: int = BANDS) -> DataFrame:
     """Split the finite, positive amounts into ``bands`` ranges, or one per value if there are fewer."""
     amounts = records.select("total_input").where("total_input > 0 AND total_input < double('Infinity')")
     # The first cuts cover one satoshi to a hundred million coins; later passes follow the data.

@@ -8,7 +8,7 @@ from coinwake.models.linear import Trained, fit, held_out_measures, train_classi
 from coinwake.operators.bars import to_ticks
 from coinwake.operators.indicators import trends
 from coinwake.operators.ordered import scan_windows, total
-from coinwake.session import materialize
+from coinwake.scratch import materialize
 
 _LAGS = (1, 2, 3)
 _REWEIGHTINGS = 3
@@ -27,7 +27,7 @@ def _hold_out_latest(series: DataFrame, length: int) -> DataFrame:
 
 def traffic_history(records: DataFrame) -> DataFrame:
     """Return every minute that has records: its ``position``, its count, and those of the three before it."""
-    minutes = materialize(records.groupBy(window_start("event_time", MINUTE).alias("minute_start")).count())
+    minutes = records.groupBy(window_start("event_time", MINUTE).alias("minute_start")).count()
     # Where the history is too short for a lag, the oldest count there is stands in.
     lags = (f"max_by(count, if(lag BETWEEN 1 AND {lag}, lag, NULL)) AS before_{lag}" for lag in _LAGS)
     return (
@@ -43,7 +43,7 @@ def traffic_history(records: DataFrame) -> DataFrame:
     )
 
 
-def train_traffic_model(records: DataFrame) -> Trained:
+def train_traffic_model(records: DataFrame, target: str) -> Trained:
     """Learn a minute's number of records from the counts of the minutes before it.
 
     Bursts would dominate a least-squares fit. It is therefore reweighted towards the least absolute error,
@@ -61,12 +61,13 @@ def train_traffic_model(records: DataFrame) -> Trained:
     report = held_out_measures(
         scored, mean_error="avg(abs(records - forecast))", mean_error_of_repeating="avg(abs(records - before_1))"
     )
-    return Trained(model, scored, report)
+    return Trained(model, scored, report).save(target)
 
 
-def train_direction_model(records: DataFrame) -> Trained:
+def train_direction_model(records: DataFrame, target: str) -> Trained:
     """Learn, from a window's row of the trend table, the chance that the next window closes higher."""
     windows = materialize(trends(to_ticks(records)))
     following = windows.selectExpr("position - 1 AS position", "close AS next_close")
     labelled = windows.join(following, "position").selectExpr("* EXCEPT (next_close)", "next_close > close AS next_up")
-    return train_classifier(_hold_out_latest(labelled, windows.count() - 1), _DIRECTION_FEATURES, "next_up")
+    examples = _hold_out_latest(labelled, windows.count() - 1)
+    return train_classifier(examples, _DIRECTION_FEATURES, "next_up").save(target)

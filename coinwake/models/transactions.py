@@ -8,7 +8,7 @@ from coinwake.functions.times import interval
 from coinwake.models.linear import HELD_OUT_TRANSACTIONS, Trained, fit, held_out_measures, train_classifier
 from coinwake.operators.confirmations import FAST_CONFIRMATION, confirmation_times
 from coinwake.operators.firsts import transactions
-from coinwake.session import materialize
+from coinwake.scratch import materialize
 
 # Sizes and counts are heavy-tailed, so they enter as logarithms. greatest() also stands in for a null.
 _FEE_FEATURES = {
@@ -23,7 +23,7 @@ _CONFIRMATION_FEATURES = {
 }
 
 
-def train_fee_model(records: DataFrame) -> Trained:
+def train_fee_model(records: DataFrame, target: str) -> Trained:
     """Learn the natural logarithm of the fee, in satoshi, that a transaction of a given shape pays."""
     examples = materialize(
         transactions(records, "fees", "tx_size", "vin_sz", "vout_sz")
@@ -32,10 +32,13 @@ def train_fee_model(records: DataFrame) -> Trained:
     )
     model = fit(examples.where(~F.col("held_out") & is_finite(F.col("log_fee"))), _FEE_FEATURES, "log_fee", "gaussian")
     scored = model.transform(examples)
-    return Trained(model, scored, held_out_measures(scored, rms_error="sqrt(avg(pow(prediction - log_fee, 2)))"))
+    report = held_out_measures(scored, rms_error="sqrt(avg(pow(prediction - log_fee, 2)))")
+    return Trained(model, scored, report).save(target)
 
 
-def train_confirmation_model(records: DataFrame, links: DataFrame, within: float = FAST_CONFIRMATION) -> Trained:
+def train_confirmation_model(
+    records: DataFrame, links: DataFrame, target: str, within: float = FAST_CONFIRMATION
+) -> Trained:
     """Learn, from a record's own fields, the chance that it is linked to a block within some seconds."""
     in_time = F.col("confirmed_time") <= F.col("event_time") + interval(within)
     examples = materialize(
@@ -44,4 +47,4 @@ def train_confirmation_model(records: DataFrame, links: DataFrame, within: float
         .join(confirmation_times(links), "tx_index", "left")
         .withColumns({"confirmed_fast": F.coalesce(in_time, F.lit(False)), "held_out": F.expr(HELD_OUT_TRANSACTIONS)})
     )
-    return train_classifier(examples, _CONFIRMATION_FEATURES, "confirmed_fast")
+    return train_classifier(examples, _CONFIRMATION_FEATURES, "confirmed_fast").save(target)

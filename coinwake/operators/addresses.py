@@ -1,60 +1,44 @@
-"""What addresses receive and send, and how they relate. Each transaction counts by its first record."""
+"""What addresses receive and send. Each transaction counts by its first record."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinwake.functions.amounts import NO_ADDRESS, is_address, to_satoshi
-from coinwake.operators.firsts import first_per_key, transactions
-from coinwake.operators.graph import components
+from coinwake.functions.amounts import is_address, to_satoshi
+from coinwake.operators.firsts import first_per_key
 from coinwake.operators.ordered import scan_rows, total
 from coinwake.schemas import LONG, STRING, TIMESTAMP, struct
-from coinwake.session import materialize
-
-DAMPING = 0.85
-RANK_ITERATIONS = 20
 
 _COUNTERS = ["receipts", "spends", "received_satoshi", "sent_satoshi", "transactions"]
 ADDRESS_TOTALS = struct(addr=STRING, **dict.fromkeys(_COUNTERS, LONG), first_seen=TIMESTAMP, last_seen=TIMESTAMP)
 
 
 def transfers(records: DataFrame) -> DataFrame:
-    """Narrow records to the addresses and amounts on both of their sides. Runs on a stream."""
+    """Narrow records to the ``addresses`` and ``amounts`` of their inputs and then their outputs. Runs on a stream."""
     return records.where("tx_index IS NOT NULL").selectExpr(
         "tx_index",
         "rec_id",
         "event_time",
-        "inputs.prev_out.addr AS senders",
-        "inputs.prev_out.value AS sent",
-        "outs.addr AS receivers",
-        "outs.value AS received",
-    )
-
-
-def _activity(firsts: DataFrame) -> DataFrame:
-    """Return what each address does in each of the given ``transfers``, one per transaction."""
-    entries = """inline(
-        nvl(zip_with(senders, sent, (addr, value) -> struct(addr, value, false AS incoming)), array())
-        || nvl(zip_with(receivers, received, (addr, value) -> struct(addr, value, true AS incoming)), array()))"""
-    return (
-        firsts.selectExpr("tx_index", "rec_id", "event_time", entries)
-        .where(is_address(F.col("addr")))
-        .withColumn("satoshi", to_satoshi(F.col("value")))
-        .groupBy("tx_index", "rec_id", "event_time", "addr")
-        .agg(
-            F.expr("count_if(incoming) AS receipts"),
-            F.expr("count_if(NOT incoming) AS spends"),
-            F.expr("sum(if(incoming, satoshi, 0)) AS received_satoshi"),
-            F.expr("sum(if(incoming, 0, satoshi)) AS sent_satoshi"),
-        )
+        "nvl(array_size(inputs.prev_out.addr), 0) AS input_count",
+        "nvl(inputs.prev_out.addr, array()) || nvl(outs.addr, array()) AS addresses",
+        "nvl(inputs.prev_out.value, array()) || nvl(outs.value, array()) AS amounts",
     )
 
 
 def address_totals(firsts: DataFrame) -> DataFrame:
     """Total what each address receives and sends in the given ``transfers``, one per transaction."""
-    single = _activity(firsts).selectExpr(
-        "*", "1L AS transactions", "event_time AS first_seen", "event_time AS last_seen"
+    return add_totals(
+        _entries(firsts).selectExpr(
+            "addr",
+            "bigint(incoming) AS receipts",
+            "bigint(NOT incoming) AS spends",
+            "if(incoming, satoshi, 0) AS received_satoshi",
+            "if(incoming, 0, satoshi) AS sent_satoshi",
+            # Only an address's first entry in a transaction counts that transaction.
+            "bigint(array_position(addresses, addr) = pos + 1) AS transactions",
+            "event_time AS first_seen",
+            "event_time AS last_seen",
+        )
     )
-    return add_totals(single)
 
 
 def add_totals(totals: DataFrame) -> DataFrame:
@@ -68,74 +52,20 @@ def add_totals(totals: DataFrame) -> DataFrame:
 
 def running_balances(records: DataFrame) -> DataFrame:
     """Return each address's net change in each of its transactions, and its balance afterwards."""
-    changes = _activity(first_per_key(transfers(records), "tx_index", "rec_id")).selectExpr(
-        "addr", "tx_index", "event_time", "rec_id", "received_satoshi - sent_satoshi AS change_satoshi"
+    # The rows are still partitioned by transaction here, so this aggregation needs no shuffle.
+    changes = (
+        _entries(first_per_key(transfers(records), "tx_index", "rec_id"))
+        .groupBy("addr", "tx_index", "event_time", "rec_id")
+        .agg(F.expr("sum(if(incoming, satoshi, -satoshi)) AS change_satoshi"))
     )
     statement = scan_rows(changes, ["addr"], ["event_time", "rec_id"], balance_satoshi=total("change_satoshi"))
     return statement.drop("rec_id")
 
 
-def _distinct_addresses(addresses: str, name: str) -> Column:
-    return F.expr(f"array_except({addresses}, array('{NO_ADDRESS}', NULL)) AS {name}")
-
-
-def owner_clusters(records: DataFrame) -> DataFrame:
-    """Group the addresses that are spent together, directly or through others, under the least of them."""
-    signers = transactions(records, _distinct_addresses("inputs.prev_out.addr", "senders"))
-    # A star around one input connects the same addresses as all their pairs would.
-    stars = materialize(
-        signers.selectExpr("senders", "array_min(senders) AS b").selectExpr("explode(senders) AS a", "b").distinct()
-    )
-    members = materialize(
-        stars.selectExpr("a AS node")
-        .distinct()
-        .join(components(stars), "node", "left")
-        .selectExpr("node AS addr", "coalesce(root, node) AS cluster_addr")
-    )
-    sizes = materialize(members.groupBy("cluster_addr").agg(F.count("*").alias("cluster_size")))
-    return members.join(sizes, "cluster_addr").select("addr", "cluster_addr", "cluster_size")
-
-
-def flow_rank(records: DataFrame, iterations: int = RANK_ITERATIONS, damping: float = DAMPING) -> DataFrame:
-    """Score addresses by PageRank over the payments between them; the scores add up to 1.
-
-    Score flows from a sender to its transactions and from there to their receivers, so a transaction costs
-    its inputs plus its outputs, not their product. An address that never pays anyone shares its score among
-    all; since the total is known, only the senders' scores have to be carried from pass to pass.
-    """
-    parties = materialize(
-        transactions(
-            records,
-            _distinct_addresses("inputs.prev_out.addr", "senders"),
-            _distinct_addresses("outs.addr", "receivers"),
-        )
-    )
-    addresses = materialize(
-        parties.selectExpr("explode(senders) AS addr", "array_size(receivers) > 0 AS pays")
-        .unionByName(parties.selectExpr("explode(receivers) AS addr", "false AS pays"))
-        .groupBy("addr")
-        .agg(F.count_if("pays").alias("payments"))
+def _entries(firsts: DataFrame) -> DataFrame:
+    """Return a row for every input and output that has an address."""
+    return (
+        firsts.selectExpr("*", "posexplode(addresses) AS (pos, addr)")
+        .where(is_address(F.col("addr")))
+        .withColumns({"incoming": F.expr("pos >= input_count"), "satoshi": to_satoshi(F.expr("amounts[pos]"))})
     )
-    size, sender_count = addresses.selectExpr("greatest(count(*), 1)", "count_if(payments > 0)").first()
-    payments = parties.where("array_size(senders) > 0 AND array_size(receivers) > 0")
-    senders = addresses.where("payments > 0")
-    spends = materialize(payments.selectExpr("explode(senders) AS addr", "tx_index").join(senders, "addr"))
-    receipts = payments.selectExpr("tx_index", "array_size(receivers) AS shares", "explode(receivers) AS addr")
-    sender_receipts = materialize(receipts.join(senders, "addr", "left_semi"))
-
-    base, inflows = 1 / size, addresses.selectExpr("addr", "0D AS inflow").limit(0)
-    for remaining in reversed(range(iterations)):
-        passed_on = base * sender_count + inflows.selectExpr("coalesce(sum(inflow), 0)").first()[0]
-        carried = (
-            spends.join(inflows, "addr", "left")
-            .groupBy("tx_index")
-            .agg(F.expr(f"sum(({base}D + coalesce(inflow, 0)) / payments) AS carried"))
-        )
-        inflows = materialize(
-            (sender_receipts if remaining else receipts)
-            .join(carried, "tx_index")
-            .groupBy("addr")
-            .agg(F.expr(f"{damping}D * sum(carried / shares) AS inflow"))
-        )
-        base = (1 - damping * passed_on) / size
-    return addresses.join(inflows, "addr", "left").selectExpr("addr", f"{base}D + coalesce(inflow, 0) AS score")

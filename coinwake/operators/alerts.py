@@ -40,7 +40,8 @@ def alerts(records: DataFrame, bounds: Sequence[float] = SIZE_BOUNDS) -> DataFra
 
 def _one_line(record: Column) -> Column:
     """Render JSON with the Unicode line breaks escaped too, which JSON itself leaves as they are."""
-    text = F.to_json(record, {"ignoreNullFields": "false", "timeZone": "UTC"})
+    options = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    text = F.to_json(record, options)
     for line_break in ("\N{NEXT LINE}", "\N{LINE SEPARATOR}", "\N{PARAGRAPH SEPARATOR}"):
         text = F.replace(text, F.lit(line_break), F.lit(f"\\u{ord(line_break):04x}"))
     return text

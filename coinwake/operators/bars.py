@@ -52,9 +52,9 @@ _MERGED_MOVES = [
 ]
 
 
-def to_ticks(records: DataFrame, window: float = TREND_WINDOW, series: Column | None = None) -> DataFrame:
+def to_ticks(records: DataFrame, window: float = TREND_WINDOW, series: Column | str | None = None) -> DataFrame:
     """Return a tick for every record with a finite amount, in the overall series or a non-null ``series``."""
-    series_key = F.lit(SERIES_KEY) if series is None else series.cast("string")
+    series_key = F.lit(SERIES_KEY) if series is None else F.call_function("string", series)
     return records.where(is_finite(F.col("total_input")) & series_key.isNotNull()).select(
         window_start("event_time", window).alias("window_start"),
         series_key.alias("series_key"),

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinwake.operators.firsts import distinct_blocks
-from coinwake.operators.graph import climb, with_ancestors
-from coinwake.session import materialize
+from coinwake.operators.graph import climb, shorten, with_ancestors
+from coinwake.scratch import materialize
 
 
 def main_chain(blocks: DataFrame) -> DataFrame:
@@ -15,9 +15,10 @@ def main_chain(blocks: DataFrame) -> DataFrame:
     blocks the first announced is the tip. Claimed heights are ignored, and so are blocks caught in a cycle.
     """
     nodes = materialize(distinct_blocks(blocks, "prev_hash").toDF("node", "arrival", "parent"))
-    edges = nodes.join(nodes.selectExpr("node AS parent"), "parent", "left_semi").select("node", "parent")
-    roots = nodes.join(edges, "node", "left_anti").selectExpr("node", "node AS root", "0L AS depth")
-    placed = materialize(climb(edges).unionByName(roots).join(nodes, "node"))
+    stored = nodes.selectExpr("node AS parent")
+    roots = nodes.join(stored, "parent", "left_anti").selectExpr("node", "node AS root", "0L AS depth")
+    edges = nodes.join(stored, "parent", "left_semi").selectExpr("*", "1L AS length")
+    placed = materialize(climb(shorten(edges, near="arrival")).unionByName(roots).join(nodes, "node"))
 
     levels = materialize(
         placed.groupBy("root", "depth").agg(F.count("*").alias("rivals"), F.min_by("node", "arrival").alias("node"))
@@ -26,9 +27,9 @@ def main_chain(blocks: DataFrame) -> DataFrame:
         levels.groupBy("root").agg(F.max("depth").alias("tip_depth"), F.max_by("node", "depth").alias("node"))
     )
     # The only block at its depth must be on the main chain, so only the forked stretches are walked.
-    certain = levels.where("rivals = 1").select("node").unionByName(tips.select("node")).distinct()
-    forked = placed.where("depth > 0").join(certain.toDF("parent"), "parent", "left_anti")
-    main = with_ancestors(certain, forked.select("node", "parent")).withColumn("on_main", F.lit(True))
+    unrivalled = levels.where("rivals = 1").select("node")
+    forked = placed.where("depth > 0").join(unrivalled.toDF("parent"), "parent", "left_anti").select("node", "parent")
+    main = with_ancestors(unrivalled.unionByName(tips.select("node")), forked).withColumn("on_main", F.lit(True))
     return (
         placed.join(main, "node", "left")
         .join(tips.drop("node"), "root")

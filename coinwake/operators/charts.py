@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinwake.functions.avro import to_tagged_avro
+from coinwake.functions.avro import AvroCodec
 from coinwake.functions.wire import encode_window_key, window_key_millis, window_key_series
 from coinwake.operators.indicators import with_window_rsi
 from coinwake.schemas import BINARY, DOUBLE, LONG, STRING, struct
@@ -17,8 +17,7 @@ TREND_FRAME = struct(window_key=BINARY, value_bytes=BINARY)
 # The published trend record, in field order: 23 doubles and the tick count.
 _TREND_DOUBLES = """open close volume mean high low advances declines unchanged ad_line gains losses window_rsi
     avg_gain avg_loss rsi avg_up avg_down atr plus_di minus_di dx adx""".split()
-WIRE_TREND = struct(**dict.fromkeys(_TREND_DOUBLES, DOUBLE), ticks=LONG)
-TREND_SCHEMA_ID = 2
+TREND_CODEC = AvroCodec("trend", struct(**dict.fromkeys(_TREND_DOUBLES, DOUBLE), ticks=LONG), schema_id=2)
 
 _CHART_NUMBER = r"\A(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|-?Infinity)\z"
 
@@ -33,10 +32,10 @@ def chart_points(trends: DataFrame) -> DataFrame:
     return trends.select(_window_key(), F.expr(f"stack({len(CHARTS)}, {points}) AS (chart, value_text)"))
 
 
-def encode_trends(trends: DataFrame, schema_id: int = TREND_SCHEMA_ID) -> DataFrame:
+def encode_trends(trends: DataFrame, codec: AvroCodec = TREND_CODEC) -> DataFrame:
     """Return each window's whole trend record as a frame. What is still warming up is 0.0."""
     doubles = ", ".join(f"double(coalesce({name}, 0)) AS {name}" for name in _TREND_DOUBLES)
-    value = to_tagged_avro(F.expr(f"struct({doubles}, ticks)"), schema_id)
+    value = codec.encode(F.expr(f"struct({doubles}, ticks)"))
     directional = (f"CASE WHEN dx IS NOT NULL THEN levels.{move} END AS avg_{move}" for move in ("up", "down"))
     complete = with_window_rsi(trends).selectExpr("*", "volume / ticks AS mean", *directional)
     return complete.select(_window_key(), value.alias("value_bytes"))

@@ -11,7 +11,7 @@ from coinwake.operators.correlation import usable_links
 from coinwake.operators.firsts import distinct_blocks, transactions
 from coinwake.operators.ordered import scan_rows, scan_windows, total
 from coinwake.operators.routing import categorize
-from coinwake.session import materialize
+from coinwake.scratch import materialize
 
 FAST_CONFIRMATION = 5 * MINUTE
 
@@ -82,7 +82,7 @@ def pending_backlog(records: DataFrame, links: DataFrame) -> DataFrame:
     moves = """inline(array(
         struct(seen_time AS time, true AS enters),
         struct(if(confirmed_time < seen_time, seen_time, confirmed_time) AS time, false AS enters)))"""
-    minutes = materialize(
+    minutes = (
         records.where("tx_index IS NOT NULL")
         .groupBy("tx_index")
         .agg(F.min("event_time").alias("seen_time"))

@@ -11,7 +11,6 @@ from coinwake.functions.times import DAY, HOUR, MINUTE, seconds_between, window_
 from coinwake.operators.bars import TREND_WINDOW
 from coinwake.operators.ordered import peak, previous, scan_rows, scan_windows
 from coinwake.operators.parsing import check_messages
-from coinwake.session import materialize
 
 LONGEST_SILENCE = 30
 ALLOWANCES = (0, 10, MINUTE, 5 * MINUTE, HOUR, DAY)
@@ -21,13 +20,12 @@ def feed_health(messages: DataFrame) -> DataFrame:
     """Return the traffic, size and rejected share of the messages of each minute. Runs on a stream."""
     return (
         check_messages(messages)
-        .selectExpr("event_time", "reason", "bigint(coalesce(octet_length(payload), 0)) AS bytes")
         .groupBy(F.window("event_time", "1 minute"))
         .agg(
             F.count("*").alias("messages"),
             F.count("reason").alias("rejected"),
-            F.sum("bytes").alias("payload_bytes"),
-            F.max("bytes").alias("max_bytes"),
+            F.sum("payload_bytes").alias("payload_bytes"),
+            F.max("payload_bytes").alias("max_bytes"),
         )
         .selectExpr(
             "window.start AS minute_start",
@@ -46,10 +44,8 @@ def outages(log: DataFrame, longest_silence: float = LONGEST_SILENCE) -> DataFra
 
     No such silence fits inside a window of that length, so only each window's first and last time matter.
     """
-    windows = materialize(
-        log.groupBy(window_start("event_time", longest_silence).alias("start")).agg(
-            F.min("event_time").alias("gap_end"), F.max("event_time").alias("last_time")
-        )
+    windows = log.groupBy(window_start("event_time", longest_silence).alias("start")).agg(
+        F.min("event_time").alias("gap_end"), F.max("event_time").alias("last_time")
     )
     return (
         scan_windows(windows, [], "start", longest_silence, gap_start=previous("last_time"))

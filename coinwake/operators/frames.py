@@ -1,17 +1,15 @@
-"""Typed records to and from frames, the pairs of key and value bytes that a topic holds."""
+"""Typed rows to and from frames, the pairs of key and value bytes that a topic holds. All run on streams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from coinwake.functions.avro import from_tagged_avro, has_no_nulls, to_tagged_avro
+from coinwake.functions.avro import AvroCodec, has_no_nulls
 from coinwake.functions.wire import decode_long, decode_text, encode_long
 from coinwake.schemas import DOUBLE, LONG, STRING, TX_INPUT, TX_OUTPUT, struct
 
-TX_SCHEMA_ID = 1
-
-# The wire layout of a transaction, in field order, and the record columns whose names differ from it.
-TX_BODY = struct(
+# The wire layouts of the two bodies, in field order.
+_TX_BODY = struct(
     lock_time=LONG,
     ver=LONG,
     size=LONG,
@@ -27,14 +25,38 @@ TX_BODY = struct(
     fees=DOUBLE,
     out=ArrayType(TX_OUTPUT),
 )
-WIRE_TRANSACTION = struct(key=STRING, op=STRING, x=TX_BODY)
-_RENAMED = {"size": "tx_size", "time": "tx_time", "hash": "tx_hash", "out": "outs"}
-_TX_COLUMNS = {field: _RENAMED.get(field, field) for field in TX_BODY.names}
+_BLOCK_BODY = struct(hash=STRING, prev_hash=STRING, height=LONG, time=LONG, tx_indexes=ArrayType(LONG))
+
+# Each field of a body and the column that holds it.
+_TX_COLUMNS = {name: name for name in _TX_BODY.names} | {
+    "size": "tx_size",
+    "time": "tx_time",
+    "hash": "tx_hash",
+    "out": "outs",
+}
+_BLOCK_COLUMNS = {name: name for name in _BLOCK_BODY.names} | {"hash": "block_hash", "time": "block_time"}
+
+TX_CODEC = AvroCodec("transaction", struct(key=STRING, op=STRING, x=_TX_BODY), schema_id=1)
+BLOCK_CODEC = AvroCodec("block", _BLOCK_BODY, schema_id=3, nullable=True)
+CORRELATION_CODEC = AvroCodec(
+    "correlation", struct(key=STRING, op=STRING, tx=_TX_BODY, block=_BLOCK_BODY), schema_id=4, nullable=True
+)
+
+
+def encode_messages(messages: DataFrame) -> DataFrame:
+    """Write raw messages as frames without a key."""
+    return _frames(messages, "msg_id", F.lit(None), F.col("payload"))
 
 
-def tx_body(prefix: str = "") -> str:
-    """SQL for the wire body of the record whose columns begin with ``prefix``."""
-    return "struct(" + ", ".join(f"{prefix}{column} AS {field}" for field, column in _TX_COLUMNS.items()) + ")"
+def decode_messages(frames: DataFrame) -> DataFrame:
+    """Read frames whose value is a raw message."""
+    payload = decode_text(F.col("value_bytes"))
+    return frames.select(F.col("frame_id").alias("msg_id"), "event_time", payload.alias("payload"))
+
+
+def encode_links(links: DataFrame) -> DataFrame:
+    """Write link frames, which have no log position. A null hash or index becomes a null key or value."""
+    return _frames(links, "bigint(NULL)", F.col("block_hash"), encode_long(F.col("tx_index")))
 
 
 def decode_links(frames: DataFrame) -> DataFrame:
@@ -47,19 +69,19 @@ def decode_links(frames: DataFrame) -> DataFrame:
     )
 
 
-def encode_links(links: DataFrame) -> DataFrame:
-    """Write link frames. A null hash or index becomes a null key or value."""
-    return links.select(
-        "event_time",
-        F.col("block_hash").cast("binary").alias("key_bytes"),
-        encode_long(F.col("tx_index")).alias("value_bytes"),
-    )
+def encode_transactions(records: DataFrame, codec: AvroCodec = TX_CODEC) -> DataFrame:
+    """Write a frame, keyed by hash, for every record that has no null anywhere."""
+    return _frames(_with_wire_form(records).where("complete"), "rec_id", F.col("tx_hash"), codec.encode(F.col("wire")))
+
 
+def incomplete_records(records: DataFrame) -> DataFrame:
+    """Return the records that ``encode_transactions`` leaves out, because the wire layout has no nulls."""
+    return _with_wire_form(records).where("NOT complete").select(*records.columns)
 
-def decode_transactions(frames: DataFrame, schema_id: int = TX_SCHEMA_ID) -> DataFrame:
+
+def decode_transactions(frames: DataFrame, codec: AvroCodec = TX_CODEC) -> DataFrame:
     """Add to every frame ``decoded`` and the columns of its typed record, null where it is unreadable."""
-    wire = from_tagged_avro(F.col("value_bytes"), WIRE_TRANSACTION, schema_id)
-    return frames.withColumn("wire", wire).selectExpr(
+    return frames.withColumn("wire", codec.decode(F.col("value_bytes"))).selectExpr(
         *frames.columns,
         "wire IS NOT NULL AS decoded",
         "frame_id AS rec_id",
@@ -68,25 +90,40 @@ def decode_transactions(frames: DataFrame, schema_id: int = TX_SCHEMA_ID) -> Dat
     )
 
 
-def encode_transactions(records: DataFrame, schema_id: int = TX_SCHEMA_ID) -> DataFrame:
-    """Write a frame, keyed by hash, for every record that has no null anywhere."""
-    return (
-        _with_wire_form(records)
-        .where("complete")
-        .select(
-            "rec_id",
-            "event_time",
-            F.col("tx_hash").cast("binary").alias("key_bytes"),
-            to_tagged_avro(F.col("wire"), schema_id).alias("value_bytes"),
-        )
+def encode_blocks(blocks: DataFrame, codec: AvroCodec = BLOCK_CODEC) -> DataFrame:
+    """Write a frame, keyed by hash, for every block record."""
+    return _frames(blocks, "block_rec_id", F.col("block_hash"), codec.encode(F.expr(_body(_BLOCK_COLUMNS))))
+
+
+def decode_blocks(frames: DataFrame, codec: AvroCodec = BLOCK_CODEC) -> DataFrame:
+    """Read block frames. An unreadable one gives a record without a hash, which joins with nothing."""
+    return frames.withColumn("wire", codec.decode(F.col("value_bytes"))).selectExpr(
+        "frame_id AS block_rec_id",
+        "event_time",
+        *(f"wire.{field} AS {column}" for field, column in _BLOCK_COLUMNS.items()),
     )
 
 
-def incomplete_records(records: DataFrame) -> DataFrame:
-    """Return the records that ``encode_transactions`` leaves out, because the wire layout has no nulls."""
-    return _with_wire_form(records).where("NOT complete").select(*records.columns)
+def encode_correlations(correlated: DataFrame, codec: AvroCodec = CORRELATION_CODEC) -> DataFrame:
+    """Write a frame with both bodies, keyed by block hash, for every correlated record."""
+    bodies = f"{_body(_TX_COLUMNS, 'tx.')} AS tx, {_body(_BLOCK_COLUMNS, 'block.')} AS block"
+    value = codec.encode(F.expr(f"struct(block_hash AS key, op, {bodies})"))
+    return _frames(correlated.withColumnRenamed("pair_time", "event_time"), "tx.rec_id", F.col("block_hash"), value)
+
+
+def _frames(rows: DataFrame, position: str, key: Column, value: Column) -> DataFrame:
+    return rows.select(
+        F.expr(position).alias("frame_id"),
+        "event_time",
+        key.cast("binary").alias("key_bytes"),
+        value.cast("binary").alias("value_bytes"),
+    )
+
+
+def _body(columns: dict[str, str], prefix: str = "") -> str:
+    return "struct(" + ", ".join(f"{prefix}{column} AS {field}" for field, column in columns.items()) + ")"
 
 
 def _with_wire_form(records: DataFrame) -> DataFrame:
-    wired = records.selectExpr("*", f"struct(tx_hash AS key, op, {tx_body()} AS x) AS wire")
-    return wired.selectExpr("*", f"{has_no_nulls('wire', WIRE_TRANSACTION)} AS complete")
+    wired = records.selectExpr("*", f"struct(tx_hash AS key, op, {_body(_TX_COLUMNS)} AS x) AS wire")
+    return wired.selectExpr("*", f"{has_no_nulls('wire', TX_CODEC.layout)} AS complete")

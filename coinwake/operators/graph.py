@@ -1,102 +1,125 @@
-"""Iterative graph algorithms as joins and aggregations.
+"""Iterative graph algorithms as joins and aggregations. A directed edge is a row ``node, parent, length``.
 
 Every pass is stored in the shared scratch folder, which cuts the lineage and gives each join two plain
 inputs of measured size: Spark can broadcast a small one, and split the rows of a hub when neither is.
 """
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinwake.session import materialize
+from coinwake.dataframes import union_all
+from coinwake.functions.pointers import follow_nearby
+from coinwake.scratch import materialize, materialize_measured
 
+# Each pass of pointer jumping covers one more than this many times the distance of the pass before.
 _JUMPS_PER_PASS = 3
+# A search that is still going after so many passes gets shortcuts.
 _PASSES_BEFORE_SHORTCUTS = 12
-_MAX_SHORTCUT_LEVELS = 30
+_SHORTCUT_LEVELS = 30
+# A search merges the results of its passes when it has so many.
 _MAX_PARTS = 16
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+def shorten(edges: DataFrame, near: str) -> DataFrame:
+    """Replace edges, at most one per node, by longer ones that skip as many ancestors as a task can see.
 
-
-def _double(steps: DataFrame) -> DataFrame:
-    """From edges ``node, parent`` of a forest, make the edges that skip a generation."""
-    above = steps.selectExpr("node AS parent", "parent AS grandparent")
-    return materialize(steps.join(above, "parent").selectExpr("node", "grandparent AS parent"))
+    ``near`` names a column by which a node usually lies close to its parent, such as a log position. The
+    edges are cut into ranges of it, so most of a chain is in one task and few passes are left to do.
+    """
+    ranged = edges.repartitionByRange(near).sortWithinPartitions(near).select("node", "parent", "length")
+    return ranged.mapInArrow(follow_nearby, ranged.schema)
 
 
 def climb(edges: DataFrame) -> DataFrame:
-    """Follow edges ``node, parent``, at most one per node, to their ends and return ``node, root, depth``.
+    """Follow edges, at most one per node, to their ends and return ``node, root, depth``.
 
-    A root is a parent without an edge of its own and has no row. Nodes on or below a cycle have none
-    either. Each pass of pointer jumping quadruples the distance covered.
+    A root is a parent without an edge of its own and has no row. Nodes on or below a cycle have none either.
     """
-    pending = materialize(edges.selectExpr("node", "parent AS root", "1L AS depth", "false AS done"))
+    pending = materialize(edges.selectExpr("node", "parent AS root", "length AS depth", "false AS done"))
     finished = []
     while True:
-        above = _union([pending, *finished]).selectExpr("node AS via", "struct(root, depth, done) AS above")
-        for _ in range(_JUMPS_PER_PASS):
-            # A finished node joins on itself, so a large tree does not pile up on its root.
-            pending = (
-                pending.withColumn("via", F.expr("if(done, node, root)"))
-                .join(above, "via", "left")
-                .selectExpr(
-                    "node",
-                    "if(done OR above IS NULL, root, above.root) AS root",
-                    "if(done OR above IS NULL, depth, depth + above.depth) AS depth",
-                    "done OR above IS NULL OR above.done AS done",
-                )
-            )
-        jumped = materialize(pending)
+        # The shallowest pending node of a tree always finishes, so a pass that finishes none leaves cycles.
+        jumped, goes_on = materialize_measured(
+            _jump(pending, union_all([pending, *finished])), "bool_or(done) AND NOT bool_and(done)"
+        )
         finished.append(jumped.where("done"))
+        if not goes_on:
+            return union_all(finished).drop("done")
         pending = jumped.where("NOT done")
-        # The shallowest pending node of a tree always finishes, so a pass that finishes none leaves cycles.
-        if pending.isEmpty() or finished[-1].isEmpty():
-            return _union(finished).drop("done")
+
+
+def _jump(pending: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Move each pending node's ``root`` on along the pointers, and mark it ``done`` where they end."""
+    above = pointers.selectExpr("node AS via", "struct(root, depth, done) AS above")
+    for _ in range(_JUMPS_PER_PASS):
+        # A finished node joins on itself, so a large tree does not pile up on its root.
+        pending = pending.join(above, F.expr("via = if(done, node, root)"), "left").selectExpr(
+            "node",
+            "if(done OR above IS NULL, root, above.root) AS root",
+            "if(done OR above IS NULL, depth, depth + above.depth) AS depth",
+            "done OR above IS NULL OR above.done AS done",
+        )
+    return pending
 
 
 def with_ancestors(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Extend a set of ``node`` values by all their ancestors along the edges ``node, parent`` of a forest."""
-    steps = materialize(edges)
-    while not steps.isEmpty():
-        parents = steps.join(nodes, "node", "left_semi").selectExpr("parent AS node")
-        nodes = materialize(nodes.unionByName(parents).distinct())
-        steps = _double(steps)
+    """Return the distinct ``node`` values and all their ancestors along the edges of a forest."""
+    edges = materialize(edges)
+    goes_on = True
+    while goes_on:
+        above = edges.selectExpr("node AS parent", "parent AS grandparent")
+        paths = edges.selectExpr("node", "parent", "array(parent) AS passed")
+        for _ in range(_JUMPS_PER_PASS):
+            paths = paths.join(above, "parent", "left").selectExpr(
+                "node", "grandparent AS parent", "passed || array(grandparent) AS passed"
+            )
+        paths, goes_on = materialize_measured(paths, "count(parent) > 0")
+        ancestors = paths.join(nodes, "node", "left_semi").selectExpr("explode(array_compact(passed)) AS node")
+        nodes = materialize(nodes.unionByName(ancestors).distinct())
+        edges = paths.select("node", "parent").dropna()
     return nodes
 
 
 def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """Return ``node, hops, source`` for all that lies below the ``node`` values in ``sources``.
 
-    ``hops`` is the fewest edges ``node, parent`` from any source, and ``source`` the least one that near.
-    Each pass extends only the paths that the one before improved. When a search runs long, shortcuts of
-    doubling length along each node's greatest parent are added, so a deep chain takes logarithmic time.
+    ``hops`` is the shortest distance from any source, and ``source`` the least one that near. Each pass
+    extends only the paths that the one before improved. When a search runs long, shortcuts of doubling
+    length along each node's greatest parent are added, so a deep chain takes logarithmic time.
     """
-    edges = materialize(edges)
-    routes = [edges.selectExpr("node", "parent", "1L AS length")]
-    frontier = materialize(sources.selectExpr("node", "struct(0L AS hops, node AS source) AS path"))
-    found = [frontier]
-    shortcuts = edges.groupBy("node").agg(F.max("parent").alias("parent"))
-    for level in count(1 - _PASSES_BEFORE_SHORTCUTS):
-        if frontier.isEmpty():
-            break
-        if 0 < level <= _MAX_SHORTCUT_LEVELS and not shortcuts.isEmpty():
-            shortcuts = _double(shortcuts)
-            routes.append(shortcuts.selectExpr("node", "parent", f"{2**level}L AS length"))
+    routes = materialize(edges.select("node", "parent", "length"))
+    shortcuts = routes.groupBy("node").agg(F.expr("max(parent) AS parent"), F.expr("max_by(length, parent) AS length"))
+    frontier, improved = materialize_measured(
+        sources.selectExpr("node", "struct(0L AS hops, node AS source) AS path"), "count(*)"
+    )
+    found, passes, has_shortcuts = [frontier], 0, True
+    while improved:
+        passes += 1
+        if has_shortcuts and 0 < passes - _PASSES_BEFORE_SHORTCUTS <= _SHORTCUT_LEVELS:
+            shortcuts, has_shortcuts = materialize_measured(_doubled(shortcuts), "count(*) > 0")
+            routes = routes.unionByName(shortcuts)
         if len(found) > _MAX_PARTS:
-            found = [materialize(_shortest(_union(found)))]
-        offers = _shortest(
-            _union(routes)
-            .join(frontier.withColumnRenamed("node", "parent"), "parent")
-            .selectExpr("node", "struct(path.hops + length AS hops, path.source AS source) AS path")
-        )
-        known = _union(found).toDF("known_node", "known_path")
-        frontier = materialize(offers.join(known, F.expr("node = known_node AND known_path <= path"), "left_anti"))
+            found = [materialize(_shortest(union_all(found)))]
+        frontier, improved = materialize_measured(_improvements(frontier, routes, union_all(found)), "count(*)")
         found.append(frontier)
-    return _shortest(_union(found)).select("node", "path.*")
+    return _shortest(union_all(found)).select("node", "path.*")
+
+
+def _doubled(edges: DataFrame) -> DataFrame:
+    """From the edges of a forest, make the edges that skip a generation."""
+    above = edges.selectExpr("node AS parent", "parent AS grandparent", "length AS further")
+    return edges.join(above, "parent").selectExpr("node", "grandparent AS parent", "length + further AS length")
+
+
+def _improvements(frontier: DataFrame, routes: DataFrame, found: DataFrame) -> DataFrame:
+    """Extend the frontier's paths by one route each, and keep those that beat all that has been found."""
+    offers = routes.join(frontier.withColumnRenamed("node", "parent"), "parent").selectExpr(
+        "node", "struct(path.hops + length AS hops, path.source AS source) AS path"
+    )
+    known = found.toDF("known_node", "known_path")
+    return _shortest(offers).join(known, F.expr("node = known_node AND known_path <= path"), "left_anti")
 
 
 def _shortest(paths: DataFrame) -> DataFrame:
@@ -109,20 +132,23 @@ def components(edges: DataFrame) -> DataFrame:
     A root has no row of its own. Each pass hooks every node to its least smaller neighbour and contracts
     the resulting trees, which at least halves the number of connected nodes in every two passes.
     """
+    edges, _ = _downward(edges)
     hooks = []
     while True:
-        edges = materialize(edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
-        if hooks and edges.isEmpty():
-            return reduce(_follow, hooks)
         parents = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
         hooks.append(climb(parents).drop("depth"))
-        edges = _relabel(_relabel(edges, "a", hooks[-1]), "b", hooks[-1])
+        edges, remaining = _downward(_relabel(_relabel(edges, "a", hooks[-1]), "b", hooks[-1]))
+        if not remaining:
+            return reduce(lambda later, earlier: _relabel(earlier, "root", later).unionByName(later), reversed(hooks))
+
+
+def _downward(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Store each edge once, from its greater to its lesser end, and count them. Loops are left out."""
+    distinct = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
+    return materialize_measured(distinct, "count(*)")
 
 
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their roots."""
     relabelled = rows.join(roots.toDF("old_label", "new_label"), F.col(column) == F.col("old_label"), "left")
     return relabelled.withColumn(column, F.coalesce("new_label", column)).select(*rows.columns)
-
-
-def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    return _relabel(earlier, "root", later).unionByName(later)

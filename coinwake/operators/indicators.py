@@ -11,11 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinwake.functions.times import window_number
 from coinwake.functions.wilder import LEVELS, add_levels, memory
 from coinwake.operators.bars import BAR, BAR_KEY, TREND_WINDOW, bars
-from coinwake.operators.ordered import SLICE, scan_windows, slice_by_time, total
+from coinwake.operators.ordered import SLICE, scan_windows, total
 from coinwake.schemas import DOUBLE, LONG, struct
-from coinwake.session import materialize
+from coinwake.scratch import materialize_measured
 
 PERIODS = 14
 
@@ -40,17 +41,19 @@ _AT_REST = "struct(" + ", ".join(f"0D AS {name}" for name in LEVELS) + ")"
 
 # A stretch is this many times as long as its run-up.
 _STRETCH_FACTOR = 4
+# Stretches are put together from slices of the clock that are this many windows long.
+_WINDOWS_PER_SLICE = 1024
 
 
 def trends(ticks: DataFrame, window: float = TREND_WINDOW, periods: int = PERIODS) -> DataFrame:
     """Return the bar and indicators of every window that has ticks."""
-    return indicators(materialize(bars(ticks)), window, periods)
+    return indicators(bars(ticks), window, periods)
 
 
 def advance_decline(ticks: DataFrame, window: float = TREND_WINDOW) -> DataFrame:
     """Return each window's rises and falls, their difference ``ad_net`` and its running total ``ad_line``."""
     moves = bars(ticks).selectExpr(*BAR_KEY, "advances", "declines", "advances - declines AS ad_net")
-    return scan_windows(materialize(moves), ["series_key"], "window_start", window, ad_line=total("ad_net"))
+    return scan_windows(moves, ["series_key"], "window_start", window, ad_line=total("ad_net"))
 
 
 def indicators(
@@ -60,7 +63,7 @@ def indicators(
 
     RSI and the directional indicators are null until ``periods`` changes have been seen, and ADX until
     ``periods`` values of DX have. ``resume_from`` may hold one earlier result row per series, from which
-    that series goes on instead of starting afresh. The inputs are read twice.
+    that series goes on instead of starting afresh.
     """
     if periods < 2:
         raise ValueError(f"smoothing needs at least 2 periods, got {periods}")
@@ -71,7 +74,7 @@ def indicators(
         rows = rows.union(resume_from.selectExpr(*BAR.names, "position", "ad_line", "levels", "false"))
 
     so_far = "OVER (PARTITION BY series_key, stretch ORDER BY window_start)"
-    placed = _stretches(slice_by_time(rows, "window_start", window), memory(periods)).selectExpr(
+    placed = _stretches(rows, window, memory(periods)).selectExpr(
         "*",
         f"first(steps_before) {so_far} + sum(step) {so_far} AS position",
         f"first(net_before) {so_far} + sum(net) {so_far} AS ad_line",
@@ -95,9 +98,17 @@ def with_window_rsi(series: DataFrame) -> DataFrame:
     )
 
 
-def _stretches(sliced: DataFrame, run_up: int) -> DataFrame:
-    """Put each slice of bars into its stretch and, near the end of that, also into the run-up of the next."""
+def _stretches(rows: DataFrame, window: float, run_up: int) -> DataFrame:
+    """Put each bar into its own stretch and, near the end of that, also into the run-up of the next.
+
+    ``steps_before`` and ``net_before`` are the series' totals before the slice that the bar is in.
+    """
     length = _STRETCH_FACTOR * run_up
+    rows, size = materialize_measured(rows, "count(*)")
+    if size <= length:
+        return rows.selectExpr("*", "0L AS steps_before", "0L AS net_before", "0L AS own_stretch", "0L AS stretch")
+
+    sliced = rows.withColumn(SLICE, window_number("window_start", window * _WINDOWS_PER_SLICE))
     so_far = f"OVER (PARTITION BY series_key ORDER BY {SLICE})"
     offsets = (
         sliced.groupBy("series_key", SLICE)

@@ -9,7 +9,7 @@ from coinwake.functions.times import MINUTE, to_micros
 from coinwake.operators.correlation import JOIN_WINDOW, usable_links
 from coinwake.operators.firsts import distinct_blocks, transactions
 from coinwake.operators.timeline import Timeline
-from coinwake.session import materialize
+from coinwake.scratch import materialize
 
 COVERAGE_MINUTES = (1, 2, 5, 10, 30, 60)
 

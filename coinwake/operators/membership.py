@@ -25,7 +25,8 @@ def probe_filter(rows: DataFrame, key: str, summary: DataFrame) -> DataFrame:
     layout = summary.select("words").first()
     word = _word(key, layout.words if layout else 1)
     passes = F.coalesce(F.col("bits").bitwiseAND(_mask(key)) == _mask(key), F.lit(False))
-    return rows.withColumn("word", word).join(summary, "word", "left").select(*rows.columns, passes.alias("maybe_known"))
+    probed = rows.withColumn("word", word).join(summary, "word", "left")
+    return probed.select(*rows.columns, passes.alias("maybe_known"))
 
 
 def _word(key: str, words: int) -> Column:

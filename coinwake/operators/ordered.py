@@ -5,22 +5,27 @@ contiguous in its order. Each slice is summarised in one row, the summaries say
 those before it, and then all slices are scanned in parallel. Group keys must not be null.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinwake.functions.times import window_number
-from coinwake.session import materialize
+from coinwake.scratch import materialize_measured
 
 SLICE = "slice"
-WINDOWS_PER_SLICE = 1024
+WINDOWS_PER_SLICE = 1 << 16
 
 
 @dataclass(frozen=True)
 class Running:
-    """A running value: what is folded, how, and how a slice's own fold joins what it inherits."""
+    """A running value of the SQL expression ``value``.
+
+    ``fold`` is its aggregate over a frame of ordered rows that ends at ``last_row``. ``summarise`` gives the
+    same for a whole slice, from the values and their places in the order. ``combine`` joins what a row has
+    from its own slice with what it inherits, which may be null.
+    """
 
     value: str
     fold: Callable[[Column], Column]
@@ -31,25 +36,41 @@ class Running:
 
 def total(value: str) -> Running:
     """The sum of an SQL expression up to and including the row."""
-    return Running(value, F.sum, lambda v, _: F.sum(v), lambda own, inherited: own + F.zeroifnull(inherited))
+    return Running(
+        value,
+        fold=F.sum,
+        summarise=lambda values, _: F.sum(values),
+        combine=lambda own, inherited: own + F.zeroifnull(inherited),
+    )
 
 
 def peak(value: str) -> Running:
     """The maximum of an SQL expression up to and including the row."""
-    return Running(value, F.max, lambda v, _: F.max(v), F.greatest)
+    return Running(value, fold=F.max, summarise=lambda values, _: F.max(values), combine=F.greatest)
 
 
 def previous(value: str) -> Running:
     """The last non-null value of an SQL expression before the row."""
     return Running(
         value,
-        lambda v: F.last(v, ignorenulls=True),
-        lambda v, order: F.max_by(v, F.when(v.isNotNull(), order)),
-        F.coalesce,
+        fold=lambda values: F.last(values, ignorenulls=True),
+        summarise=lambda values, places: F.max_by(values, F.when(values.isNotNull(), places)),
+        combine=F.coalesce,
         last_row=-1,
     )
 
 
+def scan_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+    """Add running values to arbitrary rows."""
+    return _scan_slices(slice_by_range(rows, keys, order), keys, order, columns)
+
+
+def scan_windows(rows: DataFrame, keys: Sequence[str], time: str, seconds: float, **columns: Running) -> DataFrame:
+    """Add running values to series that have at most one row per window of ``seconds``, which the clock can cut."""
+    sliced = rows.withColumn(SLICE, window_number(time, seconds * WINDOWS_PER_SLICE))
+    return _scan_slices(sliced, keys, [time], columns)
+
+
 def slice_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Cut rows into slices of about equal size, however their keys and order are distributed.
 
@@ -58,37 +79,29 @@ def slice_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
 
 
-def slice_by_time(rows: DataFrame, time: str, seconds: float, windows: int = WINDOWS_PER_SLICE) -> DataFrame:
-    """Cut series that have at most one row per window of ``seconds`` into slices of ``windows`` windows."""
-    return rows.withColumn(SLICE, window_number(time, seconds * windows))
-
-
-def scan_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
-    """Add running values to rows that are already cut into slices."""
-    group = [*keys, SLICE]
-    place = F.struct(*order)
-    summaries = sliced.groupBy(*group).agg(
-        *(column.summarise(F.expr(column.value), place).alias(name) for name, column in columns.items())
+def _scan_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    sliced, is_cut = materialize_measured(sliced, f"min({SLICE}) < max({SLICE})")
+    within = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    values = {
+        name: column.fold(F.expr(column.value)).over(within.rowsBetween(Window.unboundedPreceding, column.last_row))
+        for name, column in columns.items()
+    }
+    if is_cut:
+        sliced = sliced.join(_inheritances(sliced, keys, order, columns), [*keys, SLICE], "left")
+        values = {name: columns[name].combine(own, F.col(f"inherited.{name}")) for name, own in values.items()}
+    return sliced.withColumns(values).drop(SLICE, "inherited")
+
+
+def _inheritances(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    """Return what each slice of a group, other than its first, has ``inherited``."""
+    summaries = sliced.groupBy(*keys, SLICE).agg(
+        *(column.summarise(F.expr(column.value), F.struct(*order)).alias(name) for name, column in columns.items())
     )
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     folds = (column.fold(F.col(name)).over(earlier).alias(name) for name, column in columns.items())
-    inheritances = summaries.select(*group, F.struct(*folds).alias("inherited")).where(
-        " OR ".join(f"inherited.{name} IS NOT NULL" for name in columns)
-    )
-
-    within = Window.partitionBy(*group).orderBy(*order)
-    results = {}
-    for name, column in columns.items():
-        frame = within.rowsBetween(Window.unboundedPreceding, column.last_row)
-        results[name] = column.combine(column.fold(F.expr(column.value)).over(frame), F.col(f"inherited.{name}"))
-    return sliced.join(inheritances, group, "left").withColumns(results).drop("inherited")
-
-
-def scan_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
-    """Add running values to arbitrary rows."""
-    return scan_slices(materialize(slice_by_range(rows, keys, order)), keys, order, **columns).drop(SLICE)
-
-
-def scan_windows(rows: DataFrame, keys: Sequence[str], time: str, seconds: float, **columns: Running) -> DataFrame:
-    """Add running values to series that have at most one row per window of ``seconds``."""
-    return scan_slices(slice_by_time(rows, time, seconds), keys, [time], **columns).drop(SLICE)
+    inherits = " OR ".join(f"inherited.{name} IS NOT NULL" for name in columns)
+    return summaries.select(*keys, SLICE, F.struct(*folds).alias("inherited")).where(inherits)

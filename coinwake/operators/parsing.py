@@ -4,14 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinwake.functions.amounts import NO_ADDRESS, SATOSHI_PER_COIN
-from coinwake.functions.strict_json import (
-    as_plain_integer,
-    as_string,
-    read_object,
-    to_boolean,
-    to_double,
-    to_long,
-)
+from coinwake.functions.strict_json import as_plain_integer, as_string, read_object, to_boolean, to_double, to_long
 from coinwake.schemas import QUARANTINED_MESSAGE, RAW_MESSAGE, TX_OUTPUT, TX_RECORD
 
 # The message layouts. Numbers and booleans are read as text because senders may quote them; strings stay
@@ -44,7 +37,8 @@ def check_messages(messages: DataFrame) -> DataFrame:
 
     A message is valid if it is one strict JSON object with every member of the transaction layout. Only
     the announced numbers of inputs and outputs are read. The record takes the message's log position
-    and time; its amounts are converted to coins one by one and then added in array order.
+    and time; its amounts are converted to coins one by one and then added in array order. Only a rejected
+    message keeps its ``payload``, but all have its length as ``payload_bytes``.
     """
     return (
         messages.selectExpr(*RAW_MESSAGE.names, _once(read_object("payload", _TRANSACTION), "message"))
@@ -57,7 +51,12 @@ def check_messages(messages: DataFrame) -> DataFrame:
             "aggregate(outs.value, 0D, (total, amount) -> total + amount) AS total_output",
             f"coalesce(shape_fault, {_field_fault()}, {_COUNT_FAULT}) AS reason",
         )
-        .selectExpr("*", "total_input - total_output AS fees")
+        .selectExpr(
+            "* EXCEPT (payload)",
+            "total_input - total_output AS fees",
+            "bigint(coalesce(octet_length(payload), 0)) AS payload_bytes",
+            "CASE WHEN reason IS NOT NULL THEN payload END AS payload",
+        )
     )
 
 

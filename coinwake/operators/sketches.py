@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coinwake.dataframes import no_rows
 from coinwake.functions.amounts import SATOSHI_PER_COIN, is_address, is_finite
 from coinwake.functions.times import DAY, HOUR, utc_day, window_start
 from coinwake.schemas import LONG, STRING, struct
-from coinwake.session import empty_frame
 
 AMOUNT_PERCENTS = (10, 25, 50, 75, 90, 95, 99)
 HEAVY_SHARE = 0.002
@@ -90,7 +90,7 @@ def payment_sketches(records: DataFrame, share: float = HEAVY_SHARE) -> DataFram
 def heavy_addresses(sketches: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Read from ``payment_sketches`` every address that may have the given share of all payments."""
     if sketches.isEmpty():
-        return empty_frame(sketches.sparkSession, struct(addr=STRING, payments=LONG, total_payments=LONG))
+        return no_rows(sketches.sparkSession, struct(addr=STRING, payments=LONG, total_payments=LONG))
     merged = f"approx_top_k_combine(sketch, {int(12 / share)})"
     # Spark's merge of these sketches fails in a task that has none, so the few there are go to one task.
     return (

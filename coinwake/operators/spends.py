@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from coinwake.functions.amounts import severity, size_category, to_satoshi
 from coinwake.operators.firsts import transactions
-from coinwake.operators.graph import climb, nearest_sources
-from coinwake.session import materialize
+from coinwake.operators.graph import climb, nearest_sources, shorten
+from coinwake.scratch import materialize
 
 _SPENT_OUTPUT = ["prev_tx_index", "prev_n"]
 _SPENT_LISTS = ["inputs.prev_out.tx_index AS prev_tx_index", "inputs.prev_out.n AS prev_n"]
@@ -80,10 +80,14 @@ def category_flows(records: DataFrame) -> DataFrame:
 
 def trace_alerted_funds(records: DataFrame) -> DataFrame:
     """Return every transaction downstream of a very high alert, with the nearest such alert."""
-    alerted = (severity(F.col("total_input")) == "very_high").alias("alerted")
-    firsts = materialize(transactions(records, alerted, F.col("inputs.prev_out.tx_index").alias("parents")))
-    edges = firsts.selectExpr("tx_index AS node", "explode(array_distinct(parents)) AS parent").dropna()
-    reached = nearest_sources(firsts.where("alerted").selectExpr("tx_index AS node"), edges)
+    alerted = severity(F.col("total_input")).eqNullSafe("very_high").alias("alerted")
+    parents = F.expr("array_except(inputs.prev_out.tx_index, array(NULL)) AS parents")
+    nodes = materialize(transactions(records, alerted, parents).selectExpr("tx_index AS node", "alerted", "parents"))
+    edges = nodes.where("NOT alerted").selectExpr("*", "explode(parents) AS parent", "1L AS length")
+    # A transaction with one parent is reached through that parent only, so runs of them can be skipped.
+    chains = shorten(edges.where("array_size(parents) = 1"), near="node")
+    junctions = edges.where("array_size(parents) > 1").select(*chains.columns)
+    reached = nearest_sources(nodes.where("alerted"), chains.unionByName(junctions))
     return reached.selectExpr("node AS tx_index", "int(hops) AS hops", "source AS source_tx_index")
 
 
@@ -91,6 +95,7 @@ def single_input_chains(records: DataFrame) -> DataFrame:
     """Follow each transaction whose only input spends a stored one back to where that chain starts."""
     only_parent = "if(array_size(inputs.prev_out.tx_index) = 1, inputs.prev_out.tx_index[0], NULL) AS parent"
     nodes = materialize(transactions(records, F.expr(only_parent)).selectExpr("tx_index AS node", "parent"))
-    members = climb(nodes.join(nodes.selectExpr("node AS parent"), "parent", "left_semi"))
+    edges = nodes.join(nodes.selectExpr("node AS parent"), "parent", "left_semi").selectExpr("*", "1L AS length")
+    members = climb(shorten(edges, near="node"))
     sizes = materialize(members.groupBy("root").agg(F.count("*").alias("chain_size")))
     return members.join(sizes, "root").selectExpr("node AS tx_index", "root AS root_tx_index", "depth", "chain_size")

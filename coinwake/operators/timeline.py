@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinwake.operators.ordered import scan_rows, total
-from coinwake.session import materialize
+from coinwake.scratch import materialize
 
 
 class Timeline:

@@ -7,7 +7,7 @@ from coinwake.operators import confirmations
 from coinwake.operators.blocks import main_chain, settled_transactions
 from coinwake.operators.link_audits import link_outcomes, reconcile_links, window_coverage
 from coinwake.plans.running import run_to_end
-from coinwake.session import scratch_path
+from coinwake.scratch import scratch_path
 from coinwake.sources.tables import DataFolder
 from coinwake.streaming.correlation import BlockSummaryJob, CorrelationJob, LinkJoinJob, StatusJob, UnlinkedJob
 
@@ -73,15 +73,7 @@ def transaction_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions, volume and alerts of each block in the correlated stream."""
-    data, root = DataFolder(spark, data_dir), scratch_path(spark, "block-summary")
-    correlation = CorrelationJob(
-        data.stream("tx_records").select("rec_id", "event_time", "tx_index", "total_input"),
-        data.stream("block_links"),
-        data.stream("block_records").select("block_hash", "event_time"),
-        f"{root}/correlation",
-    ).drain(f"{root}/checkpoints/correlation")
-    summaries = BlockSummaryJob(correlation.joined.stream(), f"{root}/summaries")
-    return summaries.drain(f"{root}/checkpoints/summaries").table.read()
+    return run_to_end(BlockSummaryJob, spark, data_dir, "tx_records", "block_links", "block_records").table.read()
 
 
 def block_link_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinwake.models.anomalies import learn_shapes, unusual_transactions
-from coinwake.models.bands import as_rules, learn_bands
+from coinwake.batch.learning import save_known_indexes, save_size_rules, save_unusual_transactions
 from coinwake.models.series import train_direction_model, train_traffic_model
 from coinwake.models.transactions import train_confirmation_model, train_fee_model
-from coinwake.operators.membership import build_filter, probe_filter
+from coinwake.operators.membership import probe_filter
 from coinwake.operators.sketches import active_addresses, amount_quantiles
 from coinwake.plans.running import run_to_end
-from coinwake.session import save, scratch_path
+from coinwake.scratch import scratch_path
 from coinwake.sources.tables import DataFolder
 from coinwake.streaming.ledger import HeavyAddressJob
 from coinwake.streaming.routing import FeeRateJob
@@ -42,44 +41,41 @@ def approx_heavy_addresses_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_link_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each linked transaction may be stored, by a saved Bloom filter of the known indexes."""
-    known = save(build_filter(_records(spark, data_dir), "tx_index"), scratch_path(spark, "known-indexes"))
+    known = save_known_indexes(_records(spark, data_dir), scratch_path(spark, "known-indexes"))
     links = DataFolder(spark, data_dir).read("block_links").where("tx_index IS NOT NULL")
     return probe_filter(links.groupBy("tx_index").agg(F.count("*").alias("links")), "tx_index", known)
 
 
 def learned_size_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six amount bands learned from the data, which are also saved as a routing rule set."""
-    bands = learn_bands(_records(spark, data_dir))
-    save(as_rules(bands).coalesce(1), scratch_path(spark, "learned-rules"))
-    return bands.drop("next_min")
+    return save_size_rules(_records(spark, data_dir), scratch_path(spark, "size-rules")).drop("next_min")
 
 
 def fee_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logarithm of each transaction's fee beside what a saved model expects for its shape."""
-    trained = train_fee_model(_records(spark, data_dir)).save(scratch_path(spark, "fee-model"))
+    trained = train_fee_model(_records(spark, data_dir), scratch_path(spark, "fee-model"))
     return trained.scored.selectExpr("tx_index", "held_out", "log_fee", "prediction AS predicted_log_fee")
 
 
 def confirmation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each transaction got into a block within five minutes, beside a saved model's chance of it."""
     links = DataFolder(spark, data_dir).read("block_links")
-    trained = train_confirmation_model(_records(spark, data_dir), links).save(scratch_path(spark, "confirmation-model"))
+    trained = train_confirmation_model(_records(spark, data_dir), links, scratch_path(spark, "confirmation-model"))
     return trained.scored.selectExpr("tx_index", "held_out", "confirmed_fast", "prediction AS probability")
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of records in each of the latest minutes, beside a saved model's forecast of it."""
-    trained = train_traffic_model(_records(spark, data_dir)).save(scratch_path(spark, "traffic-model"))
+    trained = train_traffic_model(_records(spark, data_dir), scratch_path(spark, "traffic-model"))
     return trained.scored.where("held_out").select("minute_start", "records", "forecast")
 
 
 def trend_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each window's successor closed higher, beside a saved model's chance of it."""
-    trained = train_direction_model(_records(spark, data_dir)).save(scratch_path(spark, "direction-model"))
+    trained = train_direction_model(_records(spark, data_dir), scratch_path(spark, "direction-model"))
     return trained.scored.selectExpr("window_start", "held_out", "next_up", "prediction AS probability")
 
 
 def unusual_transaction_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions of a rare shape that raise no size alert, each with its score and oddest trait."""
-    records = _records(spark, data_dir)
-    return unusual_transactions(records, save(learn_shapes(records), scratch_path(spark, "shape-model")))
+    return save_unusual_transactions(_records(spark, data_dir), scratch_path(spark, "unusual"))

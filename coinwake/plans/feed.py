@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coinwake.batch.feed import quarantine
-from coinwake.batch.ledger import Ledger
+from coinwake.batch.ledger import merge_into_ledger
 from coinwake.operators.feed_quality import lateness_report, outages, record_problems, schema_profile
 from coinwake.operators.parsing import input_rows, output_rows, parse_transactions
 from coinwake.plans.running import run_to_end
-from coinwake.session import scratch_path
+from coinwake.scratch import scratch_path
 from coinwake.sources.tables import DataFolder
-from coinwake.streaming.ingest import BlockSplitJob, FeedHealthJob, LandingJob, ParsingJob
+from coinwake.streaming.ingest import BlockParsingJob, BlockSplitJob, FeedHealthJob, LandingJob, ParsingJob
 from coinwake.streaming.ledger import DedupeJob
 
 
@@ -45,6 +45,12 @@ def parse_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return output_rows(records).withColumnRenamed("rec_id", "msg_id")
 
 
+def parse_block_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed record of each block announcement in the feed, with the length of its transaction list."""
+    blocks = run_to_end(BlockParsingJob, spark, data_dir, "raw_messages").blocks.read()
+    return blocks.selectExpr("* EXCEPT (tx_indexes)", "array_size(tx_indexes) AS listed")
+
+
 def split_block_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links from block to transaction that the feed's block announcements hold."""
     links = run_to_end(BlockSplitJob, spark, data_dir, "raw_messages").links.read()
@@ -53,10 +59,8 @@ def split_block_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 def merge_feed_into_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per hash, after the raw feed is merged into a ledger made from the typed records."""
-    data, ledger = DataFolder(spark, data_dir), Ledger(spark, scratch_path(spark, "ledger"))
-    ledger.merge_records(data.read("tx_records"))
-    ledger.merge_messages(data.read("raw_messages", spread=True))
-    return ledger.read()
+    records = DataFolder(spark, data_dir).read("tx_records")
+    return merge_into_ledger(scratch_path(spark, "ledger"), records, _messages(spark, data_dir))
 
 
 def dedupe_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

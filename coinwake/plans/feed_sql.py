@@ -16,14 +16,23 @@ PARSED_OUTPUTS = f"""
 SELECT rec_id AS msg_id, (generate_subscripts(outs, 1) - 1)::INT AS pos, tx_hash, unnest(outs, max_depth := 2)
 FROM {PARSED_MESSAGES}"""
 
+_ANNOUNCEMENTS = f"""(
+    SELECT *, {json_string("doc", "x.hash")} AS block_hash, json_extract(doc, '$.x.tx_indexes[*]') AS listed
+    FROM {JSON_OBJECTS}
+    WHERE (doc ->> '$.op') = 'block' AND json_type(doc, '$.x.tx_indexes') = 'ARRAY' AND block_hash IS NOT NULL)"""
+
+_PLAIN_INTEGER = "CASE WHEN json_type({0}) IN ('BIGINT', 'UBIGINT') THEN try_cast({0} AS BIGINT) END"
+
+ANNOUNCED_BLOCKS = f"""
+SELECT msg_id AS block_rec_id, event_time, block_hash, {json_string("doc", "x.prev_hash")} AS prev_hash,
+    {_PLAIN_INTEGER.format("json_extract(doc, '$.x.height')")} AS height,
+    {_PLAIN_INTEGER.format("json_extract(doc, '$.x.time')")} AS block_time, len(listed)::INT AS listed
+FROM {_ANNOUNCEMENTS}"""
+
 ANNOUNCED_LINKS = f"""
-WITH blocks AS (
-    SELECT msg_id, event_time, {json_string("doc", "x.hash")} AS block_hash,
-        json_extract(doc, '$.x.tx_indexes[*]') AS listed
-    FROM {JSON_OBJECTS} WHERE (doc ->> '$.op') = 'block' AND json_type(doc, '$.x.tx_indexes') = 'ARRAY'
-), elements AS (SELECT *, unnest(listed) AS e, (generate_subscripts(listed, 1) - 1)::INT AS pos FROM blocks)
-SELECT msg_id, pos, block_hash, try_cast(e AS BIGINT) AS tx_index, event_time
-FROM elements WHERE block_hash IS NOT NULL AND json_type(e) IN ('BIGINT', 'UBIGINT') AND tx_index IS NOT NULL"""
+SELECT msg_id, pos, block_hash, {_PLAIN_INTEGER.format("e")} AS tx_index, event_time
+FROM (SELECT *, unnest(listed) AS e, (generate_subscripts(listed, 1) - 1)::INT AS pos FROM {_ANNOUNCEMENTS})
+WHERE tx_index IS NOT NULL"""
 
 MERGED_LEDGER = f"""
 WITH sightings AS (

@@ -1,25 +1,27 @@
 """Queries that take the raw feed through several jobs."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinwake.dataframes import union_all
 from coinwake.functions.amounts import severity
-from coinwake.session import scratch_path
+from coinwake.scratch import scratch_path
 from coinwake.sources.tables import DataFolder
-from coinwake.streaming.flow import CONSUMERS, Flow
+from coinwake.sources.topics import TopicArchive
+from coinwake.streaming.bridge import Bridge
+from coinwake.streaming.flow import STAGES, Flow
 
 
-def _run(spark: SparkSession, data_dir: str, consumers: Sequence[str]) -> Flow:
-    root = scratch_path(spark, "flow")
-    streams = map(DataFolder(spark, data_dir).stream, ("raw_messages", "block_links", "block_records"))
-    return Flow(*streams, f"{root}/output").drain(f"{root}/checkpoints", consumers)
+def _run(spark: SparkSession, data_dir: str, *stages: str) -> Flow:
+    data, root = DataFolder(spark, data_dir), scratch_path(spark, "flow")
+    messages = data.stream("raw_messages", spread="landing" not in stages)
+    others = [data.stream("block_links"), data.stream("block_records")] if "correlation" in stages else []
+    return Flow(messages, f"{root}/output", *others, stages=stages).drain(f"{root}/checkpoints")
 
 
 def feed_to_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size category and alert severity of every message that is landed, parsed and routed."""
-    routed = _run(spark, data_dir, ["routing"]).routing.routed.read()
+    routed = _run(spark, data_dir, "landing", "parsing", "routing").routing.routed.read()
     return routed.selectExpr("rec_id AS msg_id", "tx_hash", "total_input", "category").withColumn(
         "severity", severity(F.col("total_input"))
     )
@@ -27,7 +29,7 @@ def feed_to_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_to_block_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match of a landed and parsed message with a link and a block record."""
-    correlated = _run(spark, data_dir, ["correlation"]).correlation.joined.read()
+    correlated = _run(spark, data_dir, "parsing", "correlation").correlation.joined.read()
     return correlated.selectExpr(
         "block_hash",
         "tx.rec_id AS msg_id",
@@ -42,10 +44,31 @@ def feed_to_block_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_to_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend table of the landed and parsed messages."""
-    table = _run(spark, data_dir, ["trends"]).trends.trends.read()
+    table = _run(spark, data_dir, "parsing", "trends").trends.trends.read()
     return table.select("window_start", "ticks", "close", "ad_line", "rsi", "adx")
 
 
 def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the sixteen outputs after all five jobs have run."""
-    return _run(spark, data_dir, CONSUMERS).row_counts()
+    return _run(spark, data_dir, *STAGES).row_counts()
+
+
+def broker_topic_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frames, distinct keys and value bytes on each topic after the five jobs have run from topic to topic.
+
+    A query must not publish to live topics, so this one runs the bridge against an archive in the scratch
+    folder. The ``bridge`` command runs the same jobs against a broker and a schema registry.
+    """
+    root = scratch_path(spark, "bridge")
+    archive = TopicArchive(spark, f"{root}/topics")
+    streams = map(DataFolder(spark, data_dir).stream, ("raw_messages", "block_links", "block_records"))
+    bridge = Bridge(archive, f"{root}/output", *streams).drain(f"{root}/checkpoints")
+    return (
+        union_all(map(archive.read, bridge.topic_names()))
+        .groupBy("topic")
+        .agg(
+            F.count("*").alias("frames"),
+            F.count_distinct("key_bytes").alias("distinct_keys"),
+            F.sum(F.zeroifnull(F.length("value_bytes"))).alias("value_bytes"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinwake.operators import addresses, spends
+from coinwake.operators import address_graph, addresses, spends
 from coinwake.plans.running import run_to_end
 from coinwake.sources.tables import DataFolder
 from coinwake.streaming.ledger import AddressTotalsJob, DoubleSpendJob
@@ -49,9 +49,9 @@ def single_input_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely owner of each spending address, because the inputs of a transaction are signed together."""
-    return addresses.owner_clusters(_records(spark, data_dir))
+    return address_graph.owner_clusters(_records(spark, data_dir))
 
 
 def address_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each address is to the flow of payments."""
-    return addresses.flow_rank(_records(spark, data_dir))
+    return address_graph.flow_rank(_records(spark, data_dir))

@@ -7,7 +7,7 @@ from coinwake.operators.alerts import hourly_digest
 from coinwake.operators.parsing import parse_transactions
 from coinwake.operators.routing import category_totals, route_by_rules
 from coinwake.plans.running import run_to_end
-from coinwake.session import scratch_path
+from coinwake.scratch import scratch_path
 from coinwake.sources.tables import DataFolder
 from coinwake.streaming.routing import AlertBurstJob, AlertJob, CategoryVolumeJob, MovingVolumeJob, RoutingJob
 

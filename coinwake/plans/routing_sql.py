@@ -1,14 +1,6 @@
 """The results of the routing queries, stated in DuckDB's SQL."""
 
-from coinwake.plans.common_sql import (
-    CATEGORY,
-    FIRST_RECORDS,
-    IS_ALERT,
-    PARSED_MESSAGES,
-    SEVERITY,
-    floored,
-    satoshi,
-)
+from coinwake.plans.common_sql import CATEGORY, FIRST_RECORDS, IS_ALERT, PARSED_MESSAGES, SEVERITY, floored, satoshi
 
 ROUTED_RECORDS = f"""
 SELECT rec_id, {CATEGORY} AS category, event_time, tx_hash, total_input FROM tx_records WHERE category IS NOT NULL"""

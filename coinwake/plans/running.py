@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from coinwake.session import scratch_path
+from coinwake.scratch import scratch_path
 from coinwake.sources.tables import DataFolder
 from coinwake.streaming.job import StreamJob
 

@@ -10,7 +10,7 @@ from coinwake.operators.charts import decode_points
 from coinwake.operators.indicators import advance_decline, trends
 from coinwake.operators.signals import alerts_in_context, strong_episodes
 from coinwake.plans.running import run_to_end
-from coinwake.session import materialize, scratch_path
+from coinwake.scratch import scratch_path
 from coinwake.sources.tables import DataFolder
 from coinwake.streaming.trends import CategoryTrendJob, RsiSignalJob, TrendJob, WindowFoldJob
 
@@ -73,7 +73,7 @@ def trend_adx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trends_by_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three indicators of every relaying node's own transactions."""
-    ticks = to_ticks(_records(spark, data_dir), series=F.col("relayed_by"))
+    ticks = to_ticks(_records(spark, data_dir), series="relayed_by")
     return trends(ticks).selectExpr("series_key AS relayed_by", *_READING)
 
 
@@ -102,10 +102,10 @@ def rsi_threshold_signals_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 def strong_trend_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of history in which the ADX stays above 25 in one direction."""
-    episodes = strong_episodes(materialize(_history(spark, data_dir)))
+    episodes = strong_episodes(_history(spark, data_dir))
     return episodes.select("first_window", "last_window", "direction", "windows", "peak_adx")
 
 
 def trend_at_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert with the indicators of the last window that closed before it."""
-    return alerts_in_context(_records(spark, data_dir), materialize(_history(spark, data_dir)))
+    return alerts_in_context(_records(spark, data_dir), _history(spark, data_dir))

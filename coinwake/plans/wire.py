@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinwake.batch.feed import export_frames, import_frames
-from coinwake.functions.avro import from_tagged_avro
 from coinwake.functions.wire import window_key_millis, window_key_series
-from coinwake.operators.charts import TREND_SCHEMA_ID, WIRE_TREND, decode_points
+from coinwake.operators.charts import TREND_CODEC, decode_points
 from coinwake.operators.frames import decode_links, encode_links
 from coinwake.plans.running import run_to_end
-from coinwake.session import scratch_path
+from coinwake.scratch import scratch_path
 from coinwake.sources.tables import DataFolder
 from coinwake.streaming.trends import ChartCompactionJob, TrendRecordJob
 
@@ -48,7 +47,7 @@ def decode_tx_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_tx_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported key and value bytes, in hex, of every typed record that holds no null."""
     frames, _ = export_frames(DataFolder(spark, data_dir).read("tx_records"), scratch_path(spark, "export"))
-    return frames.read().selectExpr("rec_id", "hex(key_bytes) AS key_hex", "hex(value_bytes) AS value_hex")
+    return frames.read().selectExpr("frame_id AS rec_id", "hex(key_bytes) AS key_hex", "hex(value_bytes) AS value_hex")
 
 
 def compact_chart_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,5 +63,5 @@ def trend_full_state_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select(
         window_key_series(key).alias("series_key"),
         F.timestamp_millis(window_key_millis(key)).alias("window_start"),
-        from_tagged_avro(F.col("value_bytes"), WIRE_TREND, TREND_SCHEMA_ID).alias("record"),
+        TREND_CODEC.decode(F.col("value_bytes")).alias("record"),
     ).select("series_key", "window_start", "record.*")

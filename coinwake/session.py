@@ -1,19 +1,16 @@
-"""Session set-up and scratch storage."""
+"""The Spark session and the settings that the jobs prefer."""
 
-import tempfile
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from contextvars import ContextVar
-from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
-from coinwake.sources.files import FileSystem
-
-_temporary_steps: ContextVar[list[str] | None] = ContextVar("temporary_steps", default=None)
+WRITE_DEFAULTS = {
+    # Spark's default form of timestamps carries no statistics, so time ranges could not skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that may keep a few files open need not sort its rows by partition.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
 
 
 def build_session(name: str = "coinwake") -> SparkSession:
@@ -38,72 +35,3 @@ def runs_locally(spark: SparkSession) -> bool:
     """Tell whether all tasks run inside this machine's JVM."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return an unused path in the shared folder that ``spark.checkpoint.dir`` names.
-
-    Only a local session may fall back to a temporary folder: on a cluster, every executor must be able
-    to read what any other has written.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not runs_locally(spark):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="coinwake-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/coinwake-{context.applicationId}/{label}-{uuid.uuid4().hex}"
-
-
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as Parquet to a path that is not taken yet, and return a scan of them."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared scratch folder and return a scan of the result.
-
-    The scan has no lineage, survives the loss of any executor, and gives the optimizer a measured size
-    to decide on broadcasts with.
-    """
-    path = scratch_path(rows.sparkSession, "step")
-    saved = save(rows, path)
-    if (made := _temporary_steps.get()) is not None:
-        made.append(path)
-    return saved
-
-
-def materialize_measured(rows: DataFrame, *measures: str) -> tuple[DataFrame, *tuple[Any, ...]]:
-    """Return ``materialize(rows)`` and the values of some SQL aggregates, taken as the rows are written."""
-    observation = Observation()
-    named = {f"measure_{place}": measure for place, measure in enumerate(measures)}
-    saved = materialize(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in named.items())))
-    values = observation.get
-    return saved, *(values[name] for name in named)
-
-
-@contextmanager
-def temporary_steps(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, the folders that ``materialize`` has made inside it."""
-    made: list[str] = []
-    token = _temporary_steps.set(made)
-    try:
-        yield
-    finally:
-        _temporary_steps.reset(token)
-    for path in made:
-        FileSystem(spark, path).remove(path)
-
-
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """Return a frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-
-
-def value_range(rows: DataFrame) -> tuple[Any, Any]:
-    """Return the least and greatest value of the first column. Arrow keeps a timestamp's zone, rows do not."""
-    column = rows.columns[0]
-    low, high = rows.agg(F.min(column), F.max(column)).toArrow().to_pylist()[0].values()
-    return low, high

@@ -19,9 +19,9 @@ class FileSystem:
         """Tell whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
-    def is_folder(self, path: str) -> bool:
-        """Tell whether there is a folder at ``path``."""
-        return self._system.isDirectory(self._path(path))
+    def is_file(self, path: str) -> bool:
+        """Tell whether there is a file at ``path``."""
+        return self._system.isFile(self._path(path))
 
     def size(self, path: str) -> int:
         """Return the number of bytes in or below ``path``, 0 if there is nothing."""

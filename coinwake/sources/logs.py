@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
+from coinwake.dataframes import no_rows
 from coinwake.schemas import STRING, struct
-from coinwake.session import empty_frame
 from coinwake.sources.files import FileSystem
 
-# A Parquet row group, which only one task can read, may be this large.
-_ROW_GROUP_BYTES = 128 << 20
+# Only one task can read a Parquet row group, so a log of less than this per core may leave cores idle.
+_ROW_GROUP_BYTES = 64 << 20
+# A smaller share of a log is not worth a task of its own.
 _LEAST_TASK_BYTES = 256 << 10
 
 
@@ -41,34 +42,40 @@ class Log:
 
     def read(self, spread: bool = False) -> DataFrame:
         """Return the rows that are there now."""
-        if self._is_sink_partition():
+        if not self._is_sink_partition():
+            rows = self._load(self.spark.read, self.path)
+        elif self._files.exists(self.path):
             rows = self._load_partition(self.spark.read)
         else:
-            rows = self._load(self.spark.read, self.path)
+            rows = no_rows(self.spark, self.schema)
         return self._spread(rows) if spread else rows
 
     def stream(self, spread: bool = False, files_per_batch: int | None = None) -> DataFrame:
-        """Follow the rows that are or will be there."""
+        """Follow the rows that are or will be there, taking all new files at once unless a number is given."""
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._is_sink_partition():
             rows = self._load_partition(reader)
-        elif FileSystem(self.spark, self.path).is_folder(self.path):
-            rows = self._load(reader, self.path)
-        else:
-            # Spark refuses to stream a single file or a folder that is not there yet, unless a pattern names it.
+        elif self._files.is_file(self.path):
+            # Spark refuses to stream a single file unless a pattern names it.
             parent, name = self._split_path()
             rows = self._load(reader, f"{parent}/{{{name}}}")
+        else:
+            rows = self._load(reader, self.path)
         return self._spread(rows) if spread else rows
 
+    @property
+    def _files(self) -> FileSystem:
+        return FileSystem(self.spark, self.path)
+
     def _split_path(self) -> tuple[str, str]:
         parent, slash, name = self.path.rstrip("/").rpartition("/")
         return (parent if slash else "."), name
 
     def _is_sink_partition(self) -> bool:
         parent, name = self._split_path()
-        return "=" in name and FileSystem(self.spark, self.path).exists(f"{parent}/_spark_metadata")
+        return "=" in name and self._files.exists(f"{parent}/_spark_metadata")
 
     def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         return reader.load(path, self.file_format, self.schema, recursiveFileLookup=not self.partitioned)
@@ -77,12 +84,10 @@ class Log:
         parent, name = self._split_path()
         column, _, value = name.partition("=")
         rows = reader.load(parent, self.file_format, struct(self.schema, **{column: STRING}))
-        if not rows.isStreaming and not FileSystem(self.spark, self.path).exists(self.path):
-            return empty_frame(self.spark, self.schema)
         return rows.where(F.col(column) == value).drop(column)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
-        size = FileSystem(self.spark, self.path).size(self.path)
+        size = self._files.size(self.path)
         tasks = min(cores, size // _LEAST_TASK_BYTES)
-        return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES // 2 else rows
+        return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows

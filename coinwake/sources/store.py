@@ -7,43 +7,22 @@ never changed or deleted. A table has one writer, and its file system must renam
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coinwake.dataframes import join_on_keys, no_rows, union_all, value_range
 from coinwake.schemas import BOOLEAN, LONG, struct
-from coinwake.session import empty_frame, session_defaults, value_range
+from coinwake.session import WRITE_DEFAULTS, session_defaults
 from coinwake.sources.files import FileSystem
-from coinwake.sources.logs import Log
 
 BATCH = "batch"
 DELETED = "deleted"
 
-WRITE_DEFAULTS = {
-    # Spark's default form of timestamps carries no statistics, so time ranges could not skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A task that may keep a few files open need not sort its rows by partition.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
-}
-
-
-def _stage(rows: DataFrame, root: str, partition_by: Sequence[str]) -> str:
-    """Write rows to a new hidden folder below ``root`` and return its path."""
-    path = f"{root}/_staging/{uuid.uuid4().hex}"
-    with session_defaults(rows.sparkSession, WRITE_DEFAULTS):
-        rows.write.partitionBy(*partition_by).parquet(path)
-    return path
-
-
-def _join_on(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Semi- or anti-join on all columns of ``keys``, with null equal to null."""
-    names = keys.columns
-    other = keys.toDF(*(f"other_{name}" for name in names))
-    return rows.join(other, F.expr(" AND ".join(f"{name} <=> other_{name}" for name in names)), how)
-
 
 class AppendTable:
     """A table whose content is the rows of all its batches. Any Parquet reader can read its folder."""
@@ -56,17 +35,20 @@ class AppendTable:
         self._stored_schema = schema
         self._files = FileSystem(spark, path)
 
-    def next_batch(self) -> int:
-        """Return the number of batches committed so far, which is the number of the next."""
-        return max(map(int, self._files.partition_values(self.path, BATCH)), default=-1) + 1
+    def folder(self, batch_id: int) -> str:
+        """Return the folder of a batch."""
+        return f"{self.path}/{BATCH}={batch_id}"
 
     def holds(self, batch_id: int) -> bool:
         """Tell whether the batch is committed."""
         return self._files.exists(self.folder(batch_id))
 
-    def folder(self, batch_id: int) -> str:
-        """Return the folder of a batch."""
-        return f"{self.path}/{BATCH}={batch_id}"
+    def next_batch(self) -> int:
+        """Return the number of batches committed so far. They have no gaps, so a search can replace a listing."""
+        beyond = 0
+        while self.holds(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, key=lambda batch_id: not self.holds(batch_id))
 
     def commit(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows as the given batch, unless that batch is already there."""
@@ -77,36 +59,37 @@ class AppendTable:
     def add_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add, as the next batch, the rows whose key the table does not hold yet."""
         batch_id = self.next_batch()
-        self.commit(_join_on(rows, self.read(batch_id).select(*key), "left_anti") if batch_id else rows, batch_id)
+        if batch_id:
+            rows = join_on_keys(rows, self.read(batch_id).select(*key), "left_anti")
+        self.commit(rows, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the content as it was before the given batch, by default as it is now."""
         batches = self.next_batch() if before is None else before
-        return self._content(self._scan(batches), batches)
+        return self._content(self.written(batches), batches)
 
     def batch(self, batch_id: int) -> DataFrame:
-        """Return the rows that one batch wrote."""
-        return self._content(self._load(self.path, [batch_id]), 1)
+        """Return the rows that one batch added."""
+        return self._content(self._load(self.path, [batch_id]), batches=1)
 
-    def stream(self) -> DataFrame:
-        """Follow the rows of an unpartitioned table as they are committed."""
-        return Log(self.spark, self.path, self._stored_schema).stream()
-
-    def _write_once(self, rows: DataFrame, folder: str) -> None:
-        if not self._files.exists(folder):
-            self._files.publish(_stage(rows.select(*self._stored_schema.names), self.path, self.partition_by), folder)
-
-    def _scan(self, batches: int) -> DataFrame:
-        return self._load(self.path, range(batches))
+    def written(self, before: int) -> DataFrame:
+        """Return the rows as they are stored before the given batch, each with the number of its ``batch``."""
+        return self._load(self.path, range(before))
 
     def _content(self, stored: DataFrame, batches: int) -> DataFrame:
+        """Return what readers see of the rows stored by so many batches."""
         return stored.select(*self.schema.names)
 
+    def _write_once(self, rows: DataFrame, folder: str) -> None:
+        if not self._files.exists(folder):
+            staged = _stage(rows.select(*self._stored_schema.names), self.path, self.partition_by)
+            self._files.publish(staged, folder)
+
     def _load(self, root: str, batch_ids: Iterable[int]) -> DataFrame:
         schema = struct(self._stored_schema, **{BATCH: LONG})
         folders = [f"{root}/{BATCH}={batch_id}" for batch_id in batch_ids]
         if not folders:
-            return empty_frame(self.spark, schema)
+            return no_rows(self.spark, schema)
         return self.spark.read.load(folders, "parquet", schema, basePath=root)
 
 
@@ -114,40 +97,47 @@ class HistoryTable(AppendTable):
     """An append table that its job looks earlier rows up in, batch after batch.
 
     To keep such reads from opening ever more small files, every ``fan_in`` batches are also written as
-    one compacted folder, every ``fan_in`` of those as a larger one, and so on.
+    one compacted folder, every ``fan_in`` of those as a larger one, and so on. A compacted folder carries
+    the number of its last batch, and is written just before the batch after that.
     """
 
     fan_in = 16
 
     def commit(self, rows: DataFrame, batch_id: int) -> None:
         span = self.fan_in
-        while batch_id and batch_id % span == 0:
+        while batch_id % span == 0 and self.holds(batch_id - 1):
             parts = self._load_spans(span // self.fan_in, batch_id - span, batch_id)
             self._write_once(self._condense(parts), f"{self._root(span)}/{BATCH}={batch_id - 1}")
             span *= self.fan_in
         super().commit(rows, batch_id)
 
+    def written(self, before: int) -> DataFrame:
+        if before <= self.fan_in:
+            return super().written(before)
+        # Going back from the newest batch, each span is read until a folder of the next larger span ends.
+        parts, stop, span = [], before, 1
+        while stop:
+            larger = span * self.fan_in
+            start = (before - 1) // larger * larger
+            parts.append(self._load_spans(span, start, stop))
+            stop, span = start, larger
+        return union_all(parts)
+
     def lookup(self, keys: DataFrame, before: int) -> DataFrame:
         """Return the rows, as of before the given batch, that agree with some row of ``keys``.
 
         The range of the first key column is pushed into the scan. Where that column rises with time, as
         windows and transaction indexes do, most of the history is skipped by its Parquet statistics.
         """
-        rows = self._scan(before)
-        if before:
-            leading = F.col(keys.columns[0])
-            in_range = leading.between(*value_range(keys)) | leading.isNull()
-            rows = _join_on(rows.where(in_range), keys.distinct(), "left_semi")
-        return self._content(rows, before)
-
-    def _scan(self, batches: int) -> DataFrame:
-        """Read the largest compacted folders that there are; each is written ahead of the batch after it."""
-        parts, stop, span = [], batches, 1
-        while stop or not parts:
-            start = max(batches - 1, 0) // (span * self.fan_in) * (span * self.fan_in)
-            parts.append(self._load_spans(span, start, stop))
-            stop, span = start, span * self.fan_in
-        return reduce(DataFrame.unionByName, parts)
+        if not before:
+            return no_rows(self.spark, self.schema)
+        leading = keys.columns[0]
+        in_range = F.col(leading).between(*value_range(keys, leading)) | F.col(leading).isNull()
+        return self._content(join_on_keys(self.written(before).where(in_range), keys.distinct(), "left_semi"), before)
+
+    def _condense(self, stored: DataFrame) -> DataFrame:
+        """Return what has to be kept of the stored rows of consecutive batches."""
+        return stored
 
     def _load_spans(self, span: int, start: int, stop: int) -> DataFrame:
         return self._load(self._root(span), range(start + span - 1, stop, span))
@@ -155,9 +145,6 @@ class HistoryTable(AppendTable):
     def _root(self, span: int) -> str:
         return self.path if span == 1 else f"{self.path}/_compacted/{span}"
 
-    def _condense(self, stored: DataFrame) -> DataFrame:
-        return stored
-
 
 class KeyedTable(HistoryTable):
     """A table of one current row per key, stored as a change log in which the latest batch wins."""
@@ -169,6 +156,11 @@ class KeyedTable(HistoryTable):
         self.key = key
         self._stored_schema = struct(schema, **{DELETED: BOOLEAN})
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, key: Sequence[str]) -> Self:
+        """Open a table that has been written to, with the layout of its files."""
+        return cls(spark, path, spark.read.parquet(path).drop(BATCH, DELETED).schema, key)
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows, at most one per key, as the given batch."""
         self.commit(as_changes(rows), batch_id)
@@ -179,16 +171,13 @@ class KeyedTable(HistoryTable):
             self.upsert(rows, batch_id)
             return
         row = f"struct({', '.join(self.schema.names)})"
-        new, old = rows.selectExpr(f"{row} AS new"), self.lookup(groups, batch_id).selectExpr(f"{row} AS old")
+        new = rows.selectExpr(f"{row} AS new")
+        old = self.lookup(groups, batch_id).selectExpr(f"{row} AS old")
         same_key = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in self.key))
         changed = new.join(old, same_key, "full").where("NOT new <=> old")
         changes = changed.selectExpr("coalesce(new, old) AS change", f"new IS NULL AS {DELETED}")
         self.commit(changes.select("change.*", DELETED), batch_id)
 
-    def keys_written(self, before: int) -> DataFrame:
-        """Return the key of every change before the given batch, repeats included, without a shuffle."""
-        return self._scan(before).select(*self.key)
-
     def _content(self, stored: DataFrame, batches: int) -> DataFrame:
         latest = self._condense(stored) if batches > 1 else stored
         return latest.where(f"NOT {DELETED}").select(*self.schema.names)
@@ -198,11 +187,6 @@ class KeyedTable(HistoryTable):
         return stored.withColumn("age", age).where("age = 1").drop("age")
 
 
-def as_changes(rows: DataFrame, delete_where: str = "false") -> DataFrame:
-    """Turn rows into a keyed table's changes: deletions where the condition holds, else upserts."""
-    return rows.withColumn(DELETED, F.expr(delete_where))
-
-
 class PartitionedTable:
     """A table that is replaced one value of its first partition column at a time.
 
@@ -223,15 +207,27 @@ class PartitionedTable:
         for value in {*self._files.partition_values(staged, self._column), *map(str, also_empty)}:
             versions = self._versions(value)
             self._files.publish(f"{staged}/{self._column}={value}", versions.folder(versions.next_batch()))
-        self._files.remove(staged)
 
     def read(self) -> DataFrame:
         """Return the current content. A filter on partition columns reads only their folders."""
         partitions = map(self._versions, self._files.partition_values(self.path, self._column))
         folders = [versions.folder(count - 1) for versions in partitions if (count := versions.next_batch())]
         if not folders:
-            return empty_frame(self.spark, self.schema)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.load(folders, "parquet", self.schema, basePath=self.path).select(*self.schema.names)
 
     def _versions(self, value: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.path}/{self._column}={value}", self.schema)
+
+
+def as_changes(rows: DataFrame, delete_where: str = "false") -> DataFrame:
+    """Turn rows into a keyed table's changes: deletions where the SQL condition holds, else upserts."""
+    return rows.withColumn(DELETED, F.expr(delete_where))
+
+
+def _stage(rows: DataFrame, root: str, partition_by: Sequence[str]) -> str:
+    """Write rows to a new hidden folder below ``root`` and return its path."""
+    path = f"{root}/_staging/{uuid.uuid4().hex}"
+    with session_defaults(rows.sparkSession, WRITE_DEFAULTS):
+        rows.write.partitionBy(*partition_by).parquet(path)
+    return path

@@ -1,13 +1,7 @@
 """Jobs that bring the transaction, link and block streams together."""
 
-from collections.abc import Callable, Mapping
-from datetime import timedelta
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from coinwake.functions.times import utc_day
 from coinwake.operators.confirmations import mentions, transaction_status
 from coinwake.operators.correlation import (
     JOIN_WINDOW,
@@ -18,86 +12,52 @@ from coinwake.operators.correlation import (
     unlinked_records,
     usable_links,
 )
-from coinwake.schemas import BLOCK_LINK, DATE, DOUBLE, LONG, STRING, TIMESTAMP, struct
-from coinwake.session import empty_frame, value_range
-from coinwake.sources.store import AppendTable, HistoryTable
+from coinwake.schemas import BLOCK_LINK, DOUBLE, LONG, STRING, TIMESTAMP, struct
+from coinwake.sources.store import AppendTable
 from coinwake.streaming.job import RefreshJob, TableJob, commit_stateful, with_allowance
+from coinwake.streaming.waiting import WaitingRoom
+
+# Over how many tasks a stream-stream join deals the rows of one transaction, and those of one block.
+LINK_SALTS = 2
+BLOCK_SALTS = 16
 
 
-class WindowJoinJob(TableJob):
-    """Appends an inner join of streams whose matching rows lie at most ``reach`` seconds apart.
+class LinkJoinJob(TableJob):
+    """Key each whole transaction record by the hash of a block that is linked to it within the window.
 
-    With a ``lateness`` allowance this is Spark's stream-stream join, whose state the watermark bounds; it
-    suits small, frequent batches. Without one no row may ever be forgotten, which a state store cannot
-    afford. The rows then wait in a Parquet table, of which a batch reads only the stretch of time it can
-    reach. That suits replays and large batches. A checkpoint is tied to one of the two ways.
+    With a ``lateness`` allowance this is Spark's stream-stream join, whose state the watermark bounds. It
+    suits small, frequent batches. Without one every row counts, however late, and waits in a table, which
+    suits replays and large batches. A checkpoint is tied to one of the two ways.
     """
 
     def __init__(
         self,
-        join: Callable[..., DataFrame],
-        streams: Mapping[str, DataFrame],
+        records: DataFrame,
+        links: DataFrame,
         target: str,
-        reach: float,
-        lateness: float | None,
+        window: float = JOIN_WINDOW,
+        lateness: float | None = None,
+        link_salts: int = LINK_SALTS,
     ):
+        live = link_records(with_allowance(records, lateness), with_allowance(links, lateness), window, link_salts)
+        self._waiting = None
         if lateness is None:
-            tagged = (stream.withColumn("side", F.lit(side)) for side, stream in streams.items())
-            rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-        else:
-            rows = join(*(with_allowance(stream, lateness) for stream in streams.values()))
-        super().__init__(rows, target)
-        self._join, self._reach, self._lateness = join, timedelta(seconds=reach), lateness
-        self._layouts = {side: stream.schema for side, stream in streams.items()}
-        self._waiting = HistoryTable(self.spark, f"{target}/waiting", struct(rows.schema, day=DATE), ["side", "day"])
-        layout = join(*(empty_frame(self.spark, layout) for layout in self._layouts.values())).schema
-        self.joined = AppendTable(self.spark, f"{target}/joined", layout)
+            self._waiting = WaitingRoom(f"{target}/waiting", window, records=records, links=links)
+        super().__init__(self._waiting.rows if self._waiting else live, target)
+        self.joined = AppendTable(self.spark, f"{target}/joined", live.schema)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        if self._lateness is None:
-            self._waiting.commit(batch.withColumn("day", utc_day("event_time")), batch_id)
-            self.joined.commit(self._new_matches(batch_id), batch_id)
+        if self._waiting:
+            self.joined.commit(self._waiting.new_pairs(batch, batch_id), batch_id)
         else:
             commit_stateful(self.joined, batch, batch_id)
 
-    def _new_matches(self, batch_id: int) -> DataFrame:
-        """Return each match that has a row of this batch once: under the first side on which it has one."""
-        arrived = self._waiting.batch(batch_id)
-        new = self._sides(arrived)
-        first, last = value_range(arrived.select("event_time")) if batch_id else (None, None)
-        if first is None:
-            return self._join(*new)
-        first, last = first - self._reach, last + self._reach
-        near = F.col("event_time").between(first, last) & F.col("day").between(
-            utc_day(F.lit(first)), utc_day(F.lit(last))
-        )
-        old = self._sides(self._waiting.read(batch_id).where(near))
-        both = list(map(DataFrame.unionByName, old, new))
-        matches = (self._join(*old[:side], new[side], *both[side + 1 :]) for side in range(len(new)))
-        return reduce(DataFrame.unionByName, matches)
-
-    def _sides(self, waiting: DataFrame) -> list[DataFrame]:
-        return [waiting.where(f"side = '{side}'").select(*layout.names) for side, layout in self._layouts.items()]
-
 
-class LinkJoinJob(WindowJoinJob):
-    """Key each whole transaction record by the hash of a block that is linked to it within the window."""
+class CorrelationJob(TableJob):
+    """Attach the block's record to each transaction record that is linked to it within the windows.
 
-    def __init__(
-        self,
-        records: DataFrame,
-        links: DataFrame,
-        target: str,
-        window: float = JOIN_WINDOW,
-        lateness: float | None = None,
-        link_salts: int = 2,
-    ):
-        join = partial(link_records, window=window, salts=1 if lateness is None else link_salts)
-        super().__init__(join, {"records": records, "links": links}, target, window, lateness)
-
-
-class CorrelationJob(WindowJoinJob):
-    """Attach the block's record to each transaction record that is linked to it within the windows."""
+    A ``lateness`` allowance chooses between the same two ways of waiting as in ``LinkJoinJob``.
+    """
 
     def __init__(
         self,
@@ -107,16 +67,22 @@ class CorrelationJob(WindowJoinJob):
         target: str,
         window: float = JOIN_WINDOW,
         lateness: float | None = None,
-        link_salts: int = 2,
-        block_salts: int = 16,
+        link_salts: int = LINK_SALTS,
+        block_salts: int = BLOCK_SALTS,
     ):
+        pairs = link_records(with_allowance(records, lateness), with_allowance(links, lateness), window, link_salts)
+        live = attach_blocks(pairs, with_allowance(blocks, lateness), window, block_salts)
+        self._waiting = None
         if lateness is None:
-            link_salts = block_salts = 1
-
-        def join(records: DataFrame, links: DataFrame, blocks: DataFrame) -> DataFrame:
-            return attach_blocks(link_records(records, links, window, link_salts), blocks, window, block_salts)
+            self._waiting = WaitingRoom(f"{target}/waiting", window, records=records, links=links, blocks=blocks)
+        super().__init__(self._waiting.rows if self._waiting else live, target)
+        self.joined = AppendTable(self.spark, f"{target}/joined", live.schema)
 
-        super().__init__(join, {"records": records, "links": links, "blocks": blocks}, target, 2 * window, lateness)
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        if self._waiting:
+            self.joined.commit(self._waiting.new_correlations(batch, batch_id), batch_id)
+        else:
+            commit_stateful(self.joined, batch, batch_id)
 
 
 class UnlinkedJob(RefreshJob):
@@ -153,7 +119,7 @@ class StatusJob(RefreshJob):
 
 
 class BlockSummaryJob(RefreshJob):
-    """Keep each block's totals over the stream that the correlation job writes."""
+    """Keep each block's transactions, volume and alerts over the correlated stream, which is joined without bodies."""
 
     schema = struct(
         block_hash=STRING, joined_rows=LONG, transactions=LONG, volume=DOUBLE, max_input=DOUBLE, alerts=LONG
@@ -161,8 +127,23 @@ class BlockSummaryJob(RefreshJob):
     key = group = ("block_hash",)
     fact_schema = struct(block_hash=STRING, tx_index=LONG, rec_id=LONG, total_input=DOUBLE)
 
-    def __init__(self, correlated: DataFrame, target: str):
-        super().__init__(block_members(correlated), target)
+    def __init__(
+        self, records: DataFrame, links: DataFrame, blocks: DataFrame, target: str, window: float = JOIN_WINDOW
+    ):
+        self._waiting = WaitingRoom(
+            f"{target}/waiting",
+            window,
+            records=records.select("rec_id", "event_time", "tx_index", "total_input"),
+            links=links,
+            blocks=blocks.select("block_hash", "event_time"),
+        )
+        super().__init__(self._waiting.rows, target)
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        super().write(self._waiting.new_correlations(batch, batch_id), batch_id)
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        return block_members(batch)
 
     def summarise(self, facts: DataFrame) -> DataFrame:
         return block_summaries(facts)

@@ -1,13 +1,12 @@
 """The five core jobs as one flow: landing, parsing, and then routing, correlation and trends."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from typing import Self
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
+from coinwake.dataframes import union_all
 from coinwake.functions.amounts import SIZE_BOUNDS
 from coinwake.operators.alerts import SEVERITIES
 from coinwake.operators.bars import TREND_WINDOW
@@ -16,25 +15,27 @@ from coinwake.operators.correlation import JOIN_WINDOW
 from coinwake.operators.indicators import PERIODS
 from coinwake.streaming.correlation import CorrelationJob
 from coinwake.streaming.ingest import LandingJob, ParsingJob
-from coinwake.streaming.job import EMIT_INTERVAL, finish
 from coinwake.streaming.routing import RoutingJob
+from coinwake.streaming.stages import Stages
 from coinwake.streaming.trends import TrendJob
 
-CONSUMERS = ("routing", "correlation", "trends")
+_TIERS = (("landing",), ("parsing",), ("routing", "correlation", "trends"))
+STAGES = tuple(stage for tier in _TIERS for stage in tier)
 
 
 @dataclass
-class Flow:
+class Flow(Stages):
     """Run landing, parsing, routing, correlation and trends together.
 
-    Each stage follows the log that the one before it writes, and has its own checkpoint. It can
-    therefore be stopped, resumed or run on its own.
+    Each stage follows the log that the one before it writes. ``stages`` may name some of them: without
+    landing the messages are parsed straight from their source, and only correlation needs links and blocks.
     """
 
     messages: DataFrame
-    links: DataFrame
-    blocks: DataFrame
     target: str
+    links: DataFrame | None = None
+    blocks: DataFrame | None = None
+    stages: Sequence[str] = STAGES
     bounds: Sequence[float] = SIZE_BOUNDS
     join_window: float = JOIN_WINDOW
     trend_window: float = TREND_WINDOW
@@ -42,6 +43,15 @@ class Flow:
     lateness: float | None = None
     console: bool = False
 
+    def __post_init__(self) -> None:
+        if unknown := set(self.stages) - set(STAGES):
+            raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
+        if "correlation" in self.stages and (self.links is None or self.blocks is None):
+            raise ValueError("correlation needs the link and block streams")
+
+    def tiers(self) -> Sequence[Sequence[str]]:
+        return [[stage for stage in tier if stage in self.stages] for tier in _TIERS]
+
     @cached_property
     def landing(self) -> LandingJob:
         """The stage that stores the raw feed."""
@@ -50,7 +60,8 @@ class Flow:
     @cached_property
     def parsing(self) -> ParsingJob:
         """The stage that writes the typed records, which the other three read."""
-        return ParsingJob(self.landing.landed.stream(spread=True), f"{self.target}/parsing")
+        messages = self.landing.landed.stream(spread=True) if "landing" in self.stages else self.messages
+        return ParsingJob(messages, f"{self.target}/parsing")
 
     @cached_property
     def routing(self) -> RoutingJob:
@@ -69,17 +80,6 @@ class Flow:
         records, target = self.parsing.parsed.stream(), f"{self.target}/trends"
         return TrendJob(records, target, self.trend_window, self.periods, self.lateness)
 
-    def start(self, checkpoint: str, interval: float = EMIT_INTERVAL) -> list[StreamingQuery]:
-        """Follow the inputs with all stages at once. Returns the queries, upstream first."""
-        stages = ("landing", "parsing", *CONSUMERS)
-        return [query for stage in stages for query in self._launch(stage, checkpoint, interval)]
-
-    def drain(self, checkpoint: str, consumers: Sequence[str] = CONSUMERS) -> Self:
-        """Take the input that is there now through landing, parsing and, side by side, the given consumers."""
-        for stages in (["landing"], ["parsing"], consumers):
-            finish(self._launch(stage, checkpoint) for stage in stages)
-        return self
-
     def row_counts(self) -> DataFrame:
         """Count what each output holds, so that the stages can be reconciled with each other."""
         parts = {
@@ -91,14 +91,13 @@ class Flow:
             "trends": self.trends.trends.read(),
         }
         names = [*parts, *(f"category_{n}" for n in self.routing.routes), *(f"chart_{chart}" for chart in CHARTS)]
-        tagged = [
-            *(rows.selectExpr(f"'{name}' AS name") for name, rows in parts.items()),
-            self.routing.routed.read().selectExpr("'category_' || category"),
-            self.trends.charts.read().selectExpr("'chart_' || chart"),
-        ]
+        written = union_all(
+            [
+                *(rows.selectExpr(f"'{name}' AS name") for name, rows in parts.items()),
+                self.routing.routed.read().selectExpr("'category_' || category AS name"),
+                self.trends.charts.read().selectExpr("'chart_' || chart AS name"),
+            ]
+        )
+        # One aggregate per output, unlike a grouping by name, also gives an empty output its row.
         counts = ", ".join(f"'{name}', count_if(name = '{name}')" for name in names)
-        totals = reduce(DataFrame.union, tagged).selectExpr(f"map({counts}) AS counts")
-        return totals.selectExpr("explode(counts) AS (output_name, row_count)")
-
-    def _launch(self, stage: str, checkpoint: str, interval: float | None = None) -> Iterator[StreamingQuery]:
-        return getattr(self, stage).launch(f"{checkpoint}/{stage}", interval)
+        return written.selectExpr(f"map({counts}) AS counts").selectExpr("explode(counts) AS (output_name, row_count)")

@@ -28,12 +28,8 @@ class ParsingJob(StreamJob):
     """
 
     def __init__(self, messages: DataFrame, target: str):
-        checked = check_messages(messages).selectExpr(
-            "* EXCEPT (payload)",
-            "if(reason IS NULL, NULL, payload) AS payload",
-            "if(reason IS NULL, 'parsed', 'quarantined') AS outcome",
-        )
-        super().__init__(checked, target)
+        outcome = "if(reason IS NULL, 'parsed', 'quarantined') AS outcome"
+        super().__init__(check_messages(messages).selectExpr("*", outcome), target)
         self.parsed = Log(self.spark, f"{target}/messages/outcome=parsed", TX_RECORD)
         self.quarantined = Log(self.spark, f"{target}/messages/outcome=quarantined", QUARANTINED_MESSAGE)
 

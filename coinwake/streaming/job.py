@@ -2,7 +2,8 @@
 
 from abc import ABC, abstractmethod
 from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from coinwake.functions.times import to_micros
-from coinwake.session import runs_locally, session_defaults, temporary_steps
+from coinwake.scratch import temporary_steps
+from coinwake.session import WRITE_DEFAULTS, runs_locally, session_defaults
 from coinwake.sources.files import FileSystem
-from coinwake.sources.store import BATCH, WRITE_DEFAULTS, AppendTable, HistoryTable, KeyedTable, as_changes
+from coinwake.sources.store import BATCH, AppendTable, HistoryTable, KeyedTable, as_changes
 
+# Seconds between micro-batches.
 EMIT_INTERVAL = 1.0
 
 type Steps = Iterator[tuple[str, DataStreamWriter]]
@@ -34,34 +37,6 @@ _MOUNTED_DEFAULTS = {
 }
 
 
-def with_allowance(rows: DataFrame, lateness: float | None) -> DataFrame:
-    """Let stateful operators drop rows more than ``lateness`` seconds late and forget state that old."""
-    return rows if lateness is None else rows.withWatermark("event_time", f"{to_micros(lateness)} microseconds")
-
-
-def commit_stateful(table: AppendTable, batch: DataFrame, batch_id: int) -> None:
-    """Commit the output of a stateful operator, which must be computed even if the table already holds it."""
-    if table.holds(batch_id):
-        batch.write.format("noop").mode("append").save()
-    else:
-        table.commit(batch, batch_id)
-
-
-def finish(runs: Iterable[Iterator[StreamingQuery]]) -> None:
-    """Run jobs side by side to the end of their input, the queries of each one after another."""
-    active = deque()
-    try:
-        active.extend((next(run), run) for run in runs)
-        while active:
-            active[0][0].awaitTermination()
-            _, run = active.popleft()
-            if following := next(run, None):
-                active.append((following, run))
-    finally:
-        for query, _ in active:
-            query.stop()
-
-
 class StreamJob(ABC):
     """A stream of rows, and the streaming queries that write it to the folders below ``target``.
 
@@ -84,13 +59,13 @@ class StreamJob(ABC):
 
     def drain(self, checkpoint: str) -> Self:
         """Process the input that is there now and return when that is done."""
-        finish([self.launch(checkpoint)])
+        drain_together({checkpoint: self})
         return self
 
     def launch(self, checkpoint: str, interval: float | None = None) -> Iterator[StreamingQuery]:
         """Start one query each time the next is asked for. Without an interval it stops at the input's end."""
         checkpoints, outputs = FileSystem(self.spark, checkpoint), FileSystem(self.spark, self.target)
-        resumes = checkpoints.matches(f"{checkpoint}/*/offsets")
+        resumes = checkpoints.matches(f"{checkpoint}/*/offsets/*")
         if not resumes and outputs.matches(f"{self.target}/*/{{{BATCH}=0,_spark_metadata/*}}"):
             raise ValueError(f"{self.target} was written under another checkpoint; give a clean start a new target")
 
@@ -139,6 +114,8 @@ class RefreshJob(TableJob):
 
     Each micro-batch is reduced to narrow facts, which are stored. The groups it touches are then worked
     out again from all their facts by ordinary batch operators, which is exact however late a row comes.
+    A subclass states the layout of the facts, the columns that form a ``group``, and the table's layout
+    and ``key``.
     """
 
     fact_schema: ClassVar[StructType]
@@ -161,6 +138,44 @@ class RefreshJob(TableJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.facts.commit(self.reduce(batch), batch_id)
-        new = self.facts.batch(batch_id)
-        groups = new.select(*self.group)
-        self.table.replace(groups, self.summarise(new.unionByName(self.facts.lookup(groups, batch_id))), batch_id)
+        facts = self.facts.batch(batch_id)
+        groups = facts.select(*self.group)
+        if batch_id:
+            facts = facts.unionByName(self.facts.lookup(groups, batch_id))
+        self.table.replace(groups, self.summarise(facts), batch_id)
+
+
+def with_allowance(rows: DataFrame, lateness: float | None) -> DataFrame:
+    """Let stateful operators drop rows more than ``lateness`` seconds late and forget state that old.
+
+    Spark's watermark starts at the epoch, so with an allowance any row from before 1970 is late too.
+    """
+    return rows if lateness is None else rows.withWatermark("event_time", f"{to_micros(lateness)} microseconds")
+
+
+def commit_stateful(table: AppendTable, batch: DataFrame, batch_id: int) -> None:
+    """Commit the output of a stateful operator, which must be computed even if the table already holds it."""
+    if table.holds(batch_id):
+        batch.write.format("noop").mode("append").save()
+    else:
+        table.commit(batch, batch_id)
+
+
+def drain_together(jobs: Mapping[str, StreamJob]) -> None:
+    """Run jobs, given by their checkpoints, side by side to the end of their input. If one fails, all stop."""
+    running = deque()
+    with ExitStack() as cleanup:
+
+        def start_next(queries: Iterator[StreamingQuery]) -> None:
+            if query := next(queries, None):
+                cleanup.callback(query.stop)
+                running.append((query, queries))
+
+        for checkpoint, job in jobs.items():
+            # A file sink reads its settings from the session as it writes, not when it starts.
+            cleanup.enter_context(session_defaults(job.spark, WRITE_DEFAULTS))
+            start_next(job.launch(checkpoint))
+        while running:
+            oldest, later = running.popleft()
+            oldest.awaitTermination()
+            start_next(later)

@@ -8,7 +8,7 @@ from coinwake.operators.firsts import first_per_key
 from coinwake.operators.sketches import HEAVY_SHARE, heavy_addresses, payment_sketches
 from coinwake.operators.spends import double_spends, spend_claims
 from coinwake.schemas import LONG, TIMESTAMP, struct
-from coinwake.session import materialize
+from coinwake.scratch import materialize
 from coinwake.sources.store import KeyedTable
 from coinwake.streaming.job import AggregateJob, RefreshJob, TableJob
 
@@ -16,9 +16,12 @@ from coinwake.streaming.job import AggregateJob, RefreshJob, TableJob
 def _keep_first_arrivals(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
     """Upsert each key's record with the lowest log position, unless the table holds a lower one."""
     (key,) = table.key
-    known = table.lookup(batch.select(key), batch_id).selectExpr(f"{key} AS known_key", "rec_id AS known_id")
-    repeats = F.expr(f"{key} = known_key AND known_id <= rec_id")
-    table.upsert(first_per_key(batch, key, "rec_id").join(known, repeats, "left_anti"), batch_id)
+    firsts = first_per_key(batch, key, "rec_id")
+    if batch_id:
+        firsts = materialize(firsts)
+        known = table.lookup(firsts.select(key), batch_id).selectExpr(f"{key} AS known_key", "rec_id AS known_id")
+        firsts = firsts.join(known, F.expr(f"{key} = known_key AND known_id <= rec_id"), "left_anti")
+    table.upsert(firsts, batch_id)
 
 
 class DedupeJob(TableJob):
@@ -47,10 +50,11 @@ class AddressTotalsJob(TableJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         _keep_first_arrivals(self.counted, batch, batch_id)
         admitted = self.counted.batch(batch_id)
-        displaced = self.counted.lookup(admitted.select("tx_index"), batch_id)
         if not batch_id:
             self.table.upsert(address_totals(admitted), batch_id)
-        elif displaced.isEmpty():
+            return
+        displaced = self.counted.lookup(admitted.select("tx_index"), batch_id)
+        if displaced.isEmpty():
             added = materialize(address_totals(admitted))
             stored = self.table.lookup(added.select("addr"), batch_id)
             self.table.upsert(add_totals(added.unionByName(stored)), batch_id)

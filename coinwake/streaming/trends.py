@@ -13,7 +13,7 @@ from coinwake.operators.charts import CHART_POINT, TREND_FRAME, chart_points, en
 from coinwake.operators.indicators import PERIODS, TREND, indicators, trends, with_window_rsi
 from coinwake.operators.signals import RSI_HIGH, RSI_LOW, ZONE_CHANGE, zone_changes
 from coinwake.schemas import DOUBLE, LONG, struct
-from coinwake.session import materialize, materialize_measured
+from coinwake.scratch import materialize, materialize_measured
 from coinwake.sources.store import HistoryTable, KeyedTable
 from coinwake.streaming.job import AggregateJob, RefreshJob, TableJob, commit_stateful, with_allowance
 
@@ -43,25 +43,29 @@ class TrendStore:
         self.trends.upsert(revised, batch_id)
 
     def _resumed(self, new: DataFrame, batch_id: int) -> DataFrame:
-        changed = materialize(bars(new.unionByName(self.ticks.lookup(new.select(*BAR_KEY), batch_id))))
-        # Each series resumes at its last stored window before the first that changes, if it has one.
-        starts, earliest = materialize_measured(
-            changed.groupBy("series_key")
-            .agg(F.expr("min(window_start) AS first_changed"))
-            .join(self.trends.keys_written(batch_id), "series_key")
-            .groupBy("series_key", "first_changed")
-            .agg(F.expr("nvl(max(window_start) FILTER (WHERE window_start < first_changed), first_changed) AS start")),
-            "nvl(unix_micros(min(start)), 0)",
-        )
-        stored = materialize(
+        ticks = materialize(new.unionByName(self.ticks.lookup(new.select(*BAR_KEY), batch_id)))
+        changed = materialize(bars(ticks))
+        starts, earliest = materialize_measured(self._starts(changed, batch_id), "nvl(unix_micros(min(start)), 0)")
+        unchanged = (
             self.trends.read(batch_id)
             .where(f"window_start >= timestamp_micros({earliest})")
             .join(starts, "series_key")
             .where("window_start >= start")
             .join(changed, BAR_KEY, "left_anti")
         )
-        series = changed.unionByName(stored.where("window_start > first_changed").select(*BAR.names))
-        return indicators(series, self.window, self.periods, stored.where("window_start < first_changed"))
+        series = changed.unionByName(unchanged.where("window_start > first_changed").select(*BAR.names))
+        return indicators(series, self.window, self.periods, unchanged.where("window_start < first_changed"))
+
+    def _starts(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """Return each stored series' ``first_changed`` window and, as ``start``, the one before it if there is one."""
+        last_before = "max(window_start) FILTER (WHERE window_start < first_changed)"
+        return (
+            changed.groupBy("series_key")
+            .agg(F.min("window_start").alias("first_changed"))
+            .join(self.trends.written(batch_id).select(*BAR_KEY), "series_key")
+            .groupBy("series_key", "first_changed")
+            .agg(F.expr(f"nvl({last_before}, first_changed) AS start"))
+        )
 
 
 class TrendTableJob(TableJob):
@@ -74,7 +78,7 @@ class TrendTableJob(TableJob):
         window: float = TREND_WINDOW,
         periods: int = PERIODS,
         lateness: float | None = None,
-        series: Column | None = None,
+        series: Column | str | None = None,
     ):
         ticks = to_ticks(records, window, series)
         if lateness is not None:

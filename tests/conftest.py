@@ -2,12 +2,18 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
-from coinwake.sources.tables import TABLE_SCHEMAS
+from coinwake.operators import ordered
+from coinwake.sources.files import FileSystem
+from coinwake.sources.tables import TABLE_SCHEMAS, DataFolder
+from coinwake.streaming.job import StreamJob
 from tests.awkward import write_awkward_tables
 from tests.support import Folder
 
+CRASH = "crash made up for the test"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -43,3 +49,70 @@ def empty_dir(tmp_path_factory) -> str:
     for table, schema in TABLE_SCHEMAS.items():
         Folder(folder / f"{table}.parquet", schema).add([])
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def sample(spark, sample_dir) -> DataFolder:
+    return DataFolder(spark, sample_dir)
+
+
+@pytest.fixture
+def many_slices(spark, monkeypatch):
+    """Cut small inputs into as many slices and tasks as large ones would be."""
+    monkeypatch.setattr(ordered, "WINDOWS_PER_SLICE", 8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def crash_before(monkeypatch):
+    """Return a function that makes the next commit to a folder with the given ending fail."""
+    publish = FileSystem.publish
+
+    def arm(ending: str) -> None:
+        def crash_or_publish(files, staged, final):
+            if final.endswith(ending):
+                monkeypatch.setattr(FileSystem, "publish", publish)
+                raise RuntimeError(CRASH)
+            publish(files, staged, final)
+
+        monkeypatch.setattr(FileSystem, "publish", crash_or_publish)
+
+    return arm
+
+
+@pytest.fixture
+def crashes(monkeypatch) -> set[str]:
+    """Feed jobs one file per batch, and let each job crash once and start again.
+
+    A job that writes tables crashes between two commits of its second batch. Any other loses the mark that
+    its last batch is done, as if it had crashed just after writing it. Returns where crashes happened.
+    """
+    crashed = set()
+    publish, launch = FileSystem.publish, StreamJob.launch
+
+    def publish_and_crash(files, staged, final):
+        publish(files, staged, final)
+        target, _, batch = final.rsplit("/", 2)
+        if batch == "batch=1" and target not in crashed:
+            crashed.add(target)
+            raise RuntimeError(CRASH)
+
+    def launch_twice(job, checkpoint):
+        try:
+            for query in launch(job, checkpoint):
+                query.awaitTermination()
+        except StreamingQueryException as error:
+            assert CRASH in str(error)
+        else:
+            for commits in Path(checkpoint.removeprefix("file:")).glob("*/commits"):
+                for last in sorted(commits.glob("[0-9]*"), key=lambda mark: int(mark.name))[-1:]:
+                    last.unlink()
+                    crashed.add(checkpoint)
+        return launch(job, checkpoint)
+
+    monkeypatch.setattr(DataFolder, "stream", lambda data, table, spread=False: data.log(table).stream(False, 1))
+    monkeypatch.setattr(FileSystem, "publish", publish_and_crash)
+    monkeypatch.setattr(StreamJob, "launch", launch_twice)
+    return crashed

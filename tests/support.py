@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from coinwake.schemas import TX_RECORD
 from coinwake.sources.logs import Log
-from coinwake.sources.tables import TABLE_SCHEMAS
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -100,6 +100,10 @@ def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
+def records(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    return frame(spark, rows, TX_RECORD)
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
@@ -131,9 +135,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(statement))
 
 

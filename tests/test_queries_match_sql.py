@@ -1,7 +1,6 @@
-"""Every query that SQL can state is compared with DuckDB, on realistic and on awkward tables."""
+"""Every query that SQL can state is compared with DuckDB, on realistic, awkward and empty tables."""
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from coinwake.plans import (
     correlation,
@@ -19,9 +18,7 @@ from coinwake.plans import (
     wire,
     wire_sql,
 )
-from coinwake.sources.files import FileSystem
-from coinwake.sources.tables import TABLE_SCHEMAS, DataFolder, stream_parquet
-from coinwake.streaming.job import StreamJob
+from coinwake.plans.catalog import all_queries
 from tests.support import assert_matches_sql
 
 BATCH_QUERIES = {
@@ -68,6 +65,7 @@ BATCH_QUERIES = {
 STREAM_QUERIES = {
     feed.land_raw_feed: feed_sql.LANDED_MESSAGES,
     feed.parse_transactions_stream: feed_sql.PARSED_TRANSACTIONS,
+    feed.parse_block_messages_stream: feed_sql.ANNOUNCED_BLOCKS,
     feed.split_block_messages_stream: feed_sql.ANNOUNCED_LINKS,
     feed.dedupe_transactions_stream: feed_sql.FIRST_ARRIVALS,
     feed.feed_health_stream: feed_sql.FEED_HEALTH,
@@ -93,6 +91,7 @@ STREAM_QUERIES = {
     flows.feed_to_block_correlation: flows_sql.CORRELATED_MESSAGES,
     flows.feed_to_trends: flows_sql.MESSAGE_TRENDS,
     flows.run_all_jobs: flows_sql.OUTPUT_COUNTS,
+    flows.broker_topic_bridge: flows_sql.TOPIC_KEYS,
 }
 QUERIES = BATCH_QUERIES | STREAM_QUERIES
 
@@ -103,43 +102,20 @@ def test_on_the_sample(spark, sample_dir, query):
 
 
 @pytest.mark.parametrize("query", BATCH_QUERIES)
-def test_on_awkward_rows(spark, awkward_dir, query):
+def test_on_awkward_rows(spark, awkward_dir, many_slices, query):
     assert_matches_sql(query(spark, awkward_dir), QUERIES[query], awkward_dir)
 
 
-@pytest.fixture
-def crashes(monkeypatch) -> set[str]:
-    """Feed jobs one file per batch, crash each just after the first commit of its second batch, and restart it.
-
-    Returns the targets of the jobs that have crashed.
-    """
-    crashed = set()
-    publish, start = FileSystem.publish, StreamJob.start
-
-    def stream_file_by_file(data, table):
-        return stream_parquet(data.spark, data.location(table), TABLE_SCHEMAS[table], files_per_batch=1)
-
-    def publish_and_crash(files, staged, final):
-        publish(files, staged, final)
-        target, _, batch = final.rsplit("/", 2)
-        if batch == "batch=1" and target not in crashed:
-            crashed.add(target)
-            raise RuntimeError("crash made up for the test")
-
-    def start_and_restart(job, *args):
-        try:
-            start(job, *args).awaitTermination()
-        except StreamingQueryException as error:
-            assert "crash made up for the test" in str(error)
-        return start(job, *args)
-
-    monkeypatch.setattr(DataFolder, "stream", stream_file_by_file)
-    monkeypatch.setattr(FileSystem, "publish", publish_and_crash)
-    monkeypatch.setattr(StreamJob, "start", start_and_restart)
-    return crashed
-
-
 @pytest.mark.parametrize("query", STREAM_QUERIES)
 def test_on_awkward_rows_out_of_order_with_a_crash(spark, awkward_dir, crashes, query):
     assert_matches_sql(query(spark, awkward_dir), QUERIES[query], awkward_dir)
     assert crashes
+
+
+@pytest.mark.parametrize("query", all_queries().values())
+def test_on_empty_tables(spark, empty_dir, query):
+    result = query(spark, empty_dir)
+    if query in QUERIES:
+        assert_matches_sql(result, QUERIES[query], empty_dir)
+    else:
+        assert result.isEmpty()
