@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from coinwake.operators.frames import decode_transactions, encode_transactions, incomplete_records
+from coinwake.operators.frames import decode_transactions, encode_transactions
 from coinwake.operators.parsing import rejected_messages
 from coinwake.schemas import QUARANTINED_MESSAGE, TX_RECORD, WIRE_FRAME
 from coinwake.sources.store import AppendTable
@@ -15,22 +15,30 @@ def quarantine(messages: DataFrame, target: str) -> AppendTable:
     return table
 
 
-def import_frames(frames: DataFrame, target: str) -> tuple[AppendTable, AppendTable]:
-    """Decode transaction frames into a table of whole records, and keep the unreadable ones in another."""
+def import_frames(frames: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """Decode transaction frames into a table of whole records, and keep the unreadable ones in another.
+
+    Returns the content of the two tables.
+    """
     frames = frames.where("topic = 'tx'")
     records = AppendTable(frames.sparkSession, f"{target}/records", TX_RECORD)
     unreadable = AppendTable(frames.sparkSession, f"{target}/unreadable", WIRE_FRAME)
     records.add_missing(decode_transactions(frames).where("decoded"), ["rec_id"])
-    imported = records.read().selectExpr("rec_id AS frame_id")
-    unreadable.add_missing(frames.join(imported, "frame_id", "left_anti"), ["frame_id"])
-    return records, unreadable
-
-
-def export_frames(records: DataFrame, target: str) -> tuple[AppendTable, AppendTable]:
-    """Encode records into a table of frames, and set those that hold a null aside in another."""
-    encoded = encode_transactions(records)
-    frames = AppendTable(records.sparkSession, f"{target}/frames", encoded.schema)
-    incomplete = AppendTable(records.sparkSession, f"{target}/incomplete", records.schema)
-    frames.add_missing(encoded, ["frame_id"])
-    incomplete.add_missing(incomplete_records(records), ["rec_id"])
-    return frames, incomplete
+    imported = records.read()
+    unreadable.add_missing(frames.join(imported, frames.frame_id == imported.rec_id, "left_anti"), ["frame_id"])
+    return imported, unreadable.read()
+
+
+def export_frames(records: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """Encode records as frames, and set those that hold a null aside.
+
+    Both are partitions of one table, so the records are read once. Returns the frames and the records.
+    """
+    frames = encode_transactions(records).selectExpr("*", "if(incomplete IS NULL, 'encoded', 'incomplete') AS outcome")
+    table = AppendTable(records.sparkSession, f"{target}/frames", frames.schema, ["outcome"])
+    table.add_missing(frames, ["frame_id"])
+    exported = table.read()
+    return (
+        exported.where("outcome = 'encoded'").drop("outcome", "incomplete"),
+        exported.where("outcome = 'incomplete'").select("incomplete.*"),
+    )

@@ -38,12 +38,13 @@ class AvroCodec:
     nullable: bool = False
 
     def encode(self, record: Column) -> Column:
-        """Encode a struct of the layout, which may hold nulls only if the codec is nullable."""
+        """Encode a struct of the layout, which may hold nulls only if the codec is nullable. Null stays null."""
         header, write_member = self._header(), _write_optional if self.nullable else _write_required
 
         @F.arrow_udf("binary")
         def to_avro(records: pa.Array) -> pa.Array:
-            return _concat(header, _write(records, write_member))
+            encoded = _concat(header, _write(records.drop_null(), write_member))
+            return pc.replace_with_mask(pa.nulls(len(records), pa.binary()), records.is_valid(), encoded)
 
         return to_avro(record)
 

@@ -8,7 +8,7 @@ from coinwake.models.linear import Trained, fit, held_out_measures, train_classi
 from coinwake.operators.bars import to_ticks
 from coinwake.operators.indicators import trends
 from coinwake.operators.ordered import scan_windows, total
-from coinwake.scratch import materialize
+from coinwake.scratch import materialize, materialize_measured
 
 _LAGS = (1, 2, 3)
 _REWEIGHTINGS = 3
@@ -21,8 +21,9 @@ _DIRECTION_FEATURES = {
 }
 
 
-def _hold_out_latest(series: DataFrame, length: int) -> DataFrame:
-    return materialize(series.withColumn("held_out", F.col("position") > length * 4 // 5))
+def _hold_out_latest(series: DataFrame) -> DataFrame:
+    series, length = materialize_measured(series, "count(*)")
+    return series.withColumn("held_out", F.col("position") > length * 4 // 5)
 
 
 def traffic_history(records: DataFrame) -> DataFrame:
@@ -49,8 +50,7 @@ def train_traffic_model(records: DataFrame, target: str) -> Trained:
     Bursts would dominate a least-squares fit. It is therefore reweighted towards the least absolute error,
     starting from the errors of simply repeating the last count.
     """
-    history = materialize(traffic_history(records))
-    examples = _hold_out_latest(history, history.count())
+    examples = _hold_out_latest(traffic_history(records))
     features = {f"before_{lag}": f"coalesce(before_{lag}, 0)" for lag in _LAGS}
     scored = examples.selectExpr("*", "coalesce(before_1, 0) AS prediction")
     for _ in range(_REWEIGHTINGS):
@@ -69,5 +69,4 @@ def train_direction_model(records: DataFrame, target: str) -> Trained:
     windows = materialize(trends(to_ticks(records)))
     following = windows.selectExpr("position - 1 AS position", "close AS next_close")
     labelled = windows.join(following, "position").selectExpr("* EXCEPT (next_close)", "next_close > close AS next_up")
-    examples = _hold_out_latest(labelled, windows.count() - 1)
-    return train_classifier(examples, _DIRECTION_FEATURES, "next_up").save(target)
+    return train_classifier(_hold_out_latest(labelled), _DIRECTION_FEATURES, "next_up").save(target)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinwake.dataframes import union_all
 from coinwake.functions.amounts import is_address, to_satoshi
 from coinwake.operators.firsts import first_per_key
 from coinwake.operators.ordered import scan_rows, total
@@ -26,19 +27,20 @@ def transfers(records: DataFrame) -> DataFrame:
 
 def address_totals(firsts: DataFrame) -> DataFrame:
     """Total what each address receives and sends in the given ``transfers``, one per transaction."""
-    return add_totals(
-        _entries(firsts).selectExpr(
-            "addr",
-            "bigint(incoming) AS receipts",
-            "bigint(NOT incoming) AS spends",
-            "if(incoming, satoshi, 0) AS received_satoshi",
-            "if(incoming, 0, satoshi) AS sent_satoshi",
-            # Only an address's first entry in a transaction counts that transaction.
-            "bigint(array_position(addresses, addr) = pos + 1) AS transactions",
-            "event_time AS first_seen",
-            "event_time AS last_seen",
-        )
+    entries = _entries(firsts).selectExpr(
+        "addr",
+        "bigint(incoming) AS receipts",
+        "bigint(NOT incoming) AS spends",
+        "if(incoming, satoshi, 0) AS received_satoshi",
+        "if(incoming, 0, satoshi) AS sent_satoshi",
     )
+    appearances = firsts.selectExpr(
+        "explode(array_distinct(addresses)) AS addr",
+        "1L AS transactions",
+        "event_time AS first_seen",
+        "event_time AS last_seen",
+    )
+    return add_totals(union_all([entries, appearances.where(is_address(F.col("addr")))]))
 
 
 def add_totals(totals: DataFrame) -> DataFrame:

@@ -70,13 +70,15 @@ def decode_links(frames: DataFrame) -> DataFrame:
 
 
 def encode_transactions(records: DataFrame, codec: AvroCodec = TX_CODEC) -> DataFrame:
-    """Write a frame, keyed by hash, for every record that has no null anywhere."""
-    return _frames(_with_wire_form(records).where("complete"), "rec_id", F.col("tx_hash"), codec.encode(F.col("wire")))
+    """Write a frame, keyed by hash, for every record.
 
-
-def incomplete_records(records: DataFrame) -> DataFrame:
-    """Return the records that ``encode_transactions`` leaves out, because the wire layout has no nulls."""
-    return _with_wire_form(records).where("NOT complete").select(*records.columns)
+    The wire layout has no nulls. A record that holds one gets no value and is kept whole as ``incomplete``.
+    """
+    kinds = {"op": STRING} | {_TX_COLUMNS[field.name]: field.dataType for field in _TX_BODY}
+    checked = records.withColumn("complete", F.expr(" AND ".join(map(has_no_nulls, kinds, kinds.values()))))
+    value = codec.encode(F.expr(f"CASE WHEN complete THEN struct(tx_hash AS key, op, {_body(_TX_COLUMNS)} AS x) END"))
+    incomplete = F.when(~F.col("complete"), F.struct(*records.columns)).alias("incomplete")
+    return _frames(checked, "rec_id", F.col("tx_hash"), value, incomplete)
 
 
 def decode_transactions(frames: DataFrame, codec: AvroCodec = TX_CODEC) -> DataFrame:
@@ -111,19 +113,15 @@ def encode_correlations(correlated: DataFrame, codec: AvroCodec = CORRELATION_CO
     return _frames(correlated.withColumnRenamed("pair_time", "event_time"), "tx.rec_id", F.col("block_hash"), value)
 
 
-def _frames(rows: DataFrame, position: str, key: Column, value: Column) -> DataFrame:
+def _frames(rows: DataFrame, position: str, key: Column, value: Column, *others: Column) -> DataFrame:
     return rows.select(
         F.expr(position).alias("frame_id"),
         "event_time",
         key.cast("binary").alias("key_bytes"),
         value.cast("binary").alias("value_bytes"),
+        *others,
     )
 
 
 def _body(columns: dict[str, str], prefix: str = "") -> str:
     return "struct(" + ", ".join(f"{prefix}{column} AS {field}" for field, column in columns.items()) + ")"
-
-
-def _with_wire_form(records: DataFrame) -> DataFrame:
-    wired = records.selectExpr("*", f"struct(tx_hash AS key, op, {_body(_TX_COLUMNS)} AS x) AS wire")
-    return wired.selectExpr("*", f"{has_no_nulls('wire', TX_CODEC.layout)} AS complete")

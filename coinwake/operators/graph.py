@@ -136,7 +136,7 @@ def components(edges: DataFrame) -> DataFrame:
     hooks = []
     while True:
         parents = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
-        hooks.append(climb(parents).drop("depth"))
+        hooks.append(climb(parents.selectExpr("*", "1L AS length")).drop("depth"))
         edges, remaining = _downward(_relabel(_relabel(edges, "a", hooks[-1]), "b", hooks[-1]))
         if not remaining:
             return reduce(lambda later, earlier: _relabel(earlier, "root", later).unionByName(later), reversed(hooks))

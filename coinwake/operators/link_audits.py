@@ -23,7 +23,8 @@ def link_outcomes(
     probes = links.selectExpr("block_hash", "tx_index", "event_time", "unix_micros(event_time) AS t")
     counted = _count_per_announcement(announcements.quiet(probes), sightings, reach)
     if announcements.has_busy_keys:
-        counted = counted.unionByName(_count_per_record(announcements.busy(probes), sightings, announcements, reach))
+        repeated = materialize(announcements.busy(probes))
+        counted = counted.unionByName(_count_per_record(repeated, sightings, announcements, reach))
     outcome = """CASE
         WHEN block_hash IS NULL OR tx_index IS NULL THEN 'null_key'
         WHEN near_records IS NULL THEN 'no_transaction'
@@ -56,13 +57,14 @@ def _count_per_record(probes: DataFrame, sightings: Timeline, announcements: Tim
     Records up to the link's time all pair at the link's time. Each later one pairs at its own, so it is
     weighted with the number of announcements near it.
     """
-    instants = sightings.occurrences.groupBy("tx_index", "at").agg(F.sum("weight").alias("copies"))
-    candidates = probes.select("block_hash", "tx_index").distinct().join(instants, "tx_index")
+    instants = materialize(sightings.occurrences.groupBy("tx_index", "at").agg(F.sum("weight").alias("copies")))
+    candidates = materialize(probes.select("block_hash", "tx_index").distinct().join(instants, "tx_index"))
     weighted = announcements.count(candidates, f"array(array(at - {reach}, at + {reach}))", "near")
-    later = Timeline(weighted.selectExpr("*", "copies * near[0] AS weight"), ["block_hash", "tx_index"])
+    later = Timeline(materialize(weighted.selectExpr("*", "copies * near[0] AS weight")), ["block_hash", "tx_index"])
 
-    probes = sightings.count(probes, f"array(array(t - {reach}, t), array(t - {reach}, t + {reach}))", "found")
-    probes = announcements.count(probes, f"array(array(t - {reach}, t + {reach}))", "near")
+    up_to_link_and_all = f"array(array(t - {reach}, t), array(t - {reach}, t + {reach}))"
+    probes = materialize(sightings.count(probes, up_to_link_and_all, "found"))
+    probes = materialize(announcements.count(probes, f"array(array(t - {reach}, t + {reach}))", "near"))
     return later.count(probes, f"array(array(t + 1, t + {reach}))", "after").selectExpr(
         "block_hash",
         "tx_index",

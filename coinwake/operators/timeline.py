@@ -1,40 +1,42 @@
 """Counting a key's occurrences in time ranges without listing the pairs that a join would make."""
 
 from collections.abc import Sequence
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinwake.operators.ordered import scan_rows, total
-from coinwake.scratch import materialize
+from coinwake.scratch import materialize, materialize_measured
+
+MAX_LISTED = 32
 
 
 class Timeline:
     """The occurrences of keys: rows of ``key`` columns, ``at`` in microseconds and an integer ``weight``.
 
-    Nearly every key occurs a few times, and its occurrences travel as a short list. A busy key has no
-    list; its counts are differences of a running total, which costs one sort however many rows it has.
+    Nearly every key occurs a few times, and its occurrences travel as a short list. A key with more than
+    ``MAX_LISTED`` is busy and has no list. Its counts are differences of a running total, which costs one
+    distributed sort however many rows it has.
     """
 
-    max_listed = 32
-
     def __init__(self, occurrences: DataFrame, key: Sequence[str]):
         self.key = list(key)
         self.occurrences = occurrences.select(*key, "at", "weight").dropna(subset=self.key)
+        # One occurrence more than fits a list tells that a key is busy. Each task drops the rest before the shuffle.
         place = F.row_number().over(Window.partitionBy(*key).orderBy("at"))
-        # One occurrence more than fits a list is enough to tell that a key is busy.
-        self._lists = materialize(
+        lists = (
             self.occurrences.withColumn("place", place)
-            .where(f"place <= {self.max_listed + 1}")
+            .where(f"place <= {MAX_LISTED + 1}")
             .groupBy(*key)
-            .agg(F.expr(f"count(*) > {self.max_listed} AS busy"), F.expr("collect_list(struct(at, weight)) AS seen"))
+            .agg(F.expr(f"count(*) > {MAX_LISTED} AS busy"), F.expr("collect_list(struct(at, weight)) AS seen"))
             .selectExpr(*key, "busy", "CASE WHEN NOT busy THEN seen END AS listed")
         )
-        self._busy_keys = self._lists.where("busy").select(*key)
-        self.has_busy_keys = not self._busy_keys.isEmpty()
+        self._lists, self.has_busy_keys = materialize_measured(lists, "count_if(busy) > 0")
 
     @classmethod
-    def of_log(cls, rows: DataFrame, key: str) -> "Timeline":
+    def of_log(cls, rows: DataFrame, key: str) -> Self:
         """Build the timeline in which each row of a log counts once, at its ``event_time``."""
         return cls(rows.selectExpr(key, "unix_micros(event_time) AS at", "1L AS weight"), [key])
 
@@ -60,14 +62,23 @@ class Timeline:
             counted = counted.unionByName(self._count_busy(self.busy(ranged), name).select(*counted.columns))
         return counted
 
+    @cached_property
+    def _busy_keys(self) -> DataFrame:
+        return materialize(self._lists.where("busy").select(*self.key))
+
+    @cached_property
+    def _busy_instants(self) -> DataFrame:
+        # Straight after the join, the aggregation would keep its partitioning and with it a busy key in one task.
+        return materialize(self.busy(self.occurrences)).groupBy(*self.key, "at").agg(F.sum("weight").alias("weight"))
+
     def _count_busy(self, ranged: DataFrame, name: str) -> DataFrame:
+        """Read the key's running total just before and at the end of each range."""
         probes = materialize(ranged.withColumn("probe", F.monotonically_increasing_id()))
         ends = probes.selectExpr(
             *self.key, "probe", "posexplode(flatten(transform(ranges, r -> array(r[0] - 1, r[1])))) AS (end, at)"
         )
-        instants = self.busy(self.occurrences).groupBy(*self.key, "at").agg(F.sum("weight").alias("weight"))
         # Nulls sort first, so an end comes after the occurrences of its own instant.
-        events = ends.unionByName(instants, allowMissingColumns=True)
+        events = ends.unionByName(self._busy_instants, allowMissingColumns=True)
         readings = (
             scan_rows(events, self.key, ["at", "probe"], so_far=total("coalesce(weight, 0)"))
             .where("probe IS NOT NULL")

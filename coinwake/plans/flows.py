@@ -59,9 +59,9 @@ def broker_topic_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     A query must not publish to live topics, so this one runs the bridge against an archive in the scratch
     folder. The ``bridge`` command runs the same jobs against a broker and a schema registry.
     """
-    root = scratch_path(spark, "bridge")
+    data, root = DataFolder(spark, data_dir), scratch_path(spark, "bridge")
     archive = TopicArchive(spark, f"{root}/topics")
-    streams = map(DataFolder(spark, data_dir).stream, ("raw_messages", "block_links", "block_records"))
+    streams = data.stream("raw_messages", spread=True), data.stream("block_links"), data.stream("block_records")
     bridge = Bridge(archive, f"{root}/output", *streams).drain(f"{root}/checkpoints")
     return (
         union_all(map(archive.read, bridge.topic_names()))

@@ -28,7 +28,7 @@ def decode_tx_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every archived transaction frame, whether it could be imported and a digest of its record."""
     frames = DataFolder(spark, data_dir).read("wire_frames", spread=True)
     records, unreadable = import_frames(frames, scratch_path(spark, "import"))
-    digests = records.read().selectExpr(
+    digests = records.selectExpr(
         "rec_id AS frame_id",
         "true AS decoded",
         "tx_hash",
@@ -41,13 +41,14 @@ def decode_tx_frames(spark: SparkSession, data_dir: str) -> DataFrame:
         "try_element_at(inputs.prev_out.addr, 1) AS first_input_addr",
         "try_element_at(outs.addr, -1) AS last_output_addr",
     )
-    return digests.unionByName(unreadable.read().selectExpr("frame_id", "false AS decoded"), allowMissingColumns=True)
+    return digests.unionByName(unreadable.selectExpr("frame_id", "false AS decoded"), allowMissingColumns=True)
 
 
 def encode_tx_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported key and value bytes, in hex, of every typed record that holds no null."""
-    frames, _ = export_frames(DataFolder(spark, data_dir).read("tx_records"), scratch_path(spark, "export"))
-    return frames.read().selectExpr("frame_id AS rec_id", "hex(key_bytes) AS key_hex", "hex(value_bytes) AS value_hex")
+    records = DataFolder(spark, data_dir).read("tx_records", spread=True)
+    frames, _ = export_frames(records, scratch_path(spark, "export"))
+    return frames.selectExpr("frame_id AS rec_id", "hex(key_bytes) AS key_hex", "hex(value_bytes) AS value_hex")
 
 
 def compact_chart_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:

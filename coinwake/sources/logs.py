@@ -31,7 +31,8 @@ class Log:
     subfolders are ignored unless the log is ``partitioned``, by the last column of its schema.
 
     ``spread`` is for readers that do much work per row: a log that is too small to give every core a row
-    group is then dealt out over the cores. A larger one is never shuffled.
+    group is then dealt out over the cores by its first column, the log position. A larger one is never
+    shuffled.
     """
 
     spark: SparkSession
@@ -90,4 +91,7 @@ class Log:
         cores = self.spark.sparkContext.defaultParallelism
         size = self._files.size(self.path)
         tasks = min(cores, size // _LEAST_TASK_BYTES)
-        return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+        if tasks < 2 or size >= cores * _ROW_GROUP_BYTES:
+            return rows
+        # Without a column to go by, Spark would first sort the rows, in the very task that is to be relieved.
+        return rows.repartition(tasks, self.schema.names[0])

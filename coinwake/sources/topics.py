@@ -55,8 +55,14 @@ class LiveBroker:
         to_broker_records(frames).write.save(format="kafka", **self._connection())
 
     def _load(self, reader: DataFrameReader | DataStreamReader, topic: str) -> DataFrame:
-        options = {"subscribe": topic, "startingOffsets": "earliest", "includeHeaders": "true"} | self._connection()
-        return from_broker_records(reader.load(format="kafka", **options))
+        options = {
+            "subscribe": topic,
+            "startingOffsets": "earliest",
+            "includeHeaders": True,
+            # A topic of few partitions, or with one that is crowded, is still read by all cores.
+            "minPartitions": self.spark.sparkContext.defaultParallelism,
+        }
+        return from_broker_records(reader.load(format="kafka", **options | self._connection()))
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}

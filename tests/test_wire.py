@@ -88,12 +88,12 @@ def test_export_and_import_give_back_every_record_without_a_null(spark, request,
     stored = DataFolder(spark, request.getfixturevalue(folder)).read("tx_records")
     for _ in range(2):
         exported, incomplete = export_frames(stored, str(tmp_path))
-    imported, unreadable = import_frames(exported.read().withColumn("topic", F.lit("tx")), str(tmp_path))
+    imported, unreadable = import_frames(exported.withColumn("topic", F.lit("tx")), str(tmp_path))
 
     rows = rows_of(stored)
-    assert_same_rows(rows_of(imported.read()), [row for row in rows if not holds_null(row)])
-    assert_same_rows(rows_of(incomplete.read()), [row for row in rows if holds_null(row)])
-    assert unreadable.read().isEmpty()
+    assert_same_rows(rows_of(imported), [row for row in rows if not holds_null(row)])
+    assert_same_rows(rows_of(incomplete), [row for row in rows if holds_null(row)])
+    assert unreadable.isEmpty()
 
 
 def test_broken_frames_are_set_aside_with_their_bytes(spark, tmp_path):
@@ -103,8 +103,8 @@ def test_broken_frames_are_set_aside_with_their_bytes(spark, tmp_path):
     broken += [None, b"\1" + value[1:], b"\0\0\0\0\2" + value[5:], HEADER + b"\1", HEADER + b"\xff" * 30]
     imported, unreadable = import_frames(tx_frames(spark, [value + b"trailing", *broken]), str(tmp_path))
 
-    assert rows_of(imported.read()) == [record(0, inputs=[spend(), spend()])]
-    assert [row["value_bytes"] for row in rows_of(unreadable.read().orderBy("frame_id"))] == broken
+    assert rows_of(imported) == [record(0, inputs=[spend(), spend()])]
+    assert [row["value_bytes"] for row in rows_of(unreadable.orderBy("frame_id"))] == broken
 
 
 def test_arrays_may_come_in_several_blocks_and_text_may_be_malformed(spark):
