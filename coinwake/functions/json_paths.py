@@ -11,39 +11,59 @@ from pyspark import cloudpickle
 # The functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PATH_COUNTS = "json_path string, json_kind string, occurrences long, messages long, first_at long, last_at long"
+PATH_COUNTS = pa.schema(
+    [
+        *((name, pa.string()) for name in ("json_path", "json_kind")),
+        *((name, pa.int64()) for name in ("occurrences", "messages", "first_at", "last_at")),
+    ]
+)
 
-_KINDS = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
+# Objects are decoded as tuples of their members, so that a repeated key can be seen, and all numbers as floats.
+_KINDS = {tuple: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
 
-def _visit(document: object) -> Iterator[tuple[str, str]]:
-    waiting = [("$", document)]
+def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce each batch of ``payload`` texts and their times ``at`` to one row per path and kind.
+
+    A text that is not exactly one strict JSON object with distinct keys is skipped.
+    """
+    decoder = json.JSONDecoder(object_pairs_hook=tuple, parse_int=float, parse_constant=_refuse)
+    for batch in batches:
+        batch = batch.sort_by("at")
+        occurrences, messages, first_at, last_at = Counter(), Counter(), {}, {}
+        for at, text in zip(batch["at"].to_pylist(), batch["payload"].to_pylist(), strict=True):
+            try:
+                found = _paths_and_kinds(decoder.decode(text))
+            except (ValueError, RecursionError):
+                continue
+            seen = dict.fromkeys(found, at)
+            occurrences.update(found)
+            messages.update(seen.keys())
+            first_at.update((entry, at) for entry in seen if entry not in last_at)
+            last_at.update(seen)
+        if occurrences:
+            # An escaped key may hold half a surrogate pair, which UTF-8 cannot.
+            paths = [path.encode(errors="replace") for path, _ in occurrences]
+            figures = ([of[entry] for entry in occurrences] for of in (occurrences, messages, first_at, last_at))
+            yield pa.record_batch([paths, [kind for _, kind in occurrences], *figures], schema=PATH_COUNTS)
+
+
+def _paths_and_kinds(document: object) -> list[tuple[str, str]]:
+    if not isinstance(document, tuple):
+        raise ValueError("not an object")
+    found, waiting = [], [("$", document)]
     while waiting:
         path, value = waiting.pop()
-        kind = _KINDS.get(type(value), "null")
-        if kind == "object":
-            waiting += [(f"{path}.{key}", member) for key, member in value.items()]
-        elif kind == "array":
+        kind = _KINDS[type(value)]
+        found.append((path, kind))
+        if kind == "array":
             waiting += [(f"{path}[]", element) for element in value]
-        yield path, kind
+        elif kind == "object":
+            if len(dict(value)) < len(value):
+                raise ValueError("repeated key")
+            waiting += [(f"{path}.{key}", member) for key, member in value]
+    return found
 
 
-def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each batch of valid JSON texts and their times to one row of ``PATH_COUNTS`` per path and kind."""
-    names = [field.split()[0] for field in PATH_COUNTS.split(",")]
-    for batch in batches:
-        occurrences, messages, first, last = Counter(), Counter(), {}, {}
-        for at, text in sorted(zip(batch["at"].to_pylist(), batch["payload"].to_pylist(), strict=True)):
-            found = list(_visit(json.loads(text)))
-            times = dict.fromkeys(found, at)
-            occurrences.update(found)
-            messages.update(times.keys())
-            first.update((entry, at) for entry in times if entry not in last)
-            last.update(times)
-        # An escaped key may hold half a surrogate pair, which UTF-8 cannot.
-        rows = [
-            (path.encode(errors="replace").decode(), kind, count, *(of[path, kind] for of in (messages, first, last)))
-            for (path, kind), count in occurrences.items()
-        ]
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], names)
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")

@@ -11,7 +11,7 @@ from coinwake.operators.ordered import scan_windows, total
 from coinwake.scratch import materialize, materialize_measured
 
 _LAGS = (1, 2, 3)
-_REWEIGHTINGS = 3
+_REWEIGHTINGS = 2
 
 # An indicator that is still warming up counts as neutral.
 _DIRECTION_FEATURES = {
@@ -48,14 +48,15 @@ def train_traffic_model(records: DataFrame, target: str) -> Trained:
     """Learn a minute's number of records from the counts of the minutes before it.
 
     Bursts would dominate a least-squares fit. It is therefore reweighted towards the least absolute error,
-    starting from the errors of simply repeating the last count.
+    starting from the errors of simply repeating the last count, and the minutes after a burst count less.
     """
     examples = _hold_out_latest(traffic_history(records))
     features = {f"before_{lag}": f"coalesce(before_{lag}, 0)" for lag in _LAGS}
+    weight = f"1 / greatest(error, 1) / greatest({', '.join(features)}, 1)"
     scored = examples.selectExpr("*", "coalesce(before_1, 0) AS prediction")
     for _ in range(_REWEIGHTINGS):
-        training = scored.where("NOT held_out").selectExpr(*examples.columns, "abs(records - prediction) AS error")
-        model = fit(training, features, "records", "gaussian", weight="1 / greatest(error, 1)")
+        errors = scored.selectExpr(*examples.columns, "abs(records - prediction) AS error")
+        model = fit(errors.where("NOT held_out AND position > 1"), features, "records", "gaussian", weight)
         scored = model.transform(examples)
     scored = scored.selectExpr("*", "greatest(prediction, 0) AS forecast")
     report = held_out_measures(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinwake.functions.amounts import COIN_SUPPLY, to_satoshi
@@ -98,27 +98,28 @@ def pending_backlog(records: DataFrame, links: DataFrame) -> DataFrame:
 def block_fee_rates(blocks: DataFrame, records: DataFrame) -> DataFrame:
     """Report the fees, and the least, median and greatest fee per byte, of what each block lists.
 
-    The rates of one block are sorted as an array, which is never longer than the list in its record.
+    One task ranks the rates of a block. They are never more than the elements of the list in its one record.
     """
     prices = materialize(
         transactions(records, "fees", "tx_size")
         .where(f"tx_size > 0 AND fees BETWEEN 0 AND {COIN_SUPPLY}")
-        .select("tx_index", "tx_size", to_satoshi(F.col("fees")).alias("fee"))
+        .withColumn("fee", to_satoshi(F.col("fees")))
+        .selectExpr("tx_index", "fee", "fee / tx_size AS rate")
     )
+    listed = distinct_blocks(blocks, "height", "tx_indexes").selectExpr(
+        "block_hash", "height", "explode_outer(array_distinct(tx_indexes)) AS tx_index"
+    )
+    by_rate = Window.partitionBy("block_hash").orderBy(F.asc_nulls_last("rate"))
+    whole_block = by_rate.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        distinct_blocks(blocks, "height", "tx_indexes")
-        .selectExpr("block_hash", "height", "explode_outer(array_distinct(tx_indexes)) AS tx_index")
-        .join(prices, "tx_index", "left")
+        listed.join(prices, "tx_index", "left")
+        .withColumn("in_upper_half", 2 * F.row_number().over(by_rate) >= F.count("rate").over(whole_block))
         .groupBy("block_hash", "height")
         .agg(
-            F.expr("count(fee) AS priced"),
+            F.expr("count(rate) AS priced"),
             F.expr("coalesce(sum(fee), 0) AS fee_satoshi"),
-            F.expr("sort_array(collect_list(fee / tx_size)) AS rates"),
-        )
-        .selectExpr(
-            "* EXCEPT (rates)",
-            "get(rates, 0) AS min_rate",
-            "get(rates, int((priced - 1) div 2)) AS median_rate",
-            "get(rates, int(priced - 1)) AS max_rate",
+            F.expr("min(rate) AS min_rate"),
+            F.expr("min(rate) FILTER (WHERE in_upper_half) AS median_rate"),
+            F.expr("max(rate) AS max_rate"),
         )
     )

@@ -51,39 +51,6 @@ def correlate(records: DataFrame, links: DataFrame, blocks: DataFrame, window: f
     return attach_blocks(link_records(records, links, window), blocks, window)
 
 
-def _slots(first: Column, last: Column, width: float) -> Column:
-    return F.explode(F.sequence(window_number(first, width), window_number(last, width)))
-
-
-def _band_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    left_time: str,
-    right_time: str,
-    window: float,
-    left_id: str,
-    salts: int,
-) -> DataFrame:
-    """Join rows with equal keys whose times differ by at most ``window``, both ends included.
-
-    A time slot is part of the join key, so a frequent key is spread over tasks and its rows are compared
-    only with neighbours in time. Rows of the right side are repeated in the one or two slots they reach.
-    In a batch join, adaptive execution splits a slot that is still too large. A stream join cannot do that
-    and needs ``salts``: the left side is dealt over that many keys and the right side is copied to each.
-    """
-    width = max(4 * window, 1)
-    earliest, latest = F.col(right_time) - interval(window), F.col(right_time) + interval(window)
-    left = left.withColumn("slot", window_number(left_time, width))
-    right = right.withColumn("slot", _slots(earliest, latest, width))
-    keys = [key, "slot"]
-    if salts > 1:
-        left = left.withColumn("salt", F.expr(f"pmod(hash({left_id}), {salts})"))
-        right = right.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
-        keys.append("salt")
-    return left.join(right, keys).where(F.col(left_time).between(earliest, latest))
-
-
 def unlinked_records(records: DataFrame, links: DataFrame, window: float = JOIN_WINDOW) -> DataFrame:
     """Return the records of a transaction that ``link_records`` drops for want of a link near in time.
 
@@ -108,17 +75,17 @@ def unlinked_records(records: DataFrame, links: DataFrame, window: float = JOIN_
 
 
 def block_members(correlated: DataFrame) -> DataFrame:
-    """Narrow correlated records to what ``block_summaries`` reads. Runs on a stream."""
-    return correlated.select("block_hash", "tx.tx_index", "tx.rec_id", "tx.total_input")
+    """Reduce correlated records to each block's first record of each transaction and its number of ``copies``."""
+    narrow = correlated.selectExpr("block_hash", "tx.tx_index", "tx.rec_id", "tx.total_input", "1L AS copies")
+    return _merge_members(narrow)
 
 
 def block_summaries(members: DataFrame) -> DataFrame:
-    """Total each block's volume and alerts, counting a transaction once, by its first record there."""
+    """Total each block's volume and alerts over the ``block_members`` of any number of batches."""
     amount = F.col("total_input")
     finite = F.when(is_finite(amount), amount)
     return (
-        members.groupBy("block_hash", "tx_index")
-        .agg(F.min_by("total_input", "rec_id").alias("total_input"), F.count("*").alias("copies"))
+        _merge_members(members)
         .groupBy("block_hash")
         .agg(
             F.sum("copies").alias("joined_rows"),
@@ -128,3 +95,44 @@ def block_summaries(members: DataFrame) -> DataFrame:
             F.count_if(raises_alert(amount)).alias("alerts"),
         )
     )
+
+
+def _merge_members(members: DataFrame) -> DataFrame:
+    return members.groupBy("block_hash", "tx_index").agg(
+        F.min("rec_id").alias("rec_id"),
+        F.min_by("total_input", "rec_id").alias("total_input"),
+        F.sum("copies").alias("copies"),
+    )
+
+
+def _slots(first: Column, last: Column, width: float) -> Column:
+    return F.explode(F.sequence(window_number(first, width), window_number(last, width)))
+
+
+def _band_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_time: str,
+    right_time: str,
+    window: float,
+    left_id: str,
+    salts: int,
+) -> DataFrame:
+    """Join rows with equal keys whose times differ by at most ``window``, both ends included.
+
+    A time slot is part of the join key, so a frequent key is spread over tasks and its rows are compared
+    only with neighbours in time. Rows of the right side are repeated in the one or two slots they reach.
+    In a batch join, adaptive execution splits a slot that is still too large. A stream join cannot do that
+    and needs ``salts``: the left side is dealt over that many keys and the right side is copied to each.
+    """
+    width = max(4 * window, 1)
+    earliest, latest = F.col(right_time) - interval(window), F.col(right_time) + interval(window)
+    left = left.withColumn("slot", window_number(left_time, width))
+    right = right.withColumn("slot", _slots(earliest, latest, width))
+    keys = [key, "slot"]
+    if salts > 1:
+        left = left.withColumn("salt", F.expr(f"pmod(hash({left_id}), {salts})"))
+        right = right.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+        keys.append("salt")
+    return left.join(right, keys).where(F.col(left_time).between(earliest, latest))

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from coinwake.functions.json_paths import PATH_COUNTS, count_paths
-from coinwake.functions.strict_json import read_object
 from coinwake.functions.times import DAY, HOUR, MINUTE, seconds_between, window_number, window_start
 from coinwake.operators.bars import TREND_WINDOW
 from coinwake.operators.ordered import peak, previous, scan_rows, scan_windows
@@ -57,9 +57,9 @@ def outages(log: DataFrame, longest_silence: float = LONGEST_SILENCE) -> DataFra
 def schema_profile(messages: DataFrame) -> DataFrame:
     """Count the values of each JSON kind at each path in the well-formed messages, and when they occur."""
     return (
-        messages.where(f"{read_object('payload', 'struct<op string>')} IS NOT NULL")
+        messages.where("payload IS NOT NULL")
         .selectExpr("unix_micros(event_time) AS at", "payload")
-        .mapInArrow(count_paths, PATH_COUNTS)
+        .mapInArrow(count_paths, from_arrow_schema(PATH_COUNTS))
         .groupBy("json_path", "json_kind")
         .agg(
             F.sum("occurrences").alias("occurrences"),

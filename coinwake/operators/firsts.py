@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, TimestampType
 
 
 def first_per_key(rows: DataFrame, key: str, position: str) -> DataFrame:
@@ -9,8 +10,12 @@ def first_per_key(rows: DataFrame, key: str, position: str) -> DataFrame:
 
     This is an aggregation, so each task reduces its own copies before the shuffle.
     """
-    others = [F.expr(f"min_by({name}, {position}) AS {name}") for name in rows.columns if name != key]
-    return rows.where(f"{key} IS NOT NULL").groupBy(key).agg(*others)
+    others = [name for name in rows.columns if name != key]
+    copies = rows.where(F.col(key).isNotNull()).groupBy(key)
+    # Spark can aggregate values of fixed width by hashing. Any others it must sort, and does so faster as one struct.
+    if all(isinstance(rows.schema[name].dataType, NumericType | TimestampType | BooleanType) for name in others):
+        return copies.agg(*(F.expr(f"min_by({name}, {position}) AS {name}") for name in others))
+    return copies.agg(F.expr(f"min_by(struct({', '.join(others)}), {position}) AS first")).select(key, "first.*")
 
 
 def transactions(records: DataFrame, *columns: Column | str) -> DataFrame:

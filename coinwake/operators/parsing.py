@@ -31,6 +31,15 @@ _INTEGER_MEMBERS = {
 }
 _ARRAY_MEMBERS = {"inputs": "x.inputs", "outs": "x.out"}
 
+_SHAPE_FAULT = """CASE
+    WHEN payload IS NULL OR payload = '' THEN 'empty payload'
+    WHEN message IS NULL THEN 'not exactly one JSON object with distinct keys'
+    WHEN x.inputs IS NULL AND x.out IS NULL THEN 'no transaction body' END"""
+
+_COUNT_FAULT = """CASE
+    WHEN array_size(inputs) < vin_sz THEN 'fewer inputs than x.vin_sz'
+    WHEN array_size(outs) < vout_sz THEN 'fewer outputs than x.vout_sz' END"""
+
 
 def check_messages(messages: DataFrame) -> DataFrame:
     """Add to every message its typed record's columns and ``reason``, which is null if it is valid.
@@ -40,23 +49,21 @@ def check_messages(messages: DataFrame) -> DataFrame:
     and time; its amounts are converted to coins one by one and then added in array order. Only a rejected
     message keeps its ``payload``, but all have its length as ``payload_bytes``.
     """
-    return (
-        messages.selectExpr(*RAW_MESSAGE.names, _once(read_object("payload", _TRANSACTION), "message"))
-        .selectExpr("*", "message.*")
-        .selectExpr(*RAW_MESSAGE.names, f"{_SHAPE_FAULT} AS shape_fault", _once(_typed_record(), "record"))
-        .selectExpr(*RAW_MESSAGE.names, "shape_fault", "msg_id AS rec_id", "record.*")
-        .selectExpr(
-            "* EXCEPT (shape_fault)",
-            "aggregate(inputs.prev_out.value, 0D, (total, amount) -> total + amount) AS total_input",
-            "aggregate(outs.value, 0D, (total, amount) -> total + amount) AS total_output",
-            f"coalesce(shape_fault, {_field_fault()}, {_COUNT_FAULT}) AS reason",
-        )
-        .selectExpr(
-            "* EXCEPT (payload)",
-            "total_input - total_output AS fees",
-            "bigint(coalesce(octet_length(payload), 0)) AS payload_bytes",
-            "CASE WHEN reason IS NOT NULL THEN payload END AS payload",
-        )
+    read = messages.selectExpr(*RAW_MESSAGE.names, _once(read_object("payload", _TRANSACTION), "message"))
+    typed = read.selectExpr("*", "message.*").selectExpr(
+        *RAW_MESSAGE.names, f"{_SHAPE_FAULT} AS shape_fault", _once(_typed_record(), "record")
+    )
+    judged = typed.selectExpr("*", "msg_id AS rec_id", "record.*").selectExpr(
+        "* EXCEPT (shape_fault, record)",
+        "aggregate(inputs.prev_out.value, 0D, (total, amount) -> total + amount) AS total_input",
+        "aggregate(outs.value, 0D, (total, amount) -> total + amount) AS total_output",
+        f"coalesce(shape_fault, {_field_fault()}, {_COUNT_FAULT}) AS reason",
+    )
+    return judged.selectExpr(
+        "* EXCEPT (payload)",
+        "total_input - total_output AS fees",
+        "bigint(coalesce(octet_length(payload), 0)) AS payload_bytes",
+        "CASE WHEN reason IS NOT NULL THEN payload END AS payload",
     )
 
 
@@ -133,22 +140,13 @@ def split_blocks(blocks: DataFrame) -> DataFrame:
     return blocks.select("block_rec_id", "block_hash", "event_time", listed).where("tx_index IS NOT NULL")
 
 
-_SHAPE_FAULT = """CASE
-    WHEN payload IS NULL OR payload = '' THEN 'empty payload'
-    WHEN message IS NULL THEN 'not exactly one JSON object with distinct keys'
-    WHEN x.inputs IS NULL AND x.out IS NULL THEN 'no transaction body' END"""
-
-_COUNT_FAULT = """CASE
-    WHEN array_size(inputs) < vin_sz THEN 'fewer inputs than x.vin_sz'
-    WHEN array_size(outs) < vout_sz THEN 'fewer outputs than x.vout_sz' END"""
-
-
 def _once(value: str, name: str) -> str:
     """Pass a costly value through a generator, so that no later filter gets a copy of its expression."""
     return f"explode(array({value})) AS {name}"
 
 
 def _typed_record() -> str:
+    """SQL for the record of a message, with null for each member that is missing or of the wrong type."""
     scalars = [f"{as_string(member)} AS {name}" for name, member in _STRING_MEMBERS.items()]
     scalars += [f"{to_long(member)} AS {name}" for name, member in _INTEGER_MEMBERS.items()]
     spent = _typed_output("i.prev_out", as_string("i.prev_out.addr"), to_double("i.prev_out.value"))
@@ -164,6 +162,7 @@ def _typed_record() -> str:
 
 
 def _announced(elements: str, count: str) -> str:
+    """SQL for as many elements of an array as its count announces, as far as there are any."""
     return f"slice({elements}, 1, int(greatest(least({to_long(count)}, array_size({elements})), 0)))"
 
 
@@ -179,6 +178,7 @@ def _typed_output(output: str, addr: str, satoshi: str) -> str:
 
 
 def _field_fault() -> str:
+    """SQL that names a member for which the record holds null, if there is one."""
     members = _STRING_MEMBERS | _INTEGER_MEMBERS | _ARRAY_MEMBERS
     input_fields = ["sequence", "script", *(f"prev_out.{name}" for name in TX_OUTPUT.names)]
     in_input = _first_null({f"i.{name}": f"x.inputs[].{name}" for name in input_fields})

@@ -13,8 +13,11 @@ from coinwake.streaming.correlation import BlockSummaryJob, CorrelationJob, Link
 
 
 def correlate_blocks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every match of a link, a transaction record and a block record within the two five-minute windows."""
-    job = run_to_end(CorrelationJob, spark, data_dir, "tx_records", "block_links", "block_records")
+    """Every match of a link, a transaction record and a block record within the two five-minute windows.
+
+    The block is measured from ``pair_time``, the later of link and record. Repeats on any side multiply rows.
+    """
+    job = run_to_end(CorrelationJob, spark, data_dir, "tx_records", "block_links", "block_records", spread=True)
     return job.joined.read().select(
         "block_hash",
         "op",
@@ -30,13 +33,19 @@ def correlate_blocks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_links_to_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of a link and a transaction record that lie within five minutes of each other."""
-    pairs = run_to_end(LinkJoinJob, spark, data_dir, "tx_records", "block_links").joined.read()
+    """Every pair of a link and a transaction record that lie within five minutes of each other.
+
+    This first half of correlation keys a transaction by its block's hash, without waiting for the block.
+    """
+    pairs = run_to_end(LinkJoinJob, spark, data_dir, "tx_records", "block_links", spread=True).joined.read()
     return pairs.select("block_hash", "rec_id", "tx_index", "tx_hash", "op", "total_input", "link_time", "pair_time")
 
 
 def correlate_blocks_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every linked block and transaction at any distance in time, and whether the live job finds the pair."""
+    """Every linked block and transaction at any distance in time, and whether the live job finds the pair.
+
+    Slow confirmations fall outside the live windows; this recovers them, once per pair.
+    """
     tables = map(DataFolder(spark, data_dir).read, ("tx_records", "block_links", "block_records"))
     pairs = correlate_stored(*tables, scratch_path(spark, "backfill")).read()
     return pairs.select(
@@ -52,55 +61,88 @@ def correlate_blocks_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every link, how many correlated rows it yields, or at which stage it is lost."""
+    """For every link, how many correlated rows it yields, or at which stage it is lost.
+
+    An inner join loses rows silently. This tells a missing partner from one that is merely too far away in time.
+    """
     return link_outcomes(*map(DataFolder(spark, data_dir).read, ("block_links", "tx_records", "block_records")))
 
 
 def join_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What join windows of one to sixty minutes would match."""
+    """What join windows of one to sixty minutes would match.
+
+    A wider window matches more and keeps more state, and these figures show the gain.
+    """
     return window_coverage(*map(DataFolder(spark, data_dir).read, ("block_links", "tx_records")))
 
 
 def unlinked_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that have no link within five minutes, which the inner join drops without a trace."""
+    """The records that have no link within five minutes, which the inner join drops without a trace.
+
+    A record is listed as soon as it is seen and taken off when its link comes, so the newest are judged too.
+    """
     return run_to_end(UnlinkedJob, spark, data_dir, "tx_records", "block_links").table.read()
 
 
 def transaction_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each transaction is pending, confirmed, or linked to a block without ever being seen."""
+    """Whether each transaction is pending, confirmed, or linked to a block without ever being seen.
+
+    There is no time limit. The block is that of the earliest link, and ``blocks`` above 1 hints at a fork.
+    """
     return run_to_end(StatusJob, spark, data_dir, "tx_records", "block_links").table.read()
 
 
 def block_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions, volume and alerts of each block in the correlated stream."""
+    """The transactions, volume and alerts of each block in the correlated stream.
+
+    ``joined_rows`` includes repeats; the other figures count a transaction once per block.
+    """
     return run_to_end(BlockSummaryJob, spark, data_dir, "tx_records", "block_links", "block_records").table.read()
 
 
 def block_link_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lost, extra and repeated links of each block, against its own transaction list."""
+    """The lost, extra and repeated links of each block, against its own transaction list.
+
+    Links come from a separate producer, and correlation is only as complete as they are.
+    """
     return reconcile_links(*map(DataFolder(spark, data_dir).read, ("block_records", "block_links")))
 
 
 def confirmation_delay_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long the transactions of each size category wait for a block."""
+    """How long the transactions of each size category wait for a block.
+
+    A wait runs from the first record to the earliest link and may be negative. The percentiles are exact.
+    """
     return confirmations.delays_by_category(*map(DataFolder(spark, data_dir).read, ("tx_records", "block_links")))
 
 
 def block_fee_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fees and the range of fees per byte in each block."""
+    """The fees and the range of fees per byte in each block.
+
+    They show what it took to get into the block. Transactions without a plausible fee and size are not priced.
+    """
     return confirmations.block_fee_rates(*map(DataFolder(spark, data_dir).read, ("block_records", "tx_records")))
 
 
 def pending_backlog_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of transactions that wait for a block, minute by minute."""
+    """The number of transactions that wait for a block, minute by minute.
+
+    A rising backlog means congestion. Only minutes in which something enters or leaves have a row.
+    """
     return confirmations.pending_backlog(*map(DataFolder(spark, data_dir).read, ("tx_records", "block_links")))
 
 
 def main_chain_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each block is on the main chain or a stale fork, and its confirmations."""
+    """Whether each block is on the main chain or a stale fork, and its confirmations.
+
+    A correlation with a stale block confirms nothing. Chains are followed by parent hash, not by claimed height.
+    """
     return main_chain(DataFolder(spark, data_dir).read("block_records"))
 
 
 def transaction_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main-chain block and confirmations of each listed transaction, with stale blocks discounted."""
+    """The main-chain block and confirmations of each listed transaction, with stale blocks discounted.
+
+    This is what a payee wants to know before trusting a payment.
+    """
     return settled_transactions(DataFolder(spark, data_dir).read("block_records"))

@@ -20,62 +20,95 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of distinct addresses that are active in each hour and each day."""
+    """The estimated number of distinct addresses that are active in each hour and each day.
+
+    This measures use of the network without shuffling any address. ``mentions`` is exact.
+    """
     return active_addresses(_records(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated daily quantiles of the amounts, to check the routing and alert bounds against."""
+    """Estimated daily quantiles of the amounts, to check the routing and alert bounds against.
+
+    Each is one of the day's amounts, and its rank is off by no more than 0.05% of them.
+    """
     return amount_quantiles(_records(spark, data_dir))
 
 
 def approx_fee_rates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated low, typical and high fee per byte of every ten minutes."""
+    """The estimated low, typical and high fee per byte of every ten minutes.
+
+    A sender can pick a fee from these. Each is a rate that was really paid, in satoshi per byte.
+    """
     return run_to_end(FeeRateJob, spark, data_dir, "tx_records").table.read()
 
 
 def approx_heavy_addresses_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that receive about one payment in five hundred or more."""
+    """The addresses that receive about one payment in five hundred or more.
+
+    They are the hubs of the network. The job's state stays the same size however many addresses there are.
+    """
     return run_to_end(HeavyAddressJob, spark, data_dir, "tx_records").addresses()
 
 
 def approx_link_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each linked transaction may be stored, by a saved Bloom filter of the known indexes."""
+    """Whether each linked transaction may be stored, by a saved Bloom filter of the known indexes.
+
+    Links that fail can be dropped before a join. None to a stored transaction fails, and about 0.5% of others pass.
+    """
     known = save_known_indexes(_records(spark, data_dir), scratch_path(spark, "known-indexes"))
     links = DataFolder(spark, data_dir).read("block_links").where("tx_index IS NOT NULL")
     return probe_filter(links.groupBy("tx_index").agg(F.count("*").alias("links")), "tx_index", known)
 
 
 def learned_size_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six amount bands learned from the data, which are also saved as a routing rule set."""
+    """Six amount bands learned from the data, which are also saved as a routing rule set.
+
+    The bands keep the logarithms of their amounts as close together as they can.
+    """
     return save_size_rules(_records(spark, data_dir), scratch_path(spark, "size-rules")).drop("next_min")
 
 
 def fee_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logarithm of each transaction's fee beside what a saved model expects for its shape."""
+    """The logarithm of each transaction's fee beside what a saved model expects for its shape.
+
+    A large difference reveals an overpayment. Every fifth transaction is held out of training.
+    """
     trained = train_fee_model(_records(spark, data_dir), scratch_path(spark, "fee-model"))
     return trained.scored.selectExpr("tx_index", "held_out", "log_fee", "prediction AS predicted_log_fee")
 
 
 def confirmation_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each transaction got into a block within five minutes, beside a saved model's chance of it."""
+    """Whether each transaction got into a block within five minutes, beside a saved model's chance of it.
+
+    The chance follows from the record's own fee and size. Every fifth transaction is held out of training.
+    """
     links = DataFolder(spark, data_dir).read("block_links")
     trained = train_confirmation_model(_records(spark, data_dir), links, scratch_path(spark, "confirmation-model"))
     return trained.scored.selectExpr("tx_index", "held_out", "confirmed_fast", "prediction AS probability")
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of records in each of the latest minutes, beside a saved model's forecast of it."""
+    """The number of records in each of the latest minutes, beside a saved model's forecast of it.
+
+    A forecast, meant for capacity planning, uses only earlier minutes. The first four fifths of them train.
+    """
     trained = train_traffic_model(_records(spark, data_dir), scratch_path(spark, "traffic-model"))
     return trained.scored.where("held_out").select("minute_start", "records", "forecast")
 
 
 def trend_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each window's successor closed higher, beside a saved model's chance of it."""
+    """Whether each window's successor closed higher, beside a saved model's chance of it.
+
+    The last fifth of the windows is held out, to test whether the indicators foretell anything.
+    """
     trained = train_direction_model(_records(spark, data_dir), scratch_path(spark, "direction-model"))
     return trained.scored.selectExpr("window_start", "held_out", "next_up", "prediction AS probability")
 
 
 def unusual_transaction_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions of a rare shape that raise no size alert, each with its score and oddest trait."""
+    """The transactions of a rare shape that raise no size alert, each with its score and oddest trait.
+
+    Rare means that only one in two hundred stored transactions is as surprising in amount, fee and size.
+    """
     return save_unusual_transactions(_records(spark, data_dir), scratch_path(spark, "unusual"))

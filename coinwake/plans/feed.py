@@ -18,77 +18,119 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message as the landing job stored it, character for character."""
+    """Every message as the landing job stored it, character for character.
+
+    Nothing is judged at this point, so a later fix to the parser can be applied to all that ever came in.
+    """
     return run_to_end(LandingJob, spark, data_dir, "raw_messages").landed.read()
 
 
 def parse_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scalar columns of the typed record that the parsing job wrote for each valid message."""
+    """The scalar columns of the typed record that the parsing job wrote for each valid message.
+
+    Routing, correlation and trends all start from these records. A message that is sent twice gives two.
+    """
     records = run_to_end(ParsingJob, spark, data_dir, "raw_messages", spread=True).parsed.read()
     return records.drop("inputs", "outs").withColumnRenamed("rec_id", "msg_id")
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message that the parser rejects, with a reason, as kept for inspection and replay."""
+    """Every message that the parser rejects, with a reason, as kept for inspection and replay.
+
+    Control and block messages end up here too: every message is either a transaction or in the quarantine.
+    """
     return quarantine(_messages(spark, data_dir), scratch_path(spark, "quarantine")).read()
 
 
 def parse_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row for each input of each valid message, with its amount in coins."""
+    """One row for each input of each valid message, with its amount in coins.
+
+    ``pos`` counts from 0. Elements beyond the number that the message announces are not read.
+    """
     records = parse_transactions(_messages(spark, data_dir))
     return input_rows(records).withColumnRenamed("rec_id", "msg_id")
 
 
 def parse_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row for each output of each valid message, with its amount in coins."""
+    """One row for each output of each valid message, with its amount in coins.
+
+    An output whose address is not a JSON string gets the text ``null``, as in the typed records.
+    """
     records = parse_transactions(_messages(spark, data_dir))
     return output_rows(records).withColumnRenamed("rec_id", "msg_id")
 
 
 def parse_block_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed record of each block announcement in the feed, with the length of its transaction list."""
+    """The typed record of each block announcement in the feed, with the length of its transaction list.
+
+    With these, the newest blocks can be correlated before any other producer has seen them.
+    """
     blocks = run_to_end(BlockParsingJob, spark, data_dir, "raw_messages").blocks.read()
     return blocks.selectExpr("* EXCEPT (tx_indexes)", "array_size(tx_indexes) AS listed")
 
 
 def split_block_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links from block to transaction that the feed's block announcements hold."""
+    """The links from block to transaction that the feed's block announcements hold.
+
+    A list element that is not a plain integer gives no link, but ``pos`` still counts it.
+    """
     links = run_to_end(BlockSplitJob, spark, data_dir, "raw_messages").links.read()
     return links.selectExpr("block_rec_id AS msg_id", "pos", "block_hash", "tx_index", "event_time")
 
 
 def merge_feed_into_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per hash, after the raw feed is merged into a ledger made from the typed records."""
+    """One current row per hash, after the raw feed is merged into a ledger made from the typed records.
+
+    A row shows the hash's latest sighting, and ``outcome`` whether the feed kept, inserted or updated it.
+    """
     records = DataFolder(spark, data_dir).read("tx_records")
     return merge_into_ledger(scratch_path(spark, "ledger"), records, _messages(spark, data_dir))
 
 
 def dedupe_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first record of each transaction hash, without retries and repeated announcements."""
+    """The first record of each transaction hash, without retries and repeated announcements.
+
+    First means the lowest log position, not the earliest time. Records without hash or body are left out.
+    """
     firsts = run_to_end(DedupeJob, spark, data_dir, "tx_records").table.read()
     return firsts.select("tx_hash", "rec_id", "event_time", "tx_index", "relayed_by", "total_input")
 
 
 def validate_tx_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The problems of the typed records that would mislead routing, correlation or trends."""
+    """The problems of the typed records that would mislead routing, correlation or trends.
+
+    A record has a row for each of its problems, and a sound one has none.
+    """
     return record_problems(DataFolder(spark, data_dir).read("tx_records"))
 
 
 def feed_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages, bytes and rejected share of each minute of the raw feed."""
+    """The messages, bytes and rejected share of each minute of the raw feed.
+
+    A drop in traffic or a rise in rejections is the first sign that the sender has changed or failed.
+    """
     return run_to_end(FeedHealthJob, spark, data_dir, "raw_messages", spread=True).table.read()
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silences of more than thirty seconds in the raw feed, which may have to be fetched again."""
+    """The silences of more than thirty seconds in the raw feed, which may have to be fetched again.
+
+    Any message ends a silence, even one that cannot be parsed.
+    """
     return outages(DataFolder(spark, data_dir).read("raw_messages"))
 
 
 def feed_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON paths and value kinds in the raw feed and when they occur, which shows drift."""
+    """The JSON paths and value kinds in the raw feed and when they occur, which shows drift.
+
+    A path that is first seen late, or has two kinds, is one that the parser may soon stumble over.
+    """
     return schema_profile(_messages(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each of six lateness allowances would lose of the typed records."""
+    """What each of six lateness allowances would lose of the typed records.
+
+    A record is as late as its time trails the newest that arrived before it. Use this to set the live jobs.
+    """
     return lateness_report(DataFolder(spark, data_dir).read("tx_records"))

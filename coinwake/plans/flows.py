@@ -20,7 +20,10 @@ def _run(spark: SparkSession, data_dir: str, *stages: str) -> Flow:
 
 
 def feed_to_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size category and alert severity of every message that is landed, parsed and routed."""
+    """The size category and alert severity of every message that is landed, parsed and routed.
+
+    Each stage reads what the one before it wrote, so an invalid message reaches no route and no alert.
+    """
     routed = _run(spark, data_dir, "landing", "parsing", "routing").routing.routed.read()
     return routed.selectExpr("rec_id AS msg_id", "tx_hash", "total_input", "category").withColumn(
         "severity", severity(F.col("total_input"))
@@ -28,7 +31,10 @@ def feed_to_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_to_block_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every match of a landed and parsed message with a link and a block record."""
+    """Every match of a parsed message with a link and a block record.
+
+    The parsed record keeps its message's time, from which the join windows are measured.
+    """
     correlated = _run(spark, data_dir, "parsing", "correlation").correlation.joined.read()
     return correlated.selectExpr(
         "block_hash",
@@ -43,13 +49,19 @@ def feed_to_block_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_to_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trend table of the landed and parsed messages."""
+    """The trend table of the parsed messages.
+
+    Ticks are placed by the time on the log, because the senders' own clocks cannot be trusted.
+    """
     table = _run(spark, data_dir, "parsing", "trends").trends.trends.read()
     return table.select("window_start", "ticks", "close", "ad_line", "rsi", "adx")
 
 
 def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows in each of the sixteen outputs after all five jobs have run."""
+    """The number of rows in each of the sixteen outputs after all five jobs have run.
+
+    The counts must reconcile: landed is parsed plus quarantined, and each alert feed matches its category.
+    """
     return _run(spark, data_dir, *STAGES).row_counts()
 
 

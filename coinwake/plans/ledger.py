@@ -13,45 +13,72 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every address has received and sent, with each transaction counted once."""
+    """What every address has received and sent, with each transaction counted once.
+
+    Conflicting spends all count, since only the chain can tell which of them holds.
+    """
     return run_to_end(AddressTotalsJob, spark, data_dir, "tx_records").table.read()
 
 
 def address_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every address's statement: its net change in each transaction and its balance afterwards."""
+    """Every address's statement: its net change in each transaction and its balance afterwards.
+
+    Balances start from 0, so they go negative where coins from before the stored history are spent.
+    """
     return addresses.running_balances(_records(spark, data_dir))
 
 
 def unspent_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outputs that no stored transaction spends."""
+    """The outputs that no stored transaction spends.
+
+    This is worked out from the inputs of all transactions; the ``spent`` flags are stale and not consulted.
+    """
     return spends.unspent_outputs(_records(spark, data_dir))
 
 
 def double_spend_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outputs that different transactions spend, and when the conflict arose."""
+    """The outputs that different transactions spend, and when the conflict arose.
+
+    At most one of these transactions can be confirmed. Repeats of a single transaction are no conflict.
+    """
     return run_to_end(DoubleSpendJob, spark, data_dir, "tx_records").table.read()
 
 
 def category_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many inputs and satoshi move from each size category to each."""
+    """How many inputs and satoshi move from each size category to each.
+
+    It shows whether coins are being split up or gathered. Category 0 stands for an unknown origin or amount.
+    """
     return spends.category_flows(_records(spark, data_dir))
 
 
 def alert_fund_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction that the coins of a very high alert reach, and in how many steps."""
+    """Every transaction that the coins of a very high alert reach, and in how many steps.
+
+    Each is put down to its nearest alert, and among equally near ones to the lowest index.
+    """
     return spends.trace_alerted_funds(_records(spark, data_dir))
 
 
 def single_input_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each chain of single-input spends starts, which exposes sums paid out in many small steps."""
+    """Where each chain of single-input spends starts, which exposes sums paid out in many small steps.
+
+    ``depth`` is the number of steps back to that start, and ``chain_size`` counts all that hangs from it.
+    """
     return spends.single_input_chains(_records(spark, data_dir))
 
 
 def address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely owner of each spending address, because the inputs of a transaction are signed together."""
+    """The likely owner of each spending address, because the inputs of a transaction are signed together.
+
+    A cluster is named after its least address. Addresses that only ever receive give no such evidence.
+    """
     return address_graph.owner_clusters(_records(spark, data_dir))
 
 
 def address_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each address is to the flow of payments."""
+    """How central each address is to the flow of payments.
+
+    The score is PageRank after twenty passes. It follows who pays whom, not how much.
+    """
     return address_graph.flow_rank(_records(spark, data_dir))

@@ -13,50 +13,77 @@ from coinwake.streaming.routing import AlertBurstJob, AlertJob, CategoryVolumeJo
 
 
 def route_by_size_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records in the six tables that the routing job wrote, with the category of each."""
+    """The records in the six logs that the routing job wrote, with the category of each.
+
+    A consumer can thus read one size alone. Records whose amount is null or NaN are in none of them.
+    """
     routed = run_to_end(RoutingJob, spark, data_dir, "tx_records").routed.read()
     return routed.select("rec_id", "category", "event_time", "tx_hash", "total_input")
 
 
 def size_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert that was raised for every record of a hundred coins or more."""
+    """The alert that was raised for every record of a hundred coins or more.
+
+    From a thousand coins it is very high. The message shows the whole record, so it needs no lookup.
+    """
     return run_to_end(AlertJob, spark, data_dir, "tx_records").alerts.read()
 
 
 def size_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records, coins and fees of each size category, over the typed records and the raw feed together."""
+    """The records, coins and fees of each size category, over the typed records and the raw feed together.
+
+    This shows whether the routing bounds still divide the traffic usefully. Only finite amounts count.
+    """
     data = DataFolder(spark, data_dir)
     parsed = parse_transactions(data.read("raw_messages", spread=True))
     return category_totals(data.read("tx_records").unionByName(parsed))
 
 
 def route_by_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The branch that each configured rule set gives each record."""
+    """The branch that each configured rule set gives each record.
+
+    Routing can so be changed without code. The first matching rule of a set wins, and no match gives no row.
+    """
     data = DataFolder(spark, data_dir)
     routed = route_by_rules(data.read("tx_records"), data.read("route_rules"))
     return routed.select("rec_id", "rule_set", "rule_id", "branch_name", "total_input")
 
 
 def route_backfill_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest of the stored records after routing them into folders by day and size category."""
+    """The manifest of the stored records after routing them into folders by day and size category.
+
+    It is counted from the written files, so it proves what each folder holds.
+    """
     return route_days(DataFolder(spark, data_dir).read("tx_records"), scratch_path(spark, "backfill"))
 
 
 def category_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count, volume and share of each size category in each minute."""
+    """The count, volume and share of each size category in each minute.
+
+    The shares of a minute add up to 1, which makes a shift towards large transactions easy to see.
+    """
     return run_to_end(CategoryVolumeJob, spark, data_dir, "tx_records").table.read()
 
 
 def moving_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count, volume, mean and maximum of the amounts in five-minute windows that start every minute."""
+    """The count, volume, mean and maximum of the amounts in five-minute windows that start every minute.
+
+    They smooth out the bursts of single minutes. Each record with a finite amount is in five windows.
+    """
     return run_to_end(MovingVolumeJob, spark, data_dir, "tx_records").table.read()
 
 
 def top_alerts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest alerting transactions of each hour."""
+    """The ten largest alerting transactions of each hour.
+
+    A transaction is ranked once however often it is announced, and equal amounts in order of arrival.
+    """
     return hourly_digest(DataFolder(spark, data_dir).read("tx_records"))
 
 
 def alert_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incidents in which a relay's alerts follow each other within five minutes."""
+    """The incidents in which a relay's alerts follow each other within five minutes.
+
+    One incident is easier to act on than its many alerts. A late alert may join two incidents into one.
+    """
     return run_to_end(AlertBurstJob, spark, data_dir, "tx_records").table.read()

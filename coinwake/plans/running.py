@@ -8,9 +8,12 @@ from coinwake.streaming.job import StreamJob
 
 
 def run_to_end[Job: StreamJob](
-    job: type[Job], spark: SparkSession, data_dir: str, *tables: str, spread: bool = False
+    job: type[Job], spark: SparkSession, data_dir: str, table: str, *other_tables: str, spread: bool = False
 ) -> Job:
-    """Stream the named tables through a stream job, from a clean start to the end of the input."""
-    root = scratch_path(spark, job.__name__)
-    streams = (DataFolder(spark, data_dir).stream(table, spread) for table in tables)
+    """Stream the named tables through a stream job, from a clean start to the end of the input.
+
+    ``spread`` deals the first table out over the cores if it is too small to occupy them by itself.
+    """
+    data, root = DataFolder(spark, data_dir), scratch_path(spark, job.__name__)
+    streams = data.stream(table, spread), *map(data.stream, other_tables)
     return job(*streams, f"{root}/output").drain(f"{root}/checkpoint")

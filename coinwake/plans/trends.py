@@ -27,13 +27,20 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_trends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The advance/decline line, RSI and ADX of every ten-second window, as the trend job left them."""
+    """The advance/decline line, RSI and ADX of every ten-second window, as the trend job left them.
+
+    They tell whether amounts are rising or falling, and how firmly. RSI is null before the 15th window that has
+    ticks, and ADX before the 28th.
+    """
     table = run_to_end(TrendJob, spark, data_dir, "tx_records").trends.read()
     return table.select("series_key", "window_start", "ticks", "high", "low", "close", "ad_line", "rsi", "adx")
 
 
 def chart_feeds_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last value that the trend job published for each point of its three charts."""
+    """The last value that the trend job published for each point of its three charts.
+
+    Charts read text under a key of series name and window start, and show 0.0 while an indicator warms up.
+    """
     points = decode_points(run_to_end(TrendJob, spark, data_dir, "tx_records").charts.read())
     return points.selectExpr(
         "chart",
@@ -45,67 +52,103 @@ def chart_feeds_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The open, high, low, close and volume of the amounts in every ten-second window."""
+    """The open, high, low, close and volume of the amounts in every ten-second window.
+
+    These are the candles that all indicators build on. A window without a finite amount has none.
+    """
     window_end = (F.col("window_start") + interval(TREND_WINDOW)).alias("window_end")
     return candles(to_ticks(_records(spark, data_dir))).select("window_start", window_end, *_CANDLE)
 
 
 def trend_window_fold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rises, falls and RSI within each ten-second window on its own."""
+    """The rises, falls and RSI within each ten-second window on its own.
+
+    It needs no warm-up, so it shows momentum at once. A late tick takes its place and revises its window.
+    """
     table = run_to_end(WindowFoldJob, spark, data_dir, "tx_records").table.read()
     return table.select("window_start", "ticks", "advances", "declines", "unchanged", "gains", "losses", "window_rsi")
 
 
 def trend_advance_decline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running balance of rising over falling ticks through the stored history."""
+    """The running balance of rising over falling ticks through the stored history.
+
+    A tick is compared only with the one before it in its own window, but the line runs on across gaps and days.
+    """
     return advance_decline(to_ticks(_records(spark, data_dir))).drop("series_key")
 
 
 def trend_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 14-period relative strength index through the stored history."""
+    """The 14-period relative strength index through the stored history.
+
+    It is the share of gains in the smoothed moves of the close, from 0 to 100, and 50 where nothing moves.
+    """
     return _history(spark, data_dir).select("window_start", "close", "avg_gain", "avg_loss", "rsi")
 
 
 def trend_adx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 14-period directional indicators and average directional index through the stored history."""
+    """The 14-period directional indicators and average directional index through the stored history.
+
+    ``plus_di`` and ``minus_di`` give a trend's direction, and ``adx`` its strength either way.
+    """
     return _history(spark, data_dir).select("window_start", "atr", "plus_di", "minus_di", "dx", "adx")
 
 
 def trends_by_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three indicators of every relaying node's own transactions."""
+    """The three indicators of every relaying node's own transactions.
+
+    A node that behaves unlike the others stands out here. Names are compared exactly, and a null one has no series.
+    """
     ticks = to_ticks(_records(spark, data_dir), series="relayed_by")
     return trends(ticks).selectExpr("series_key AS relayed_by", *_READING)
 
 
 def trends_by_category_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three indicators of every size category, on one-minute windows."""
+    """The three indicators of every size category, on one-minute windows.
+
+    In the overall series the largest amounts drown the others; here each size is measured against itself.
+    """
     table = run_to_end(CategoryTrendJob, spark, data_dir, "tx_records").trends.read()
     return table.selectExpr("int(series_key) AS category", *_READING)
 
 
 def trend_bar_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored candles of a minute, five minutes, an hour and a day, for charts that zoom."""
+    """The stored candles of a minute, five minutes, an hour and a day, for charts that zoom.
+
+    Long candles are merged from short ones, so the resolutions always agree.
+    """
     table = write_rollups(_records(spark, data_dir), scratch_path(spark, "rollups"))
     return table.read().select("bar_seconds", "window_start", *_CANDLE)
 
 
 def trend_late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A trend table after records more than a minute late were merged in, beside its values before."""
+    """A trend table after records more than a minute late were merged in, beside its values before.
+
+    Indicators carry over, so one late record also changes the windows after its own.
+    """
     repaired = restate_trends(_records(spark, data_dir), scratch_path(spark, "restatement"))
     return repaired.selectExpr(*_READING, "old.ticks AS old_ticks", "old.ad_line AS old_ad_line", "old.rsi AS old_rsi")
 
 
 def rsi_threshold_signals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows in which the RSI enters or leaves its zone above 70 or below 30."""
+    """The windows in which the RSI enters or leaves its zone above 70 or below 30.
+
+    Only a change of zone is a signal, so a long stay in one does not repeat it.
+    """
     return run_to_end(RsiSignalJob, spark, data_dir, "tx_records").signals.read().drop("series_key")
 
 
 def strong_trend_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of history in which the ADX stays above 25 in one direction."""
+    """The stretches of history in which the ADX stays above 25 in one direction.
+
+    Time without ticks does not end an episode, and the last one may still be open.
+    """
     episodes = strong_episodes(_history(spark, data_dir))
     return episodes.select("first_window", "last_window", "direction", "windows", "peak_adx")
 
 
 def trend_at_alert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each alert with the indicators of the last window that closed before it."""
+    """Each alert with the indicators of the last window that closed before it.
+
+    The alert's own window is left out, because its amount would distort the picture.
+    """
     return alerts_in_context(_records(spark, data_dir), _history(spark, data_dir))

@@ -14,18 +14,27 @@ from coinwake.streaming.trends import ChartCompactionJob, TrendRecordJob
 
 
 def decode_link_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The block hash and transaction index of every archived link frame."""
+    """The block hash and transaction index of every archived link frame.
+
+    A value of any length but eight bytes gives a null index, so that no frame stops an import.
+    """
     return decode_links(DataFolder(spark, data_dir).read("wire_frames").where("topic = 'link'"))
 
 
 def encode_link_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key and value bytes of every block link, in hex."""
+    """The key and value bytes of every block link, in hex.
+
+    This is the form in which readers of the link topic expect them.
+    """
     frames = encode_links(DataFolder(spark, data_dir).read("block_links"))
     return frames.selectExpr("event_time", "hex(key_bytes) AS key_hex", "hex(value_bytes) AS value_hex")
 
 
 def decode_tx_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every archived transaction frame, whether it could be imported and a digest of its record."""
+    """For every archived transaction frame, whether it could be imported and a digest of its record.
+
+    The import stores the records whole. A frame that is cut off or has another schema id is kept with its bytes.
+    """
     frames = DataFolder(spark, data_dir).read("wire_frames", spread=True)
     records, unreadable = import_frames(frames, scratch_path(spark, "import"))
     digests = records.selectExpr(
@@ -45,20 +54,29 @@ def decode_tx_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_tx_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported key and value bytes, in hex, of every typed record that holds no null."""
+    """The exported key and value bytes, in hex, of every typed record that holds no null.
+
+    The wire layout cannot express a null, so the export sets the other records aside.
+    """
     records = DataFolder(spark, data_dir).read("tx_records", spread=True)
     frames, _ = export_frames(records, scratch_path(spark, "export"))
     return frames.selectExpr("frame_id AS rec_id", "hex(key_bytes) AS key_hex", "hex(value_bytes) AS value_hex")
 
 
 def compact_chart_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current points of the archived chart change log, with their keys and values decoded."""
+    """The current points of the archived chart change log, with their keys and values decoded.
+
+    The update with the highest log position wins, whenever it arrives, and one without a value deletes the point.
+    """
     points = decode_points(run_to_end(ChartCompactionJob, spark, data_dir, "chart_updates").table.read())
     return points.select("update_id", "chart", "series_key", "window_start_ms", "value_text", "chart_value")
 
 
 def trend_full_state_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 24 fields of each window's last published trend record, as a consumer decodes them."""
+    """The 24 fields of each window's last published trend record, as a consumer decodes them.
+
+    They are the bar, its moves, the smoothed averages and the indicators: 23 doubles and the number of ticks.
+    """
     key = F.col("window_key")
     published = run_to_end(TrendRecordJob, spark, data_dir, "tx_records").frames.read()
     return published.select(

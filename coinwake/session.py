@@ -8,6 +8,10 @@ from pyspark.sql import SparkSession
 WRITE_DEFAULTS = {
     # Spark's default form of timestamps carries no statistics, so time ranges could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Hashes, addresses and amounts seldom repeat. Light compression makes them smaller and faster than dictionaries.
+    "parquet.enable.dictionary": "false",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
     # A task that may keep a few files open need not sort its rows by partition.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }

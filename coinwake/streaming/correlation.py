@@ -125,7 +125,7 @@ class BlockSummaryJob(RefreshJob):
         block_hash=STRING, joined_rows=LONG, transactions=LONG, volume=DOUBLE, max_input=DOUBLE, alerts=LONG
     )
     key = group = ("block_hash",)
-    fact_schema = struct(block_hash=STRING, tx_index=LONG, rec_id=LONG, total_input=DOUBLE)
+    fact_schema = struct(block_hash=STRING, tx_index=LONG, rec_id=LONG, total_input=DOUBLE, copies=LONG)
 
     def __init__(
         self, records: DataFrame, links: DataFrame, blocks: DataFrame, target: str, window: float = JOIN_WINDOW

@@ -1,5 +1,7 @@
 """What all stream jobs share, and the ways in which they keep a keyed table up to date."""
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
@@ -16,6 +18,8 @@ from coinwake.session import WRITE_DEFAULTS, runs_locally, session_defaults
 from coinwake.sources.files import FileSystem
 from coinwake.sources.store import BATCH, AppendTable, HistoryTable, KeyedTable, as_changes
 
+log = logging.getLogger(__name__)
+
 # Seconds between micro-batches.
 EMIT_INTERVAL = 1.0
 
@@ -75,7 +79,9 @@ class StreamJob(ABC):
             defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         for name, writer in self.steps():
             with session_defaults(self.spark, defaults):
-                query = writer.trigger(**trigger).start(checkpointLocation=f"{checkpoint}/{name}")
+                writer = writer.queryName(f"{self.target}/{name}").trigger(**trigger)
+                query = writer.start(checkpointLocation=f"{checkpoint}/{name}")
+            log.info("%s %s", "resumed" if resumes else "started", query.name)
             yield query
 
 
@@ -92,8 +98,10 @@ class TableJob(StreamJob):
         yield "tables", self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._write_and_tidy)
 
     def _write_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
         with temporary_steps(self.spark):
             self.write(batch, batch_id)
+        log.info("committed batch %d to %s in %.1f s", batch_id, self.target, time.monotonic() - started)
 
 
 class AggregateJob(TableJob):

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinwake.dataframes import no_rows
 from coinwake.functions.amounts import SIZE_BOUNDS, size_category
 from coinwake.functions.times import MINUTE
 from coinwake.operators.bars import BAR, BAR_KEY, TICK, TREND_WINDOW, bars, to_ticks
@@ -39,7 +40,12 @@ class TrendStore:
     def revise(self, batch_id: int) -> None:
         """Upsert the rows that a committed batch of ticks changes."""
         new = self.ticks.batch(batch_id)
-        revised = self._resumed(new, batch_id) if batch_id else trends(new, self.window, self.periods)
+        if not batch_id:
+            revised = trends(new, self.window, self.periods)
+        elif new.isEmpty():
+            revised = no_rows(new.sparkSession, TREND)
+        else:
+            revised = self._resumed(new, batch_id)
         self.trends.upsert(revised, batch_id)
 
     def _resumed(self, new: DataFrame, batch_id: int) -> DataFrame:

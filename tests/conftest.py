@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from coinwake.operators import ordered
 from coinwake.sources.files import FileSystem
+from coinwake.sources.store import HistoryTable
 from coinwake.sources.tables import TABLE_SCHEMAS, DataFolder
 from coinwake.streaming.job import StreamJob
 from tests.awkward import write_awkward_tables
@@ -84,7 +85,7 @@ def crash_before(monkeypatch):
 
 @pytest.fixture
 def crashes(monkeypatch) -> set[str]:
-    """Feed jobs one file per batch, and let each job crash once and start again.
+    """Feed jobs one file per batch, compact their tables early, and let each job crash once and start again.
 
     A job that writes tables crashes between two commits of its second batch. Any other loses the mark that
     its last batch is done, as if it had crashed just after writing it. Returns where crashes happened.
@@ -95,7 +96,7 @@ def crashes(monkeypatch) -> set[str]:
     def publish_and_crash(files, staged, final):
         publish(files, staged, final)
         target, _, batch = final.rsplit("/", 2)
-        if batch == "batch=1" and target not in crashed:
+        if batch == "batch=1" and "_compacted" not in final and target not in crashed:
             crashed.add(target)
             raise RuntimeError(CRASH)
 
@@ -114,5 +115,6 @@ def crashes(monkeypatch) -> set[str]:
 
     monkeypatch.setattr(DataFolder, "stream", lambda data, table, spread=False: data.log(table).stream(False, 1))
     monkeypatch.setattr(FileSystem, "publish", publish_and_crash)
+    monkeypatch.setattr(HistoryTable, "fan_in", 2)
     monkeypatch.setattr(StreamJob, "launch", launch_twice)
     return crashed

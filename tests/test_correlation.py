@@ -10,6 +10,8 @@ from coinwake.functions.times import DAY, HOUR
 from coinwake.operators.correlation import correlate, link_records, unlinked_records
 from coinwake.operators.link_audits import link_outcomes, window_coverage
 from coinwake.schemas import BLOCK_LINK, BLOCK_RECORD, TX_RECORD
+from coinwake.scratch import materialize
+from coinwake.session import session_defaults
 from coinwake.sources.tables import DataFolder
 from coinwake.streaming.correlation import CorrelationJob, LinkJoinJob
 from tests.support import Folder, assert_same_rows, at, block, frame, link, record, records, rows_of, values_of
@@ -77,6 +79,25 @@ def test_an_allowance_drops_only_the_rows_beyond_it(spark, tmp_path):
     assert linked() == [2, 3]
 
 
+@pytest.mark.parametrize("tx_index", ["7L", "id"], ids=["one transaction", "one block"])
+def test_a_key_that_is_crowded_within_one_instant_is_joined_by_many_tasks(spark, tx_index):
+    size = 40_000
+    columns = ["id AS rec_id", f"{tx_index} AS tx_index", "timestamp_micros(0) AS event_time"]
+    # Spark measures skew in compressed bytes, so the rows need a body that reaches the result.
+    seen = materialize(spark.range(size, numPartitions=16).selectExpr(*columns, "sha2(string(id), 256) AS tx_hash"))
+    links = materialize(seen.selectExpr("'b' AS block_hash", "tx_index", "event_time").distinct())
+    as_on_a_large_input = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_defaults(spark, as_on_a_large_input):
+        joined = correlate(seen, links, frame(spark, [block(1, "b")], BLOCK_RECORD))
+        per_task = values_of(joined.groupBy(F.spark_partition_id()).agg(F.count("tx.tx_hash").alias("n")), "n")
+    assert sum(per_task) == size and max(per_task) <= size / 2
+
+
 def test_the_audits_count_billions_of_matches_without_listing_them(spark):
     size = 100_000
     copies = spark.range(size).selectExpr("'b' AS block_hash", "7L AS tx_index", "timestamp_micros(id) AS event_time")

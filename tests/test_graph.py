@@ -15,7 +15,7 @@ def table(spark, columns: str, rows):
 
 
 def unit_edges(spark, pairs):
-    return table(spark, "node parent", pairs).selectExpr("*", "1L AS length")
+    return table(spark, "node parent", pairs).selectExpr("*", "1L AS length").coalesce(2)
 
 
 @pytest.fixture(scope="module")

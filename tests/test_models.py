@@ -79,6 +79,14 @@ def test_the_forecast_is_about_as_good_as_repeating_the_last_minute(sample, tmp_
     assert (report["mean_error"], report["mean_error_of_repeating"]) == pytest.approx((error, error_of_repeating))
 
 
+def test_one_crowded_minute_does_not_spoil_the_forecast(sample, tmp_path):
+    times = sample.read("tx_records").select("event_time")
+    crowd = times.select(F.percentile_approx("event_time", 0.3).alias("event_time"), F.count("*").alias("copies"))
+    crowded = times.union(crowd.selectExpr("explode(array_repeat(event_time, int(copies)))"))
+    report = train_traffic_model(crowded, str(tmp_path)).report
+    assert report["mean_error"] <= 1.05 * report["mean_error_of_repeating"]
+
+
 def test_the_direction_model_ranks_like_the_lowest_close(spark, sample_dir):
     rows = as_pandas(estimates.trend_direction_model(spark, sample_dir), "window_start")
     closes = as_pandas(trends.trend_bars(spark, sample_dir), "window_start").close

@@ -14,6 +14,7 @@ from operator import add, getitem
 import pytest
 
 from coinwake.batch.feed import quarantine
+from coinwake.operators.feed_quality import schema_profile
 from coinwake.operators.parsing import check_messages, parse_blocks, parse_transactions, split_blocks
 from coinwake.schemas import RAW_MESSAGE
 from coinwake.sources.logs import Log
@@ -147,6 +148,9 @@ def test_only_one_strict_object_is_a_message(spark):
     sound = [f" \t\r\n{VALID}\n ", extra % '{"OP": [[{}]], "op": null}', json.dumps(transaction_json(), indent=2)]
     assert reasons(spark, sound) == [None] * 3
 
+    roots = schema_profile(messages(spark, [*broken, *sound, None])).where("json_path = '$'")
+    assert values_of(roots, "json_kind", "messages") == [("object", 3)]
+
 
 def test_a_rejection_names_its_fault(spark):
     cases = {
