@@ -22,7 +22,7 @@ from coinwake import schemas
 from coinwake.commands import BATCH_COMMANDS, STREAM_COMMANDS
 from coinwake.plans.catalog import all_queries
 from coinwake.scratch import temporary_steps
-from coinwake.session import WRITE_DEFAULTS, build_session, session_defaults
+from coinwake.session import JOB_DEFAULTS, build_session, session_defaults
 from coinwake.sources.logs import Log
 from coinwake.sources.registry import SchemaRegistry
 from coinwake.sources.topics import Broker, LiveBroker, TopicArchive
@@ -95,7 +95,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("coinwake").setLevel(logging.INFO)
     spark = build_session(f"coinwake {arguments.command}")
-    with session_defaults(spark, WRITE_DEFAULTS):
+    with session_defaults(spark, JOB_DEFAULTS):
         if arguments.command in STREAM_COMMANDS:
             _run_stream(spark, arguments)
         else:

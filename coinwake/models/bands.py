@@ -28,15 +28,7 @@ _TOLERANCE = 0.005
 def learn_bands(records: DataFrame, bands: int = BANDS) -> DataFrame:
     """Split the finite, positive amounts into ``bands`` ranges, or one per value if there are fewer."""
     amounts = records.select("total_input").where("total_input > 0 AND total_input < double('Infinity')")
-    # The first cuts cover one satoshi to a hundred million coins; later passes follow the data.
-    cuts = set(np.geomspace(1e-8, 1e8, _CUTS_PER_PASS))
-    for _ in range(_MAX_PASSES):
-        bins = _histogram(amounts, cuts)
-        bins["band"], error = _best_split(bins, min(bands, len(bins)))
-        mixed = bins[bins.low < bins.high]
-        if mixed.empty or (len(bins) >= bands and mixed.error.sum() <= _TOLERANCE * error):
-            break
-        cuts = {*bins.low, *_finer_cuts(mixed)}
+    bins = _banded_bins(amounts, bands)
     learned = (
         bins.assign(log_sum=bins.n * bins.centre)
         .groupby("band", as_index=False)
@@ -60,7 +52,22 @@ def as_rules(learned: DataFrame, rule_set: str = "learned") -> DataFrame:
     return rules.select(*ROUTE_RULE.names)
 
 
+def _banded_bins(amounts: DataFrame, bands: int) -> pd.DataFrame:
+    """Return a histogram that is fine enough, with the ``band`` of each bin."""
+    # The first cuts cover one satoshi to a hundred million coins; later passes follow the data.
+    cuts = set(np.geomspace(1e-8, 1e8, _CUTS_PER_PASS))
+    for _ in range(_MAX_PASSES):
+        bins = _histogram(amounts, cuts)
+        bins["band"], error = _best_split(bins, min(bands, len(bins)))
+        mixed = bins[bins.low < bins.high]
+        if mixed.empty or (len(bins) >= bands and mixed.error.sum() <= _TOLERANCE * error):
+            break
+        cuts = {*bins.low, *_finer_cuts(mixed)}
+    return bins
+
+
 def _histogram(amounts: DataFrame, cuts: set[float]) -> pd.DataFrame:
+    """Return one row per non-empty bin: its count, its extremes, and the mean and squared error of its logarithms."""
     splits = [-math.inf, *sorted(map(float, cuts)), math.inf]
     return (
         Bucketizer(splits=splits, inputCol="total_input", outputCol="bin")
@@ -94,6 +101,7 @@ def _best_split(bins: pd.DataFrame, bands: int) -> tuple[np.ndarray, float]:
     least[0, 0] = 0
     start = np.zeros(least.shape, int)
     for end in range(1, size + 1):
+        # The sums run from each possible start to ``end``. Offsets from the last bin keep them from cancelling.
         offsets = centres[:end] - centres[end - 1]
         count, first, second = (np.cumsum((weights[:end] * offsets**power)[::-1])[::-1] for power in range(3))
         errors = least[:-1, :end] + (second - first**2 / count)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinwake.functions.amounts import is_finite
@@ -52,9 +52,12 @@ _MERGED_MOVES = [
 ]
 
 
-def to_ticks(records: DataFrame, window: float = TREND_WINDOW, series: Column | str | None = None) -> DataFrame:
-    """Return a tick for every record with a finite amount, in the overall series or a non-null ``series``."""
-    series_key = F.lit(SERIES_KEY) if series is None else F.call_function("string", series)
+def to_ticks(records: DataFrame, window: float = TREND_WINDOW, series: str | None = None) -> DataFrame:
+    """Return a tick for every record with a finite amount.
+
+    All ticks form one series, unless ``series`` names a column: each of its non-null values is then one.
+    """
+    series_key = F.lit(SERIES_KEY) if series is None else F.col(series).cast("string")
     return records.where(is_finite(F.col("total_input")) & series_key.isNotNull()).select(
         window_start("event_time", window).alias("window_start"),
         series_key.alias("series_key"),

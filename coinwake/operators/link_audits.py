@@ -14,9 +14,7 @@ from coinwake.scratch import materialize
 COVERAGE_MINUTES = (1, 2, 5, 10, 30, 60)
 
 
-def link_outcomes(
-    links: DataFrame, records: DataFrame, blocks: DataFrame, window: float = JOIN_WINDOW
-) -> DataFrame:
+def link_outcomes(links: DataFrame, records: DataFrame, blocks: DataFrame, window: float = JOIN_WINDOW) -> DataFrame:
     """Add to every link the number of correlated rows it yields and, if none, the stage that loses it."""
     reach = to_micros(window)
     sightings, announcements = Timeline.of_log(records, "tx_index"), Timeline.of_log(blocks, "block_hash")
@@ -36,7 +34,11 @@ def link_outcomes(
 
 
 def _count_per_announcement(probes: DataFrame, sightings: Timeline, reach: int) -> DataFrame:
-    """Count matches where the block has few records: each of them admits one range of record times."""
+    """Count matches where the block has few announcements.
+
+    The first range holds all records near the link's time ``t``. Each further one holds those of them whose
+    pair's time, the later of ``t`` and their own, is also near an announcement ``a``.
+    """
     ranges = f"""array(array(t - {reach}, t + {reach})) || transform(
         filter(coalesce(announced, array()), a -> a >= t - {reach}),
         a -> array(if(a <= t + {reach}, t, a) - {reach}, least(t, a) + {reach}))"""
@@ -78,8 +80,8 @@ def _count_per_record(probes: DataFrame, sightings: Timeline, announcements: Tim
 def window_coverage(links: DataFrame, records: DataFrame, minutes: Sequence[int] = COVERAGE_MINUTES) -> DataFrame:
     """Count, for each candidate join window, the pairs it makes and the links and records it matches."""
     links = usable_links(links)
-    reaches = ", ".join(f"{to_micros(width * MINUTE)}L" for width in minutes)
-    ranges = f"transform(array({reaches}), reach -> array(t - reach, t + reach))"
+    reaches = (to_micros(width * MINUTE) for width in minutes)
+    ranges = "array(" + ", ".join(f"array(t - {reach}, t + {reach})" for reach in reaches) + ")"
 
     def partners(rows: DataFrame, others: DataFrame, is_link: bool) -> DataFrame:
         probes = rows.where("tx_index IS NOT NULL").selectExpr("tx_index", "unix_micros(event_time) AS t")

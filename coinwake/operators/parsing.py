@@ -53,13 +53,13 @@ def check_messages(messages: DataFrame) -> DataFrame:
     typed = read.selectExpr("*", "message.*").selectExpr(
         *RAW_MESSAGE.names, f"{_SHAPE_FAULT} AS shape_fault", _once(_typed_record(), "record")
     )
-    judged = typed.selectExpr("*", "msg_id AS rec_id", "record.*").selectExpr(
+    checked = typed.selectExpr("*", "msg_id AS rec_id", "record.*").selectExpr(
         "* EXCEPT (shape_fault, record)",
         "aggregate(inputs.prev_out.value, 0D, (total, amount) -> total + amount) AS total_input",
         "aggregate(outs.value, 0D, (total, amount) -> total + amount) AS total_output",
         f"coalesce(shape_fault, {_field_fault()}, {_COUNT_FAULT}) AS reason",
     )
-    return judged.selectExpr(
+    return checked.selectExpr(
         "* EXCEPT (payload)",
         "total_input - total_output AS fees",
         "bigint(coalesce(octet_length(payload), 0)) AS payload_bytes",

@@ -46,7 +46,8 @@ def correlate_blocks_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Slow confirmations fall outside the live windows; this recovers them, once per pair.
     """
-    tables = map(DataFolder(spark, data_dir).read, ("tx_records", "block_links", "block_records"))
+    data = DataFolder(spark, data_dir)
+    tables = data.read("tx_records"), data.read("block_links", spread=True), data.read("block_records")
     pairs = correlate_stored(*tables, scratch_path(spark, "backfill")).read()
     return pairs.select(
         "block_hash",
@@ -65,7 +66,8 @@ def correlation_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An inner join loses rows silently. This tells a missing partner from one that is merely too far away in time.
     """
-    return link_outcomes(*map(DataFolder(spark, data_dir).read, ("block_links", "tx_records", "block_records")))
+    data = DataFolder(spark, data_dir)
+    return link_outcomes(data.read("block_links", spread=True), data.read("tx_records"), data.read("block_records"))
 
 
 def join_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +75,14 @@ def join_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A wider window matches more and keeps more state, and these figures show the gain.
     """
-    return window_coverage(*map(DataFolder(spark, data_dir).read, ("block_links", "tx_records")))
+    data = DataFolder(spark, data_dir)
+    return window_coverage(data.read("block_links", spread=True), data.read("tx_records", spread=True))
 
 
 def unlinked_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that have no link within five minutes, which the inner join drops without a trace.
 
-    A record is listed as soon as it is seen and taken off when its link comes, so the newest are judged too.
+    A record is listed as soon as it is seen and taken off when its link comes, so the newest are covered too.
     """
     return run_to_end(UnlinkedJob, spark, data_dir, "tx_records", "block_links").table.read()
 

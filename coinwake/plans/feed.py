@@ -20,7 +20,7 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as the landing job stored it, character for character.
 
-    Nothing is judged at this point, so a later fix to the parser can be applied to all that ever came in.
+    Nothing is checked at this point, so a later fix to the parser can be applied to all that ever came in.
     """
     return run_to_end(LandingJob, spark, data_dir, "raw_messages").landed.read()
 

@@ -1,4 +1,8 @@
-"""Layouts of the logs and tables that the jobs read. Amounts are in coins, ``event_time`` is log time."""
+"""Layouts of the logs and tables that the jobs read.
+
+Amounts are in coins. ``event_time`` is a row's time on its log and is never null. All logs but that of the
+links begin with the row's position, which rises in order of arrival. Nearly any other value may be null.
+"""
 
 from pyspark.sql.types import (
     ArrayType,
@@ -36,8 +40,10 @@ QUARANTINED_MESSAGE = struct(RAW_MESSAGE, reason=STRING)
 
 TX_OUTPUT = struct(spent=BOOLEAN, tx_index=LONG, type=LONG, addr=STRING, value=DOUBLE, n=LONG, script=STRING)
 
+# ``prev_out`` repeats the output that the input spends, which its ``tx_index`` and ``n`` name.
 TX_INPUT = struct(sequence=LONG, prev_out=TX_OUTPUT, script=STRING)
 
+# ``vin_sz`` and ``vout_sz`` are the announced numbers of inputs and outputs, and ``tx_time`` is the sender's clock.
 TX_RECORD = struct(
     rec_id=LONG,
     event_time=TIMESTAMP,
@@ -68,13 +74,13 @@ BLOCK_RECORD = struct(
     tx_indexes=ArrayType(LONG),
 )
 
+# A link says that a block holds a transaction.
 BLOCK_LINK = struct(block_hash=STRING, tx_index=LONG, event_time=TIMESTAMP)
 
+# A frame is a record of a topic, as bytes.
 WIRE_FRAME = struct(frame_id=LONG, event_time=TIMESTAMP, topic=STRING, key_bytes=BINARY, value_bytes=BINARY)
 
-CHART_UPDATE = struct(
-    update_id=LONG, event_time=TIMESTAMP, chart=STRING, window_key=BINARY, value_text=STRING
-)
+CHART_UPDATE = struct(update_id=LONG, event_time=TIMESTAMP, chart=STRING, window_key=BINARY, value_text=STRING)
 
 ROUTE_RULE = struct(
     rule_id=LONG, rule_set=STRING, priority=INT, lower_bound=DOUBLE, upper_bound=DOUBLE, branch_name=STRING

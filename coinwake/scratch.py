@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from coinwake.session import WRITE_DEFAULTS, runs_locally, session_defaults
+from coinwake.session import JOB_DEFAULTS, runs_locally, session_defaults
 from coinwake.sources.files import FileSystem
 
 _temporary_steps: ContextVar[list[str] | None] = ContextVar("temporary_steps", default=None)
@@ -39,7 +39,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as Parquet to a path that is not taken yet, and return a scan of them."""
-    with session_defaults(rows.sparkSession, WRITE_DEFAULTS):
+    with session_defaults(rows.sparkSession, JOB_DEFAULTS):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

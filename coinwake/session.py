@@ -5,7 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-WRITE_DEFAULTS = {
+JOB_DEFAULTS = {
+    # A crowded join key is worth splitting even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark's default form of timestamps carries no statistics, so time ranges could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Hashes, addresses and amounts seldom repeat. Light compression makes them smaller and faster than dictionaries.

@@ -1,4 +1,7 @@
-"""The few folder operations that logs and tables need, on whatever file system a path names."""
+"""The few file operations that jobs, logs and tables need, on whatever file system a path names."""
+
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -7,6 +10,7 @@ class FileSystem:
     """The Hadoop file system that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -27,6 +31,16 @@ class FileSystem:
         """Return the number of bytes in or below ``path``, 0 if there is nothing."""
         return self._system.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
 
+    def file_count(self, path: str) -> int:
+        """Return the number of files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getFileCount()
+
+    def row_groups(self, path: str) -> int:
+        """Return the number of row groups in a Parquet file."""
+        parquet = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(parquet.open(self._system.getConf(), self._path(path))) as reader:
+            return reader.getRowGroups().size()
+
     def matches(self, pattern: str) -> bool:
         """Tell whether any path fits a glob pattern."""
         return bool(self._system.globStatus(self._path(pattern)))
@@ -36,8 +50,20 @@ class FileSystem:
         found = self._system.globStatus(self._path(f"{folder}/{column}=*")) or []
         return sorted(status.getPath().getName().partition("=")[2] for status in found)
 
+    def read_text(self, path: str) -> str:
+        """Return the content of a small text file."""
+        with closing(self._system.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Make a small text file that does not exist yet appear in one step."""
+        staged = f"{path}.{uuid.uuid4().hex}"
+        with closing(self._system.create(self._path(staged), False)) as stream:
+            stream.write(bytearray(text.encode()))
+        self.publish(staged, path)
+
     def publish(self, staged: str, final: str) -> None:
-        """Make the folder ``staged`` appear as ``final`` in one step, empty if nothing was staged."""
+        """Make ``staged`` appear as ``final`` in one step, or an empty folder if nothing was staged."""
         source, destination = self._path(staged), self._path(final)
         if self._system.exists(destination):
             raise FileExistsError(f"another writer has published {final}")

@@ -8,11 +8,13 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from coinwake.dataframes import no_rows
-from coinwake.schemas import STRING, struct
+from coinwake.schemas import STRING, TIMESTAMP, struct
 from coinwake.sources.files import FileSystem
 
-# Only one task can read a Parquet row group, so a log of less than this per core may leave cores idle.
-_ROW_GROUP_BYTES = 64 << 20
+# A log with this much per core keeps all cores busy, however it was written.
+_AMPLE_BYTES_PER_CORE = 64 << 20
+# Spark does not cut a file into smaller splits than this.
+_LEAST_SPLIT_BYTES = 4 << 20
 # A smaller share of a log is not worth a task of its own.
 _LEAST_TASK_BYTES = 256 << 10
 
@@ -30,9 +32,8 @@ class Log:
     That also holds where ``path`` is one partition of a sink, such as ``routes/category=5``. The names of
     subfolders are ignored unless the log is ``partitioned``, by the last column of its schema.
 
-    ``spread`` is for readers that do much work per row: a log that is too small to give every core a row
-    group is then dealt out over the cores by its first column, the log position. A larger one is never
-    shuffled.
+    ``spread`` is for readers that do much work per row. A log that has too few files or row groups to occupy
+    the cores is then dealt out over them by its first column and time. A large log is never shuffled.
     """
 
     spark: SparkSession
@@ -91,7 +92,14 @@ class Log:
         cores = self.spark.sparkContext.defaultParallelism
         size = self._files.size(self.path)
         tasks = min(cores, size // _LEAST_TASK_BYTES)
-        if tasks < 2 or size >= cores * _ROW_GROUP_BYTES:
+        if tasks < 2 or size >= cores * _AMPLE_BYTES_PER_CORE or self._splits(size) >= tasks:
             return rows
-        # Without a column to go by, Spark would first sort the rows, in the very task that is to be relieved.
-        return rows.repartition(tasks, self.schema.names[0])
+        # Without columns to go by, Spark would first sort the rows, in the very task that is to be relieved.
+        times = (field.name for field in self.schema if field.dataType == TIMESTAMP)
+        return rows.repartition(tasks, self.schema.names[0], *times)
+
+    def _splits(self, size: int) -> int:
+        """Estimate how many tasks can share a scan of the log."""
+        if self._files.is_file(self.path):
+            return min(self._files.row_groups(self.path), size // _LEAST_SPLIT_BYTES + 1)
+        return self._files.file_count(self.path)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coinwake.dataframes import join_on_keys, no_rows, union_all, value_range
-from coinwake.schemas import BOOLEAN, LONG, struct
-from coinwake.session import WRITE_DEFAULTS, session_defaults
+from coinwake.schemas import BOOLEAN, LONG, STRING, struct
+from coinwake.session import JOB_DEFAULTS, session_defaults
 from coinwake.sources.files import FileSystem
 
 BATCH = "batch"
@@ -37,7 +37,7 @@ class AppendTable:
 
     def folder(self, batch_id: int) -> str:
         """Return the folder of a batch."""
-        return f"{self.path}/{BATCH}={batch_id}"
+        return _folder(self.path, batch_id)
 
     def holds(self, batch_id: int) -> bool:
         """Tell whether the batch is committed."""
@@ -87,7 +87,7 @@ class AppendTable:
 
     def _load(self, root: str, batch_ids: Iterable[int]) -> DataFrame:
         schema = struct(self._stored_schema, **{BATCH: LONG})
-        folders = [f"{root}/{BATCH}={batch_id}" for batch_id in batch_ids]
+        folders = [_folder(root, batch_id) for batch_id in batch_ids]
         if not folders:
             return no_rows(self.spark, schema)
         return self.spark.read.load(folders, "parquet", schema, basePath=root)
@@ -96,51 +96,58 @@ class AppendTable:
 class HistoryTable(AppendTable):
     """An append table that its job looks earlier rows up in, batch after batch.
 
-    To keep such reads from opening ever more small files, every ``fan_in`` batches are also written as
-    one compacted folder, every ``fan_in`` of those as a larger one, and so on. A compacted folder carries
-    the number of its last batch, and is written just before the batch after that.
+    To keep such reads from opening ever more small files, each run of as many batches as one of ``spans``
+    is also written as a single folder, named after its last batch. Runs of large batches are left alone.
     """
 
-    fan_in = 16
+    spans = (16, 256, 4096)
+    max_compacted_bytes = 8 << 30
 
     def commit(self, rows: DataFrame, batch_id: int) -> None:
-        span = self.fan_in
-        while batch_id % span == 0 and self.holds(batch_id - 1):
-            parts = self._load_spans(span // self.fan_in, batch_id - span, batch_id)
-            self._write_once(self._condense(parts), f"{self._root(span)}/{BATCH}={batch_id - 1}")
-            span *= self.fan_in
         super().commit(rows, batch_id)
+        for span in self.spans:
+            if (batch_id + 1) % span == 0:
+                self._compact(span, batch_id)
 
     def written(self, before: int) -> DataFrame:
-        if before <= self.fan_in:
-            return super().written(before)
-        # Going back from the newest batch, each span is read until a folder of the next larger span ends.
-        parts, stop, span = [], before, 1
-        while stop:
-            larger = span * self.fan_in
-            start = (before - 1) // larger * larger
-            parts.append(self._load_spans(span, start, stop))
-            stop, span = start, larger
-        return union_all(parts)
+        return self._load_cover(self._cover(0, before))
 
     def lookup(self, keys: DataFrame, before: int) -> DataFrame:
         """Return the rows, as of before the given batch, that agree with some row of ``keys``.
 
-        The range of the first key column is pushed into the scan. Where that column rises with time, as
-        windows and transaction indexes do, most of the history is skipped by its Parquet statistics.
+        Unless it is text, the range of the first key column is pushed into the scan. Where that column rises
+        with time, as windows and transaction indexes do, Parquet's statistics skip most of the history.
         """
         if not before:
             return no_rows(self.spark, self.schema)
-        leading = keys.columns[0]
-        in_range = F.col(leading).between(*value_range(keys, leading)) | F.col(leading).isNull()
-        return self._content(join_on_keys(self.written(before).where(in_range), keys.distinct(), "left_semi"), before)
+        stored, leading = self.written(before), keys.columns[0]
+        if keys.schema[leading].dataType != STRING:
+            stored = stored.where(F.col(leading).between(*value_range(keys, leading)) | F.col(leading).isNull())
+        return self._content(join_on_keys(stored, keys.distinct(), "left_semi"), before)
 
     def _condense(self, stored: DataFrame) -> DataFrame:
         """Return what has to be kept of the stored rows of consecutive batches."""
         return stored
 
-    def _load_spans(self, span: int, start: int, stop: int) -> DataFrame:
-        return self._load(self._root(span), range(start + span - 1, stop, span))
+    def _compact(self, span: int, last: int) -> None:
+        cover = self._cover(last + 1 - span, last + 1)
+        size = sum(self._files.size(_folder(root, batch_id)) for root in cover for batch_id in cover[root])
+        if size <= self.max_compacted_bytes:
+            self._write_once(self._condense(self._load_cover(cover)), _folder(self._root(span), last))
+
+    def _cover(self, start: int, stop: int) -> dict[str, list[int]]:
+        """Choose the fewest folders that hold a range of batches. Returns their numbers by their root."""
+        cover = {self.path: []}
+        while start < stop:
+            fitting = (span for span in reversed(self.spans) if start % span == 0 and start + span <= stop)
+            compacted = (span for span in fitting if self._files.exists(_folder(self._root(span), start + span - 1)))
+            span = next(compacted, 1)
+            start += span
+            cover.setdefault(self._root(span), []).append(start - 1)
+        return cover
+
+    def _load_cover(self, cover: dict[str, list[int]]) -> DataFrame:
+        return union_all(self._load(root, batch_ids) for root, batch_ids in cover.items())
 
     def _root(self, span: int) -> str:
         return self.path if span == 1 else f"{self.path}/_compacted/{span}"
@@ -225,9 +232,13 @@ def as_changes(rows: DataFrame, delete_where: str = "false") -> DataFrame:
     return rows.withColumn(DELETED, F.expr(delete_where))
 
 
+def _folder(root: str, batch_id: int) -> str:
+    return f"{root}/{BATCH}={batch_id}"
+
+
 def _stage(rows: DataFrame, root: str, partition_by: Sequence[str]) -> str:
     """Write rows to a new hidden folder below ``root`` and return its path."""
     path = f"{root}/_staging/{uuid.uuid4().hex}"
-    with session_defaults(rows.sparkSession, WRITE_DEFAULTS):
+    with session_defaults(rows.sparkSession, JOB_DEFAULTS):
         rows.write.partitionBy(*partition_by).parquet(path)
     return path

@@ -43,7 +43,7 @@ class LinkJoinJob(TableJob):
         self._waiting = None
         if lateness is None:
             self._waiting = WaitingRoom(f"{target}/waiting", window, records=records, links=links)
-        super().__init__(self._waiting.rows if self._waiting else live, target)
+        super().__init__(self._waiting.rows if self._waiting else live, target, window=window, live=not self._waiting)
         self.joined = AppendTable(self.spark, f"{target}/joined", live.schema)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
@@ -75,7 +75,7 @@ class CorrelationJob(TableJob):
         self._waiting = None
         if lateness is None:
             self._waiting = WaitingRoom(f"{target}/waiting", window, records=records, links=links, blocks=blocks)
-        super().__init__(self._waiting.rows if self._waiting else live, target)
+        super().__init__(self._waiting.rows if self._waiting else live, target, window=window, live=not self._waiting)
         self.joined = AppendTable(self.spark, f"{target}/joined", live.schema)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
@@ -95,7 +95,7 @@ class UnlinkedJob(RefreshJob):
 
     def __init__(self, records: DataFrame, links: DataFrame, target: str, window: float = JOIN_WINDOW):
         waiting = records.where("tx_index IS NOT NULL").select(*self.schema.names)
-        super().__init__(waiting.unionByName(usable_links(links), allowMissingColumns=True), target)
+        super().__init__(waiting.unionByName(usable_links(links), allowMissingColumns=True), target, window=window)
         self.window = window
 
     def summarise(self, facts: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ class BlockSummaryJob(RefreshJob):
             links=links,
             blocks=blocks.select("block_hash", "event_time"),
         )
-        super().__init__(self._waiting.rows, target)
+        super().__init__(self._waiting.rows, target, window=window)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         super().write(self._waiting.new_correlations(batch, batch_id), batch_id)

@@ -1,10 +1,11 @@
 """What all stream jobs share, and the ways in which they keep a keyed table up to date."""
 
+import json
 import logging
 import time
 from abc import ABC, abstractmethod
 from collections import deque
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from typing import ClassVar, Self
 
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from coinwake.functions.times import to_micros
 from coinwake.scratch import temporary_steps
-from coinwake.session import WRITE_DEFAULTS, runs_locally, session_defaults
+from coinwake.session import JOB_DEFAULTS, runs_locally, session_defaults
 from coinwake.sources.files import FileSystem
 from coinwake.sources.store import BATCH, AppendTable, HistoryTable, KeyedTable, as_changes
 
@@ -45,13 +46,15 @@ class StreamJob(ABC):
     """A stream of rows, and the streaming queries that write it to the folders below ``target``.
 
     Building a job starts nothing, so its outputs can be read at any time. A target and a checkpoint belong
-    together: a job resumes with both, and a clean start takes a new pair.
+    together: a job resumes with both, and a clean start takes a new pair. ``settings`` are the parameters
+    that the stored rows depend on, which a job may therefore not change when it resumes.
     """
 
-    def __init__(self, rows: DataFrame, target: str):
+    def __init__(self, rows: DataFrame, target: str, **settings: float | str):
         self.rows = rows
         self.spark = rows.sparkSession
         self.target = target
+        self.settings = settings
 
     @abstractmethod
     def steps(self) -> Steps:
@@ -59,7 +62,7 @@ class StreamJob(ABC):
 
     def start(self, checkpoint: str, interval: float = EMIT_INTERVAL) -> list[StreamingQuery]:
         """Follow the input with a micro-batch every ``interval`` seconds. Returns the queries, upstream first."""
-        return list(self.launch(checkpoint, interval))
+        return start_all(self.launch(checkpoint, interval))
 
     def drain(self, checkpoint: str) -> Self:
         """Process the input that is there now and return when that is done."""
@@ -68,13 +71,15 @@ class StreamJob(ABC):
 
     def launch(self, checkpoint: str, interval: float | None = None) -> Iterator[StreamingQuery]:
         """Start one query each time the next is asked for. Without an interval it stops at the input's end."""
-        checkpoints, outputs = FileSystem(self.spark, checkpoint), FileSystem(self.spark, self.target)
+        checkpoints = FileSystem(self.spark, checkpoint)
         resumes = checkpoints.matches(f"{checkpoint}/*/offsets/*")
-        if not resumes and outputs.matches(f"{self.target}/*/{{{BATCH}=0,_spark_metadata/*}}"):
+        if not resumes and self._has_output():
             raise ValueError(f"{self.target} was written under another checkpoint; give a clean start a new target")
+        if self.settings:
+            self._keep_settings(checkpoints, f"{checkpoint}/settings.json")
 
         trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval} seconds"}
-        defaults = WRITE_DEFAULTS | _STATE_DEFAULTS | (_MOUNTED_DEFAULTS if checkpoints.is_mounted else {})
+        defaults = JOB_DEFAULTS | _STATE_DEFAULTS | (_MOUNTED_DEFAULTS if checkpoints.is_mounted else {})
         if runs_locally(self.spark):
             defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         for name, writer in self.steps():
@@ -84,6 +89,17 @@ class StreamJob(ABC):
             log.info("%s %s", "resumed" if resumes else "started", query.name)
             yield query
 
+    def _has_output(self) -> bool:
+        """Tell whether a table below the target has a batch, or a file sink there a manifest."""
+        return FileSystem(self.spark, self.target).matches(f"{self.target}/*/{{{BATCH}=0,_spark_metadata/*}}")
+
+    def _keep_settings(self, files: FileSystem, path: str) -> None:
+        """Record the settings on the first start, and insist on the same ones on every later start."""
+        if not files.exists(path):
+            files.write_text(path, json.dumps(self.settings))
+        elif (recorded := json.loads(files.read_text(path))) != self.settings:
+            raise ValueError(f"cannot resume with {self.settings}: {path} records {recorded}")
+
 
 class TableJob(StreamJob):
     """A job of one query, which commits each micro-batch to tables under the batch's number."""
@@ -131,8 +147,8 @@ class RefreshJob(TableJob):
     schema: ClassVar[StructType]
     key: ClassVar[Sequence[str]]
 
-    def __init__(self, rows: DataFrame, target: str):
-        super().__init__(rows, target)
+    def __init__(self, rows: DataFrame, target: str, **settings: float | str):
+        super().__init__(rows, target, **settings)
         self.facts = HistoryTable(self.spark, f"{target}/facts", self.fact_schema)
         self.table = KeyedTable(self.spark, f"{target}/table", self.schema, self.key)
 
@@ -169,6 +185,17 @@ def commit_stateful(table: AppendTable, batch: DataFrame, batch_id: int) -> None
         table.commit(batch, batch_id)
 
 
+def start_all(launches: Iterable[StreamingQuery]) -> list[StreamingQuery]:
+    """Start every query of a launch. If one cannot be started, those before it are stopped again."""
+    started = []
+    with ExitStack() as on_failure:
+        for query in launches:
+            on_failure.callback(query.stop)
+            started.append(query)
+        on_failure.pop_all()
+    return started
+
+
 def drain_together(jobs: Mapping[str, StreamJob]) -> None:
     """Run jobs, given by their checkpoints, side by side to the end of their input. If one fails, all stop."""
     running = deque()
@@ -181,7 +208,7 @@ def drain_together(jobs: Mapping[str, StreamJob]) -> None:
 
         for checkpoint, job in jobs.items():
             # A file sink reads its settings from the session as it writes, not when it starts.
-            cleanup.enter_context(session_defaults(job.spark, WRITE_DEFAULTS))
+            cleanup.enter_context(session_defaults(job.spark, JOB_DEFAULTS))
             start_next(job.launch(checkpoint))
         while running:
             oldest, later = running.popleft()

@@ -89,7 +89,7 @@ class AlertBurstJob(RefreshJob):
 
     def __init__(self, records: DataFrame, target: str, gap: float = BURST_GAP):
         alerting = records.where(raises_alert(F.col("total_input")))
-        super().__init__(alerting.select("relayed_by", "event_time", "total_input"), target)
+        super().__init__(alerting.select("relayed_by", "event_time", "total_input"), target, gap=gap)
         self.gap = gap
 
     def reduce(self, batch: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from typing import Self
 
 from pyspark.sql.streaming import StreamingQuery
 
-from coinwake.streaming.job import EMIT_INTERVAL, drain_together
+from coinwake.streaming.job import EMIT_INTERVAL, drain_together, start_all
 
 log = logging.getLogger(__name__)
 
@@ -28,14 +28,9 @@ class Stages(ABC):
 
     def start(self, checkpoint: str, interval: float = EMIT_INTERVAL) -> list[StreamingQuery]:
         """Follow the inputs with all jobs at once. Returns the queries, upstream first."""
-        started = []
-        try:
-            for name in chain.from_iterable(self.tiers()):
-                started.extend(getattr(self, name).launch(f"{checkpoint}/{name}", interval))
-        except BaseException:
-            stop_in_order(started)
-            raise
-        return started
+        names = chain.from_iterable(self.tiers())
+        launches = (getattr(self, name).launch(f"{checkpoint}/{name}", interval) for name in names)
+        return start_all(chain.from_iterable(launches))
 
     def drain(self, checkpoint: str) -> Self:
         """Take the input that is there now through all jobs, tier by tier."""

@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinwake.dataframes import no_rows
-from coinwake.functions.amounts import SIZE_BOUNDS, size_category
+from coinwake.functions.amounts import SIZE_BOUNDS
 from coinwake.functions.times import MINUTE
-from coinwake.operators.bars import BAR, BAR_KEY, TICK, TREND_WINDOW, bars, to_ticks
+from coinwake.operators.bars import BAR, BAR_KEY, SERIES_KEY, TICK, TREND_WINDOW, bars, to_ticks
 from coinwake.operators.charts import CHART_POINT, TREND_FRAME, chart_points, encode_trends, latest_updates
 from coinwake.operators.indicators import PERIODS, TREND, indicators, trends, with_window_rsi
+from coinwake.operators.routing import categorize
 from coinwake.operators.signals import RSI_HIGH, RSI_LOW, ZONE_CHANGE, zone_changes
 from coinwake.schemas import DOUBLE, LONG, struct
 from coinwake.scratch import materialize, materialize_measured
@@ -75,7 +76,7 @@ class TrendStore:
 
 
 class TrendTableJob(TableJob):
-    """Keep the bars and indicators of one series, or of one per value of ``series``, up to date."""
+    """Keep the bars and indicators of one series, or of one per value of the column ``series``, up to date."""
 
     def __init__(
         self,
@@ -84,12 +85,12 @@ class TrendTableJob(TableJob):
         window: float = TREND_WINDOW,
         periods: int = PERIODS,
         lateness: float | None = None,
-        series: Column | str | None = None,
+        series: str | None = None,
     ):
         ticks = to_ticks(records, window, series)
         if lateness is not None:
             ticks = with_allowance(ticks, lateness).dropDuplicatesWithinWatermark(["rec_id"])
-        super().__init__(ticks, target)
+        super().__init__(ticks, target, window=window, periods=periods, series=series or SERIES_KEY)
         self.store = TrendStore(self.spark, target, window, periods)
         self.trends = self.store.trends
 
@@ -140,7 +141,7 @@ class CategoryTrendJob(TrendTableJob):
         periods: int = PERIODS,
         lateness: float | None = None,
     ):
-        super().__init__(records, target, window, periods, lateness, size_category(F.col("total_input"), bounds))
+        super().__init__(categorize(records, bounds), target, window, periods, lateness, series="category")
 
 
 class RsiSignalJob(TrendTableJob):
@@ -158,6 +159,7 @@ class RsiSignalJob(TrendTableJob):
     ):
         super().__init__(records, target, window, periods, lateness)
         self.low, self.high = low, high
+        self.settings |= {"low": low, "high": high}
         self.signals = KeyedTable(self.spark, f"{target}/signals", ZONE_CHANGE, BAR_KEY)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
@@ -174,7 +176,7 @@ class WindowFoldJob(RefreshJob):
     fact_schema = TICK
 
     def __init__(self, records: DataFrame, target: str, window: float = TREND_WINDOW):
-        super().__init__(to_ticks(records, window), target)
+        super().__init__(to_ticks(records, window), target, window=window)
 
     def summarise(self, facts: DataFrame) -> DataFrame:
         return with_window_rsi(bars(facts))

@@ -115,6 +115,6 @@ def crashes(monkeypatch) -> set[str]:
 
     monkeypatch.setattr(DataFolder, "stream", lambda data, table, spread=False: data.log(table).stream(False, 1))
     monkeypatch.setattr(FileSystem, "publish", publish_and_crash)
-    monkeypatch.setattr(HistoryTable, "fan_in", 2)
+    monkeypatch.setattr(HistoryTable, "spans", (2, 4))
     monkeypatch.setattr(StreamJob, "launch", launch_twice)
     return crashed

@@ -12,12 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from coinwake.batch.learning import save_size_rules, save_unusual_transactions
+from coinwake.models.anomalies import learn_shapes, shapes_of, unusual_transactions
 from coinwake.models.bands import learn_bands
 from coinwake.models.linear import score
 from coinwake.models.series import train_traffic_model
 from coinwake.models.transactions import train_confirmation_model, train_fee_model
 from coinwake.operators.routing import route_by_rules
 from coinwake.plans import estimates, trends
+from coinwake.sources.tables import DataFolder
 from tests.support import record, records, rows_of, values_of
 
 
@@ -126,6 +128,19 @@ def test_the_bands_are_as_good_as_the_best_of_all_splits(spark, spread):
     assert values_of(bands, "count(*)", "sum(records)") == [(6, len(amounts))]
 
 
+def test_the_bands_of_awkward_rows_describe_their_amounts_exactly(spark, awkward_dir):
+    stored = rows_of(DataFolder(spark, awkward_dir).read("tx_records"))
+    amounts = [row["total_input"] for row in stored if row["total_input"] and 0 < row["total_input"] < math.inf]
+    bands = rows_of(estimates.learned_size_bands(spark, awkward_dir).orderBy("band"))
+
+    assert len(bands) == 6 and sum(band["records"] for band in bands) == len(amounts)
+    assert all(lower["max_input"] < upper["min_input"] for lower, upper in pairwise(bands))
+    for band in bands:
+        inside = [amount for amount in amounts if band["min_input"] <= amount <= band["max_input"]]
+        assert (min(inside), max(inside), len(inside)) == (band["min_input"], band["max_input"], band["records"])
+        assert band["mean_log10"] == pytest.approx(np.log10(inside).mean())
+
+
 def test_few_values_get_a_band_each_and_the_saved_rules_have_no_gaps(spark, tmp_path):
     learned_from = records(spark, (record(n, amount=amount) for n, amount in enumerate([1e-300, 2.0, 2.0, 1e300])))
     bands = save_size_rules(learned_from, str(tmp_path))
@@ -149,3 +164,13 @@ def test_planted_oddities_are_found_and_explained(spark, sample, tmp_path):
     assert found[-2]["oddest_trait"] in ("amount", "fee_rate", "fee_share")
     assert -3 not in found, "a size alert already covers it"
     assert len(found) < 0.01 * history.count()
+
+
+def test_a_score_is_the_summed_surprise_of_the_traits_even_if_they_are_missing(spark):
+    model = learn_shapes(shapes_of(records(spark, map(record, range(16)))))
+    new = [record(1), record(2, tx_size=None), record(3, amount=math.nan, fees=-math.inf, vin_sz=-1, vout_sz=None)]
+
+    # Each of a trait's 84 bins counts once, and the usual one sixteen times more.
+    usual, unseen = math.log2(100 / 17), math.log2(100)
+    expected = [(2, pytest.approx(4 * usual + 2 * unseen)), (3, pytest.approx(6 * unseen))]
+    assert values_of(unusual_transactions(shapes_of(records(spark, new)), model), "rec_id", "score") == expected

@@ -25,8 +25,9 @@ NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 
 ODD_VALUES = r"""null true false 0 -0 1 -1 3 1.9 -1.9 1e2 1E-2 25e-1 1e-30 1e19 1e400
     9223372036854775807 9223372036854775808 -9223372036854775808 -9223372036854775809 9223372036854775807.9
-    "" "1" "-1.9" "1e2" "01" "+1" "1." ".5" "0x1" "1d" " 1" "1\n" "١" "TRUE" "False" "t" "yes"
+    "" "1" "-1.9" "1e2" "01" "+1" "1." ".5" "0x1" "1d" "1\n" "١" "TRUE" "False" "t" "yes"
     "NaN" "nan" "Infinity" "-Infinity" "inf" "null" "é\"" [] [1] {} {"a":1}""".split()
+ODD_VALUES += [json.dumps(text) for text in (" 1", "true ", "é\U0001f4b0")]
 
 
 def messages(spark, payloads):
@@ -117,7 +118,7 @@ def damaged_payloads():
         yield json.dumps(document)
 
 
-def test_every_damaged_field_is_judged_as_by_hand(spark):
+def test_every_damaged_field_is_read_as_by_hand(spark):
     payloads = list(damaged_payloads())
     expected = [
         row | {"rec_id": position, "event_time": at(0)}

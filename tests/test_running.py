@@ -17,6 +17,7 @@ from coinwake.streaming.flow import Flow
 from coinwake.streaming.ingest import LandingJob
 from coinwake.streaming.routing import CategoryVolumeJob
 from coinwake.streaming.stages import stop_in_order, supervise
+from coinwake.streaming.trends import TrendJob
 from tests.support import Folder, at, block, link, message, record, transaction_json, values_of
 
 
@@ -78,6 +79,21 @@ def test_a_clean_start_needs_a_new_target_and_rebuilds_the_same_rows(spark, tmp_
     assert values_of(job.landed.read(), "msg_id", "payload") == [(1, " a\r\n"), (2, "")]
 
 
+def test_a_job_refuses_to_resume_with_another_window(spark, tmp_path):
+    source = Folder(tmp_path / "records", TX_RECORD)
+    for window in (10, 10.0):
+        TrendJob(source.stream(spark), f"{tmp_path}/out", window).drain(f"{tmp_path}/checkpoint")
+    with pytest.raises(ValueError, match="cannot resume"):
+        TrendJob(source.stream(spark), f"{tmp_path}/out", window=60).drain(f"{tmp_path}/checkpoint")
+
+
+def test_a_flow_that_cannot_start_a_stage_leaves_nothing_running(spark, tmp_path):
+    messages = Folder(tmp_path / "messages", RAW_MESSAGE).stream(spark)
+    with pytest.raises(ValueError, match="rising bounds"):
+        Flow(messages, f"{tmp_path}/out", stages=["parsing", "routing"], bounds=[2, 1]).start(f"{tmp_path}/checkpoint")
+    assert not spark.streams.active
+
+
 def test_an_aggregate_with_an_allowance_keeps_closed_windows_as_they_were(spark, tmp_path):
     source = Folder(tmp_path / "records", TX_RECORD)
     for number in (0, 2):

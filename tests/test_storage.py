@@ -1,7 +1,10 @@
 """Tables, logs and the scratch folder."""
 
+import random
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +13,8 @@ from coinwake.batch.ledger import Ledger
 from coinwake.schemas import LONG, RAW_MESSAGE, STRING, struct
 from coinwake.scratch import materialize, materialize_measured, scratch_path, temporary_steps
 from coinwake.session import session_defaults
-from coinwake.sources.store import AppendTable, KeyedTable, as_changes
+from coinwake.sources.logs import Log
+from coinwake.sources.store import AppendTable, HistoryTable, KeyedTable, as_changes
 from coinwake.streaming.ingest import ParsingJob
 from tests.support import Folder, frame, message, record, records, transaction_json, values_of
 
@@ -39,7 +43,7 @@ def test_a_batch_is_committed_once_and_without_gaps(spark, tmp_path):
 
 def test_a_keyed_table_reads_the_same_through_every_level_of_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ENTRY, ["name"])
-    table.fan_in = 2
+    table.spans = (2, 4)
     expected = {}
     for batch_id, name in enumerate(["a", None, "b", "a", "c", None, "b", "d", "a", "e"]):
         deletes = batch_id in (3, 6)
@@ -56,6 +60,17 @@ def test_a_keyed_table_reads_the_same_through_every_level_of_compaction(spark, t
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
 
 
+def test_large_batches_are_not_written_again(spark, tmp_path):
+    table = HistoryTable(spark, str(tmp_path), ENTRY)
+    table.spans, table.max_compacted_bytes = (2, 4), 20_000
+    for batch_id, size in enumerate([1, 2000, 1, 1]):
+        table.commit(spark.range(size).selectExpr("sha2(string(id), 256) AS name", "id AS value"), batch_id)
+
+    folders = {str(Path(file).parent).removeprefix(f"file:{tmp_path}/") for file in table.read().inputFiles()}
+    assert folders == {"batch=0", "batch=1", "_compacted/2/batch=3"}
+    assert table.read().count() == 2003
+
+
 def test_replacing_groups_writes_only_the_differences(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ENTRY, ["name"])
     table.upsert(entries(spark, ("same", 1), ("changed", 1), ("gone", 1), ("other", 1)), 0)
@@ -76,6 +91,17 @@ def test_a_log_hides_the_files_that_its_sink_did_not_commit(spark, tmp_path):
     assert values_of(job.quarantined.read(), "msg_id", "payload") == [(2, "junk")]
 
 
+def test_a_log_is_spread_only_if_it_cannot_occupy_the_cores(spark, tmp_path, capsys):
+    rows = pa.table({"name": [random.Random(n).randbytes(100).hex() for n in range(3000)], "value": range(3000)})
+    pq.write_table(rows, tmp_path / "single.parquet")
+    pq.write_to_dataset(rows, tmp_path / "many", max_rows_per_file=300, row_group_size=300)
+
+    for name, shuffles in (("single.parquet", spark.sparkContext.defaultParallelism > 1), ("many", False)):
+        spread = Log(spark, str(tmp_path / name), ENTRY).read(spread=True)
+        spread.explain()
+        assert ("Exchange" in capsys.readouterr().out, spread.count()) == (shuffles, 3000)
+
+
 def test_an_interrupted_merge_leaves_the_ledger_readable_and_can_be_repeated(spark, tmp_path, crash_before):
     ledger = Ledger(spark, str(tmp_path))
     ledger.merge_records(records(spark, [record(1, tx_hash="hash", relayed_by="first")]))

@@ -135,11 +135,11 @@ def test_ticks_beyond_the_allowance_are_dropped(spark, tmp_path):
     assert values_of(job.trends.read(), "window_start", "position") == [(at(2 * DAY - 60), 1), (at(2 * DAY), 2)]
 
 
-def test_the_published_record_has_24_fields_that_agree_with_the_trend_table(spark, sample_dir):
-    published = wire.trend_full_state_record(spark, sample_dir)
+def test_the_published_record_has_24_fields_that_agree_with_the_trend_table(spark, awkward_dir):
+    published = wire.trend_full_state_record(spark, awkward_dir)
     assert [kind for _, kind in published.dtypes[2:]] == ["double"] * 23 + ["bigint"]
     warmed = "SELECT * REPLACE (ad_line::DOUBLE AS ad_line, coalesce(rsi, 0) AS rsi, coalesce(adx, 0) AS adx)"
-    expected = run_sql(f"{warmed} FROM ({trends_sql.TREND_TABLE})", sample_dir)
+    expected = run_sql(f"{warmed} FROM ({trends_sql.TREND_TABLE})", awkward_dir)
     assert_same_rows(rows_of(published.select(*expected.column_names)), expected.to_pylist())
 
 

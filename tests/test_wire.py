@@ -96,6 +96,18 @@ def test_export_and_import_give_back_every_record_without_a_null(spark, request,
     assert unreadable.isEmpty()
 
 
+def test_the_exported_hex_of_awkward_rows_is_what_the_java_library_writes(spark, awkward_dir):
+    stored = {row["rec_id"]: row for row in rows_of(DataFolder(spark, awkward_dir).read("tx_records"))}
+    exported = values_of(wire.encode_tx_frames(spark, awkward_dir), "rec_id", "key_hex", "value_hex")
+
+    assert [rec_id for rec_id, *_ in exported] == sorted(rec_id for rec_id in stored if not holds_null(stored[rec_id]))
+    for rec_id, key_hex, value_hex in exported:
+        read, written = through_java(spark, frames.TX_CODEC.schema(), bytes.fromhex(value_hex).removeprefix(HEADER))
+        assert value_hex == (HEADER + written).hex().upper()
+        assert key_hex == stored[rec_id]["tx_hash"].encode().hex().upper()
+        assert (read["key"], read["x"]["tx_index"]) == (stored[rec_id]["tx_hash"], stored[rec_id]["tx_index"])
+
+
 def test_broken_frames_are_set_aside_with_their_bytes(spark, tmp_path):
     # These values are corrupted on purpose: cut off at every length, mistagged, or with impossible lengths.
     value = encoded(spark, record(0, inputs=[spend(), spend()]))
