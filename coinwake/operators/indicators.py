@@ -67,6 +67,7 @@ def indicators(
     """
     if periods < 2:
         raise ValueError(f"smoothing needs at least 2 periods, got {periods}")
+    # ``step`` and ``net`` add up to the position and the line. A row to resume from brings its series' totals.
     rows = series.selectExpr(
         *BAR.names, "1L AS step", "advances - declines AS net", f"{_AT_REST} AS levels", "true AS wanted"
     )
@@ -80,6 +81,7 @@ def indicators(
         f"first(net_before) {so_far} + sum(net) {so_far} AS ad_line",
         f"lag(struct(high, low, close)) {so_far} AS prior",
     )
+    # Rows to resume from and rows of a run-up only prime the averages, and are not wanted in the result.
     moves = placed.sortWithinPartitions("series_key", "stretch", "window_start").selectExpr(
         *_PLACED_BAR.names,
         "wanted AND stretch = own_stretch AS wanted",

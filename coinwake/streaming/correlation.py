@@ -27,7 +27,7 @@ class LinkJoinJob(TableJob):
 
     With a ``lateness`` allowance this is Spark's stream-stream join, whose state the watermark bounds. It
     suits small, frequent batches. Without one every row counts, however late, and waits in a table, which
-    suits replays and large batches. A checkpoint is tied to one of the two ways.
+    suits replays and large batches. A checkpoint is tied to one of the two ways, and to its salts.
     """
 
     def __init__(
@@ -40,10 +40,12 @@ class LinkJoinJob(TableJob):
         link_salts: int = LINK_SALTS,
     ):
         live = link_records(with_allowance(records, lateness), with_allowance(links, lateness), window, link_salts)
-        self._waiting = None
         if lateness is None:
             self._waiting = WaitingRoom(f"{target}/waiting", window, records=records, links=links)
-        super().__init__(self._waiting.rows if self._waiting else live, target, window=window, live=not self._waiting)
+            super().__init__(self._waiting.rows, target, window=window)
+        else:
+            self._waiting = None
+            super().__init__(live, target, window=window, link_salts=link_salts)
         self.joined = AppendTable(self.spark, f"{target}/joined", live.schema)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
@@ -72,10 +74,12 @@ class CorrelationJob(TableJob):
     ):
         pairs = link_records(with_allowance(records, lateness), with_allowance(links, lateness), window, link_salts)
         live = attach_blocks(pairs, with_allowance(blocks, lateness), window, block_salts)
-        self._waiting = None
         if lateness is None:
             self._waiting = WaitingRoom(f"{target}/waiting", window, records=records, links=links, blocks=blocks)
-        super().__init__(self._waiting.rows if self._waiting else live, target, window=window, live=not self._waiting)
+            super().__init__(self._waiting.rows, target, window=window)
+        else:
+            self._waiting = None
+            super().__init__(live, target, window=window, link_salts=link_salts, block_salts=block_salts)
         self.joined = AppendTable(self.spark, f"{target}/joined", live.schema)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:

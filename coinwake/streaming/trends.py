@@ -89,6 +89,7 @@ class TrendTableJob(TableJob):
     ):
         ticks = to_ticks(records, window, series)
         if lateness is not None:
+            # A watermark drops late rows only in a stateful operator. Positions are unique, so this one drops no more.
             ticks = with_allowance(ticks, lateness).dropDuplicatesWithinWatermark(["rec_id"])
         super().__init__(ticks, target, window=window, periods=periods, series=series or SERIES_KEY)
         self.store = TrendStore(self.spark, target, window, periods)

@@ -1,5 +1,6 @@
 """The windowed joins, at their edges and on streams with and without a lateness allowance."""
 
+import random
 from itertools import permutations
 
 import pytest
@@ -65,6 +66,32 @@ def test_the_watermarked_join_equals_the_batch_join_across_a_crash(spark, awkwar
     assert_same_rows(rows_of(job.joined.read().select(*columns)), expected)
 
 
+def test_a_tight_allowance_frees_state_but_loses_no_match_of_punctual_rows(spark, tmp_path):
+    chance = random.Random(1)
+    times = [(HOUR + 10 * n, chance.randrange(-330, 331, 30), chance.randrange(-330, 631, 30)) for n in range(150)]
+    tables = (
+        [record(n, linked + seen) for n, (linked, seen, _) in enumerate(times)],
+        [link(f"b{n}", n, linked) for n, (linked, _, _) in enumerate(times)],
+        [block(n, f"b{n}", linked + announced) for n, (linked, _, announced) in enumerate(times)],
+    )
+    folders = [Folder(tmp_path / table, schema) for table, schema in SCHEMAS.items()]
+    streams = [folder.stream(spark) for folder in folders]
+    job = CorrelationJob(*streams, f"{tmp_path}/out", lateness=1)
+    freed = []
+    for start in range(HOUR - 500, HOUR + 2500, 500):
+        for folder, rows in zip(folders, tables, strict=True):
+            folder.add(row for row in rows if at(start) <= row["event_time"] < at(start + 500))
+        (query,) = job.launch(f"{tmp_path}/checkpoint")
+        query.awaitTermination()
+        freed += [[join.numRowsRemoved for join in progress.stateOperators] for progress in query.recentProgress]
+
+    expected = values_of(correlate(*map(frame, [spark] * 3, tables, SCHEMAS.values())), "tx.rec_id")
+    assert len(expected) > 50 and values_of(job.joined.read(), "tx.rec_id") == expected
+    assert any(all(removed) for removed in freed), "both joins forget old rows"
+    with pytest.raises(ValueError, match="cannot resume"):
+        CorrelationJob(*streams, f"{tmp_path}/out", lateness=1, link_salts=3).drain(f"{tmp_path}/checkpoint")
+
+
 def test_an_allowance_drops_only_the_rows_beyond_it(spark, tmp_path):
     seen, links = Folder(tmp_path / "records", TX_RECORD), Folder(tmp_path / "links", BLOCK_LINK)
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coinwake.batch.learning import save_size_rules, save_unusual_transactions
+from coinwake.commands import score_records
 from coinwake.models.anomalies import learn_shapes, shapes_of, unusual_transactions
 from coinwake.models.bands import learn_bands
 from coinwake.models.linear import score
@@ -67,6 +68,10 @@ def test_the_confirmation_model_ranks_like_the_fee_rate_and_is_calibrated(sample
     assert saved_report(tmp_path)["roc_area"] == pytest.approx(area, abs=1e-3)
     assert saved_report(tmp_path)["brier_score"] <= 1.02 * ((share - held_out.confirmed_fast) ** 2).mean()
 
+    new = records(sample.spark, [record(1, fees=1e-6), record(2, fees=1e-2), record(3, fees=None, tx_size=None)])
+    chances = dict(values_of(score_records(new, str(tmp_path), f"{tmp_path}/scored"), "rec_id", "prediction"))
+    assert 0 <= chances[3] <= chances[1] < chances[2] <= 1
+
 
 def test_the_forecast_is_about_as_good_as_repeating_the_last_minute(sample, tmp_path):
     trained = train_traffic_model(sample.read("tx_records"), str(tmp_path))
