@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable
 from functools import partial, reduce
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +18,6 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def value_range(rows: DataFrame, column: str) -> tuple[Any, Any]:
-    """Return the least and greatest value of a column. Arrow keeps a timestamp's zone, which rows do not."""
-    low, high = rows.agg(F.min(column), F.max(column)).toArrow().to_pylist()[0].values()
-    return low, high
-
-
 def join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Semi- or anti-join on all columns of ``keys``, with null equal to null."""
     names = keys.columns

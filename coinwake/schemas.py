@@ -1,7 +1,7 @@
 """Layouts of the logs and tables that the jobs read.
 
 Amounts are in coins. ``event_time`` is a row's time on its log and is never null. All logs but that of the
-links begin with the row's position, which rises in order of arrival. Nearly any other value may be null.
+plain links begin with the row's position, which rises in order of arrival. Nearly any other value may be null.
 """
 
 from pyspark.sql.types import (
@@ -34,10 +34,21 @@ def struct(base: StructType | None = None, /, **fields: DataType) -> StructType:
     return StructType([*(base or []), *(StructField(name, kind) for name, kind in fields.items())])
 
 
+def without_fields[Kind: DataType](kind: Kind, *names: str) -> Kind:
+    """Copy a layout without its metadata, and without the fields of the given names, at any depth."""
+    if isinstance(kind, StructType):
+        kept = (field for field in kind if field.name not in names)
+        return struct(**{field.name: without_fields(field.dataType, *names) for field in kept})
+    return ArrayType(without_fields(kind.elementType, *names)) if isinstance(kind, ArrayType) else kind
+
+
 RAW_MESSAGE = struct(msg_id=LONG, event_time=TIMESTAMP, payload=STRING)
 
 QUARANTINED_MESSAGE = struct(RAW_MESSAGE, reason=STRING)
 
+# A new text that is handed in for the rejected message ``msg_id``.
+MESSAGE_REPAIR = struct(repair_id=LONG, event_time=TIMESTAMP, msg_id=LONG, payload=STRING)
+
 TX_OUTPUT = struct(spent=BOOLEAN, tx_index=LONG, type=LONG, addr=STRING, value=DOUBLE, n=LONG, script=STRING)
 
 # ``prev_out`` repeats the output that the input spends, which its ``tx_index`` and ``n`` name.
@@ -76,6 +87,7 @@ BLOCK_RECORD = struct(
 
 # A link says that a block holds a transaction.
 BLOCK_LINK = struct(block_hash=STRING, tx_index=LONG, event_time=TIMESTAMP)
+LOGGED_LINK = struct(link_id=LONG, event_time=TIMESTAMP, block_hash=STRING, tx_index=LONG)
 
 # A frame is a record of a topic, as bytes.
 WIRE_FRAME = struct(frame_id=LONG, event_time=TIMESTAMP, topic=STRING, key_bytes=BINARY, value_bytes=BINARY)

@@ -62,12 +62,12 @@ def materialize_measured(rows: DataFrame, measure: str) -> tuple[DataFrame, Any]
 
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, the folders that ``materialize`` has made inside it."""
+    """Remove, when the block ends or fails, the folders that ``materialize`` has made inside it."""
     made: list[str] = []
     token = _temporary_steps.set(made)
     try:
         yield
     finally:
         _temporary_steps.reset(token)
-    for path in made:
-        FileSystem(spark, path).remove(path)
+        for path in made:
+            FileSystem(spark, path).remove(path)

@@ -5,9 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-JOB_DEFAULTS = {
-    # A crowded join key is worth splitting even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# A crowded join key is worth splitting even where that costs the next step a shuffle.
+JOIN_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+JOB_DEFAULTS = JOIN_DEFAULTS | {
     # Spark's default form of timestamps carries no statistics, so time ranges could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Hashes, addresses and amounts seldom repeat. Light compression makes them smaller and faster than dictionaries.
@@ -24,12 +25,18 @@ def build_session(name: str = "coinwake") -> SparkSession:
     return SparkSession.builder.appName(name).getOrCreate()
 
 
-@contextmanager
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session does not make itself."""
+def lasting_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session does not make itself, for DataFrames that run later. Returns their keys."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those settings that the session does not make itself."""
+    unset = lasting_defaults(spark, settings)
     try:
         yield
     finally:

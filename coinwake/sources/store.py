@@ -6,6 +6,7 @@ nothing. That is what makes a replayed micro-batch or a rerun batch job harmless
 never changed or deleted. A table has one writer, and its file system must rename folders atomically.
 """
 
+import math
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Sequence
@@ -15,24 +16,39 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coinwake.dataframes import join_on_keys, no_rows, union_all, value_range
-from coinwake.schemas import BOOLEAN, LONG, STRING, struct
+from coinwake.dataframes import join_on_keys, no_rows, union_all
+from coinwake.functions.times import utc_day
+from coinwake.schemas import BOOLEAN, DATE, LONG, TIMESTAMP, struct
+from coinwake.scratch import materialize
 from coinwake.session import JOB_DEFAULTS, session_defaults
 from coinwake.sources.files import FileSystem
+from coinwake.sources.ranges import Ranges
 
 BATCH = "batch"
 DELETED = "deleted"
+DAY = "day"
 
 
 class AppendTable:
-    """A table whose content is the rows of all its batches. Any Parquet reader can read its folder."""
+    """A table whose content is the rows of all its batches. Any Parquet reader can read its folder.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
+    One that is ``dated_by`` a time column has a folder per UTC day, so a read ``during`` some times skips the rest.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        dated_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.partition_by = partition_by
-        self._stored_schema = schema
+        self.partition_by = [*partition_by, DAY] if dated_by else partition_by
+        self.dated_by = dated_by
+        self._stored_schema = struct(schema, **{DAY: DATE}) if dated_by else schema
         self._files = FileSystem(spark, path)
 
     def folder(self, batch_id: int) -> str:
@@ -57,11 +73,13 @@ class AppendTable:
         self._write_once(rows, self.folder(batch_id))
 
     def add_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add, as the next batch, the rows whose key the table does not hold yet."""
+        """Add, as the next batch, the rows whose key the table does not hold yet. A rerun adds no batch."""
         batch_id = self.next_batch()
         if batch_id:
-            rows = join_on_keys(rows, self.read(batch_id).select(*key), "left_anti")
-        self.commit(rows, batch_id)
+            rows = materialize(rows)
+            rows = join_on_keys(rows, self._near(rows.select(*key), batch_id).select(*key), "left_anti")
+        if not (batch_id and rows.isEmpty()):
+            self.commit(rows, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the content as it was before the given batch, by default as it is now."""
@@ -72,16 +90,45 @@ class AppendTable:
         """Return the rows that one batch added."""
         return self._content(self._load(self.path, [batch_id]), batches=1)
 
+    def stream(self) -> DataFrame:
+        """Follow the batches of a table without partitions as they are committed."""
+        return self.spark.readStream.load(f"{self.path}/{BATCH}=*", "parquet", self.schema)
+
+    def during(self, times: Ranges, before: int) -> DataFrame:
+        """Return the rows of a dated table, as of before the given batch, that lie in some ranges of time."""
+        return self._content(self._within(self.dated_by, times, before), before)
+
+    def lookup(self, keys: DataFrame, before: int) -> DataFrame:
+        """Return the rows, as of before the given batch, that agree with some row of ``keys``.
+
+        If the first key column holds times or numbers, it must not be null, and the ranges that it touches are pushed
+        into the scan. Where it rises with time, as windows and transaction indexes do, most of the history is skipped.
+        """
+        if not before:
+            return no_rows(self.spark, self.schema)
+        return self._content(join_on_keys(self._near(keys, before), keys.distinct(), "left_semi"), before)
+
     def written(self, before: int) -> DataFrame:
         """Return the rows as they are stored before the given batch, each with the number of its ``batch``."""
         return self._load(self.path, range(before))
 
+    def _near(self, keys: DataFrame, before: int) -> DataFrame:
+        leading = keys.schema[0]
+        if leading.dataType not in (LONG, TIMESTAMP):
+            return self.written(before)
+        return self._within(leading.name, Ranges.covering(keys, leading.name), before)
+
+    def _within(self, column: str, ranges: Ranges, before: int) -> DataFrame:
+        stored = self.written(before).where(ranges.holds(column))
+        return stored.where(ranges.touches_day(DAY)) if column == self.dated_by else stored
+
     def _content(self, stored: DataFrame, batches: int) -> DataFrame:
         """Return what readers see of the rows stored by so many batches."""
         return stored.select(*self.schema.names)
 
     def _write_once(self, rows: DataFrame, folder: str) -> None:
         if not self._files.exists(folder):
+            rows = rows.withColumn(DAY, utc_day(self.dated_by)) if self.dated_by else rows
             staged = _stage(rows.select(*self._stored_schema.names), self.path, self.partition_by)
             self._files.publish(staged, folder)
 
@@ -112,19 +159,6 @@ class HistoryTable(AppendTable):
     def written(self, before: int) -> DataFrame:
         return self._load_cover(self._cover(0, before))
 
-    def lookup(self, keys: DataFrame, before: int) -> DataFrame:
-        """Return the rows, as of before the given batch, that agree with some row of ``keys``.
-
-        Unless it is text, the range of the first key column is pushed into the scan. Where that column rises
-        with time, as windows and transaction indexes do, Parquet's statistics skip most of the history.
-        """
-        if not before:
-            return no_rows(self.spark, self.schema)
-        stored, leading = self.written(before), keys.columns[0]
-        if keys.schema[leading].dataType != STRING:
-            stored = stored.where(F.col(leading).between(*value_range(keys, leading)) | F.col(leading).isNull())
-        return self._content(join_on_keys(stored, keys.distinct(), "left_semi"), before)
-
     def _condense(self, stored: DataFrame) -> DataFrame:
         """Return what has to be kept of the stored rows of consecutive batches."""
         return stored
@@ -154,14 +188,27 @@ class HistoryTable(AppendTable):
 
 
 class KeyedTable(HistoryTable):
-    """A table of one current row per key, stored as a change log in which the latest batch wins."""
+    """A table of one current row per key, stored as a change log in which the latest batch wins.
+
+    If it is dated, a key's time must not fall from version to version, and unless it stays, only ranges
+    without an end may be read.
+    """
+
+    # Compaction drops superseded versions, which pays at any size.
+    max_compacted_bytes = math.inf
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+        dated_by: str | None = None,
     ):
-        super().__init__(spark, path, schema, partition_by)
+        super().__init__(spark, path, schema, partition_by, dated_by)
         self.key = key
-        self._stored_schema = struct(schema, **{DELETED: BOOLEAN})
+        self._stored_schema = struct(self._stored_schema, **{DELETED: BOOLEAN})
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, key: Sequence[str]) -> Self:
@@ -172,14 +219,13 @@ class KeyedTable(HistoryTable):
         """Insert or replace rows, at most one per key, as the given batch."""
         self.commit(as_changes(rows), batch_id)
 
-    def replace(self, groups: DataFrame, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the whole content of the given groups, writing only what differs."""
+    def replace(self, stored: DataFrame, rows: DataFrame, batch_id: int) -> None:
+        """Put ``rows`` in the place of some ``stored`` ones, writing only what differs."""
         if not batch_id:
             self.upsert(rows, batch_id)
             return
         row = f"struct({', '.join(self.schema.names)})"
-        new = rows.selectExpr(f"{row} AS new")
-        old = self.lookup(groups, batch_id).selectExpr(f"{row} AS old")
+        new, old = rows.selectExpr(f"{row} AS new"), stored.selectExpr(f"{row} AS old")
         same_key = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in self.key))
         changed = new.join(old, same_key, "full").where("NOT new <=> old")
         changes = changed.selectExpr("coalesce(new, old) AS change", f"new IS NULL AS {DELETED}")

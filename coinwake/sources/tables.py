@@ -3,8 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from coinwake import schemas
+from coinwake.session import JOIN_DEFAULTS, lasting_defaults
 from coinwake.sources.logs import Log
 
 TABLE_SCHEMAS = {
@@ -15,6 +17,8 @@ TABLE_SCHEMAS = {
     "wire_frames": schemas.WIRE_FRAME,
     "chart_updates": schemas.CHART_UPDATE,
     "route_rules": schemas.ROUTE_RULE,
+    "link_log": schemas.LOGGED_LINK,
+    "message_repairs": schemas.MESSAGE_REPAIR,
 }
 
 
@@ -25,9 +29,12 @@ class DataFolder:
     spark: SparkSession
     path: str
 
-    def log(self, table: str) -> Log:
-        """Open a table with its declared schema."""
-        return Log(self.spark, f"{self.path}/{table}.parquet", TABLE_SCHEMAS[table])
+    def __post_init__(self) -> None:
+        lasting_defaults(self.spark, JOIN_DEFAULTS)
+
+    def log(self, table: str, schema: StructType | None = None) -> Log:
+        """Open a table with its declared schema, or with a part of that."""
+        return Log(self.spark, f"{self.path}/{table}.parquet", schema or TABLE_SCHEMAS[table])
 
     def read(self, table: str, spread: bool = False) -> DataFrame:
         """Read a table as it is now."""

@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 # Seconds between micro-batches.
 EMIT_INTERVAL = 1.0
 
+type Setting = float | str | list[float]
 type Steps = Iterator[tuple[str, DataStreamWriter]]
 
 # State lives on disk, not on the heap, and a commit uploads only what changed.
@@ -50,7 +51,7 @@ class StreamJob(ABC):
     that the stored rows depend on, which a job may therefore not change when it resumes.
     """
 
-    def __init__(self, rows: DataFrame, target: str, **settings: float | str):
+    def __init__(self, rows: DataFrame, target: str, **settings: Setting):
         self.rows = rows
         self.spark = rows.sparkSession
         self.target = target
@@ -125,8 +126,10 @@ class AggregateJob(TableJob):
 
     output_mode = "update"
 
-    def __init__(self, aggregated: DataFrame, target: str, key: Sequence[str], delete_where: str = "false"):
-        super().__init__(as_changes(aggregated, delete_where), target)
+    def __init__(
+        self, aggregated: DataFrame, target: str, key: Sequence[str], delete_where: str = "false", **settings: Setting
+    ):
+        super().__init__(as_changes(aggregated, delete_where), target, **settings)
         self.table = KeyedTable(self.spark, f"{target}/table", aggregated.schema, key)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
@@ -139,18 +142,19 @@ class RefreshJob(TableJob):
     Each micro-batch is reduced to narrow facts, which are stored. The groups it touches are then worked
     out again from all their facts by ordinary batch operators, which is exact however late a row comes.
     A subclass states the layout of the facts, the columns that form a ``group``, and the table's layout
-    and ``key``.
+    and ``key``. If a group begins with a time, it names that column as ``dated_by``.
     """
 
     fact_schema: ClassVar[StructType]
     group: ClassVar[Sequence[str]]
     schema: ClassVar[StructType]
     key: ClassVar[Sequence[str]]
+    dated_by: ClassVar[str | None] = None
 
-    def __init__(self, rows: DataFrame, target: str, **settings: float | str):
+    def __init__(self, rows: DataFrame, target: str, **settings: Setting):
         super().__init__(rows, target, **settings)
-        self.facts = HistoryTable(self.spark, f"{target}/facts", self.fact_schema)
-        self.table = KeyedTable(self.spark, f"{target}/table", self.schema, self.key)
+        self.facts = HistoryTable(self.spark, f"{target}/facts", self.fact_schema, dated_by=self.dated_by)
+        self.table = KeyedTable(self.spark, f"{target}/table", self.schema, self.key, dated_by=self.dated_by)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         """Return the facts of a micro-batch."""
@@ -166,7 +170,12 @@ class RefreshJob(TableJob):
         groups = facts.select(*self.group)
         if batch_id:
             facts = facts.unionByName(self.facts.lookup(groups, batch_id))
-        self.table.replace(groups, self.summarise(facts), batch_id)
+        self.table.replace(self.table.lookup(groups, batch_id), self.summarise(facts), batch_id)
+
+
+def steps_named(name: str, job: StreamJob) -> Steps:
+    """Yield the queries of a job that runs as part of another, under names of their own."""
+    return ((f"{name}-{step}", writer) for step, writer in job.steps())
 
 
 def with_allowance(rows: DataFrame, lateness: float | None) -> DataFrame:

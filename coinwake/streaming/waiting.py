@@ -1,18 +1,28 @@
 """Windowed joins of streams in which no row is ever too late."""
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinwake.dataframes import union_all, value_range
-from coinwake.functions.times import utc_day
+from coinwake.dataframes import union_all
 from coinwake.operators.correlation import attach_blocks, correlate, link_records
-from coinwake.schemas import DATE, struct
+from coinwake.sources.ranges import Ranges
 from coinwake.sources.store import HistoryTable
 
 
+class MergedStreams:
+    """Several streams as the one stream ``rows``, in which ``side`` names the origin of a row."""
+
+    def __init__(self, **streams: DataFrame):
+        self.rows = union_all(stream.withColumn("side", F.lit(side)) for side, stream in streams.items())
+        self.columns = {side: stream.columns for side, stream in streams.items()}
+
+    def split(self, rows: DataFrame) -> list[DataFrame]:
+        """Take merged rows apart again."""
+        return [rows.where(F.col("side") == side).select(*columns) for side, columns in self.columns.items()]
+
+
 @dataclass(frozen=True)
 class _Side:
     """The rows of one stream in a micro-batch, and the earlier ones that lie near enough to matter."""
@@ -25,32 +35,31 @@ class _Side:
         return self.new.unionByName(self.old)
 
 
-class WaitingRoom:
+class WaitingRoom(MergedStreams):
     """Keeps the rows of the ``records``, ``links`` and ``blocks`` streams for partners that may still come.
 
     A state store cannot afford never to forget, so the rows wait in a Parquet table, of which a micro-batch
-    reads only the stretch of time that it can reach. ``rows`` is the one stream whose batches are to be
+    reads only the minutes around its own rows. ``rows`` is the one stream whose batches are to be
     passed in. Every match is returned once, with the batch that brings the last of its rows.
     """
 
     def __init__(self, path: str, window: float, **streams: DataFrame):
-        self.rows = union_all(stream.withColumn("side", F.lit(side)) for side, stream in streams.items())
+        super().__init__(**streams)
         self._window = window
-        self._columns = {side: stream.columns for side, stream in streams.items()}
-        self._table = HistoryTable(self.rows.sparkSession, path, struct(self.rows.schema, day=DATE), ["side", "day"])
+        self._table = HistoryTable(self.rows.sparkSession, path, self.rows.schema, ["side"], dated_by="event_time")
 
     def new_pairs(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch of records and links, and return what it adds to ``link_records``."""
         arrived = self._admit(batch, batch_id)
         if not batch_id:
-            return link_records(*self._split(arrived), self._window)
+            return link_records(*self.split(arrived), self._window)
         return self._pairs_with_a_new_row(*self._sides(arrived, batch_id))
 
     def new_correlations(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch of records, links and blocks, and return what it adds to ``correlate``."""
         arrived = self._admit(batch, batch_id)
         if not batch_id:
-            return correlate(*self._split(arrived), self._window)
+            return correlate(*self.split(arrived), self._window)
         records, links, blocks = self._sides(arrived, batch_id)
         new_pairs = self._pairs_with_a_new_row(records, links)
         old_pairs = link_records(records.old, links.old.join(blocks.new, "block_hash", "left_semi"), self._window)
@@ -64,20 +73,10 @@ class WaitingRoom:
         )
 
     def _admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        self._table.commit(batch.withColumn("day", utc_day("event_time")), batch_id)
+        self._table.commit(batch, batch_id)
         return self._table.batch(batch_id)
 
     def _sides(self, arrived: DataFrame, batch_id: int) -> list[_Side]:
-        earlier = self._table.read(batch_id)
-        first, last = value_range(arrived, "event_time")
-        if first is None:
-            earlier = earlier.limit(0)
-        else:
-            # A record and a block that match lie at most two windows apart.
-            reach = timedelta(seconds=2 * self._window)
-            ends = F.lit(first - reach), F.lit(last + reach)
-            earlier = earlier.where(F.col("event_time").between(*ends) & F.col("day").between(*map(utc_day, ends)))
-        return list(map(_Side, self._split(arrived), self._split(earlier)))
-
-    def _split(self, rows: DataFrame) -> list[DataFrame]:
-        return [rows.where(F.col("side") == side).select(*columns) for side, columns in self._columns.items()]
+        # Each join puts at most one window between the rows of a match.
+        touched = Ranges.covering(arrived, "event_time", reach=(len(self.columns) - 1) * self._window)
+        return list(map(_Side, self.split(arrived), self.split(self._table.during(touched, batch_id))))

@@ -80,6 +80,13 @@ class _Maker:
         rows = [link(self.block_hash(), self.index(), self.seconds()) for _ in range(500)]
         return rows + rows[:20] + [link("unannounced", index, self.seconds()) for index in range(20)]
 
+    def link_log(self) -> list[dict]:
+        return [row | {"link_id": 7 * number - 30} for number, row in enumerate(self.block_links())]
+
+    def message_repairs(self) -> list[dict]:
+        targets = (self.mostly(self.mostly(2 * self.random.randrange(260), 4, chance=0.3)) for _ in range(900))
+        return [message(target, self.payload()) | {"repair_id": number} for number, target in enumerate(targets)]
+
     def block_records(self) -> list[dict]:
         rows = []
         for number in range(120):

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from coinwake import scratch
@@ -14,6 +15,7 @@ from coinwake.schemas import LONG, RAW_MESSAGE, STRING, struct
 from coinwake.scratch import materialize, materialize_measured, scratch_path, temporary_steps
 from coinwake.session import session_defaults
 from coinwake.sources.logs import Log
+from coinwake.sources.ranges import Ranges
 from coinwake.sources.store import AppendTable, HistoryTable, KeyedTable, as_changes
 from coinwake.streaming.ingest import ParsingJob
 from tests.support import Folder, frame, message, record, records, transaction_json, values_of
@@ -75,13 +77,21 @@ def test_replacing_groups_writes_only_the_differences(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ENTRY, ["name"])
     table.upsert(entries(spark, ("same", 1), ("changed", 1), ("gone", 1), ("other", 1)), 0)
     groups = entries(spark, *((name, 0) for name in ("same", "changed", "gone", "new"))).select("name")
-    table.replace(groups, entries(spark, ("same", 1), ("changed", 2), ("new", 2)), 1)
+    table.replace(table.lookup(groups, 1), entries(spark, ("same", 1), ("changed", 2), ("new", 2)), 1)
 
     assert content(table.batch(1)) == {"changed": 2, "new": 2}
     reopened = KeyedTable.open(spark, str(tmp_path), ["name"])
     assert content(reopened.read()) == {"same": 1, "changed": 2, "new": 2, "other": 1}
 
 
+@pytest.mark.parametrize("count", [0, 3, 500, 70_000])
+def test_ranges_cover_all_values_and_leave_out_the_widest_gap(spark, count):
+    values = spark.range(count).selectExpr("if(id = 0, -9223372036854775808, id * 1000) AS value")
+    covering = Ranges.covering(values, "value")
+    assert len(covering.bounds) <= 64 and values.where(covering.holds("value")).count() == count
+    assert count > 1 << 16 or spark.range(1).where(covering.holds("id")).isEmpty()
+
+
 def test_a_log_hides_the_files_that_its_sink_did_not_commit(spark, tmp_path):
     source = Folder(tmp_path / "messages", RAW_MESSAGE).add([message(1, transaction_json()), message(2, "junk")])
     job = ParsingJob(source.stream(spark), f"{tmp_path}/out").drain(f"{tmp_path}/checkpoint")
@@ -107,8 +117,8 @@ def test_an_interrupted_merge_leaves_the_ledger_readable_and_can_be_repeated(spa
     ledger.merge_records(records(spark, [record(1, tx_hash="hash", relayed_by="first")]))
     feed = frame(spark, [message(1, transaction_json(relayed_by="second")), message(2, "junk")], RAW_MESSAGE)
 
-    crash_before("entries/batch=1")
-    with pytest.raises(RuntimeError, match="crash"):
+    crash_before("entries/table/batch=1")
+    with pytest.raises(StreamingQueryException, match="crash"):
         ledger.merge_messages(feed)
     assert values_of(ledger.read(), "relayed_by", "sightings", "outcome") == [("first", 1, "kept")]
 
@@ -117,10 +127,11 @@ def test_an_interrupted_merge_leaves_the_ledger_readable_and_can_be_repeated(spa
     assert values_of(ledger.quarantined.read(), "msg_id") == [2]
 
 
-def test_only_the_steps_made_inside_a_block_are_removed(spark):
+def test_only_the_steps_made_inside_a_block_are_removed_even_if_it_fails(spark):
     kept, size = materialize_measured(spark.range(3), "count(*)")
-    with temporary_steps(spark):
+    with pytest.raises(RuntimeError), temporary_steps(spark):
         passing = materialize(kept.withColumn("id", F.col("id") + 1)).inputFiles()
+        raise RuntimeError("failure made up for the test")
     assert kept.count() == size == 3
     assert passing and not any(Path(file.removeprefix("file:")).exists() for file in passing)
 
