@@ -72,11 +72,15 @@ def write_rollups(records: DataFrame, target: str, lengths: Sequence[int] = BAR_
 def restate_trends(records: DataFrame, target: str, lateness: float = MINUTE) -> DataFrame:
     """Build a trend table from the records that came within the allowance, then repair it with the rest.
 
-    Returns the repaired table, with each window's row from before the repair, if it had one, as ``old``.
+    Returns the repaired table, with each window's row from before the repair, if it had one, as ``old``. The
+    table keeps its earlier versions, so a rerun returns the same, whether or not the run before it finished.
     """
     timed = materialize(with_lateness(records.select("rec_id", "event_time", "total_input")))
+    late = to_ticks(timed.where(F.col("lateness") > lateness))
     store = TrendStore(records.sparkSession, target)
     store.add(to_ticks(timed.where(F.col("lateness") <= lateness)))
-    before = store.trends.read().select(*BAR_KEY, F.struct("*").alias("old"))
-    store.add(to_ticks(timed.where(F.col("lateness") > lateness)))
+    store.add(late)
+    last = store.ticks.next_batch() - 1
+    is_repair = not store.ticks.batch(last).join(late, "rec_id", "left_semi").isEmpty()
+    before = store.trends.read(last if is_repair else None).select(*BAR_KEY, F.struct("*").alias("old"))
     return store.trends.read().join(before, BAR_KEY, "left")

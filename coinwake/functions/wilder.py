@@ -19,38 +19,47 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LEVELS = ("gain", "loss", "up", "down", "range", "dx")
 
 
-def memory(periods: int) -> int:
-    """Return after how many bars even the largest double has decayed to nothing, in an average of averages too."""
-    widest_ratio = math.log(sys.float_info.max) - math.log(math.ulp(0.0)) - 2 * math.log(sys.float_info.epsilon)
-    return math.ceil(widest_ratio / -math.log1p(-1 / periods))
+def least_level(periods: int) -> float:
+    """Return the tiny level at which, in doubles, an average of zeros stops falling."""
+    level = periods * math.ulp(0.0)
+    while (lower := (periods - 1) * level / periods) < level:
+        level = lower
+    return level
 
 
 def add_levels(batches: Iterator[pa.RecordBatch], periods: int) -> Iterator[pa.RecordBatch]:
     """Replace the struct ``moves`` of ordered rows by the averages before and after it.
 
     ``changes`` numbers the moves of a series from 1. A row where it is 0 sets the averages to its moves.
-    Until an average has its first ``periods`` values, its level is their sum.
+    Until an average has its first ``periods`` values, its level is their sum. Any later row whose ``step`` is
+    above 1 stands for a run of so many bars, and its moves are the averages that the run builds up from 0.
     """
     paths = dict.fromkeys(LEVELS, np.zeros(1))
     for batch in batches:
         changes = batch["changes"].to_numpy()
+        steps = np.where(changes > 0, batch["step"].to_numpy(), 1)
         moves = {name: batch["moves"].field(name).to_numpy() for name in LEVELS}
         for name in LEVELS[:-1]:
-            paths[name] = _path(paths[name][-1].item(), moves[name], changes, periods)
+            paths[name] = _path(paths[name][-1].item(), moves[name], changes, steps, periods)
 
         up, down, readings = paths["up"][1:], paths["down"][1:], changes - periods + 1
         with np.errstate(all="ignore"):
             dx = np.where(up + down == 0, 0, 100 * abs(up - down) / (up + down))
-        paths["dx"] = _path(paths["dx"][-1].item(), np.where(readings > 0, dx, moves["dx"]), readings, periods)
+        dx = np.where((readings > 0) & (steps == 1), dx, moves["dx"])
+        paths["dx"] = _path(paths["dx"][-1].item(), dx, readings, steps, periods)
 
         levels = pa.StructArray.from_arrays(list(paths.values()), LEVELS)
         yield batch.drop_columns("moves").append_column("before", levels[:-1]).append_column("levels", levels[1:])
 
 
-def _path(level: float, values: np.ndarray, counts: np.ndarray, periods: int) -> np.ndarray:
-    path = [level]
-    for value, count in zip(values.tolist(), counts.tolist(), strict=True):
-        if count > periods:
+def _path(level: float, values: np.ndarray, counts: np.ndarray, steps: np.ndarray, periods: int) -> np.ndarray:
+    path, least = [level], least_level(periods)
+    for value, count, step in zip(values.tolist(), counts.tolist(), steps.tolist(), strict=True):
+        if step > 1:
+            # The decay may be too small for a double when the decayed level is not, so it is applied in halves.
+            half = (1 - 1 / periods) ** (step / 2)
+            level = max(level * half * half + value, min(level, least))
+        elif count > periods:
             level = ((periods - 1) * level + value) / periods
         elif count == periods:
             level = (level + value) / periods

@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinwake.functions.amounts import is_finite
+from coinwake.functions.ticks import fold_ticks
 from coinwake.functions.times import window_start
-from coinwake.operators.ordered import SLICE, slice_by_range
 from coinwake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
 
 # The window length in seconds, and the name of the overall series, that chart consumers expect.
 TREND_WINDOW = 10
 SERIES_KEY = "keyForDetectingTrends"
 
-MAX_TICKS_PER_GROUP = 10_000
-
 BAR_KEY = ["window_start", "series_key"]
 TICK = struct(window_start=TIMESTAMP, series_key=STRING, event_time=TIMESTAMP, rec_id=LONG, price=DOUBLE)
 CANDLE = struct(
@@ -29,13 +27,10 @@ CANDLE = struct(
     ticks=LONG,
 )
 BAR = struct(CANDLE, advances=LONG, declines=LONG, gains=DOUBLE, losses=DOUBLE)
+_PART = struct(TICK, **{field.name: field.dataType for field in BAR if field.name not in BAR_KEY})
 
-# A tick is a bar of its own, so ticks, parts of a window and shorter windows all merge in the same way.
-_TICK_AS_BAR = [
-    *(f"price AS {name}" for name in ("open", "high", "low", "close", "volume")),
-    "1L AS ticks",
-    *("0L AS advances", "0L AS declines", "0D AS gains", "0D AS losses"),
-]
+# A tick is a candle of its own, so ticks, parts of a window and shorter windows all merge in the same way.
+_TICK_AS_CANDLE = [*(f"price AS {name}" for name in ("open", "high", "low", "close", "volume")), "1L AS ticks"]
 _MERGED_CANDLE = [
     "min_by(open, place) AS open",
     "max(high) AS high",
@@ -69,7 +64,7 @@ def to_ticks(records: DataFrame, window: float = TREND_WINDOW, series: str | Non
 
 def candles(ticks: DataFrame) -> DataFrame:
     """Return the open, high, low, close, volume and tick count of every window, in one aggregation."""
-    parts = ticks.selectExpr(*BAR_KEY, "struct(event_time, rec_id) AS place", *_TICK_AS_BAR)
+    parts = ticks.selectExpr(*BAR_KEY, "struct(event_time, rec_id) AS place", *_TICK_AS_CANDLE)
     return parts.groupBy(*BAR_KEY).agg(*map(F.expr, _MERGED_CANDLE))
 
 
@@ -87,25 +82,18 @@ def roll_up(short: DataFrame, lengths: Sequence[int]) -> DataFrame:
     )
 
 
-def bars(ticks: DataFrame, max_group: int = MAX_TICKS_PER_GROUP) -> DataFrame:
+def bars(ticks: DataFrame) -> DataFrame:
     """Return every window's candle and the number and size of its tick-to-tick rises and falls.
 
-    Moves depend on the order of the ticks, so these are sorted. If any window has more than ``max_group``
-    ticks, the ticks are first cut into ranges, each range is folded by its own task, and the parts of a
-    window are folded again.
+    Moves depend on the order of the ticks, so these are sorted into ranges, which may cut a crowded window. Each
+    range is folded where it lies; a window function would shuffle it again. Then the parts of a window are merged.
     """
-    if ticks.groupBy(*BAR_KEY).count().where(f"count > {max_group}").isEmpty():
-        return _fold_ticks(ticks, BAR_KEY)
-    parts = _fold_ticks(slice_by_range(ticks, BAR_KEY, ["event_time", "rec_id"]), [*BAR_KEY, SLICE])
-    change = f"open - lag(close) OVER (PARTITION BY {', '.join(BAR_KEY)} ORDER BY {SLICE})"
-    return _merge(parts.selectExpr("*", f"{change} AS change", f"{SLICE} AS place"), BAR_KEY)
-
-
-def _fold_ticks(ticks: DataFrame, group: Sequence[str]) -> DataFrame:
-    in_order = f"OVER (PARTITION BY {', '.join(group)} ORDER BY event_time, rec_id)"
-    moves = ticks.selectExpr("*", f"price - lag(price) {in_order} AS change", f"row_number() {in_order} AS place")
-    return _merge(moves.selectExpr(*group, "change", "place", *_TICK_AS_BAR), group)
-
-
-def _merge(parts: DataFrame, group: Sequence[str]) -> DataFrame:
-    return parts.groupBy(*group).agg(*map(F.expr, [*_MERGED_CANDLE, *_MERGED_MOVES]))
+    order = [*BAR_KEY, "event_time", "rec_id"]
+    ranged = ticks.select(*TICK.names).repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order = f"OVER (PARTITION BY {', '.join(BAR_KEY)} ORDER BY event_time, rec_id)"
+    return (
+        ranged.mapInArrow(fold_ticks, _PART)
+        .selectExpr("*", f"open - lag(close) {in_order} AS change", f"row_number() {in_order} AS place")
+        .groupBy(*BAR_KEY)
+        .agg(*map(F.expr, [*_MERGED_CANDLE, *_MERGED_MOVES]))
+    )

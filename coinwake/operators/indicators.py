@@ -1,9 +1,8 @@
 """The advance/decline line, RSI and ADX of series of bars.
 
-The indicators are recurrences, yet no task walks a whole series. A series is cut into stretches of a
-bounded number of bars. The advance/decline line of a stretch starts from the total of those before it.
-Wilder's averages forget their past, so a stretch first runs through the last bars of the one before: so
-many that nothing older can still show in a double.
+The indicators are recurrences, yet no task walks a whole series. The clock cuts it into slices. Wilder's
+average is linear, so what a run of bars does to it is a decay and an offset. One short walk over these
+summaries gives each slice the levels that it inherits, and then all slices are walked side by side.
 """
 
 from functools import partial
@@ -11,21 +10,24 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinwake.functions.times import window_number
-from coinwake.functions.wilder import LEVELS, add_levels, memory
+from coinwake.functions.wilder import LEVELS, add_levels, least_level
 from coinwake.operators.bars import BAR, BAR_KEY, TREND_WINDOW, bars
-from coinwake.operators.ordered import SLICE, scan_windows, total
-from coinwake.schemas import DOUBLE, LONG, struct
+from coinwake.operators.ordered import SLICE, scan_windows, slice_by_clock, total
+from coinwake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
 from coinwake.scratch import materialize_measured
 
 PERIODS = 14
 
 _LEVELS = struct(**dict.fromkeys(LEVELS, DOUBLE))
-# ``position`` counts a series' bars from 1. With ``ad_line`` and ``levels`` it is all that the next bar needs.
-_PLACED_BAR = struct(BAR, position=LONG, ad_line=LONG)
+# All that the next bar needs to know of a series. ``position`` counts its bars from 1.
+_PRICES = struct(window_start=TIMESTAMP, high=DOUBLE, low=DOUBLE, close=DOUBLE)
+_TOTALS = {"position": LONG, "ad_line": LONG, "levels": _LEVELS}
+SERIES_STATE = struct(_PRICES, **_TOTALS, series_key=STRING)
+# A trend row holds the state after its bar, and as ``prior_state`` the one before it.
 TREND = struct(
-    _PLACED_BAR,
-    levels=_LEVELS,
+    BAR,
+    **_TOTALS,
+    prior_state=struct(_PRICES, **_TOTALS),
     **dict.fromkeys(["avg_gain", "avg_loss", "rsi", "prior_rsi", "atr", "plus_di", "minus_di", "dx", "adx"], DOUBLE),
 )
 
@@ -39,11 +41,6 @@ _MOVES = """struct(
     0D AS dx)"""
 _AT_REST = "struct(" + ", ".join(f"0D AS {name}" for name in LEVELS) + ")"
 
-# A stretch is this many times as long as its run-up.
-_STRETCH_FACTOR = 4
-# Stretches are put together from slices of the clock that are this many windows long.
-_WINDOWS_PER_SLICE = 1024
-
 
 def trends(ticks: DataFrame, window: float = TREND_WINDOW, periods: int = PERIODS) -> DataFrame:
     """Return the bar and indicators of every window that has ticks."""
@@ -62,35 +59,29 @@ def indicators(
     """Add indicators to bars. Each bar is compared with the one before it, however long ago that was.
 
     RSI and the directional indicators are null until ``periods`` changes have been seen, and ADX until
-    ``periods`` values of DX have. ``resume_from`` may hold one earlier result row per series, from which
+    ``periods`` values of DX have. ``resume_from`` may hold one ``SERIES_STATE`` per series, from which
     that series goes on instead of starting afresh.
     """
     if periods < 2:
         raise ValueError(f"smoothing needs at least 2 periods, got {periods}")
-    # ``step`` and ``net`` add up to the position and the line. A row to resume from brings its series' totals.
+    # ``step`` and ``net`` add up to the position and the line.
     rows = series.selectExpr(
-        *BAR.names, "1L AS step", "advances - declines AS net", f"{_AT_REST} AS levels", "true AS wanted"
+        *BAR.names, "1L AS step", "advances - declines AS net", f"{_AT_REST} AS levels", "'bar' AS role"
     )
     if resume_from is not None:
-        rows = rows.union(resume_from.selectExpr(*BAR.names, "position", "ad_line", "levels", "false"))
-
-    so_far = "OVER (PARTITION BY series_key, stretch ORDER BY window_start)"
-    placed = _stretches(rows, window, memory(periods)).selectExpr(
-        "*",
-        f"first(steps_before) {so_far} + sum(step) {so_far} AS position",
-        f"first(net_before) {so_far} + sum(net) {so_far} AS ad_line",
-        f"lag(struct(high, low, close)) {so_far} AS prior",
+        rows = _primed(rows, resume_from.select(*SERIES_STATE.names), "resumed")
+    rows, is_cut = materialize_measured(slice_by_clock(rows, "window_start", window), f"min({SLICE}) < max({SLICE})")
+
+    # DX follows from the other averages, so its own average comes right in a second round. One slice inherits nothing.
+    walked = rows if is_cut else _walk(rows, ["series_key", SLICE], periods)
+    for _ in range(2 if is_cut else 0):
+        primed = _primed(rows, _inheritances(walked.select(*rows.columns), periods), "inherited")
+        walked = _walk(primed, ["series_key", SLICE], periods).where("role != 'inherited'")
+
+    before = "prior.*, position - 1 AS position, ad_line - net AS ad_line, before AS levels"
+    return walked.where("role = 'bar'").selectExpr(
+        *BAR.names, *_TOTALS, f"if(prior IS NULL, NULL, struct({before})) AS prior_state", *_readings(periods)
     )
-    # Rows to resume from and rows of a run-up only prime the averages, and are not wanted in the result.
-    moves = placed.sortWithinPartitions("series_key", "stretch", "window_start").selectExpr(
-        *_PLACED_BAR.names,
-        "wanted AND stretch = own_stretch AS wanted",
-        "if(prior IS NULL, 0, position - 1) AS changes",
-        f"if(prior IS NULL, levels, {_MOVES}) AS moves",
-    )
-    layout = struct(moves.drop("moves").schema, before=_LEVELS, levels=_LEVELS)
-    smoothed = moves.mapInArrow(partial(add_levels, periods=periods), layout)
-    return smoothed.where("wanted").selectExpr(*_PLACED_BAR.names, "levels", *_readings(periods))
 
 
 def with_window_rsi(series: DataFrame) -> DataFrame:
@@ -100,32 +91,66 @@ def with_window_rsi(series: DataFrame) -> DataFrame:
     )
 
 
-def _stretches(rows: DataFrame, window: float, run_up: int) -> DataFrame:
-    """Put each bar into its own stretch and, near the end of that, also into the run-up of the next.
+def _primed(rows: DataFrame, states: DataFrame, role: str) -> DataFrame:
+    """Add states to bars, as rows that bring their series' totals and levels."""
+    primers = states.withColumnsRenamed({"position": "step", "ad_line": "net"}).withColumn("role", F.lit(role))
+    return rows.unionByName(primers, allowMissingColumns=True)
 
-    ``steps_before`` and ``net_before`` are the series' totals before the slice that the bar is in.
-    """
-    length = _STRETCH_FACTOR * run_up
-    rows, size = materialize_measured(rows, "count(*)")
-    if size <= length:
-        return rows.selectExpr("*", "0L AS steps_before", "0L AS net_before", "0L AS own_stretch", "0L AS stretch")
-
-    sliced = rows.withColumn(SLICE, window_number("window_start", window * _WINDOWS_PER_SLICE))
-    so_far = f"OVER (PARTITION BY series_key ORDER BY {SLICE})"
-    offsets = (
-        sliced.groupBy("series_key", SLICE)
-        .agg(*map(F.expr, ("count(*) AS bars", "sum(step) AS steps", "sum(net) AS net")))
-        .selectExpr(
-            "series_key",
-            SLICE,
-            f"sum(steps) {so_far} - steps AS steps_before",
-            f"sum(net) {so_far} - net AS net_before",
-            f"(sum(bars) {so_far} - bars) div {length} AS own_stretch",
-            f"(sum(bars) {so_far} + {run_up}) div {length} AS last_stretch",
-        )
+
+def _walk(rows: DataFrame, group: list[str], periods: int) -> DataFrame:
+    """Go through each group in order, from the totals and ``levels`` of its first row."""
+    so_far = f"OVER (PARTITION BY {', '.join(group)} ORDER BY window_start)"
+    placed = rows.selectExpr(
+        "*",
+        f"sum(step) {so_far} AS position",
+        f"sum(net) {so_far} AS ad_line",
+        f"lag(struct({', '.join(_PRICES.names)})) {so_far} AS prior",
+    )
+    moves = placed.sortWithinPartitions(*group, "window_start").selectExpr(
+        "* EXCEPT (levels)",
+        "if(prior IS NULL, 0, position - 1) AS changes",
+        f"if(prior IS NULL OR step > 1, levels, {_MOVES}) AS moves",
     )
-    stretches = "explode(sequence(own_stretch, last_stretch)) AS stretch"
-    return sliced.join(offsets, ["series_key", SLICE]).selectExpr("*", stretches)
+    layout = struct(moves.drop("moves").schema, before=_LEVELS, levels=_LEVELS)
+    return moves.mapInArrow(partial(add_levels, periods=periods), layout)
+
+
+def _inheritances(rows: DataFrame, periods: int) -> DataFrame:
+    """Return the state at the end of each slice, filed under the slice that comes next in its series."""
+    following = F.expr(f"lead({SLICE}) OVER (PARTITION BY series_key ORDER BY window_start)")
+    walked = _walk(_summaries(rows, periods).withColumn("following", following), ["series_key"], periods)
+    return walked.where(f"following > {SLICE}").select(*SERIES_STATE.names, F.col("following").alias(SLICE))
+
+
+def _summaries(rows: DataFrame, periods: int) -> DataFrame:
+    """Shorten each slice to its first rows, in which the averages may still be warming up, and one run for the rest."""
+    in_slice = f"OVER (PARTITION BY series_key, {SLICE} ORDER BY window_start)"
+    moves = rows.selectExpr(
+        "*",
+        f"row_number() {in_slice} AS place",
+        f"lag(struct(high, low, close)) {in_slice} AS prior",
+        f"count(*) OVER (PARTITION BY series_key, {SLICE}) AS places",
+    ).withColumns(
+        {
+            "moves": F.expr(_MOVES).withField("dx", F.expr(_directional_index())),
+            "half_decay": F.expr(f"pow(1 - 1 / {periods}, (places - place) / 2)"),
+        }
+    )
+    built_up = ", ".join(
+        f"""greatest(sum(moves.{name} / {periods} * half_decay * half_decay),
+            least(max(moves.{name}) / {periods}, double('{least_level(periods)}'))) AS {name}"""
+        for name in LEVELS
+    )
+    return moves.groupBy("series_key", SLICE, F.expr(f"least(place, {2 * periods + 1}) AS run")).agg(
+        *(F.max_by(name, "place").alias(name) for name in _PRICES.names),
+        F.sum("step").alias("step"),
+        F.sum("net").alias("net"),
+        F.expr(f"if(count(*) = 1, first(levels), struct({built_up})) AS levels"),
+    )
+
+
+def _directional_index() -> str:
+    return _percent("abs(levels.up - levels.down)", "levels.up + levels.down", 0)
 
 
 def _readings(periods: int) -> list[str]:
@@ -138,7 +163,7 @@ def _readings(periods: int) -> list[str]:
         "atr": (periods + 1, "levels.range"),
         "plus_di": (periods + 1, _percent("levels.up", "levels.range", 0)),
         "minus_di": (periods + 1, _percent("levels.down", "levels.range", 0)),
-        "dx": (periods + 1, _percent("abs(levels.up - levels.down)", "levels.up + levels.down", 0)),
+        "dx": (periods + 1, _directional_index()),
         "adx": (2 * periods, "least(levels.dx, 100)"),
     }
     return [f"CASE WHEN position >= {first} THEN {value} END AS {name}" for name, (first, value) in readings.items()]

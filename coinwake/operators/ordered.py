@@ -67,8 +67,12 @@ def scan_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **colu
 
 def scan_windows(rows: DataFrame, keys: Sequence[str], time: str, seconds: float, **columns: Running) -> DataFrame:
     """Add running values to series that have at most one row per window of ``seconds``, which the clock can cut."""
-    sliced = rows.withColumn(SLICE, window_number(time, seconds * WINDOWS_PER_SLICE))
-    return _scan_slices(sliced, keys, [time], columns)
+    return _scan_slices(slice_by_clock(rows, time, seconds), keys, [time], columns)
+
+
+def slice_by_clock(rows: DataFrame, time: str, seconds: float) -> DataFrame:
+    """Cut series that have at most one row per window of ``seconds`` into slices of bounded size."""
+    return rows.withColumn(SLICE, window_number(time, seconds * WINDOWS_PER_SLICE))
 
 
 def slice_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

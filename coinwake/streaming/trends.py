@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from coinwake.dataframes import no_rows
 from coinwake.functions.amounts import SIZE_BOUNDS
-from coinwake.functions.times import MINUTE
+from coinwake.functions.times import MINUTE, utc_day
 from coinwake.operators.bars import BAR, BAR_KEY, SERIES_KEY, TICK, TREND_WINDOW, bars, to_ticks
 from coinwake.operators.charts import CHART_POINT, TREND_FRAME, chart_points, encode_trends, latest_updates
-from coinwake.operators.indicators import PERIODS, TREND, indicators, trends, with_window_rsi
+from coinwake.operators.indicators import PERIODS, SERIES_STATE, TREND, indicators, trends, with_window_rsi
 from coinwake.operators.routing import categorize
 from coinwake.operators.signals import RSI_HIGH, RSI_LOW, ZONE_CHANGE, zone_changes
 from coinwake.schemas import DOUBLE, LONG, struct
-from coinwake.scratch import materialize, materialize_measured
+from coinwake.sources.ranges import Ranges
 from coinwake.sources.store import HistoryTable, KeyedTable
 from coinwake.streaming.job import AggregateJob, RefreshJob, TableJob, commit_stateful, with_allowance
 
@@ -24,55 +24,55 @@ class TrendStore:
     """A trend table together with the ticks it was made from, so that any window can be revised.
 
     New ticks change the bars of their own windows and, through the indicators, every later row of their
-    series. Each row holds its series' state, so the work starts at the last row that stays as it is.
+    series. A series goes on from its ``latest`` state or, for late ticks, from the state that the first row they
+    affect had before it. So nothing older than a batch's earliest window is read.
     """
 
     def __init__(self, spark: SparkSession, target: str, window: float = TREND_WINDOW, periods: int = PERIODS):
         self.window, self.periods = window, periods
-        self.ticks = HistoryTable(spark, f"{target}/ticks", TICK)
-        self.trends = KeyedTable(spark, f"{target}/trends", TREND, BAR_KEY)
+        self.ticks = HistoryTable(spark, f"{target}/ticks", TICK, dated_by="window_start")
+        self.trends = KeyedTable(spark, f"{target}/trends", TREND, BAR_KEY, dated_by="window_start")
+        self.latest = KeyedTable(spark, f"{target}/latest", SERIES_STATE, ["series_key"])
 
     def add(self, ticks: DataFrame) -> None:
         """Take in, outside a stream, the ticks that are not stored yet, and finish any interrupted revision."""
-        self.ticks.add_missing(ticks, ["rec_id"])
-        for batch_id in range(self.trends.next_batch(), self.ticks.next_batch()):
+        self.ticks.add_missing(ticks, ["window_start", "rec_id"])
+        for batch_id in range(self.latest.next_batch(), self.ticks.next_batch()):
             self.revise(batch_id)
 
     def revise(self, batch_id: int) -> None:
         """Upsert the rows that a committed batch of ticks changes."""
         new = self.ticks.batch(batch_id)
-        if not batch_id:
-            revised = trends(new, self.window, self.periods)
-        elif new.isEmpty():
-            revised = no_rows(new.sparkSession, TREND)
-        else:
-            revised = self._resumed(new, batch_id)
-        self.trends.upsert(revised, batch_id)
+        self.trends.upsert(
+            self._resumed(new, batch_id) if batch_id else trends(new, self.window, self.periods), batch_id
+        )
+        last = F.max_by(F.struct(*SERIES_STATE.names), "window_start").alias("state")
+        self.latest.upsert(self.trends.batch(batch_id).groupBy("series_key").agg(last).select("state.*"), batch_id)
 
     def _resumed(self, new: DataFrame, batch_id: int) -> DataFrame:
-        ticks = materialize(new.unionByName(self.ticks.lookup(new.select(*BAR_KEY), batch_id)))
-        changed = materialize(bars(ticks))
-        starts, earliest = materialize_measured(self._starts(changed, batch_id), "nvl(unix_micros(min(start)), 0)")
-        unchanged = (
-            self.trends.read(batch_id)
-            .where(f"window_start >= timestamp_micros({earliest})")
-            .join(starts, "series_key")
-            .where("window_start >= start")
-            .join(changed, BAR_KEY, "left_anti")
+        touched = Ranges.covering(new, "window_start")
+        if not touched.bounds:
+            return no_rows(new.sparkSession, TREND)
+        windows = new.select(*BAR_KEY).distinct()
+        changed = bars(new.unionByName(self.ticks.during(touched, batch_id).join(windows, BAR_KEY, "left_semi")))
+
+        firsts = windows.groupBy("series_key").agg(F.min("window_start").alias("first_changed"))
+        ends = self.latest.read(batch_id).join(firsts, "series_key")
+        # With the day in the key, the rows of one series do not meet in one task.
+        days = ends.where("window_start >= first_changed").select(
+            "series_key", "first_changed", F.explode(
+                F.sequence(*map(utc_day, ("first_changed", "window_start")))
+            ).alias("day")
         )
-        series = changed.unionByName(unchanged.where("window_start > first_changed").select(*BAR.names))
-        return indicators(series, self.window, self.periods, unchanged.where("window_start < first_changed"))
-
-    def _starts(self, changed: DataFrame, batch_id: int) -> DataFrame:
-        """Return each stored series' ``first_changed`` window and, as ``start``, the one before it if there is one."""
-        last_before = "max(window_start) FILTER (WHERE window_start < first_changed)"
-        return (
-            changed.groupBy("series_key")
-            .agg(F.min("window_start").alias("first_changed"))
-            .join(self.trends.written(batch_id).select(*BAR_KEY), "series_key")
-            .groupBy("series_key", "first_changed")
-            .agg(F.expr(f"nvl({last_before}, first_changed) AS start"))
+        affected = (
+            self.trends.during(touched.onward(), batch_id)
+            .withColumn("day", utc_day("window_start"))
+            .join(days, ["series_key", "day"])
+            .where("window_start >= first_changed")
         )
+        states = ends.unionByName(affected.select("series_key", "first_changed", "prior_state.*"))
+        series = changed.unionByName(affected.join(windows, BAR_KEY, "left_anti").select(*BAR.names))
+        return indicators(series, self.window, self.periods, states.where("window_start < first_changed"))
 
 
 class TrendTableJob(TableJob):
@@ -143,6 +143,7 @@ class CategoryTrendJob(TrendTableJob):
         lateness: float | None = None,
     ):
         super().__init__(categorize(records, bounds), target, window, periods, lateness, series="category")
+        self.settings |= {"bounds": list(bounds)}
 
 
 class RsiSignalJob(TrendTableJob):
@@ -175,6 +176,7 @@ class WindowFoldJob(RefreshJob):
     schema = struct(BAR, unchanged=LONG, window_rsi=DOUBLE)
     key = group = BAR_KEY
     fact_schema = TICK
+    dated_by = "window_start"
 
     def __init__(self, records: DataFrame, target: str, window: float = TREND_WINDOW):
         super().__init__(to_ticks(records, window), target, window=window)

@@ -1,17 +1,21 @@
 """Bars and indicators against the step-by-step definition, and the jobs that keep them up to date."""
 
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from coinwake.batch.backfill import restate_trends
 from coinwake.functions.times import DAY, HOUR
-from coinwake.functions.wilder import memory
+from coinwake.operators import ordered
 from coinwake.operators.bars import SERIES_KEY, TICK, bars, to_ticks
 from coinwake.operators.charts import chart_points, decode_points
 from coinwake.operators.indicators import trends
 from coinwake.plans import trends_sql, wire
 from coinwake.schemas import TX_RECORD
+from coinwake.session import session_defaults
+from coinwake.sources.tables import DataFolder
 from coinwake.streaming.trends import TrendJob, TrendStore, TrendTableJob
 from tests.support import Folder, assert_same_rows, at, frame, record, records, rows_of, run_sql, values_of
 
@@ -42,13 +46,15 @@ def by_hand(prices: list[float], periods: int) -> tuple[list[float], list[float]
     return rsi, smoothed(dx, periods)
 
 
-def test_a_series_that_is_cut_into_stretches_equals_one_walked_whole(spark):
-    periods, chance = 2, random.Random(1)
-    prices = [chance.lognormvariate(0, 3) for _ in range(11 * memory(periods))]
-    # A huge amount and then a calm spell across the first cut: the hardest past for an average to forget.
-    spike = 4 * memory(periods) - 400
-    prices[spike : spike + 1500] = [1e300] + [1.0] * 1499
-    times = sorted(chance.sample(range(-100_000, 400_000, 10), len(prices)))
+@pytest.mark.parametrize("periods", [2, 14])
+def test_a_series_that_is_cut_into_slices_equals_one_walked_whole(spark, monkeypatch, periods):
+    monkeypatch.setattr(ordered, "WINDOWS_PER_SLICE", 2500)
+    chance = random.Random(1)
+    prices = [chance.lognormvariate(0, 3) for _ in range(24_000)]
+    # A huge amount and then a calm spell across a cut: the hardest past for an average to carry on.
+    prices[8400:9900] = [1e300] + [1.0] * 1499
+    # The first bars lie far apart, so the averages warm up across slices.
+    times = sorted([*chance.sample(range(-100_000, 400_000, 10), len(prices) - 20), *range(-400_000, -200_000, 10_000)])
     series = {"long": list(zip(times, prices, strict=True)), "short": [(0, 1.0), (10, 2.0)]}
 
     table = trends(ticks(spark, series), periods=periods).orderBy("series_key", "window_start")
@@ -61,8 +67,16 @@ def test_a_series_that_is_cut_into_stretches_equals_one_walked_whole(spark):
     assert (first["position"], second["position"], second["rsi"]) == (1, 2, None)
 
 
-def test_the_advance_decline_line_runs_on_across_stretches(spark):
-    windows = 9 * memory(2)
+def test_a_past_move_is_never_forgotten_however_long_the_calm(spark):
+    prices = [float(min(number, 40)) for number in range(200_000)]
+    table = trends(ticks(spark, {"calm": [(10 * number - 500, price) for number, price in enumerate(prices)]}))
+    assert values_of(
+        table.where("position >= 28"), "count(*)", "min(rsi)", "round(min(adx), 9)"
+    ) == [(199_973, 100, 100)]
+
+
+def test_the_advance_decline_line_runs_on_across_slices(spark, many_slices):
+    windows = 20_000
     rising = [(10 * window + step, float(step)) for window in range(windows) for step in range(2)]
     table = trends(ticks(spark, {"rising": rising}), periods=2)
     assert values_of(table, "count_if(ad_line = position)", "max(ad_line)") == [(windows, windows)]
@@ -84,7 +98,14 @@ def test_a_crowded_window_is_folded_by_several_tasks_to_the_same_bar(spark, many
     chance = random.Random(2)
     points = [(chance.choice([5, 5, 5, 7, chance.randrange(100)]), float(chance.randrange(5))) for _ in range(2000)]
     crowded = ticks(spark, {"a": points, "b": points[:50]})
-    assert_same_rows(rows_of(bars(crowded, max_group=100)), rows_of(bars(crowded)))
+    with session_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        folded = values_of(
+            bars(crowded).where("series_key = 'a'"), "window_start", "open", "close", "advances", "losses"
+        )
+
+    prices = [price for seconds, price in sorted(points, key=lambda point: point[0]) if seconds < 10]
+    moves = [after - before for before, after in pairwise(prices)]
+    assert folded[0] == (at(0), prices[0], prices[-1], sum(move > 0 for move in moves), sum(max(-m, 0) for m in moves))
 
 
 def test_an_interrupted_repair_is_finished_by_the_next_and_counts_once(spark, tmp_path, crash_before):
@@ -106,6 +127,18 @@ def test_an_interrupted_repair_is_finished_by_the_next_and_counts_once(spark, tm
     assert store.trends.batch(1).where(untouched).isEmpty()
 
 
+def test_a_restatement_tells_the_same_after_a_crash_and_on_a_rerun(spark, awkward_dir, tmp_path, crash_before):
+    stored = DataFolder(spark, awkward_dir).read("tx_records")
+    expected = rows_of(restate_trends(stored, f"{tmp_path}/once"))
+    assert any(row["old"] and row["old"]["ticks"] != row["ticks"] for row in expected)
+
+    crash_before("trends/batch=1")
+    with pytest.raises(RuntimeError, match="crash"):
+        restate_trends(stored, f"{tmp_path}/again")
+    for _ in range(2):
+        assert_same_rows(rows_of(restate_trends(stored, f"{tmp_path}/again")), expected)
+
+
 def test_chart_values_are_spelled_as_consumers_read_them(spark):
     columns = ["'k' AS series_key", "timestamp_seconds(-10) AS window_start", "-3L AS ad_line", "1e-5D AS rsi"]
     table = spark.range(1).selectExpr(*columns, "double(NULL) AS adx")
