@@ -1,5 +1,7 @@
 """How addresses relate through the transactions they share. Each transaction counts by its first record."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from coinwake.dataframes import no_rows
 from coinwake.functions.amounts import NO_ADDRESS
 from coinwake.operators.firsts import transactions
 from coinwake.operators.graph import components
+from coinwake.operators.pinned import pinned
 from coinwake.schemas import DOUBLE, LONG, struct
 from coinwake.scratch import materialize, materialize_measured
 
@@ -40,7 +43,8 @@ def flow_rank(records: DataFrame, iterations: int = RANK_ITERATIONS, damping: fl
     all. Since the total is known, only the senders' scores have to be carried from pass to pass.
 
     A score is kept as ``base * (1 + inflow)``, where ``base`` is what every address gets alike. The joins
-    then hold no number that changes between passes, and Spark compiles them once.
+    then hold no number that changes between passes, and Spark compiles them once. The edges are partitioned
+    once, so that only scores move.
     """
     if iterations < 1 or not 0 <= damping < 1:
         raise ValueError(f"expected at least 1 iteration and a damping in [0, 1), got {iterations} and {damping}")
@@ -51,18 +55,24 @@ def flow_rank(records: DataFrame, iterations: int = RANK_ITERATIONS, damping: fl
     )
     payments = parties.where("array_size(senders) > 0 AND array_size(receivers) > 0")
     senders = addresses.where("payments > 0")
-    spends = materialize(payments.selectExpr("tx_index", "explode(senders) AS addr").join(senders, "addr").drop("addr"))
+    spends = payments.selectExpr("tx_index", "explode(senders) AS addr").join(senders, "addr").drop("addr")
     receipts = payments.selectExpr("tx_index", "array_size(receivers) AS shares", "explode(receivers) AS addr")
-    sender_receipts = materialize(receipts.join(senders, "addr").select("tx_index", "shares", "number"))
+    sender_receipts = receipts.join(senders, "addr").select("tx_index", "shares", "number")
 
     base, total_inflow = 1 / size, 0.0
     inflows = no_rows(records.sparkSession, struct(number=LONG, inflow=DOUBLE))
-    for remaining in reversed(range(iterations)):
-        next_base = (1 - damping * base * (sender_count + total_inflow)) / size
-        scale, base = damping * base / next_base, next_base
-        receiver, paid_to = ("number", sender_receipts) if remaining else ("addr", receipts)
-        paid, total_paid = materialize_measured(_pay_out(spends, inflows, paid_to, receiver), "nvl(sum(paid), 0)")
-        inflows, total_inflow = paid.select(receiver, (F.col("paid") * scale).alias("inflow")), total_paid * scale
+    with pinned(spends, "number") as spent_by, pinned(sender_receipts, "tx_index") as paid_to_senders:
+        for remaining in reversed(range(iterations)):
+            next_base = (1 - damping * base * (sender_count + total_inflow)) / size
+            scale, base = damping * base / next_base, next_base
+            carried = _carried(spent_by, inflows)
+            receiver, paid = ("number", paid_to_senders(carried)) if remaining else (
+                "addr", receipts.join(carried, "tx_index")
+            )
+            paid, total_paid = materialize_measured(
+                paid.groupBy(receiver).agg(F.expr("sum(carried / shares) AS paid")), "nvl(sum(paid), 0)"
+            )
+            inflows, total_inflow = paid.select(receiver, (F.col("paid") * scale).alias("inflow")), total_paid * scale
     score = base * (1 + F.zeroifnull("inflow"))
     return addresses.join(inflows, "addr", "left").select("addr", score.alias("score"))
 
@@ -82,11 +92,6 @@ def _numbered_addresses(parties: DataFrame) -> DataFrame:
     )
 
 
-def _pay_out(spends: DataFrame, inflows: DataFrame, receipts: DataFrame, receiver: str) -> DataFrame:
-    """Split each sender's score over its transactions, and what each of those carries over its receivers."""
-    carried = (
-        spends.join(inflows, "number", "left")
-        .groupBy("tx_index")
-        .agg(F.expr("sum((1 + nvl(inflow, 0)) / payments) AS carried"))
-    )
-    return receipts.join(carried, "tx_index").groupBy(receiver).agg(F.expr("sum(carried / shares) AS paid"))
+def _carried(spent_by: Callable[..., DataFrame], inflows: DataFrame) -> DataFrame:
+    """Split each sender's score over its transactions, and add up what each of those carries."""
+    return spent_by(inflows, "left").groupBy("tx_index").agg(F.expr("sum((1 + nvl(inflow, 0)) / payments) AS carried"))

@@ -4,6 +4,8 @@ Every pass is stored in the shared scratch folder, which cuts the lineage and gi
 inputs of measured size: Spark can broadcast a small one, and split the rows of a hub when neither is.
 """
 
+from collections.abc import Callable
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from coinwake.dataframes import union_all
 from coinwake.functions.pointers import follow_nearby
+from coinwake.operators.pinned import pinned
 from coinwake.scratch import materialize, materialize_measured
 
 # Each pass of pointer jumping covers one more than this many times the distance of the pass before.
@@ -87,23 +90,26 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``hops`` is the shortest distance from any source, and ``source`` the least one that near. Each pass
     extends only the paths that the one before improved. When a search runs long, shortcuts of doubling
-    length along each node's greatest parent are added, so a deep chain takes logarithmic time.
+    length along each node's greatest parent are added, so a deep chain takes logarithmic time. Edges and
+    shortcuts are partitioned once, and only the frontier moves.
     """
-    routes = materialize(edges.select("node", "parent", "length"))
-    shortcuts = routes.groupBy("node").agg(F.expr("max(parent) AS parent"), F.expr("max_by(length, parent) AS length"))
+    edges = materialize(edges.select("node", "parent", "length"))
+    shortcuts = edges.groupBy("node").agg(F.expr("max(parent) AS parent"), F.expr("max_by(length, parent) AS length"))
     frontier, improved = materialize_measured(
         sources.selectExpr("node", "struct(0L AS hops, node AS source) AS path"), "count(*)"
     )
     found, passes, has_shortcuts = [frontier], 0, True
-    while improved:
-        passes += 1
-        if has_shortcuts and 0 < passes - _PASSES_BEFORE_SHORTCUTS <= _SHORTCUT_LEVELS:
-            shortcuts, has_shortcuts = materialize_measured(_doubled(shortcuts), "count(*) > 0")
-            routes = routes.unionByName(shortcuts)
-        if len(found) > _MAX_PARTS:
-            found = [materialize(_shortest(union_all(found)))]
-        frontier, improved = materialize_measured(_improvements(frontier, routes, union_all(found)), "count(*)")
-        found.append(frontier)
+    with ExitStack() as pins:
+        routes = [pins.enter_context(pinned(edges, "parent"))]
+        while improved:
+            passes += 1
+            if has_shortcuts and 0 < passes - _PASSES_BEFORE_SHORTCUTS <= _SHORTCUT_LEVELS:
+                shortcuts, has_shortcuts = materialize_measured(_doubled(shortcuts), "count(*) > 0")
+                routes.append(pins.enter_context(pinned(shortcuts, "parent")))
+            if len(found) > _MAX_PARTS:
+                found = [materialize(_shortest(union_all(found)))]
+            frontier, improved = materialize_measured(_improvements(frontier, routes, union_all(found)), "count(*)")
+            found.append(frontier)
     return _shortest(union_all(found)).select("node", "path.*")
 
 
@@ -113,9 +119,9 @@ def _doubled(edges: DataFrame) -> DataFrame:
     return edges.join(above, "parent").selectExpr("node", "grandparent AS parent", "length + further AS length")
 
 
-def _improvements(frontier: DataFrame, routes: DataFrame, found: DataFrame) -> DataFrame:
+def _improvements(frontier: DataFrame, routes: list[Callable[..., DataFrame]], found: DataFrame) -> DataFrame:
     """Extend the frontier's paths by one route each, and keep those that beat all that has been found."""
-    offers = routes.join(frontier.withColumnRenamed("node", "parent"), "parent").selectExpr(
+    offers = union_all(join(frontier.withColumnRenamed("node", "parent")) for join in routes).selectExpr(
         "node", "struct(path.hops + length AS hops, path.source AS source) AS path"
     )
     known = found.toDF("known_node", "known_path")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
-from coinwake.operators import ordered
+from coinwake.operators import ordered, pinned
 from coinwake.sources.files import FileSystem
 from coinwake.sources.store import HistoryTable
 from coinwake.sources.tables import TABLE_SCHEMAS, DataFolder
@@ -36,6 +36,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Five hours of a realistic feed."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -61,6 +63,7 @@ def sample(spark, sample_dir) -> DataFolder:
 def many_slices(spark, monkeypatch):
     """Cut small inputs into as many slices and tasks as large ones would be."""
     monkeypatch.setattr(ordered, "WINDOWS_PER_SLICE", 8)
+    monkeypatch.setattr(pinned, "ROWS_PER_PART", 16)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
