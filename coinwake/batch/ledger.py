@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from coinwake.operators.parsing import check_messages
 from coinwake.schemas import BOOLEAN, DOUBLE, LONG, QUARANTINED_MESSAGE, STRING, TIMESTAMP, struct
 from coinwake.scratch import materialize
-from coinwake.sources.store import AppendTable, KeyedTable
+from coinwake.sources.store import AppendTable
+from coinwake.streaming.job import AggregateJob
 
 _LATEST = ["tx_index", "relayed_by", "total_input", "is_message", "position"]
 _ENTRY = struct(
@@ -28,12 +29,15 @@ class Ledger:
 
     At equal times a message is later than a record, and then the higher log position wins. Sightings are
     journalled before they are merged. A merge therefore skips what it has seen before, and one that was
-    interrupted is finished by the next, while readers see the table as it was.
+    interrupted is finished by the next, while readers see the table as it was. The journal is merged as a stream,
+    so earlier sightings come from Spark's state store, by hash, and the table is never searched.
     """
 
     def __init__(self, spark: SparkSession, target: str):
         self.journal = AppendTable(spark, f"{target}/journal", _ENTRY)
-        self.entries = KeyedTable(spark, f"{target}/entries", _ENTRY, ["tx_hash"])
+        self._merging = AggregateJob(_combine(self.journal.stream()), f"{target}/entries", ["tx_hash"])
+        self._checkpoint = f"{target}/checkpoint"
+        self.entries = self._merging.table
         self.quarantined = AppendTable(spark, f"{target}/quarantined", QUARANTINED_MESSAGE)
 
     def merge_records(self, records: DataFrame) -> None:
@@ -61,11 +65,8 @@ class Ledger:
                 "position": F.col("rec_id"),
             }
         )
-        self.journal.add_missing(sightings, ["is_message", "position"])
-        for batch_id in range(self.entries.next_batch(), self.journal.next_batch()):
-            new = self.journal.batch(batch_id)
-            stored = self.entries.lookup(new.select("tx_hash"), batch_id)
-            self.entries.upsert(_combine(new.unionByName(stored)), batch_id)
+        self.journal.add_missing(sightings.select(*_ENTRY.names), ["position", "is_message"])
+        self._merging.drain(self._checkpoint)
 
 
 def merge_into_ledger(target: str, records: DataFrame | None = None, messages: DataFrame | None = None) -> DataFrame:
@@ -91,4 +92,5 @@ def _combine(entries: DataFrame) -> DataFrame:
             F.expr("if(min(outcome) = max(outcome), min(outcome), 'updated') AS outcome"),
         )
         .select("*", "latest.*")
+        .select(*_ENTRY.names)
     )

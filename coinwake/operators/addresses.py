@@ -1,6 +1,6 @@
 """What addresses receive and send. Each transaction counts by its first record."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinwake.dataframes import union_all
@@ -11,6 +11,7 @@ from coinwake.schemas import LONG, STRING, TIMESTAMP, struct
 
 _COUNTERS = ["receipts", "spends", "received_satoshi", "sent_satoshi", "transactions"]
 ADDRESS_TOTALS = struct(addr=STRING, **dict.fromkeys(_COUNTERS, LONG), first_seen=TIMESTAMP, last_seen=TIMESTAMP)
+ADDRESS_CHANGE = struct(ADDRESS_TOTALS, revision=LONG)
 
 
 def transfers(records: DataFrame) -> DataFrame:
@@ -34,21 +35,35 @@ def address_totals(firsts: DataFrame) -> DataFrame:
         "if(incoming, satoshi, 0) AS received_satoshi",
         "if(incoming, 0, satoshi) AS sent_satoshi",
     )
-    appearances = firsts.selectExpr(
-        "explode(array_distinct(addresses)) AS addr",
-        "1L AS transactions",
-        "event_time AS first_seen",
-        "event_time AS last_seen",
+    return (
+        union_all([entries, appearances(firsts).selectExpr("* EXCEPT (tx_index)", "1L AS transactions")])
+        .groupBy("addr")
+        .agg(*_sums(), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
     )
-    return add_totals(union_all([entries, appearances.where(is_address(F.col("addr")))]))
 
 
-def add_totals(totals: DataFrame) -> DataFrame:
-    """Add up address totals that cover different transactions."""
-    return totals.groupBy("addr").agg(
-        *(F.sum(name).alias(name) for name in _COUNTERS),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
+def appearances(firsts: DataFrame) -> DataFrame:
+    """Return ``addr, tx_index, first_seen, last_seen`` for each distinct address of each of the ``transfers``."""
+    times = "event_time AS first_seen", "event_time AS last_seen"
+    listed = firsts.selectExpr("explode(array_distinct(addresses)) AS addr", "tx_index", *times)
+    return listed.where(is_address(F.col("addr")))
+
+
+def taken_back(totals: DataFrame) -> DataFrame:
+    """Return the changes that undo the counts of some address totals."""
+    return totals.selectExpr("addr", *(f"-{name} AS {name}" for name in _COUNTERS))
+
+
+def add_changes(changes: DataFrame) -> DataFrame:
+    """Add up signed changes to address totals. Only the times of an address's highest ``revision`` count.
+
+    Runs on a stream.
+    """
+    first = "min(struct(-revision, first_seen)) FILTER (WHERE first_seen IS NOT NULL)"
+    return changes.groupBy("addr").agg(
+        *_sums(),
+        F.expr(f"({first}).first_seen AS first_seen"),
+        F.expr("max(struct(revision, last_seen)).last_seen AS last_seen"),
     )
 
 
@@ -64,6 +79,10 @@ def running_balances(records: DataFrame) -> DataFrame:
     return statement.drop("rec_id")
 
 
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _COUNTERS]
+
+
 def _entries(firsts: DataFrame) -> DataFrame:
     """Return a row for every input and output that has an address."""
     return (

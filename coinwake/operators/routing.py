@@ -1,4 +1,4 @@
-"""Routing of transaction records by their total input."""
+"""Routing of transaction records by their total input, or by any conditions."""
 
 import math
 from collections.abc import Sequence
@@ -15,6 +15,17 @@ def categorize(records: DataFrame, bounds: Sequence[float] = SIZE_BOUNDS) -> Dat
     return routable.withColumn("category", size_category(F.col("total_input"), bounds))
 
 
+def route_by_conditions(records: DataFrame, branches: Sequence[tuple[str, Column | str]]) -> DataFrame:
+    """Add the ``branch_name`` of the first condition that is true of a record, and drop those of which none is.
+
+    A condition is a column or SQL, on any fields. Null is not true. Spark takes NaN for the greatest of numbers,
+    so a condition on amounts should rule it out, as ``at_least`` does.
+    """
+    choices = (F.when(F.expr(test) if isinstance(test, str) else test, name) for name, test in branches)
+    named = records.withColumn("branch_name", F.coalesce(*choices, F.lit(None).cast("string")))
+    return named.where("branch_name IS NOT NULL")
+
+
 def category_totals(records: DataFrame, bounds: Sequence[float] = SIZE_BOUNDS) -> DataFrame:
     """Count the records of each size category and add up the coins they move and pay, without drift."""
 

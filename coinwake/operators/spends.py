@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinwake.functions.amounts import severity, size_category, to_satoshi
+from coinwake.functions.amounts import is_finite, severity, size_category, to_satoshi
 from coinwake.operators.firsts import transactions
 from coinwake.operators.graph import climb, nearest_sources, shorten
+from coinwake.schemas import LONG, TIMESTAMP, struct
 from coinwake.scratch import materialize
 
-_SPENT_OUTPUT = ["prev_tx_index", "prev_n"]
+SPENT_OUTPUT = ["prev_tx_index", "prev_n"]
+DOUBLE_SPEND = struct(
+    **dict.fromkeys([*SPENT_OUTPUT, "spenders", "first_tx_index", "second_tx_index"], LONG), conflict_time=TIMESTAMP
+)
+
 _SPENT_LISTS = ["inputs.prev_out.tx_index AS prev_tx_index", "inputs.prev_out.n AS prev_n"]
 _EACH_SPENT = "inline(arrays_zip(prev_tx_index, prev_n))"
 
@@ -33,28 +38,38 @@ def spend_claims(records: DataFrame) -> DataFrame:
     return claims.selectExpr(_EACH_SPENT, "tx_index", "event_time").dropna()
 
 
+def contested_outputs(claims: DataFrame) -> DataFrame:
+    """Return the outputs that several transactions claim, and their ``first_claim`` and ``last_claim``.
+
+    Runs on a stream, with state of a fixed size per output.
+    """
+    times = F.min("event_time").alias("first_claim"), F.max("event_time").alias("last_claim")
+    claimed = claims.groupBy(*SPENT_OUTPUT).agg(*times, F.expr("min(tx_index) < max(tx_index) AS contested"))
+    return claimed.where("contested").drop("contested")
+
+
 def earliest_claims(claims: DataFrame) -> DataFrame:
     """Keep each transaction's earliest claim to each output."""
-    return claims.groupBy(*_SPENT_OUTPUT, "tx_index").agg(F.min("event_time").alias("event_time"))
+    return claims.groupBy(*SPENT_OUTPUT, "tx_index").agg(F.min("event_time").alias("event_time"))
 
 
 def double_spends(claims: DataFrame) -> DataFrame:
     """Return the outputs that several transactions claim, with the first two and the time of the second."""
     claims = earliest_claims(claims)
-    contested = claims.groupBy(*_SPENT_OUTPUT).agg(F.count("*").alias("spenders")).where("spenders > 1")
+    contested = claims.groupBy(*SPENT_OUTPUT).agg(F.count("*").alias("spenders")).where("spenders > 1")
     # Spark applies the rank limit inside each task before the shuffle.
-    place = F.row_number().over(Window.partitionBy(*_SPENT_OUTPUT).orderBy("event_time", "tx_index"))
+    place = F.row_number().over(Window.partitionBy(*SPENT_OUTPUT).orderBy("event_time", "tx_index"))
     first_two = (
         claims.withColumn("place", place)
         .where("place <= 2")
-        .groupBy(*_SPENT_OUTPUT)
+        .groupBy(*SPENT_OUTPUT)
         .agg(
             F.min_by("tx_index", "place").alias("first_tx_index"),
             F.max_by("tx_index", "place").alias("second_tx_index"),
             F.max("event_time").alias("conflict_time"),
         )
     )
-    return contested.join(first_two, _SPENT_OUTPUT)
+    return contested.join(first_two, SPENT_OUTPUT)
 
 
 def category_flows(records: DataFrame) -> DataFrame:
@@ -78,6 +93,44 @@ def category_flows(records: DataFrame) -> DataFrame:
     )
 
 
+def verify_inputs(records: DataFrame) -> DataFrame:
+    """Compare the amounts that each transaction's inputs state with the stored outputs that they spend.
+
+    An input is ``traced`` if the first output with its number has a finite value, and ``mismatched`` if it states any
+    other. ``checked_input`` adds the inputs up in order, with the traced values in place of the stated ones.
+    """
+    lists = [*_SPENT_LISTS, "inputs.prev_out.value AS stated", "outs.n AS n", "outs.value AS value"]
+    firsts = materialize(transactions(records, "total_input", *map(F.expr, lists)))
+    sources = materialize(
+        firsts.selectExpr("tx_index", "posexplode(arrays_zip(n, value)) AS (pos, output)")
+        .groupBy(F.col("tx_index").alias("prev_tx_index"), F.col("output.n").alias("prev_n"))
+        .agg(F.min_by("output.value", "pos").alias("value"))
+        .where(is_finite(F.col("value")))
+    )
+    inputs = firsts.selectExpr("tx_index", "posexplode(arrays_zip(prev_tx_index, prev_n, stated)) AS (pos, input)")
+    corrections = "map_from_entries(collect_list(struct(pos, value)) FILTER (WHERE NOT stated <=> value))"
+    findings = (
+        inputs.select("tx_index", "pos", "input.*")
+        .join(sources, SPENT_OUTPUT)
+        .groupBy("tx_index")
+        .agg(F.count("*").alias("traced"), F.expr(corrections).alias("corrections"))
+    )
+    terms = "transform(stated, (amount, pos) -> coalesce(corrections[pos], amount))"
+    checked = firsts.join(findings, "tx_index", "left").selectExpr(
+        "tx_index",
+        "nvl(traced, 0) AS traced",
+        "bigint(nvl(array_size(map_keys(corrections)), 0)) AS mismatched",
+        "total_input",
+        f"aggregate({terms}, 0D, (total, amount) -> total + amount) AS checked_input",
+    )
+    return checked.withColumns(
+        {
+            "stored_category": size_category(checked.total_input),
+            "checked_category": size_category(checked.checked_input),
+        }
+    )
+
+
 def trace_alerted_funds(records: DataFrame) -> DataFrame:
     """Return every transaction downstream of a very high alert, with the nearest such alert."""
     alerted = severity(F.col("total_input")).eqNullSafe("very_high").alias("alerted")

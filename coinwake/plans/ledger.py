@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinwake.operators import address_graph, addresses, spends
 from coinwake.plans.running import run_to_end
+from coinwake.schemas import TX_RECORD, without_fields
 from coinwake.sources.tables import DataFolder
 from coinwake.streaming.ledger import AddressTotalsJob, DoubleSpendJob
 
@@ -12,6 +13,11 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return DataFolder(spark, data_dir).read("tx_records")
 
 
+def _records_without_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """To tell a null list element from one with null fields, Spark reads all fields that the schema has."""
+    return DataFolder(spark, data_dir).log("tx_records", without_fields(TX_RECORD, "script")).read()
+
+
 def address_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every address has received and sent, with each transaction counted once.
 
@@ -33,7 +39,7 @@ def unspent_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is worked out from the inputs of all transactions; the ``spent`` flags are stale and not consulted.
     """
-    return spends.unspent_outputs(_records(spark, data_dir))
+    return spends.unspent_outputs(_records_without_scripts(spark, data_dir))
 
 
 def double_spend_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +55,15 @@ def category_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows whether coins are being split up or gathered. Category 0 stands for an unknown origin or amount.
     """
-    return spends.category_flows(_records(spark, data_dir))
+    return spends.category_flows(_records_without_scripts(spark, data_dir))
+
+
+def verify_input_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's total input and size category as stated, and as the outputs that it spends have them.
+
+    Routing, alerts and trends take the stated amounts on trust. Inputs from before the stored history keep theirs.
+    """
+    return spends.verify_inputs(_records(spark, data_dir))
 
 
 def alert_fund_tracing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,3 +102,21 @@ receipts AS MATERIALIZED (
     WHERE step < 20
 )
 SELECT addr, score FROM ranks WHERE step = 20"""
+
+VERIFIED_INPUTS = f"""
+WITH firsts AS MATERIALIZED {FIRST_RECORDS}, made AS (
+    SELECT tx_index, unnest(outs) AS output, generate_subscripts(outs, 1) AS pos FROM firsts
+), sources AS (
+    SELECT tx_index, output.n, first(output.value ORDER BY pos) AS value FROM made GROUP BY 1, 2
+), spent AS (
+    SELECT tx_index, unnest(inputs).prev_out AS claim, generate_subscripts(inputs, 1) AS pos FROM firsts
+), findings AS (
+    SELECT spent.tx_index, count(s.value) AS traced,
+        count(s.value) FILTER (s.value IS DISTINCT FROM claim.value) AS mismatched,
+        list(coalesce(s.value, claim.value) ORDER BY pos) AS terms
+    FROM spent LEFT JOIN sources AS s ON s.tx_index = claim.tx_index AND s.n = claim.n AND isfinite(s.value) GROUP BY 1
+)
+SELECT tx_index, coalesce(traced, 0) AS traced, coalesce(mismatched, 0) AS mismatched, total_input,
+    if(inputs IS NULL, NULL, list_reduce([0::DOUBLE] || coalesce(terms, []), lambda a, b: a + b)) AS checked_input,
+    {CATEGORY} AS stored_category, {CATEGORY.replace("total_input", "checked_input")} AS checked_category
+FROM firsts LEFT JOIN findings USING (tx_index)"""

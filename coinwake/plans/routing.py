@@ -9,7 +9,24 @@ from coinwake.operators.routing import category_totals, route_by_rules
 from coinwake.plans.running import run_to_end
 from coinwake.scratch import scratch_path
 from coinwake.sources.tables import DataFolder
-from coinwake.streaming.routing import AlertBurstJob, AlertJob, CategoryVolumeJob, MovingVolumeJob, RoutingJob
+from coinwake.streaming.routing import (
+    AlertBurstJob,
+    AlertJob,
+    BranchingJob,
+    CategoryVolumeJob,
+    MovingVolumeJob,
+    RoutingJob,
+)
+
+# The kinds of record that deserve a look, most urgent first. A sequence below 2**32 - 2 allows a replacement.
+REVIEW_BRANCHES = (
+    ("no_key", "tx_hash IS NULL"),
+    ("no_inputs", "array_size(inputs) = 0"),
+    ("large", "total_input >= 100 AND NOT isnan(total_input)"),
+    ("high_fee", "fees > total_input / 100 AND NOT isnan(fees)"),
+    ("no_address", "array_contains(outs.addr, 'null')"),
+    ("replaceable", "array_min(inputs.sequence) < 4294967294"),
+)
 
 
 def route_by_size_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +66,15 @@ def route_by_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select("rec_id", "rule_set", "rule_id", "branch_name", "total_input")
 
 
+def route_by_predicates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that the branching job set apart for review, with the first of ``REVIEW_BRANCHES`` that fits each.
+
+    The conditions may look at any field, also inside the lists of inputs and outputs. Other records are in no branch.
+    """
+    routed = run_to_end(BranchingJob, spark, data_dir, "tx_records", branches=REVIEW_BRANCHES).routed.read()
+    return routed.select("rec_id", "branch_name", "event_time", "tx_hash", "total_input")
+
+
 def route_backfill_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the stored records after routing them into folders by day and size category.
 

@@ -57,3 +57,14 @@ WITH marked AS (
 SELECT relayed_by, min(event_time) AS first_time, max(event_time) AS last_time, count(*) AS alerts,
     count(*) FILTER (total_input >= 1000) AS very_high, max(total_input) AS max_input
 FROM numbered GROUP BY relayed_by, burst"""
+
+REVIEWED_RECORDS = """
+SELECT rec_id, CASE
+        WHEN tx_hash IS NULL THEN 'no_key'
+        WHEN len(inputs) = 0 THEN 'no_inputs'
+        WHEN total_input >= 100 AND NOT isnan(total_input) THEN 'large'
+        WHEN fees > total_input / 100 AND NOT isnan(fees) AND NOT isnan(total_input) THEN 'high_fee'
+        WHEN len([o FOR o IN outs IF o.addr = 'null']) > 0 THEN 'no_address'
+        WHEN len([i FOR i IN inputs IF i.sequence < 4294967294]) > 0 THEN 'replaceable'
+    END AS branch_name, event_time, tx_hash, total_input
+FROM tx_records WHERE branch_name IS NOT NULL"""

@@ -8,7 +8,13 @@ from coinwake.streaming.job import StreamJob
 
 
 def run_to_end[Job: StreamJob](
-    job: type[Job], spark: SparkSession, data_dir: str, table: str, *other_tables: str, spread: bool = False
+    job: type[Job],
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    *other_tables: str,
+    spread: bool = False,
+    **parameters: object,
 ) -> Job:
     """Stream the named tables through a stream job, from a clean start to the end of the input.
 
@@ -16,4 +22,4 @@ def run_to_end[Job: StreamJob](
     """
     data, root = DataFolder(spark, data_dir), scratch_path(spark, job.__name__)
     streams = data.stream(table, spread), *map(data.stream, other_tables)
-    return job(*streams, f"{root}/output").drain(f"{root}/checkpoint")
+    return job(*streams, f"{root}/output", **parameters).drain(f"{root}/checkpoint")

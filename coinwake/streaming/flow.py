@@ -86,7 +86,7 @@ class Flow(Stages):
             "landed": self.landing.landed.read(),
             "parsed": self.parsing.parsed.read(),
             "quarantined": self.parsing.quarantined.read(),
-            **{f"alerts_{severity}": self.routing.feeds.value_lines(severity) for severity in SEVERITIES},
+            **{f"alerts_{severity}": self.routing.feeds.logged(severity) for severity in SEVERITIES},
             "correlated": self.correlation.joined.read(),
             "trends": self.trends.trends.read(),
         }

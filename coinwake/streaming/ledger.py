@@ -3,93 +3,104 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinwake.operators.addresses import ADDRESS_TOTALS, add_totals, address_totals, transfers
+from coinwake.dataframes import union_all
+from coinwake.operators.addresses import ADDRESS_CHANGE, add_changes, address_totals, appearances, taken_back, transfers
 from coinwake.operators.firsts import first_per_key
 from coinwake.operators.sketches import HEAVY_SHARE, heavy_addresses, payment_sketches
-from coinwake.operators.spends import double_spends, spend_claims
-from coinwake.schemas import LONG, TIMESTAMP, struct
+from coinwake.operators.spends import DOUBLE_SPEND, SPENT_OUTPUT, contested_outputs, double_spends, spend_claims
 from coinwake.scratch import materialize
-from coinwake.sources.store import KeyedTable
-from coinwake.streaming.job import AggregateJob, RefreshJob, TableJob
+from coinwake.sources.ranges import Ranges
+from coinwake.sources.store import AppendTable, HistoryTable, KeyedTable
+from coinwake.streaming.job import AggregateJob, Steps, TableJob, steps_named
 
 
-def _keep_first_arrivals(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
-    """Upsert each key's record with the lowest log position, unless the table holds a lower one."""
-    (key,) = table.key
-    firsts = first_per_key(batch, key, "rec_id")
-    if batch_id:
-        firsts = materialize(firsts)
-        known = table.lookup(firsts.select(key), batch_id).selectExpr(f"{key} AS known_key", "rec_id AS known_id")
-        firsts = firsts.join(known, F.expr(f"{key} = known_key AND known_id <= rec_id"), "left_anti")
-    table.upsert(firsts, batch_id)
-
-
-class DedupeJob(TableJob):
-    """Keep each transaction's first record, by hash. The table itself is the memory of what has been seen."""
+class DedupeJob(AggregateJob):
+    """Keep each transaction's first record, by hash. Spark's state store remembers what has been seen."""
 
     def __init__(self, records: DataFrame, target: str):
-        super().__init__(records.dropna(subset=["tx_hash", "tx_index"]), target)
-        self.table = KeyedTable(self.spark, f"{target}/table", records.schema, ["tx_hash"])
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        _keep_first_arrivals(self.table, batch, batch_id)
+        firsts = first_per_key(records.where("tx_index IS NOT NULL"), "tx_hash", "rec_id")
+        super().__init__(firsts.select(*records.columns), target, ["tx_hash"])
 
 
 class AddressTotalsJob(TableJob):
     """Keep what every address has received and sent, counting each transaction once, by its first record.
 
-    New transactions are added to the stored totals. Only when an earlier record of a counted transaction
-    turns up are the totals of the addresses concerned made again from all counted transactions.
+    One query turns new transactions into signed ``changes``, and a second adds these up in Spark's state store. When
+    an earlier record of a counted transaction turns up, the counted one is taken back. Its times cannot be
+    subtracted, so only then is the history searched, for the addresses concerned.
     """
 
     def __init__(self, records: DataFrame, target: str):
         super().__init__(transfers(records), target)
         self.counted = KeyedTable(self.spark, f"{target}/counted", self.rows.schema, ["tx_index"])
-        self.table = KeyedTable(self.spark, f"{target}/table", ADDRESS_TOTALS, ["addr"])
+        self.withdrawn = HistoryTable(self.spark, f"{target}/withdrawn", ADDRESS_CHANGE)
+        self.changes = AppendTable(self.spark, f"{target}/changes", ADDRESS_CHANGE)
+        self._totals = AggregateJob(add_changes(self.changes.stream()), target, ["addr"], "transactions = 0")
+        self.table = self._totals.table
+
+    def steps(self) -> Steps:
+        yield from super().steps()
+        yield from steps_named("totals", self._totals)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        _keep_first_arrivals(self.counted, batch, batch_id)
-        admitted = self.counted.batch(batch_id)
-        if not batch_id:
-            self.table.upsert(address_totals(admitted), batch_id)
-            return
-        displaced = self.counted.lookup(admitted.select("tx_index"), batch_id)
-        if displaced.isEmpty():
-            added = materialize(address_totals(admitted))
-            stored = self.table.lookup(added.select("addr"), batch_id)
-            self.table.upsert(add_totals(added.unionByName(stored)), batch_id)
-        else:
-            touched = materialize(address_totals(admitted.unionByName(displaced)).select("addr"))
-            totals = address_totals(self.counted.read(batch_id + 1)).join(touched, "addr", "left_semi")
-            self.table.replace(touched, totals, batch_id)
-
-
-class DoubleSpendJob(RefreshJob):
-    """Keep the outputs that two or more different transactions spend, however far apart."""
-
-    schema = struct(
-        prev_tx_index=LONG,
-        prev_n=LONG,
-        spenders=LONG,
-        first_tx_index=LONG,
-        second_tx_index=LONG,
-        conflict_time=TIMESTAMP,
-    )
-    key = group = ("prev_tx_index", "prev_n")
-    fact_schema = struct(prev_tx_index=LONG, prev_n=LONG, tx_index=LONG, event_time=TIMESTAMP)
+        firsts = materialize(first_per_key(batch, "tx_index", "rec_id"))
+        known = self.counted.lookup(firsts.select("tx_index"), batch_id)
+        self.counted.upsert(_against_rivals(firsts, known, "rival_id <= rec_id", "left_anti"), batch_id)
+        displaced = _against_rivals(known, firsts, "rival_id < rec_id", "left_semi")
+        self.withdrawn.commit(address_totals(displaced).selectExpr("*", f"{batch_id}L AS revision"), batch_id)
+
+        changes, withdrawn = address_totals(self.counted.batch(batch_id)), self.withdrawn.batch(batch_id)
+        if not withdrawn.isEmpty():
+            changes = union_all([changes, taken_back(withdrawn), self._remaining_times(withdrawn, batch_id + 1)])
+        revisions = self.withdrawn.read(batch_id + 1).groupBy("addr").agg(F.max("revision").alias("revision"))
+        self.changes.commit(changes.join(revisions, "addr", "left").fillna(0, "revision"), batch_id)
+
+    def _remaining_times(self, addresses: DataFrame, before: int) -> DataFrame:
+        """Return when some addresses are first and last seen in the records that count now."""
+        ever = appearances(self.counted.written(before)).join(addresses, "addr", "left_semi")
+        current = self.counted.lookup(materialize(ever.select("tx_index")), before)
+        return (
+            appearances(current)
+            .groupBy("addr")
+            .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+            .join(addresses, "addr", "left_semi")
+        )
+
+
+def _against_rivals(rows: DataFrame, others: DataFrame, condition: str, how: str) -> DataFrame:
+    """Semi- or anti-join with the other records of the same transaction, whose position is ``rival_id``."""
+    rivals = others.selectExpr("tx_index AS rival_index", "rec_id AS rival_id")
+    return rows.join(rivals, F.expr(f"tx_index = rival_index AND {condition}"), how)
+
+
+class DoubleSpendJob(TableJob):
+    """Keep the outputs that two or more different transactions spend, however far apart.
+
+    Spark's state store tells, from a few numbers per output, which of a batch's outputs are contested and when. Only
+    for those are the stored ``claims`` read, and only from that time, so no state grows with an output's spenders.
+    """
+
+    output_mode = "update"
 
     def __init__(self, records: DataFrame, target: str):
-        super().__init__(spend_claims(records), target)
+        claims = spend_claims(records)
+        super().__init__(union_all([claims, contested_outputs(claims)]), target)
+        self.claims = HistoryTable(self.spark, f"{target}/claims", claims.schema, dated_by="event_time")
+        self.table = KeyedTable(self.spark, f"{target}/table", DOUBLE_SPEND, SPENT_OUTPUT)
 
-    def summarise(self, facts: DataFrame) -> DataFrame:
-        return double_spends(facts)
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        self.claims.commit(batch.where("tx_index IS NOT NULL"), batch_id)
+        contested = batch.where("tx_index IS NULL")
+        claims = self.claims.during(Ranges.covering(contested, "first_claim", "last_claim"), batch_id + 1)
+        self.table.upsert(double_spends(claims.join(contested, SPENT_OUTPUT, "left_semi")), batch_id)
 
 
 class HeavyAddressJob(AggregateJob):
     """Watch for the addresses that receive at least ``share`` of all payments, in state of a fixed size."""
 
     def __init__(self, records: DataFrame, target: str, share: float = HEAVY_SHARE):
-        super().__init__(payment_sketches(records, share), target, ["shard"])
+        super().__init__(payment_sketches(records, share), target, ["shard"], share=share)
         self.share = share
 
     def addresses(self) -> DataFrame:

@@ -1,22 +1,35 @@
 """Jobs that route typed records by size, raise alerts and measure traffic."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinwake.dataframes import join_on_keys
 from coinwake.functions.amounts import SIZE_BOUNDS, raises_alert
 from coinwake.operators.alerts import BURST_GAP, CONSOLE_PREFIXES, alerts, burst_pieces, merge_bursts
-from coinwake.operators.routing import categorize
+from coinwake.operators.routing import categorize, route_by_conditions
 from coinwake.operators.sketches import fee_rate_quantiles
 from coinwake.operators.volumes import category_volume, moving_volume
 from coinwake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
+from coinwake.scratch import materialize
 from coinwake.sources.logs import Log, append_to
-from coinwake.streaming.job import AggregateJob, RefreshJob, Steps, StreamJob, with_allowance
+from coinwake.sources.ranges import Ranges
+from coinwake.sources.store import KeyedTable
+from coinwake.streaming.job import AggregateJob, Steps, StreamJob, TableJob, with_allowance
+
+_BURST = struct(
+    relayed_by=STRING, first_time=TIMESTAMP, last_time=TIMESTAMP, alerts=LONG, very_high=LONG, max_input=DOUBLE
+)
 
 
 class AlertFeeds:
-    """One plain-text feed per severity, whose files are the alert messages one after another."""
+    """One plain-text feed per severity, whose files are the alert messages one after another.
+
+    A message shows its hash as it came, so the lines of a feed cannot be counted. The same commit therefore adds one
+    line of JSON per alert to a log, which lies beside the feeds as severity ``any``.
+    """
 
     def __init__(self, spark: SparkSession, path: str, console: bool = False):
         self.spark, self.path, self.console = spark, path, console
@@ -24,7 +37,8 @@ class AlertFeeds:
     def steps(self, raised: DataFrame) -> Steps:
         """Yield the queries that append a stream of alerts. After a failure the console may repeat some."""
         # The text sink ends each row with the line feed that is taken off here.
-        texts = raised.selectExpr(r"trim(TRAILING '\n' FROM message) AS value", "severity")
+        message, entry = r"trim(TRAILING '\n' FROM message)", "to_json(struct(rec_id, severity))"
+        texts = raised.selectExpr(f"stack(2, {message}, severity, {entry}, 'any') AS (value, severity)")
         yield "feeds", append_to(texts, self.path, "severity", file_format="text")
         if self.console:
             yield "console", raised.select("severity", "message").writeStream.foreachBatch(_print_alerts)
@@ -33,9 +47,10 @@ class AlertFeeds:
         """Return the lines of a feed as ``value``."""
         return Log(self.spark, f"{self.path}/severity={severity}", struct(value=STRING), "text").read()
 
-    def value_lines(self, severity: str) -> DataFrame:
-        """Return the second line of every message in a feed."""
-        return self.lines(severity).where(F.col("value").rlike(r"^\S+ <= Value: \{"))
+    def logged(self, severity: str) -> DataFrame:
+        """Return the ``rec_id`` and ``severity`` of every alert that a feed holds."""
+        entries = self.lines("any").selectExpr("from_json(value, 'rec_id bigint, severity string') AS entry")
+        return entries.select("entry.*").where(F.col("severity") == severity)
 
 
 def _print_alerts(batch: DataFrame, _batch_id: int) -> None:
@@ -65,6 +80,22 @@ class RoutingJob(StreamJob):
         yield from self.feeds.steps(alerts(largest, self.bounds))
 
 
+class BranchingJob(StreamJob):
+    """Write each record, whole, to the log of the first of some named conditions that is true of it."""
+
+    def __init__(self, records: DataFrame, target: str, branches: Sequence[tuple[str, Column | str]]):
+        if unfit := [name for name, _ in branches if not re.fullmatch(r"[\w.-]+", name, re.ASCII)]:
+            raise ValueError(f"a branch's name is that of its folder, and these cannot be: {unfit}")
+        super().__init__(route_by_conditions(records, branches), target)
+        self.routed = Log(self.spark, f"{target}/branches", self.rows.schema, partitioned=True)
+        self.branches = {
+            name: Log(self.spark, f"{self.routed.path}/branch_name={name}", records.schema) for name, _ in branches
+        }
+
+    def steps(self) -> Steps:
+        yield "branches", append_to(self.rows, self.routed.path, "branch_name")
+
+
 class AlertJob(StreamJob):
     """Raise the alerts without routing: into the two text feeds and a log that can be queried."""
 
@@ -78,25 +109,25 @@ class AlertJob(StreamJob):
         yield from self.feeds.steps(self.alerts.stream())
 
 
-class AlertBurstJob(RefreshJob):
-    """Group the alerts that follow each other closely from one relay; a late one may join two bursts."""
+class AlertBurstJob(TableJob):
+    """Group the alerts that follow each other closely from one relay; a late one may join two bursts.
 
-    fact_schema = schema = struct(
-        relayed_by=STRING, first_time=TIMESTAMP, last_time=TIMESTAMP, alerts=LONG, very_high=LONG, max_input=DOUBLE
-    )
-    group = ("relayed_by",)
-    key = ("relayed_by", "first_time")
+    New alerts are merged with the stored bursts themselves, of which only those that end late enough are read.
+    """
 
     def __init__(self, records: DataFrame, target: str, gap: float = BURST_GAP):
         alerting = records.where(raises_alert(F.col("total_input")))
         super().__init__(alerting.select("relayed_by", "event_time", "total_input"), target, gap=gap)
         self.gap = gap
+        self.table = KeyedTable(
+            self.spark, f"{target}/table", _BURST, ["relayed_by", "first_time"], dated_by="last_time"
+        )
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        return burst_pieces(batch, self.gap)
-
-    def summarise(self, facts: DataFrame) -> DataFrame:
-        return merge_bursts(facts, self.gap)
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        pieces = materialize(burst_pieces(batch, self.gap))
+        recent = self.table.during(Ranges.covering(pieces, "first_time", reach=self.gap).onward(), batch_id)
+        stored = join_on_keys(recent, pieces.select("relayed_by").distinct(), "left_semi")
+        self.table.replace(stored, merge_bursts(pieces.unionByName(stored), self.gap), batch_id)
 
 
 class CategoryVolumeJob(AggregateJob):
@@ -106,7 +137,7 @@ class CategoryVolumeJob(AggregateJob):
         self, records: DataFrame, target: str, bounds: Sequence[float] = SIZE_BOUNDS, lateness: float | None = None
     ):
         volumes = category_volume(with_allowance(records, lateness), bounds)
-        super().__init__(volumes, target, ["minute_start", "category"])
+        super().__init__(volumes, target, ["minute_start", "category"], bounds=list(bounds))
 
 
 class MovingVolumeJob(AggregateJob):

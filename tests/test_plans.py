@@ -4,13 +4,18 @@ import re
 
 import pytest
 
+from coinwake import scratch
+from coinwake.operators import pinned
 from coinwake.operators.alerts import alerts, hourly_digest
-from coinwake.operators.bars import candles, to_ticks
+from coinwake.operators.bars import bars, candles, to_ticks
 from coinwake.operators.correlation import correlate
 from coinwake.operators.frames import decode_transactions
 from coinwake.operators.parsing import parse_transactions
 from coinwake.operators.routing import categorize, route_by_rules
 from coinwake.operators.sketches import active_addresses
+from coinwake.plans import feed, ledger
+from coinwake.scratch import materialize
+from coinwake.session import session_defaults
 
 
 @pytest.fixture
@@ -46,6 +51,40 @@ def test_address_reports_do_not_read_the_scripts(sample, plan_of):
     assert "script" not in re.search("ReadSchema: .*", plan_of(active_addresses(sample.read("tx_records"))))[0]
 
 
+@pytest.mark.parametrize(
+    "query", [
+        feed.validate_tx_records,
+        ledger.unspent_outputs,
+        ledger.category_flow_matrix,
+        ledger.verify_input_amounts,
+    ]
+)
+def test_no_step_of_an_audit_reads_the_scripts(spark, sample_dir, plan_of, monkeypatch, query):
+    plans, save = [], scratch.save
+    monkeypatch.setattr(scratch, "save", lambda rows, path: plans.append(plan_of(rows)) or save(rows, path))
+    plans.append(plan_of(query(spark, sample_dir)))
+    schemas = re.findall("ReadSchema: .*", "".join(plans))
+    assert any("inputs" in schema for schema in schemas) and not any("script" in schema for schema in schemas)
+
+
+def test_ticks_are_shuffled_once_on_their_way_to_bars(sample, plan_of):
+    before_the_fold = plan_of(bars(to_ticks(sample.read("tx_records")))).split(") MapInArrow")[0]
+    assert (steps(before_the_fold, "Scan"), steps(before_the_fold, "Exchange")) == (1, 1)
+
+
+@pytest.mark.parametrize("rows_per_part", [100, 10_000], ids=["with a hub", "without"])
+def test_pinned_edges_do_not_move_in_a_join(spark, monkeypatch, rows_per_part):
+    monkeypatch.setattr(pinned, "ROWS_PER_PART", rows_per_part)
+    edges = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS parent", "id AS node")
+    frontier = materialize(spark.range(0, 3000, 2).toDF("parent"))
+    with session_defaults(
+        spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    ), pinned.pinned(edges, "parent") as join:
+        joined = join(frontier)
+        assert sorted(row.node for row in joined.collect()) == [n for n in range(3000) if n % 3 == 0 or n % 2 == 0]
+        assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0]
+
+
 def test_joins_are_equi_joins(sample, plan_of):
     correlated = correlate(*map(sample.read, ("tx_records", "block_links", "block_records")))
     for result in (correlated, route_by_rules(sample.read("tx_records"), sample.read("route_rules"))):

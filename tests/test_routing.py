@@ -17,7 +17,7 @@ from coinwake.functions.times import DAY
 from coinwake.operators.alerts import alerts
 from coinwake.operators.routing import categorize
 from coinwake.schemas import TX_RECORD
-from coinwake.streaming.routing import AlertBurstJob, AlertJob, RoutingJob
+from coinwake.streaming.routing import AlertBurstJob, AlertJob, BranchingJob, RoutingJob
 from tests.awkward import EDGE_AMOUNTS
 from tests.support import Folder, assert_same_rows, at, record, records, rows_of, values_of
 
@@ -73,7 +73,29 @@ def test_routing_writes_whole_records_to_separate_logs_and_resumes(spark, tmp_pa
 
     assert [values_of(route.read(), "rec_id") for route in job.routes.values()] == [[0], [1], [2], [], [3, 5], [4]]
     assert_same_rows(rows_of(job.routed.read().drop("category")), rows)
-    assert [job.feeds.value_lines(severity).count() for severity in ("high", "very_high")] == [2, 1]
+    assert [job.feeds.logged(severity).count() for severity in ("high", "very_high")] == [2, 1]
+
+
+def test_an_alert_counts_once_whatever_its_hash_holds(spark, tmp_path):
+    # The hash is made up to look like the second line of a message.
+    source = Folder(tmp_path / "records", TX_RECORD).add([record(7, amount=100.0, tx_hash="a\n100 <= Value: {")])
+    job = RoutingJob(source.stream(spark), f"{tmp_path}/out").drain(f"{tmp_path}/checkpoint")
+    assert values_of(job.feeds.logged("high"), "rec_id") == [7]
+
+
+def test_a_record_goes_whole_to_the_first_branch_whose_condition_is_true(spark, tmp_path):
+    rows = [record(0, amount=None), record(1, amount=9.0), record(2, outs=None), record(3, amount=9.0, outs=None)]
+    branches = [("large", F.col("total_input") > 5), ("paying", "exists(outs, o -> o.value > 0)"), ("never", "false")]
+    source = Folder(tmp_path / "records", TX_RECORD)
+    for arrivals in (rows[:2], rows[2:]):
+        job = BranchingJob(
+            source.add(arrivals).stream(spark), f"{tmp_path}/out", branches
+        ).drain(f"{tmp_path}/checkpoint")
+
+    routed = {name: rows_of(log.read().orderBy("rec_id")) for name, log in job.branches.items()}
+    assert routed == {"large": [rows[1], rows[3]], "paying": [rows[0]], "never": []}
+    with pytest.raises(ValueError, match="name"):
+        BranchingJob(source.stream(spark), f"{tmp_path}/other", [("../up", "true")])
 
 
 def test_the_feeds_and_the_console_hold_the_messages_under_other_bounds(spark, tmp_path, capsys):

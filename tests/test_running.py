@@ -15,9 +15,10 @@ from coinwake.functions.times import DAY, HOUR
 from coinwake.schemas import BLOCK_LINK, BLOCK_RECORD, RAW_MESSAGE, TX_RECORD
 from coinwake.streaming.flow import Flow
 from coinwake.streaming.ingest import LandingJob
+from coinwake.streaming.ledger import HeavyAddressJob
 from coinwake.streaming.routing import CategoryVolumeJob
 from coinwake.streaming.stages import stop_in_order, supervise
-from coinwake.streaming.trends import TrendJob
+from coinwake.streaming.trends import CategoryTrendJob, TrendJob
 from tests.support import Folder, at, block, link, message, record, transaction_json, values_of
 
 
@@ -79,12 +80,24 @@ def test_a_clean_start_needs_a_new_target_and_rebuilds_the_same_rows(spark, tmp_
     assert values_of(job.landed.read(), "msg_id", "payload") == [(1, " a\r\n"), (2, "")]
 
 
-def test_a_job_refuses_to_resume_with_another_window(spark, tmp_path):
-    source = Folder(tmp_path / "records", TX_RECORD)
-    for window in (10, 10.0):
-        TrendJob(source.stream(spark), f"{tmp_path}/out", window).drain(f"{tmp_path}/checkpoint")
+@pytest.mark.parametrize(
+    ("job", "setting", "first", "same", "other"),
+    [
+        (TrendJob, "window", 10, 10.0, 60),
+        (CategoryTrendJob, "bounds", (1, 2), [1.0, 2.0], (1, 3)),
+        (CategoryVolumeJob, "bounds", (1, 2), [1.0, 2.0], (1, 3)),
+        (HeavyAddressJob, "share", 0.1, 0.1, 0.2),
+    ],
+)
+def test_a_job_refuses_to_resume_with_other_settings(spark, tmp_path, job, setting, first, same, other):
+    def run(value):
+        source = Folder(tmp_path / "records", TX_RECORD).stream(spark)
+        job(source, f"{tmp_path}/out", **{setting: value}).drain(f"{tmp_path}/checkpoint")
+
+    run(first)
+    run(same)
     with pytest.raises(ValueError, match="cannot resume"):
-        TrendJob(source.stream(spark), f"{tmp_path}/out", window=60).drain(f"{tmp_path}/checkpoint")
+        run(other)
 
 
 def test_a_flow_that_cannot_start_a_stage_leaves_nothing_running(spark, tmp_path):
