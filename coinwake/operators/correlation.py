@@ -21,12 +21,13 @@ def link_records(records: DataFrame, links: DataFrame, window: float = JOIN_WIND
     """Pair records with the links to their transaction that lie at most ``window`` seconds away.
 
     The result has the record's columns, the link's ``block_hash`` and ``link_time``, and ``pair_time``,
-    the later of the two times. Repeats on either side multiply. The inputs may be streams.
+    the later of the two times. A link that has a ``link_id`` passes it on. Repeats on either side multiply.
+    The inputs may be streams.
     """
-    pointers = usable_links(links).selectExpr("tx_index", "block_hash", "event_time AS link_time")
+    pointers = usable_links(links).selectExpr("tx_index", "block_hash", "event_time AS link_time", *_link_id(links))
     pairs = _band_join(records, pointers, "tx_index", "event_time", "link_time", window, "rec_id", salts)
     return pairs.selectExpr(
-        "block_hash", *records.columns, "link_time", "greatest(event_time, link_time) AS pair_time"
+        "block_hash", *records.columns, "link_time", "greatest(event_time, link_time) AS pair_time", *_link_id(links)
     )
 
 
@@ -35,7 +36,7 @@ def attach_blocks(pairs: DataFrame, blocks: DataFrame, window: float = JOIN_WIND
 
     The result holds both bodies whole, as ``tx`` and ``block``. The inputs may be streams.
     """
-    added = ["block_hash", "link_time", "pair_time"]
+    added = ["block_hash", "link_time", "pair_time", *_link_id(pairs)]
     left = pairs.select(*added, F.struct(*(name for name in pairs.columns if name not in added)).alias("tx"))
     right = blocks.selectExpr("block_hash", "event_time AS announced", "struct(*) AS block")
     # The band implies this bound. Spark needs it spelled out on a watermarked column to expire join state.
@@ -43,7 +44,8 @@ def attach_blocks(pairs: DataFrame, blocks: DataFrame, window: float = JOIN_WIND
         F.col("link_time") - interval(window), F.col("link_time") + interval(2 * window)
     )
     joined = _band_join(left, right, "block_hash", "pair_time", "announced", window, "tx.rec_id", salts)
-    return joined.where(implied).select("block_hash", F.lit(CORRELATION_OP).alias("op"), "pair_time", "tx", "block")
+    op = F.lit(CORRELATION_OP).alias("op")
+    return joined.where(implied).select("block_hash", op, "pair_time", "tx", "block", *_link_id(pairs))
 
 
 def correlate(records: DataFrame, links: DataFrame, blocks: DataFrame, window: float = JOIN_WINDOW) -> DataFrame:
@@ -97,6 +99,10 @@ def block_summaries(members: DataFrame) -> DataFrame:
     )
 
 
+def _link_id(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name == "link_id"]
+
+
 def _merge_members(members: DataFrame) -> DataFrame:
     return members.groupBy("block_hash", "tx_index").agg(
         F.min("rec_id").alias("rec_id"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinwake.functions.times import MINUTE, to_micros
+from coinwake.functions.times import MINUTE, floor_div, to_micros
 from coinwake.operators.correlation import JOIN_WINDOW, usable_links
 from coinwake.operators.firsts import distinct_blocks, transactions
 from coinwake.operators.timeline import Timeline
@@ -57,10 +57,14 @@ def _count_per_record(probes: DataFrame, sightings: Timeline, announcements: Tim
     """Count matches where the block is announced over and over.
 
     Records up to the link's time all pair at the link's time. Each later one pairs at its own, so it is
-    weighted with the number of announcements near it.
+    weighted with the number of announcements near it. A block meets only the records in the time slots that
+    its links reach.
     """
     instants = materialize(sightings.occurrences.groupBy("tx_index", "at").agg(F.sum("weight").alias("copies")))
-    candidates = materialize(probes.select("block_hash", "tx_index").distinct().join(instants, "tx_index"))
+    slots = F.explode(F.sequence(floor_div(F.col("t"), reach + 1), floor_div(F.col("t") + reach, reach + 1)))
+    reached = materialize(probes.select("block_hash", "tx_index", slots.alias("slot")).distinct())
+    slotted = instants.withColumn("slot", floor_div(F.col("at"), reach + 1))
+    candidates = reached.join(slotted, ["tx_index", "slot"])
     weighted = announcements.count(candidates, f"array(array(at - {reach}, at + {reach}))", "near")
     later = Timeline(materialize(weighted.selectExpr("*", "copies * near[0] AS weight")), ["block_hash", "tx_index"])
 
@@ -73,7 +77,7 @@ def _count_per_record(probes: DataFrame, sightings: Timeline, announcements: Tim
         "event_time",
         "found[1] AS near_records",
         "true AS has_block",
-        "found[0] * near[0] + after[0] AS matches",
+        "found[0] * near[0] + nvl(after[0], 0) AS matches",
     )
 
 

@@ -31,7 +31,7 @@ class Timeline:
             .where(f"place <= {MAX_LISTED + 1}")
             .groupBy(*key)
             .agg(F.expr(f"count(*) > {MAX_LISTED} AS busy"), F.expr("collect_list(struct(at, weight)) AS seen"))
-            .selectExpr(*key, "busy", "CASE WHEN NOT busy THEN seen END AS listed")
+            .selectExpr(*key, "busy", "CASE WHEN NOT busy THEN seen END AS listed", "0 AS scatter")
         )
         self._lists, self.has_busy_keys = materialize_measured(lists, "count_if(busy) > 0")
 
@@ -42,7 +42,12 @@ class Timeline:
 
     def quiet(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose key is not busy and add its occurrences as ``listed``, null if it has none."""
-        return rows.join(self._lists, self.key, "left").where("busy IS NOT TRUE").drop("busy")
+        if self.has_busy_keys:
+            rows = rows.join(self._busy_keys, self.key, "left_anti")
+        # Rows with a null key match nothing, and need not do so in one task.
+        scatter = F.expr(f"if({' OR '.join(f'{name} IS NULL' for name in self.key)}, hash(*), 0)")
+        listed = rows.withColumn("scatter", scatter).join(self._lists, [*self.key, "scatter"], "left")
+        return listed.drop("busy", "scatter")
 
     def busy(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose key is busy."""

@@ -1,6 +1,9 @@
 """Queries that relate transactions to blocks."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coinwake.batch.backfill import correlate_stored
 from coinwake.operators import confirmations
@@ -9,8 +12,12 @@ from coinwake.operators.link_audits import link_outcomes, reconcile_links, windo
 from coinwake.plans.running import run_to_end
 from coinwake.scratch import scratch_path
 from coinwake.sources.tables import DataFolder
+from coinwake.streaming.allowance import AllowanceCorrelationJob, arrival_batch, replay_arrivals
 from coinwake.streaming.correlation import BlockSummaryJob, CorrelationJob, LinkJoinJob, StatusJob, UnlinkedJob
 
+_MATCH_IDS = ["tx.rec_id", "block.block_rec_id"]
+_MATCH_DETAILS = ["tx.tx_index", "tx.tx_hash", "tx.total_input", "tx.fees", "block.height", "pair_time"]
+
 
 def correlate_blocks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match of a link, a transaction record and a block record within the two five-minute windows.
@@ -18,18 +25,19 @@ def correlate_blocks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     The block is measured from ``pair_time``, the later of link and record. Repeats on any side multiply rows.
     """
     job = run_to_end(CorrelationJob, spark, data_dir, "tx_records", "block_links", "block_records", spread=True)
-    return job.joined.read().select(
-        "block_hash",
-        "op",
-        "tx.rec_id",
-        "block.block_rec_id",
-        "tx.tx_index",
-        "tx.tx_hash",
-        "tx.total_input",
-        "tx.fees",
-        "block.height",
-        "pair_time",
-    )
+    return job.joined.read().select("block_hash", "op", *_MATCH_IDS, *_MATCH_DETAILS)
+
+
+def correlate_blocks_with_allowance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches that a live job finds if it allows ten minutes of lateness, and the arrival batch of each.
+
+    The logs are replayed in their order of arrival. Later rows are dropped, and in return old ones can be forgotten.
+    """
+    logs = list(map(DataFolder(spark, data_dir).log, ("tx_records", "link_log", "block_records")))
+    root = scratch_path(spark, "allowance")
+    job = replay_arrivals(logs, partial(AllowanceCorrelationJob, target=f"{root}/output"), f"{root}/checkpoint")
+    batch_no = arrival_batch(F.greatest("link_id", *_MATCH_IDS)).alias("batch_no")
+    return job.joined.read().select("link_id", *_MATCH_IDS, batch_no, "block_hash", "op", *_MATCH_DETAILS)
 
 
 def join_links_to_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,32 @@ _SIGHTINGS = "(SELECT tx_index, min(event_time) AS seen_time FROM tx_records WHE
 
 CORRELATED_RECORDS = f"SELECT * FROM {correlated()}"
 
+CORRELATED_IN_TIME = f"""
+WITH arrivals AS (
+    SELECT *, (position - (position % 1000000000 + 1000000000) % 1000000000) // 1000000000 AS batch_no FROM (
+        SELECT 'record' AS log, rec_id AS position, event_time FROM tx_records
+        UNION ALL SELECT 'link', link_id, event_time FROM link_log
+        UNION ALL SELECT 'block', block_rec_id, event_time FROM block_records)
+), shown AS (
+    SELECT batches.batch_no, log, max(event_time) AS newest
+    FROM (SELECT DISTINCT batch_no FROM arrivals) AS batches JOIN arrivals ON arrivals.batch_no < batches.batch_no
+    GROUP BY ALL
+), cutoffs AS (
+    SELECT batch_no, min(newest) - INTERVAL 10 MINUTES AS cutoff FROM shown GROUP BY 1 HAVING count(*) = 3
+), on_time AS (
+    SELECT * FROM arrivals LEFT JOIN cutoffs USING (batch_no) WHERE cutoff IS NULL OR event_time >= cutoff
+)
+SELECT link_id, rec_id, block_rec_id, greatest(ro.batch_no, lo.batch_no, bo.batch_no) AS batch_no, b.block_hash,
+    'txWithBlockCorrelation' AS op, r.tx_index, tx_hash, total_input, fees, height,
+    greatest(r.event_time, l.event_time) AS pair_time
+FROM tx_records AS r
+JOIN link_log AS l ON l.tx_index = r.tx_index AND {near("l.event_time", "r.event_time")}
+JOIN block_records AS b
+    ON b.block_hash = l.block_hash AND {near("b.event_time", "greatest(r.event_time, l.event_time)")}
+JOIN on_time AS ro ON ro.log = 'record' AND ro.position = rec_id
+JOIN on_time AS lo ON lo.log = 'link' AND lo.position = link_id
+JOIN on_time AS bo ON bo.log = 'block' AND bo.position = block_rec_id"""
+
 LINKED_RECORDS = f"""
 SELECT block_hash, rec_id, r.tx_index, tx_hash, op, total_input, l.event_time AS link_time,
     greatest(l.event_time, r.event_time) AS pair_time
@@ -54,7 +80,33 @@ LEFT JOIN (numbered AS l JOIN tx_records AS r USING (tx_index))
     ON {near("l.event_time", "r.event_time", "window_minutes")}
 GROUP BY 1"""
 
-UNLINKED_RECORDS = f"""
+UNCORRELATED_IN_TIME = f"""
+WITH arrivals AS (
+    SELECT *, (position - (position % 1000000000 + 1000000000) % 1000000000) // 1000000000 AS batch_no FROM (
+        SELECT 'record' AS log, rec_id AS position, event_time FROM tx_records
+        UNION ALL SELECT 'link', link_id, event_time FROM link_log
+        UNION ALL SELECT 'block', block_rec_id, event_time FROM block_records)
+), shown AS (
+    SELECT batches.batch_no, log, max(event_time) AS newest
+    FROM (SELECT DISTINCT batch_no FROM arrivals) AS batches JOIN arrivals ON arrivals.batch_no < batches.batch_no
+    GROUP BY ALL
+), cutoffs AS (
+    SELECT batch_no, min(newest) - INTERVAL 10 MINUTES AS cutoff FROM shown GROUP BY 1 HAVING count(*) = 3
+), on_time AS (
+    SELECT * FROM arrivals LEFT JOIN cutoffs USING (batch_no) WHERE cutoff IS NULL OR event_time >= cutoff
+)
+SELECT link_id, rec_id, block_rec_id, greatest(ro.batch_no, lo.batch_no, bo.batch_no) AS batch_no, b.block_hash,
+    'txWithBlockCorrelation' AS op, r.tx_index, tx_hash, total_input, fees, height,
+    greatest(r.event_time, l.event_time) AS pair_time
+FROM tx_records AS r
+JOIN link_log AS l ON l.tx_index = r.tx_index AND {near("l.event_time", "r.event_time")}
+JOIN block_records AS b
+    ON b.block_hash = l.block_hash AND {near("b.event_time", "greatest(r.event_time, l.event_time)")}
+JOIN on_time AS ro ON ro.log = 'record' AND ro.position = rec_id
+JOIN on_time AS lo ON lo.log = 'link' AND lo.position = link_id
+JOIN on_time AS bo ON bo.log = 'block' AND bo.position = block_rec_id"""
+
+LINKED_RECORDS = f"""
 SELECT rec_id, tx_index, tx_hash, event_time, total_input FROM tx_records
 WHERE tx_index IS NOT NULL AND rec_id NOT IN (SELECT rec_id FROM ({LINKED_RECORDS}))"""
 

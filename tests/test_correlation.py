@@ -1,21 +1,25 @@
 """The windowed joins, at their edges and on streams with and without a lateness allowance."""
 
 import random
+from functools import partial
 from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
+from coinwake import scratch
 from coinwake.batch.backfill import correlate_stored
 from coinwake.functions.times import DAY, HOUR
 from coinwake.operators.correlation import correlate, link_records, unlinked_records
 from coinwake.operators.link_audits import link_outcomes, window_coverage
-from coinwake.schemas import BLOCK_LINK, BLOCK_RECORD, TX_RECORD
+from coinwake.plans import correlation_sql
+from coinwake.schemas import BLOCK_LINK, BLOCK_RECORD, LOGGED_LINK, TX_RECORD
 from coinwake.scratch import materialize
 from coinwake.session import session_defaults
 from coinwake.sources.tables import DataFolder
+from coinwake.streaming.allowance import BATCH_POSITIONS, AllowanceCorrelationJob, replay_arrivals
 from coinwake.streaming.correlation import CorrelationJob, LinkJoinJob
-from tests.support import Folder, assert_same_rows, at, block, frame, link, record, records, rows_of, values_of
+from tests.support import Folder, assert_same_rows, at, block, frame, link, record, records, rows_of, run_sql, values_of
 
 SCHEMAS = {"tx_records": TX_RECORD, "block_links": BLOCK_LINK, "block_records": BLOCK_RECORD}
 OFFSETS = [-300.000001, -300, 0, 300, 300.000001]
@@ -139,3 +143,48 @@ def test_a_second_backfill_adds_only_new_pairs(spark, tmp_path):
     for links in ([link("b", 1)], [link("b", 1), link("b", 1), link("b", 2)]):
         table = correlate_stored(seen, frame(spark, links, BLOCK_LINK), blocks, str(tmp_path))
     assert values_of(table.read(), "tx_index", "seen_live") == [(1, True), (2, False)]
+
+
+def test_the_audit_pairs_a_busy_block_only_with_records_near_its_links(spark, monkeypatch):
+    hourly = spark.range(2000).selectExpr(
+        "'b' || id AS block_hash", "7L AS tx_index", "timestamp_seconds(3600 * id) AS event_time"
+    )
+    links = hourly.where("event_time < timestamp_seconds(3600 * 100)")
+    blocks = links.withColumn("copy", F.expr("explode(sequence(1, 40))"))
+    stored, save = [], scratch.save
+    monkeypatch.setattr(scratch, "save", lambda rows, path: stored.append(save(rows, path)) or stored[-1])
+
+    assert values_of(link_outcomes(links, hourly, blocks), "joined_rows") == [40] * 100
+    assert max(step.count() for step in stored) <= 2000
+
+
+def test_an_allowance_drops_what_the_logs_make_late_and_frees_the_state(spark, tmp_path, crashes):
+    # The arrival batches and times of the record, link and block of each match. The cutoff is -400 in batch 1.
+    arrivals = [
+        [(-1, -5000), (-1, -5000), (0, -5000)],
+        [(0, 900), (0, 800), (0, 200)],
+        [(1, -400), (1, -400), (1, -400)],
+        [(1, -400.000001), (1, -400), (1, -400)],
+        [(0, -1000), (0, -700), (1, -400)],
+        [(0, -700), (0, -1000), (1, -400)],
+        [(1, -400), (0, -700), (0, -700)],
+        [(1, 2 * DAY), (1, 2 * DAY), (1, 2 * DAY)],
+    ]
+    positions = [[batch * BATCH_POSITIONS + n for batch, _ in rows] for n, rows in enumerate(arrivals)]
+    times = [[seconds for _, seconds in rows] for rows in arrivals]
+    tables = {
+        "tx_records": (TX_RECORD, lambda n: record(positions[n][0], times[n][0], tx_index=n)),
+        "link_log": (LOGGED_LINK, lambda n: link(f"b{n}", n, times[n][1]) | {"link_id": positions[n][1]}),
+        "block_records": (BLOCK_RECORD, lambda n: block(positions[n][2], f"b{n}", times[n][2])),
+    }
+    for table, (schema, make) in tables.items():
+        Folder(tmp_path / f"{table}.parquet", schema).add(map(make, range(len(arrivals))))
+    logs = [DataFolder(spark, str(tmp_path)).log(table) for table in tables]
+    job = replay_arrivals(logs, partial(AllowanceCorrelationJob, target=f"{tmp_path}/out"), f"{tmp_path}/checkpoint")
+
+    matched = [0, 2, 4, 5, 6, 7]
+    assert sorted(run_sql(correlation_sql.CORRELATED_IN_TIME, str(tmp_path))["tx_index"].to_pylist()) == matched
+    joined = rows_of(job.joined.read().orderBy("tx.tx_index"))
+    assert crashes and [row["tx"] for row in joined] == list(map(tables["tx_records"][1], matched))
+    state = partial(spark.read.load, f"{tmp_path}/checkpoint/join-tables", "statestore", joinSide="left")
+    assert [state(operatorId=join).count() for join in range(2)] == [1, 1], "only the last match is still waiting"
