@@ -1,8 +1,14 @@
 """Batch jobs on stored messages and frames."""
 
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from coinwake.operators.frames import decode_transactions, encode_transactions
+from coinwake.operators import frames as wire
+from coinwake.operators.correlation import JOIN_WINDOW, correlate
 from coinwake.operators.parsing import rejected_messages
 from coinwake.schemas import QUARANTINED_MESSAGE, TX_RECORD, WIRE_FRAME
 from coinwake.sources.store import AppendTable
@@ -16,17 +22,30 @@ def quarantine(messages: DataFrame, target: str) -> AppendTable:
 
 
 def import_frames(frames: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
-    """Decode transaction frames into a table of whole records, and keep the unreadable ones in another.
+    """Decode transaction frames of the current layout into whole records, and keep the unreadable ones aside.
+
+    Both are partitions of one table, so the frames are read once. Returns the records and the unreadable frames.
+    """
+    decoded = wire.decode_transactions(frames.where("topic = 'tx'"))
+    rows = decoded.withColumn("outcome", F.expr("if(decoded, 'decoded', 'unreadable')")).drop("decoded")
+    records, unreadable = _file(_without_read_bytes(rows), f"{target}/imported", ["frame_id"], "decoded")
+    return records.select(*TX_RECORD.names), unreadable.select(*WIRE_FRAME.names)
+
 
-    Returns the content of the two tables.
+def import_any_layout(
+    frames: DataFrame,
+    target: str,
+    layouts: Mapping[int, StructType] | None = None,
+    delivered: StructType | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Decode each transaction frame by the layout of its schema id, and quarantine the others with their outcome.
+
+    Returns the frames that have a ``record`` in the delivered layout, and those that keep their bytes.
     """
-    frames = frames.where("topic = 'tx'")
-    records = AppendTable(frames.sparkSession, f"{target}/records", TX_RECORD)
-    unreadable = AppendTable(frames.sparkSession, f"{target}/unreadable", WIRE_FRAME)
-    records.add_missing(decode_transactions(frames).where("decoded"), ["rec_id"])
-    imported = records.read()
-    unreadable.add_missing(frames.join(imported, frames.frame_id == imported.rec_id, "left_anti"), ["frame_id"])
-    return imported, unreadable.read()
+    rows = wire.decode_any_layout(
+        frames.where("topic = 'tx'"), layouts or wire.TX_LAYOUTS, delivered or wire.DELIVERED_TX
+    )
+    return _file(_without_read_bytes(rows), f"{target}/delivered", ["frame_id"], "decoded")
 
 
 def export_frames(records: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
@@ -34,11 +53,41 @@ def export_frames(records: DataFrame, target: str) -> tuple[DataFrame, DataFrame
 
     Both are partitions of one table, so the records are read once. Returns the frames and the records.
     """
-    frames = encode_transactions(records).selectExpr("*", "if(incomplete IS NULL, 'encoded', 'incomplete') AS outcome")
-    table = AppendTable(records.sparkSession, f"{target}/frames", frames.schema, ["outcome"])
-    table.add_missing(frames, ["frame_id"])
-    exported = table.read()
-    return (
-        exported.where("outcome = 'encoded'").drop("outcome", "incomplete"),
-        exported.where("outcome = 'incomplete'").select("incomplete.*"),
+    return _export(wire.encode_transactions(records), f"{target}/frames", ["frame_id"])
+
+
+def export_correlations(
+    records: DataFrame,
+    links: DataFrame,
+    blocks: DataFrame,
+    target: str,
+    window: float = JOIN_WINDOW,
+    schema_id: int = wire.STRICT_CORRELATION_CODEC.schema_id,
+) -> tuple[DataFrame, DataFrame]:
+    """Correlate records with blocks and encode each match as a frame; set those that hold a null aside.
+
+    A match that has been exported, with all its repeats, is not exported again. Returns the frames and the others.
+    """
+    codec = replace(wire.STRICT_CORRELATION_CODEC, schema_id=schema_id)
+    frames = wire.encode_correlations(correlate(records, links, blocks, window), codec)
+    return _export(frames, f"{target}/correlation_frames", ["frame_id", "block_rec_id", "event_time"])
+
+
+def _without_read_bytes(frames: DataFrame) -> DataFrame:
+    return frames.withColumns(
+        {name: F.expr(f"if(outcome = 'decoded', NULL, {name})") for name in ("key_bytes", "value_bytes")}
     )
+
+
+def _export(frames: DataFrame, path: str, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    rows = frames.selectExpr("*", "if(incomplete IS NULL, 'encoded', 'incomplete') AS outcome")
+    encoded, others = _file(rows, path, key, "encoded")
+    return encoded.drop("outcome", "incomplete"), others.select("incomplete.*")
+
+
+def _file(rows: DataFrame, path: str, key: Sequence[str], success: str) -> tuple[DataFrame, DataFrame]:
+    """Add new rows to a table with a folder per ``outcome``. Return all its successes, and all its other rows."""
+    table = AppendTable(rows.sparkSession, path, rows.schema, ["outcome"])
+    table.add_missing(rows, key)
+    stored = table.read()
+    return stored.where(F.col("outcome") == success), stored.where(F.col("outcome") != success)

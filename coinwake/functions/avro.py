@@ -5,11 +5,9 @@ records use are coded here, in Arrow batches: long, double, boolean, string, arr
 """
 
 import math
-import struct
 import sys
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +15,13 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from coinwake.functions.avro_layouts import decode_by_id, header
+
 # The functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# From bytes and an offset to the value there and the offset after it.
-_Reader = Callable[[bytes, int], tuple[Any, int]]
 _Writer = Callable[[pa.Array], pa.Array]
 
 
@@ -39,26 +36,18 @@ class AvroCodec:
 
     def encode(self, record: Column) -> Column:
         """Encode a struct of the layout, which may hold nulls only if the codec is nullable. Null stays null."""
-        header, write_member = self._header(), _write_optional if self.nullable else _write_required
+        tag, write_member = header(self.schema_id), _write_optional if self.nullable else _write_required
 
         @F.arrow_udf("binary")
         def to_avro(records: pa.Array) -> pa.Array:
-            encoded = _concat(header, _write(records.drop_null(), write_member))
+            encoded = _concat(tag, _write(records.drop_null(), write_member))
             return pc.replace_with_mask(pa.nulls(len(records), pa.binary()), records.is_valid(), encoded)
 
         return to_avro(record)
 
     def decode(self, data: Column) -> Column:
         """Decode a struct of the layout; a value with another tag or an unreadable record gives null."""
-        header, kind, nullable = self._header(), to_arrow_type(self.layout), self.nullable
-
-        @F.arrow_udf(self.layout)
-        def from_avro(values: pa.Array) -> pa.Array:
-            read = _reader(kind, nullable)
-            return pa.array([_read_tagged(value, header, read) for value in values.to_pylist()], kind)
-
-        # Without the mark, a filter on the result would decode every value a second time.
-        return from_avro.asNondeterministic()(data)
+        return decode_by_id(data, {self.schema_id: self.layout}, self.layout, self.nullable)
 
     def schema(self) -> dict:
         """Describe the layout in Avro's schema language, for a schema registry."""
@@ -75,9 +64,6 @@ class AvroCodec:
             return {"type": "array", "items": member(kind.elementType, name)}
         return kind.typeName()
 
-    def _header(self) -> bytes:
-        return b"\0" + self.schema_id.to_bytes(4, "big")
-
 
 def has_no_nulls(value: str, layout: DataType) -> str:
     """SQL that tests whether no part of a value, at any depth, is null."""
@@ -135,85 +121,3 @@ def _concat(*parts: pa.Array | bytes) -> pa.Array:
 def _split(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-
-
-def _read_tagged(data: bytes | None, header: bytes, read: _Reader) -> Any:
-    if data is None or not data.startswith(header):
-        return None
-    try:
-        return read(data, len(header))[0]
-    except (IndexError, ValueError, struct.error):
-        return None
-
-
-def _reader(kind: pa.DataType, nullable: bool) -> _Reader:
-    def member(kind: pa.DataType) -> _Reader:
-        return _optional_reader(_reader(kind, nullable)) if nullable else _reader(kind, nullable)
-
-    if pa.types.is_struct(kind):
-        return _record_reader([member(field.type) for field in kind])
-    if pa.types.is_list(kind):
-        return _array_reader(member(kind.value_type))
-    return {
-        pa.int64(): _read_long,
-        pa.string(): _read_string,
-        pa.float64(): lambda data, at: (struct.unpack_from("<d", data, at)[0], at + 8),
-        pa.bool_(): lambda data, at: ((False, True)[data[at]], at + 1),
-    }[kind]
-
-
-def _read_long(data: bytes, at: int) -> tuple[int, int]:
-    zigzag = shift = 0
-    while (byte := data[at]) > 0x7F and shift < 63:
-        zigzag |= (byte & 0x7F) << shift
-        shift += 7
-        at += 1
-    zigzag |= byte << shift
-    if zigzag >> 64:
-        raise ValueError("integer longer than 64 bits")
-    return (zigzag >> 1) ^ -(zigzag & 1), at + 1
-
-
-def _read_string(data: bytes, at: int) -> tuple[str, int]:
-    length, at = _read_long(data, at)
-    if not 0 <= length <= len(data) - at:
-        raise ValueError("string length out of range")
-    return data[at : at + length].decode("utf-8", "replace"), at + length
-
-
-def _optional_reader(read_value: _Reader) -> _Reader:
-    def read(data: bytes, at: int) -> tuple[Any, int]:
-        branch, at = _read_long(data, at)
-        if branch not in (0, 1):
-            raise ValueError("no such branch in the union")
-        return read_value(data, at) if branch else (None, at)
-
-    return read
-
-
-def _record_reader(fields: list[_Reader]) -> _Reader:
-    def read(data: bytes, at: int) -> tuple[tuple, int]:
-        values = []
-        for read_field in fields:
-            value, at = read_field(data, at)
-            values.append(value)
-        return tuple(values), at
-
-    return read
-
-
-def _array_reader(read_item: _Reader) -> _Reader:
-    def read(data: bytes, at: int) -> tuple[list, int]:
-        items = []
-        count, at = _read_long(data, at)
-        while count:
-            # A block with a negative count states its size in bytes next.
-            if count < 0:
-                _, at = _read_long(data, at)
-            for _ in range(abs(count)):
-                item, at = read_item(data, at)
-                items.append(item)
-            count, at = _read_long(data, at)
-        return items, at
-
-    return read

@@ -17,7 +17,7 @@ TREND_FRAME = struct(window_key=BINARY, value_bytes=BINARY)
 # The published trend record, in field order: 23 doubles and the tick count.
 _TREND_DOUBLES = """open close volume mean high low advances declines unchanged ad_line gains losses window_rsi
     avg_gain avg_loss rsi avg_up avg_down atr plus_di minus_di dx adx""".split()
-TREND_CODEC = AvroCodec("trend", struct(**dict.fromkeys(_TREND_DOUBLES, DOUBLE), ticks=LONG), schema_id=2)
+TREND_CODEC = AvroCodec("trend", struct(**dict.fromkeys(_TREND_DOUBLES, DOUBLE), ticks=LONG), schema_id=5)
 
 _CHART_NUMBER = r"\A(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|-?Infinity)\z"
 

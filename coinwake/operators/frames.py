@@ -1,10 +1,13 @@
 """Typed rows to and from frames, the pairs of key and value bytes that a topic holds. All run on streams."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from coinwake.functions.avro import AvroCodec, has_no_nulls
+from coinwake.functions.avro_layouts import decode_by_id, edited, schema_id_of
 from coinwake.functions.wire import decode_long, decode_text, encode_long
 from coinwake.schemas import DOUBLE, LONG, STRING, TX_INPUT, TX_OUTPUT, struct
 
@@ -38,9 +41,14 @@ _BLOCK_COLUMNS = {name: name for name in _BLOCK_BODY.names} | {"hash": "block_ha
 
 TX_CODEC = AvroCodec("transaction", struct(key=STRING, op=STRING, x=_TX_BODY), schema_id=1)
 BLOCK_CODEC = AvroCodec("block", _BLOCK_BODY, schema_id=3, nullable=True)
-CORRELATION_CODEC = AvroCodec(
-    "correlation", struct(key=STRING, op=STRING, tx=_TX_BODY, block=_BLOCK_BODY), schema_id=4, nullable=True
-)
+_CORRELATION = struct(key=STRING, op=STRING, tx=_TX_BODY, block=_BLOCK_BODY)
+CORRELATION_CODEC = AvroCodec("correlation", _CORRELATION, schema_id=4, nullable=True)
+STRICT_CORRELATION_CODEC = AvroCodec("correlation", _CORRELATION, schema_id=2)
+
+# The layouts that transactions have been written in, by schema id. Under 7 the relay is ``peer``, and an unrelated
+# ``weight`` stands in the place of the size. They are all delivered as ``DELIVERED_TX``.
+TX_LAYOUTS = {1: TX_CODEC.layout, 7: edited(edited(TX_CODEC.layout, "x.relayed_by", "peer"), "x.size", "weight")}
+DELIVERED_TX = edited(edited(TX_CODEC.layout, "x.relayed_by", aliases=["peer"]), "x.size", default=-1)
 
 
 def encode_messages(messages: DataFrame) -> DataFrame:
@@ -87,9 +95,29 @@ def decode_transactions(frames: DataFrame, codec: AvroCodec = TX_CODEC) -> DataF
         *frames.columns,
         "wire IS NOT NULL AS decoded",
         "frame_id AS rec_id",
-        "wire.op",
-        *(f"wire.x.{field} AS {column}" for field, column in _TX_COLUMNS.items()),
+        *record_columns("wire"),
+    )
+
+
+def record_columns(wire: str) -> list[str]:
+    """SQL for the columns of a typed record, from a transaction in its wire layout."""
+    return [f"{wire}.op AS op", *(f"{wire}.x.{field} AS {column}" for field, column in _TX_COLUMNS.items())]
+
+
+def decode_any_layout(frames: DataFrame, layouts: Mapping[int, StructType], delivered: StructType) -> DataFrame:
+    """Add to every frame its ``schema_id``, its ``record`` in the delivered layout, and the ``outcome``.
+
+    That is ``decoded``, or else ``bad_header``, ``unknown_schema`` or ``bad_body``, and the record is null.
+    """
+    value = F.col("value_bytes")
+    outcome = (
+        F.when(F.col("record").isNotNull(), "decoded")
+        .when(F.col("schema_id").isNull(), "bad_header")
+        .when(F.col("schema_id").isin(*layouts), "bad_body")
+        .otherwise("unknown_schema")
     )
+    read = frames.withColumns({"schema_id": schema_id_of(value), "record": decode_by_id(value, layouts, delivered)})
+    return read.withColumn("outcome", outcome)
 
 
 def encode_blocks(blocks: DataFrame, codec: AvroCodec = BLOCK_CODEC) -> DataFrame:
@@ -107,10 +135,16 @@ def decode_blocks(frames: DataFrame, codec: AvroCodec = BLOCK_CODEC) -> DataFram
 
 
 def encode_correlations(correlated: DataFrame, codec: AvroCodec = CORRELATION_CODEC) -> DataFrame:
-    """Write a frame with both bodies, keyed by block hash, for every correlated record."""
+    """Write a frame with both bodies, keyed by block hash, for every correlated record, and add its ``block_rec_id``.
+
+    Unless the codec is nullable, a row with a null in either body gets no value and is kept whole as ``incomplete``.
+    """
     bodies = f"{_body(_TX_COLUMNS, 'tx.')} AS tx, {_body(_BLOCK_COLUMNS, 'block.')} AS block"
-    value = codec.encode(F.expr(f"struct(block_hash AS key, op, {bodies})"))
-    return _frames(correlated.withColumnRenamed("pair_time", "event_time"), "tx.rec_id", F.col("block_hash"), value)
+    rows = correlated.selectExpr("*", "pair_time AS event_time", f"struct(block_hash AS key, op, {bodies}) AS wire")
+    rows = rows.withColumn("complete", F.expr("true" if codec.nullable else has_no_nulls("wire", codec.layout)))
+    value = codec.encode(F.when(F.col("complete"), F.col("wire")))
+    incomplete = F.when(~F.col("complete"), F.struct(*correlated.columns)).alias("incomplete")
+    return _frames(rows, "tx.rec_id", F.col("block_hash"), value, F.col("block.block_rec_id"), incomplete)
 
 
 def _frames(rows: DataFrame, position: str, key: Column, value: Column, *others: Column) -> DataFrame:

@@ -3,15 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinwake.batch.feed import export_frames, import_frames
+from coinwake.batch.feed import export_correlations, export_frames, import_any_layout, import_frames
+from coinwake.dataframes import union_all
 from coinwake.functions.wire import window_key_millis, window_key_series
 from coinwake.operators.charts import TREND_CODEC, decode_points
-from coinwake.operators.frames import decode_links, encode_links
+from coinwake.operators.frames import decode_links, encode_links, record_columns
 from coinwake.plans.running import run_to_end
 from coinwake.scratch import scratch_path
 from coinwake.sources.tables import DataFolder
 from coinwake.streaming.trends import ChartCompactionJob, TrendRecordJob
 
+_RECORD_DIGEST = [
+    "tx_hash",
+    "tx_index",
+    "tx_size",
+    "relayed_by",
+    "total_input",
+    "fees",
+    "array_size(inputs.prev_out.addr) AS input_count",
+    "array_size(outs.addr) AS output_count",
+    "try_element_at(inputs.prev_out.addr, 1) AS first_input_addr",
+    "try_element_at(outs.addr, -1) AS last_output_addr",
+]
+
 
 def decode_link_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The block hash and transaction index of every archived link frame.
@@ -37,20 +51,20 @@ def decode_tx_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     frames = DataFolder(spark, data_dir).read("wire_frames", spread=True)
     records, unreadable = import_frames(frames, scratch_path(spark, "import"))
-    digests = records.selectExpr(
-        "rec_id AS frame_id",
-        "true AS decoded",
-        "tx_hash",
-        "tx_index",
-        "relayed_by",
-        "total_input",
-        "fees",
-        "array_size(inputs.prev_out.addr) AS input_count",
-        "array_size(outs.addr) AS output_count",
-        "try_element_at(inputs.prev_out.addr, 1) AS first_input_addr",
-        "try_element_at(outs.addr, -1) AS last_output_addr",
-    )
-    return digests.unionByName(unreadable.selectExpr("frame_id", "false AS decoded"), allowMissingColumns=True)
+    digests = records.selectExpr("rec_id AS frame_id", "true AS decoded", *_RECORD_DIGEST).drop("tx_size")
+    return union_all([digests, unreadable.selectExpr("frame_id", "false AS decoded")])
+
+
+def decode_frames_by_schema_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every archived transaction frame, its schema id, how its import ended and a digest of its record.
+
+    The archive spans a change of layout. Records of both layouts arrive in one table, with -1 for an unknown size.
+    """
+    frames = DataFolder(spark, data_dir).read("wire_frames", spread=True)
+    decoded, quarantined = import_any_layout(frames, scratch_path(spark, "import"))
+    verdict = ["frame_id", "schema_id", "outcome"]
+    digests = decoded.selectExpr(*verdict, *record_columns("record")).selectExpr(*verdict, *_RECORD_DIGEST)
+    return union_all([digests, quarantined.select(*verdict)])
 
 
 def encode_tx_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +77,18 @@ def encode_tx_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.selectExpr("frame_id AS rec_id", "hex(key_bytes) AS key_hex", "hex(value_bytes) AS value_hex")
 
 
+def encode_correlated_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported key and value bytes, in hex, of every correlated record that holds no null.
+
+    The key is the block's hash, and the value has the transaction and the block whole. Repeated matches stay.
+    """
+    data = DataFolder(spark, data_dir)
+    tables = data.read("tx_records", spread=True), data.read("block_links"), data.read("block_records")
+    frames, _ = export_correlations(*tables, scratch_path(spark, "export"))
+    ids = "frame_id AS rec_id", "block_rec_id", "event_time AS pair_time"
+    return frames.selectExpr(*ids, "hex(key_bytes) AS key_hex", "hex(value_bytes) AS value_hex")
+
+
 def compact_chart_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current points of the archived chart change log, with their keys and values decoded.
 

@@ -7,12 +7,26 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
-from coinwake.batch.feed import export_frames, import_frames
+from coinwake.batch.feed import export_correlations, export_frames, import_any_layout, import_frames
+from coinwake.functions.avro import AvroCodec
+from coinwake.functions.avro_layouts import header, layout_of
 from coinwake.operators import frames
-from coinwake.plans import wire
+from coinwake.plans import correlation_sql, wire
 from coinwake.schemas import BLOCK_RECORD, TX_RECORD, WIRE_FRAME
 from coinwake.sources.tables import DataFolder
-from tests.support import assert_same_rows, at, block, frame, output, record, records, rows_of, spend, values_of
+from tests.support import (
+    assert_same_rows,
+    at,
+    block,
+    frame,
+    output,
+    record,
+    records,
+    rows_of,
+    run_sql,
+    spend,
+    values_of,
+)
 
 HEADER = b"\0\0\0\0\1"
 EXTREME = record(
@@ -151,3 +165,85 @@ def test_the_archive_decodes_as_the_java_library_reads_it(spark, sample, sample_
 def test_link_keys_are_read_as_utf8_with_replacements(spark, key):
     links = frames.decode_links(tx_frames(spark, [b"\xff" * 8], "link", key))
     assert values_of(links, "block_hash", "tx_index") == [(key.decode(errors="replace"), -1)]
+
+
+def test_each_frame_is_read_by_the_layout_of_its_id(spark, tmp_path):
+    body = encoded(spark, record(0)).removeprefix(HEADER)
+    # All but the first two values are corrupted on purpose.
+    values = [
+        HEADER + body,
+        header(7) + body,
+        header(7) + body[:-1],
+        header(-2) + body,
+        HEADER,
+        HEADER[:4],
+        b"\1" * 9,
+        None,
+    ]
+    tx_frames(spark, values).union(tx_frames(spark, values, "TX")).write.parquet(f"{tmp_path}/wire_frames.parquet")
+    digests = wire.decode_frames_by_schema_id(spark, str(tmp_path))
+    assert [row[1:] for row in values_of(digests, "frame_id", "schema_id", "outcome", "tx_size", "relayed_by")] == [
+        (1, "decoded", 200, "relay"),
+        (7, "decoded", -1, "relay"),
+        (7, "bad_body", None, None),
+        (-2, "unknown_schema", None, None),
+        (1, "bad_body", None, None),
+        *[(None, "bad_header", None, None)] * 3,
+    ]
+
+
+def test_a_further_layout_may_add_drop_rename_and_reorder_fields(spark, tmp_path):
+    def record_of(*fields):
+        return {"type": "record", "fields": [{"name": name, "type": kind} | notes for name, kind, notes in fields]}
+
+    old_item, new_item = record_of(
+        ("gone", "string", {}), ("n", "long", {})
+    ), record_of(("count", "double", {"aliases": ["n"]}))
+    written = layout_of(record_of(("items", {"type": "array", "items": old_item}, {}), ("key", "string", {})))
+    fields = [("key", "string", {}), ("items", {"type": "array", "items": new_item}, {})]
+    value = F.expr("struct(array(struct('x' AS gone, 3L AS n), struct('' AS gone, -1L AS n)) AS items, 'k' AS key)")
+    archive = tx_frames(spark, [None]).withColumn("value_bytes", AvroCodec("old", written, 9).encode(value))
+
+    decoded, _ = import_any_layout(
+        archive, str(tmp_path), {9: written}, layout_of(record_of(*fields, ("new", "int", {"default": 4})))
+    )
+    assert values_of(decoded, "record") == [{"key": "k", "items": [{"count": 3.0}, {"count": -1.0}], "new": 4}]
+    with pytest.raises(ValueError, match="no default"):
+        import_any_layout(archive, str(tmp_path), {9: written}, layout_of(record_of(*fields, ("new", "int", {}))))
+
+
+def test_the_archive_decodes_alike_by_one_layout_and_by_all(spark, sample_dir):
+    by_id, by_one = wire.decode_frames_by_schema_id(spark, sample_dir), wire.decode_tx_frames(spark, sample_dir)
+    current = by_id.where("schema_id = 1 AND outcome = 'decoded'").drop("schema_id", "outcome", "tx_size")
+    assert by_id.count() == by_one.count()
+    assert_same_rows(rows_of(current), rows_of(by_one.where("decoded").drop("decoded")))
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_every_match_without_a_null_is_exported_with_both_bodies(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    data = DataFolder(spark, folder)
+    seen, blocks = (
+        {next(iter(row.values())): row for row in rows_of(data.read(t))} for t in ("tx_records", "block_records")
+    )
+    matches = run_sql(
+        f"SELECT rec_id, block_rec_id, pair_time FROM ({correlation_sql.CORRELATED_RECORDS})", folder
+    ).to_pylist()
+    exported = wire.encode_correlated_frames(spark, folder)
+    whole = [row for row in matches if not holds_null([seen[row["rec_id"]] | {"op": ""}, blocks[row["block_rec_id"]]])]
+    assert_same_rows(rows_of(exported.drop("key_hex", "value_hex")), whole)
+
+    for row in rows_of(exported)[:: len(whole) // 20]:
+        value, (_, _, *body) = bytes.fromhex(row["value_hex"]), blocks[row["block_rec_id"]].values()
+        read, written = through_java(spark, frames.STRICT_CORRELATION_CODEC.schema(), value[5:])
+        assert (header(2) + written, bytes.fromhex(row["key_hex"]).decode()) == (value, read["key"])
+        assert (read["op"], read["tx"]["hash"]) == ("txWithBlockCorrelation", seen[row["rec_id"]]["tx_hash"])
+        assert list(read["block"].values()) == body
+
+
+def test_a_second_export_of_correlations_adds_no_frame(spark, awkward_dir, tmp_path):
+    tables = [DataFolder(spark, awkward_dir).read(table) for table in ("tx_records", "block_links", "block_records")]
+    first, second = ([rows.count() for rows in export_correlations(*tables, str(tmp_path))] for _ in range(2))
+    assert first == second and all(first) and sum(first) == len(
+        run_sql(correlation_sql.CORRELATED_RECORDS, awkward_dir)
+    )
