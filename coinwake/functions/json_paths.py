@@ -1,6 +1,12 @@
-"""Counting the paths and value kinds in JSON documents, which may nest deeper than any fixed layout."""
+"""The paths and value kinds in JSON documents.
+
+A path starts with ``$`` and adds ``.`` and the key for a member, or ``[]`` for an element. Ordinary documents are taken
+apart in the JVM, level by level. The rare one that nests deeper than that, or exceeds a limit of Spark's parser, is
+walked in Python, without recursion and so without any limit.
+"""
 
 import json
+import re
 import sys
 from collections import Counter
 from collections.abc import Iterator
@@ -11,59 +17,100 @@ from pyspark import cloudpickle
 # The functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PATH_COUNTS = pa.schema(
-    [
-        *((name, pa.string()) for name in ("json_path", "json_kind")),
-        *((name, pa.int64()) for name in ("occurrences", "messages", "first_at", "last_at")),
-    ]
+# The tokens of RFC 8259, each named after the kind of value that it starts, if it starts one.
+_TOKEN = re.compile(
+    r"""[ \t\n\r]*+(?: (?P<object>\{) | (?P<array>\[) | (?P<mark>[]}:,]) | (?P<boolean>true|false) | (?P<null>null)
+    | (?P<number>-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)
+    | (?P<string>"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+") | (?P<end>\Z) | (?P<junk>.))""",
+    re.VERBOSE | re.DOTALL,
 )
+_VALUES = {"object", "array", "boolean", "null", "number", "string"}
+_BATCH_BYTES = 4 << 20
+
+
+def children(nodes: str) -> str:
+    """SQL for the members and elements of an array of ``path, value`` nodes, whose values are variants."""
+    members = """transform(map_entries(try_cast(node.value AS map<string, variant>)),
+        member -> struct(node.path || '.' || member.key AS path, member.value AS value))"""
+    elements = """transform(try_cast(node.value AS array<variant>),
+        item -> struct(node.path || '[]' AS path, item AS value))"""
+    return f"flatten(transform({nodes}, node -> coalesce({members}, {elements}, array())))"
 
-# Objects are decoded as tuples of their members, so that a repeated key can be seen, and all numbers as floats.
-_KINDS = {tuple: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
+def kind_of(variant: str) -> str:
+    """SQL for the JSON kind of a variant."""
+    return f"""decode(left(schema_of_variant({variant}), 2),
+        'OB', 'object', 'AR', 'array', 'ST', 'string', 'BO', 'boolean', 'VO', 'null', 'number')"""
 
-def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each batch of ``payload`` texts and their times ``at`` to one row per path and kind.
 
-    A text that is not exactly one strict JSON object with distinct keys is skipped.
+def walk_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each ``payload`` by its rows of ``json_path, json_kind, occurrences``.
+
+    A text that is not exactly one strict JSON object with distinct keys has none.
     """
-    decoder = json.JSONDecoder(object_pairs_hook=tuple, parse_int=float, parse_constant=_refuse)
     for batch in batches:
-        batch = batch.sort_by("at")
-        occurrences, messages, first_at, last_at = Counter(), Counter(), {}, {}
-        for at, text in zip(batch["at"].to_pylist(), batch["payload"].to_pylist(), strict=True):
-            try:
-                found = _paths_and_kinds(decoder.decode(text))
-            except (ValueError, RecursionError):
-                continue
-            seen = dict.fromkeys(found, at)
-            occurrences.update(found)
-            messages.update(seen.keys())
-            first_at.update((entry, at) for entry in seen if entry not in last_at)
-            last_at.update(seen)
-        if occurrences:
-            # An escaped key may hold half a surrogate pair, which UTF-8 cannot.
-            paths = [path.encode(errors="replace") for path, _ in occurrences]
-            figures = ([of[entry] for entry in occurrences] for of in (occurrences, messages, first_at, last_at))
-            yield pa.record_batch([paths, [kind for _, kind in occurrences], *figures], schema=PATH_COUNTS)
-
-
-def _paths_and_kinds(document: object) -> list[tuple[str, str]]:
-    if not isinstance(document, tuple):
-        raise ValueError("not an object")
-    found, waiting = [], [("$", document)]
+        for row, text in enumerate(batch["payload"].to_pylist()):
+            for found in _in_portions(_spelled_out(_path_tree(text))):
+                carried = batch.drop_columns("payload").take([row] * len(found))
+                columns = [*map(pa.array, zip(*found, strict=True)), *carried.columns]
+                yield pa.record_batch(columns, ["json_path", "json_kind", "occurrences", *carried.column_names])
+
+
+def _path_tree(text: str) -> list[tuple[dict[str, int], Counter]]:
+    """Return for each path those one step below it, and the count of its kinds. The first lies above ``$``."""
+    tree = [({}, Counter())]
+    # For each open container: its path, and its keys so far if it is an object.
+    open_values: list[tuple[int, set[str] | None]] = []
+    step, expected = "$", {"object"}
+    for match in _TOKEN.finditer(text):
+        token = match["mark"] or ("key" if match["string"] and "key" in expected else match.lastgroup)
+        if token not in expected:
+            break
+        if token == "end":
+            return tree
+        if token == "key":
+            step, expected = "." + json.loads(match["string"]), {":"}
+            if step in open_values[-1][1]:
+                break
+            open_values[-1][1].add(step)
+        elif token in (":", ","):
+            expected = {"key"} if token == "," and open_values[-1][1] is not None else _VALUES
+        elif token in _VALUES:
+            parent, keys = open_values[-1] if open_values else (0, set())
+            path = tree[parent][0].setdefault("[]" if keys is None else step, len(tree))
+            if path == len(tree):
+                tree.append(({}, Counter()))
+            tree[path][1][token] += 1
+            if token in ("object", "array"):
+                open_values.append((path, set() if token == "object" else None))
+            expected = {"object": {"key", "}"}, "array": _VALUES | {"]"}}.get(token) or _after_value(open_values)
+        else:
+            open_values.pop()
+            expected = _after_value(open_values)
+    return [({}, Counter())]
+
+
+def _after_value(open_values: list[tuple[int, set[str] | None]]) -> set[str]:
+    return {",", "]" if open_values[-1][1] is None else "}"} if open_values else {"end"}
+
+
+def _spelled_out(tree: list[tuple[dict[str, int], Counter]]) -> Iterator[tuple[str, str, int]]:
+    path, waiting = "", [(0, "", 0)]
     while waiting:
-        path, value = waiting.pop()
-        kind = _KINDS[type(value)]
-        found.append((path, kind))
-        if kind == "array":
-            waiting += [(f"{path}[]", element) for element in value]
-        elif kind == "object":
-            if len(dict(value)) < len(value):
-                raise ValueError("repeated key")
-            waiting += [(f"{path}.{key}", member) for key, member in value]
-    return found
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+        node, step, start = waiting.pop()
+        # An escaped key may hold half a surrogate pair, which UTF-8 cannot.
+        path = path[:start] + step.encode(errors="replace").decode()
+        below, kinds = tree[node]
+        yield from ((path, kind, count) for kind, count in kinds.items())
+        waiting += [(child, step, len(path)) for step, child in below.items()]
+
+
+def _in_portions(rows: Iterator[tuple[str, str, int]]) -> Iterator[list[tuple[str, str, int]]]:
+    portion, size = [], 0
+    for row in rows:
+        portion.append(row)
+        if (size := size + len(row[0])) > _BATCH_BYTES:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion

@@ -7,6 +7,14 @@ expression far faster than Python can assemble it from columns.
 # The number grammar of RFC 8259.
 _PLAIN_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?"
 _EXPONENT = r"[eE][+-]?\d++"
+_NUMBER = f"{_PLAIN_NUMBER}(?:{_EXPONENT})?"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Spark's parser rounds a number to a double if it has an exponent or more than 38 digits.
+_ROUNDED = r"-?(?:[\d.]++[eE]|[\d.]{39})"
+_BOXED = rf'\{{"#exact":"{_NUMBER}"\}}'
+
+# Spark's parser reads 1,000 levels, and ``read_object`` uses one of them.
+MAX_DEPTH = 999
 
 
 def _is_exactly(text: str, pattern: str) -> str:
@@ -25,6 +33,20 @@ def read_object(text: str, layout: str) -> str:
     return rf"CASE WHEN {text} RLIKE r'\A\s*\{{' THEN transform(array({sealed}), sealed -> {value})[0] END"
 
 
+def keeping_digits(text: str) -> str:
+    """Box the text of each number that the parser would round, for ``to_long`` and ``to_double`` to find."""
+    before = rf'\G((?:[^"\d-]++|{_STRING}|(?!{_ROUNDED})[-\d.]++)*+)'
+    boxed = f"""regexp_replace({text}, r'{before}({_NUMBER})', r'$1{{"#exact":"$2"}}')"""
+    return rf"if({text} RLIKE r':\s*+{_ROUNDED}', {boxed}, {text})"
+
+
+def is_too_deep(text: str) -> str:
+    """Test whether the brackets of a text nest more than ``MAX_DEPTH`` levels, which ``read_object`` cannot read."""
+    brackets = rf"regexp_extract_all(regexp_replace({text}, r'{_STRING}', ''), r'[\[\]{{}}]', 0)"
+    step = f"if(depth > {MAX_DEPTH} OR bracket IN ('[', '{{'), depth + 1, depth - 1)"
+    return f"aggregate({brackets}, 0, (depth, bracket) -> {step}) > {MAX_DEPTH}"
+
+
 def as_string(variant: str) -> str:
     """Read a variant that is a JSON string."""
     return f"CASE WHEN schema_of_variant({variant}) = 'STRING' THEN string({variant}) END"
@@ -36,17 +58,22 @@ def as_plain_integer(variant: str) -> str:
 
 
 def to_long(text: str) -> str:
-    """Read the text of a JSON number, truncated toward zero, if that fits 64 bits."""
+    """Read the text of a JSON number, truncated toward zero, if that fits 64 bits. An exponent shifts the digits."""
+    digits = rf"ltrim('0', replace(regexp_substr({text}, r'[\d.]+'), '.'))"
+    exponent = rf"double(nvl(regexp_substr({text}, r'(?<=\d[eE])[+-]?\d+'), '0'))"
+    shift = rf"{exponent} - length(regexp_extract({text}, r'\.(\d+)'))"
+    whole = f"rpad({digits}, int(least(greatest(length({digits}) + {shift}, 0), 20)), '0')"
     return f"""CASE
         WHEN {_is_exactly(text, _PLAIN_NUMBER)} THEN try_cast(substring_index({text}, '.', 1) AS bigint)
-        WHEN {_is_exactly(text, _PLAIN_NUMBER + _EXPONENT)}
-            THEN try_cast(try_cast({text} AS decimal(38, 19)) AS bigint) END"""
+        WHEN {_is_exactly(text, f"{_NUMBER}|{_BOXED}")}
+            THEN try_cast(if({text} RLIKE '(?<![eE])-', '-0', '0') || {whole} AS bigint) END"""
 
 
 def to_double(text: str) -> str:
     """Read the text of a JSON number, ``NaN``, ``Infinity`` or ``-Infinity``."""
-    pattern = f"{_PLAIN_NUMBER}(?:{_EXPONENT})?|NaN|-?Infinity"
-    return f"CASE WHEN {_is_exactly(text, pattern)} THEN try_cast({text} AS double) END"
+    return f"""CASE
+        WHEN {_is_exactly(text, f"{_NUMBER}|NaN|-?Infinity")} THEN try_cast({text} AS double)
+        WHEN {_is_exactly(text, _BOXED)} THEN try_cast(split_part({text}, '"', 4) AS double) END"""
 
 
 def to_boolean(text: str) -> str:

@@ -4,17 +4,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from coinwake.functions.json_paths import PATH_COUNTS, count_paths
+from coinwake.functions.json_paths import children, kind_of, walk_documents
+from coinwake.functions.strict_json import MAX_DEPTH, read_object
 from coinwake.functions.times import DAY, HOUR, MINUTE, seconds_between, window_number, window_start
 from coinwake.operators.bars import TREND_WINDOW
 from coinwake.operators.ordered import peak, previous, scan_rows, scan_windows
 from coinwake.operators.parsing import check_messages
+from coinwake.scratch import materialize_measured
 
 LONGEST_SILENCE = 30
 ALLOWANCES = (0, 10, MINUTE, 5 * MINUTE, HOUR, DAY)
 
+# The profile takes so many levels of a message apart in the JVM. A transaction has six.
+_PROFILED_LEVELS = 8
+# Spark's parser also refuses numbers of a thousand digits and keys of 50,000 characters, whatever else a text holds.
+_NEAR_A_PARSER_LIMIT = rf"""length(payload) > 50000 OR payload RLIKE r'\d{{300}}'
+    OR regexp_count(payload, r'[\[{{]') > {MAX_DEPTH}"""
+
 
 def feed_health(messages: DataFrame) -> DataFrame:
     """Return the traffic, size and rejected share of the messages of each minute. Runs on a stream."""
@@ -56,18 +63,40 @@ def outages(log: DataFrame, longest_silence: float = LONGEST_SILENCE) -> DataFra
 
 def schema_profile(messages: DataFrame) -> DataFrame:
     """Count the values of each JSON kind at each path in the well-formed messages, and when they occur."""
-    return (
-        messages.where("payload IS NOT NULL")
-        .selectExpr("unix_micros(event_time) AS at", "payload")
-        .mapInArrow(count_paths, from_arrow_schema(PATH_COUNTS))
-        .groupBy("json_path", "json_kind")
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("messages").alias("messages"),
-            F.timestamp_micros(F.min("first_at")).alias("first_seen"),
-            F.timestamp_micros(F.max("last_at")).alias("last_seen"),
+    levels = messages.selectExpr(
+        "event_time", "payload", f"explode(array({read_object('payload', 'variant')})) AS root"
+    )
+    levels = levels.selectExpr("*", "array(struct('$' AS path, root AS value)) AS level_0")
+    for depth in range(_PROFILED_LEVELS):
+        levels = levels.selectExpr("*", f"{children(f'level_{depth}')} AS level_{depth + 1}")
+    nodes = " || ".join(f"level_{depth}" for depth in range(_PROFILED_LEVELS))
+    values = f"transform({nodes}, node -> struct(node.path AS json_path, {kind_of('node.value')} AS json_kind))"
+    is_hard = f"if(root IS NULL, {_NEAR_A_PARSER_LIMIT}, size(level_{_PROFILED_LEVELS}) > 0) AS is_hard"
+    # A message that the JVM cannot take apart passes through the aggregation whole, as a group of its own.
+    counted, any_hard = materialize_measured(
+        levels.selectExpr(
+            "event_time", "payload", f"inline(array(struct({is_hard}, if(root IS NULL, NULL, {values}) AS found)))"
         )
+        .selectExpr(
+            "event_time", "if(is_hard, payload, NULL) AS payload", "if(is_hard, NULL, sort_array(found)) AS found"
+        )
+        .selectExpr("*", "posexplode_outer(found) AS (pos, value)")
+        .groupBy("value.json_path", "value.json_kind", "payload")
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.expr("count_if(value IS NULL OR NOT value <=> get(found, pos - 1)) AS messages"),
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+        ),
+        "count(payload) > 0",
     )
+    profile = counted.where("json_path IS NOT NULL").drop("payload")
+    if not any_hard:
+        return profile
+    hard = counted.where("payload IS NOT NULL").select("payload", "messages", "first_seen", "last_seen")
+    walked = hard.mapInArrow(walk_documents, profile.schema).withColumn("occurrences", F.expr("occurrences * messages"))
+    figures = "sum(occurrences)", "sum(messages)", "min(first_seen)", "max(last_seen)"
+    return profile.union(walked).groupBy("json_path", "json_kind").agg(*map(F.expr, figures)).toDF(*profile.columns)
 
 
 def with_lateness(records: DataFrame) -> DataFrame:
@@ -96,9 +125,10 @@ def lateness_report(
 def record_problems(records: DataFrame) -> DataFrame:
     """List what is wrong with each typed record. One without a body gets that problem alone."""
     amounts = "array(total_input, total_output) || nvl(inputs.prev_out.value, array()) || nvl(outs.value, array())"
+    counts_agree = "vin_sz = array_size(inputs.prev_out.value) AND vout_sz = array_size(outs.value)"
     checks = {
         "no_key": "coalesce(tx_hash, '') = ''",
-        "count_mismatch": "(vin_sz = array_size(inputs) AND vout_sz = array_size(outs)) IS NOT TRUE",
+        "count_mismatch": f"({counts_agree}) IS NOT TRUE",
         "bad_amount": f"exists({amounts}, a -> (a >= 0 AND a < double('Infinity')) IS NOT TRUE)",
         "negative_fee": "fees < 0",
     }

@@ -4,7 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinwake.functions.amounts import NO_ADDRESS, SATOSHI_PER_COIN
-from coinwake.functions.strict_json import as_plain_integer, as_string, read_object, to_boolean, to_double, to_long
+from coinwake.functions.strict_json import (
+    MAX_DEPTH,
+    as_plain_integer,
+    as_string,
+    is_too_deep,
+    keeping_digits,
+    read_object,
+    to_boolean,
+    to_double,
+    to_long,
+)
 from coinwake.schemas import QUARANTINED_MESSAGE, RAW_MESSAGE, TX_OUTPUT, TX_RECORD
 
 # The message layouts. Numbers and booleans are read as text because senders may quote them; strings stay
@@ -31,8 +41,9 @@ _INTEGER_MEMBERS = {
 }
 _ARRAY_MEMBERS = {"inputs": "x.inputs", "outs": "x.out"}
 
-_SHAPE_FAULT = """CASE
+_SHAPE_FAULT = f"""CASE
     WHEN payload IS NULL OR payload = '' THEN 'empty payload'
+    WHEN message IS NULL AND {is_too_deep("payload")} THEN 'nested deeper than {MAX_DEPTH} levels'
     WHEN message IS NULL THEN 'not exactly one JSON object with distinct keys'
     WHEN x.inputs IS NULL AND x.out IS NULL THEN 'no transaction body' END"""
 
@@ -41,17 +52,20 @@ _COUNT_FAULT = """CASE
     WHEN array_size(outs) < vout_sz THEN 'fewer outputs than x.vout_sz' END"""
 
 
-def check_messages(messages: DataFrame) -> DataFrame:
+def check_messages(messages: DataFrame, *carried: str) -> DataFrame:
     """Add to every message its typed record's columns and ``reason``, which is null if it is valid.
 
     A message is valid if it is one strict JSON object with every member of the transaction layout. Only
     the announced numbers of inputs and outputs are read. The record takes the message's log position
     and time; its amounts are converted to coins one by one and then added in array order. Only a rejected
-    message keeps its ``payload``, but all have its length as ``payload_bytes``.
+    message keeps its ``payload``, but all have its length as ``payload_bytes``. ``carried`` names other
+    columns to keep.
     """
-    read = messages.selectExpr(*RAW_MESSAGE.names, _once(read_object("payload", _TRANSACTION), "message"))
+    kept = [*RAW_MESSAGE.names, *carried]
+    exact = messages.selectExpr(*kept, _once(keeping_digits("payload"), "exact"))
+    read = exact.selectExpr(*kept, _once(read_object("exact", _TRANSACTION), "message"))
     typed = read.selectExpr("*", "message.*").selectExpr(
-        *RAW_MESSAGE.names, f"{_SHAPE_FAULT} AS shape_fault", _once(_typed_record(), "record")
+        *kept, f"{_SHAPE_FAULT} AS shape_fault", _once(_typed_record(), "record")
     )
     checked = typed.selectExpr("*", "msg_id AS rec_id", "record.*").selectExpr(
         "* EXCEPT (shape_fault, record)",

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinwake.batch.feed import quarantine
 from coinwake.batch.ledger import merge_into_ledger
+from coinwake.batch.repairs import replay_repairs
+from coinwake.dataframes import union_all
 from coinwake.operators.feed_quality import lateness_report, outages, record_problems, schema_profile
 from coinwake.operators.parsing import input_rows, output_rows, parse_transactions
 from coinwake.plans.running import run_to_end
@@ -42,6 +44,21 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine(_messages(spark, data_dir), scratch_path(spark, "quarantine")).read()
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each message was parsed as it came, recovered from a repair, or is still in the quarantine.
+
+    Of a rejected message's valid repairs, the first that was handed in wins. The record keeps the message's time.
+    """
+    repairs = DataFolder(spark, data_dir).read("message_repairs", spread=True)
+    tables = replay_repairs(_messages(spark, data_dir), repairs, scratch_path(spark, "repairs"))
+    outcome = "if(repair_id IS NULL, 'parsed', 'recovered') AS outcome"
+    body = "tx_hash", "tx_index", "relayed_by", "total_input", "total_output", "fees"
+    accepted = tables.records.read().selectExpr("rec_id AS msg_id", "event_time", outcome, "repair_id", *body)
+    return union_all(
+        [accepted, tables.quarantine.read().selectExpr("msg_id", "event_time", "'quarantined' AS outcome")]
+    )
+
+
 def parse_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each input of each valid message, with its amount in coins.
 

@@ -99,3 +99,20 @@ SELECT allowance_seconds, count(rec_id) AS late_records,
     count(DISTINCT {floored(10)}) AS windows_hit
 FROM (VALUES (0), (10), (60), (300), (3600), (86400)) AS a(allowance_seconds)
 LEFT JOIN {TIMED_RECORDS} ON lateness > allowance_seconds GROUP BY 1"""
+
+_PARSED_REPAIRS = PARSED_MESSAGES.replace(
+    "raw_messages", "(SELECT * REPLACE (repair_id AS msg_id) FROM message_repairs)"
+)
+
+REPLAYED_MESSAGES = f"""
+WITH parsed AS MATERIALIZED {PARSED_MESSAGES}, accepted AS (
+    SELECT rec_id AS msg_id, 'parsed' AS outcome, NULL::BIGINT AS repair_id, * FROM parsed
+    UNION ALL (
+        SELECT msg_id, 'recovered', repair_id, valid.*
+        FROM message_repairs JOIN {_PARSED_REPAIRS} AS valid ON valid.rec_id = repair_id
+        WHERE msg_id NOT IN (SELECT rec_id FROM parsed)
+        QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY repair_id) = 1)
+)
+SELECT msg_id, raw_messages.event_time, coalesce(outcome, 'quarantined') AS outcome, repair_id, tx_hash, tx_index,
+    relayed_by, total_input, total_output, fees
+FROM raw_messages LEFT JOIN accepted USING (msg_id)"""

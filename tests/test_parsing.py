@@ -7,6 +7,7 @@ import copy
 import json
 import math
 import re
+from collections import Counter
 from decimal import Decimal
 from functools import reduce
 from operator import add, getitem
@@ -14,9 +15,11 @@ from operator import add, getitem
 import pytest
 
 from coinwake.batch.feed import quarantine
+from coinwake.batch.repairs import replay_repairs
+from coinwake.functions.strict_json import MAX_DEPTH
 from coinwake.operators.feed_quality import schema_profile
 from coinwake.operators.parsing import check_messages, parse_blocks, parse_transactions, split_blocks
-from coinwake.schemas import RAW_MESSAGE
+from coinwake.schemas import MESSAGE_REPAIR, RAW_MESSAGE
 from coinwake.sources.logs import Log
 from tests.support import assert_same_rows, at, frame, message, rows_of, transaction_json, values_of
 
@@ -25,6 +28,9 @@ NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 
 ODD_VALUES = r"""null true false 0 -0 1 -1 3 1.9 -1.9 1e2 1E-2 25e-1 1e-30 1e19 1e400
     9223372036854775807 9223372036854775808 -9223372036854775808 -9223372036854775809 9223372036854775807.9
+    9007199254740993e0 -9.223372036854775808E+18 9.223372036854775807e18 9.223372036854775808e18
+    0e400 -1e-0 2.82879384806159e17
+    0.9999999999999999999999999999999999999999 "0.99999999999999999999e0" "0e400" "-9007199254740993E0" "1e-99999"
     "" "1" "-1.9" "1e2" "01" "+1" "1." ".5" "0x1" "1d" "1\n" "١" "TRUE" "False" "t" "yes"
     "NaN" "nan" "Infinity" "-Infinity" "inf" "null" "é\"" [] [1] {} {"a":1}""".split()
 ODD_VALUES += [json.dumps(text) for text in (" 1", "true ", "é\U0001f4b0")]
@@ -153,6 +159,38 @@ def test_only_one_strict_object_is_a_message(spark):
     assert values_of(roots, "json_kind", "messages") == [("object", 3)]
 
 
+def test_text_that_looks_like_a_number_is_left_alone(spark):
+    relay = '\\": 1e5, "a": -2E-3'
+    (row,) = rows_of(parse_transactions(messages(spark, [transaction_json([1e22], relayed_by=relay)])))
+    assert (row["relayed_by"], row["total_input"]) == (relay, 1e14)
+
+
+def test_deep_messages_are_rejected_for_their_depth_and_still_profiled(spark):
+    depths = [5, 9, MAX_DEPTH - 1, MAX_DEPTH, 4000, 4000]
+    payloads = [VALID[:-1] + f', "extra": {"[" * depth}"]"{"]" * depth}}}' for depth in depths]
+    assert reasons(spark, payloads) == [None] * 3 + [f"nested deeper than {MAX_DEPTH} levels"] * 3
+
+    profile = schema_profile(messages(spark, [*payloads, payloads[-1][:-1]]))
+    assert values_of(profile.where("json_path = '$'"), "messages") == [6]
+    strings = profile.where("json_path LIKE '$.extra%' AND json_kind = 'string'")
+    assert values_of(strings, "(length(json_path) - 7) div 2", "occurrences") == sorted(Counter(depths).items())
+
+
+def test_messages_beyond_the_parser_are_profiled_like_all_others(spark):
+    bodies = [
+        '[1, "a", null, {"b": [true, {}], "c.d": []}, -0.5e3]',
+        r'{"\u0061": {"a": 1}, "\ud800": 2}',
+        '{"a": 1, "a": 2}',
+    ]
+    bodies += ["[1,]", "[1 2]", '{"a" 1}', '{"a": 1,}', "[}", "01", "NaN", '"\t"', "{1: 2}", "1}{", "[]"]
+
+    def profile(number: str):
+        return rows_of(schema_profile(messages(spark, [f'{{"n": {number}, "body": {body}}} ' for body in bodies])))
+
+    assert len(profile("1")) > 12
+    assert_same_rows(profile("1" * 2000), profile("1"))
+
+
 def test_a_rejection_names_its_fault(spark):
     cases = {
         "empty payload": "",
@@ -192,3 +230,27 @@ def test_the_quarantine_takes_each_message_once_and_can_be_replayed(spark, tmp_p
     quarantine(messages(spark, ["junk", VALID]), str(tmp_path))
     table = quarantine(messages(spark, ["junk", VALID, "junk"]), str(tmp_path))
     assert values_of(Log(spark, table.path, RAW_MESSAGE).read(), "msg_id", "payload") == [(0, "junk"), (2, "junk")]
+
+
+def test_repairs_recover_a_message_once_in_instalments_and_after_a_crash(spark, tmp_path, crash_before):
+    feed = messages(spark, ["junk", VALID, "junk", None])
+    offers = [
+        (0, "still junk"),
+        (0, transaction_json(hash="first")),
+        (1, VALID),
+        (0, VALID),
+        (2, transaction_json(hash="late")),
+    ]
+    rows = (message(msg_id, payload, 99) | {"repair_id": number} for number, (msg_id, payload) in enumerate(offers))
+    repairs = frame(spark, rows, MESSAGE_REPAIR)
+
+    crash_before("quarantine/batch=1")
+    with pytest.raises(RuntimeError, match="crash"):
+        replay_repairs(feed, repairs.where("repair_id < 3"), str(tmp_path))
+    tables = replay_repairs(feed, repairs, str(tmp_path))
+    assert values_of(tables.records.read(), "rec_id", "repair_id", "tx_hash", "event_time", "outs[0].value") == [
+        (0, 1, "first", at(0), 0.5),
+        (1, None, "hash", at(0), 0.5),
+        (2, 4, "late", at(0), 0.5),
+    ]
+    assert values_of(tables.quarantine.read(), "msg_id", "reason") == [(3, "empty payload")]
