@@ -20,7 +20,6 @@ BAND = struct(band=INT, min_input=DOUBLE, max_input=DOUBLE, records=LONG, mean_l
 BANDS = 6
 
 _CUTS_PER_PASS = 512
-_MAX_PASSES = 8
 # Bins are fine enough once they hide no more than this share of the split's squared error.
 _TOLERANCE = 0.005
 
@@ -53,17 +52,16 @@ def as_rules(learned: DataFrame, rule_set: str = "learned") -> DataFrame:
 
 
 def _banded_bins(amounts: DataFrame, bands: int) -> pd.DataFrame:
-    """Return a histogram that is fine enough, with the ``band`` of each bin."""
+    """Return a histogram that is fine enough, with the ``band`` of each bin. Every pass splits a bin, so it ends."""
     # The first cuts cover one satoshi to a hundred million coins; later passes follow the data.
     cuts = set(np.geomspace(1e-8, 1e8, _CUTS_PER_PASS))
-    for _ in range(_MAX_PASSES):
+    while True:
         bins = _histogram(amounts, cuts)
         bins["band"], error = _best_split(bins, min(bands, len(bins)))
         mixed = bins[bins.low < bins.high]
         if mixed.empty or (len(bins) >= bands and mixed.error.sum() <= _TOLERANCE * error):
-            break
+            return bins
         cuts = {*bins.low, *_finer_cuts(mixed)}
-    return bins
 
 
 def _histogram(amounts: DataFrame, cuts: set[float]) -> pd.DataFrame:

@@ -3,36 +3,42 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sixteen bits per key, five of them set, let about 0.5% of unknown keys through.
-_KEYS_PER_WORD = 4
-_BITS_PER_KEY = 5
+# Eleven bits per key, seven of them set, let about 0.5% of unknown keys through.
+_BITS_PER_KEY, _PROBES = 11, 7
+# The size of the bitmaps that Spark aggregates.
+_BLOCK_BITS = 1 << 15
 
 
 def build_filter(rows: DataFrame, key: str) -> DataFrame:
-    """Summarise the non-null values of ``key`` as rows of ``word, bits, words``.
+    """Summarise the non-null values of ``key`` as rows of ``block, bits, blocks``, one for about 3,000 keys.
 
-    All bits of a key lie in one 64-bit word. The filter can therefore grow with the data: it is built by
-    an aggregation and probed by a join, and no machine has to hold all of it.
+    All bits of a key lie in one block. The filter can therefore grow with the data: it is built by an
+    aggregation, broadcast for as long as it is small, and otherwise no machine has to hold all of it.
     """
     keys = rows.select(key).dropna()
-    words = keys.select(F.approx_count_distinct(key)).first()[0] // _KEYS_PER_WORD + 1
-    bits = keys.groupBy(_word(key, words).alias("word")).agg(F.bit_or(_mask(key)).alias("bits"))
-    return bits.withColumn("words", F.lit(words).cast("long"))
+    blocks = keys.select(F.approx_count_distinct(key, 0.02)).first()[0] * _BITS_PER_KEY // _BLOCK_BITS + 1
+    return (
+        keys.select(_block(key, blocks).alias("block"), F.explode(_places(key)).alias("place"))
+        .groupBy("block")
+        .agg(F.bitmap_construct_agg("place").alias("bits"), F.lit(blocks).cast("long").alias("blocks"))
+    )
 
 
 def probe_filter(rows: DataFrame, key: str, summary: DataFrame) -> DataFrame:
     """Add ``maybe_known``, which is true for every key that the filter was built from and for few others."""
-    layout = summary.select("words").first()
-    word = _word(key, layout.words if layout else 1)
-    passes = F.coalesce(F.col("bits").bitwiseAND(_mask(key)) == _mask(key), F.lit(False))
-    probed = rows.withColumn("word", word).join(summary, "word", "left")
-    return probed.select(*rows.columns, passes.alias("maybe_known"))
 
+    def is_set(place: Column) -> Column:
+        byte = F.conv(F.hex(F.substring("bits", F.shiftright(place, 3).cast("int") + 1, 1)), 16, 10).cast("int")
+        return F.bit_get(byte, (place % 8).cast("int")) == 1
 
-def _word(key: str, words: int) -> Column:
-    return F.expr(f"pmod(xxhash64({key}), {words})")
+    layout = summary.select("blocks").first()
+    probed = rows.withColumn("block", _block(key, layout.blocks if layout else 1)).join(summary, "block", "left")
+    return probed.select(*rows.columns, F.coalesce(F.forall(_places(key), is_set), F.lit(False)).alias("maybe_known"))
 
 
-def _mask(key: str) -> Column:
-    positions = (f"int(shiftright(xxhash64({key}, 1), {6 * place}) & 63)" for place in range(_BITS_PER_KEY))
-    return F.expr(" | ".join(f"shiftleft(1L, {position})" for position in positions))
+def _block(key: str, blocks: int) -> Column:
+    return F.expr(f"pmod(xxhash64({key}), {blocks})")
+
+
+def _places(key: str) -> Column:
+    return F.array(*(F.expr(f"pmod(xxhash64({key}, {probe}), {_BLOCK_BITS})") for probe in range(_PROBES)))

@@ -1,6 +1,5 @@
 """The estimates against exact counts, on more distinct values than their summaries can hold."""
 
-import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
@@ -110,7 +109,7 @@ def test_the_filter_passes_all_known_keys_and_few_others(spark):
     probed = probe_filter(spark.range(200_000), "id", summary)
     ((known, unknown),) = values_of(probed.where("maybe_known"), "count_if(id % 2 = 0)", "count_if(id % 2 = 1)")
     assert known == 100_000 and unknown < 1000
-    assert summary.count() <= math.ceil(100_000 / 3)
+    assert values_of(summary, "sum(length(bits))")[0] < 1.5 * 100_000
 
 
 def test_no_link_to_a_stored_transaction_is_filtered_out(spark, awkward_dir):
