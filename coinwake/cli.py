@@ -6,6 +6,7 @@ which is passed as @FILE. Durations are in seconds.
 """
 
 import inspect
+import json
 import logging
 import shlex
 import signal
@@ -13,19 +14,22 @@ from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 from threading import Event
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from coinwake import schemas
 from coinwake.commands import BATCH_COMMANDS, STREAM_COMMANDS
+from coinwake.functions.avro_layouts import layout_of
 from coinwake.plans.catalog import all_queries
 from coinwake.scratch import temporary_steps
 from coinwake.session import JOB_DEFAULTS, build_session, session_defaults
 from coinwake.sources.logs import Log
 from coinwake.sources.registry import SchemaRegistry
-from coinwake.sources.topics import Broker, LiveBroker, TopicArchive
+from coinwake.sources.topics import LiveBroker
 from coinwake.streaming.bridge import Topics
 from coinwake.streaming.flow import STAGES
 from coinwake.streaming.job import EMIT_INTERVAL
@@ -40,11 +44,26 @@ def _topic_names(text: str) -> Topics:
     return Topics(**_assignments(text))
 
 
+def _branch(text: str) -> tuple[str, str]:
+    name, condition = text.split("=", 1)
+    return name, condition
+
+
+def _layout(path: str) -> DataType:
+    return layout_of(json.loads(Path(path).read_text()))
+
+
+def _layouts(text: str) -> dict[int, DataType]:
+    return {int(schema_id): _layout(path) for schema_id, path in _assignments(text).items()}
+
+
 # A command's options are its job's parameters. These take rows, which are read from a Parquet file or folder.
 _INPUTS = {
     "messages": ("raw messages", schemas.RAW_MESSAGE),
     "records": ("typed transaction records", schemas.TX_RECORD),
     "links": ("links from blocks to transactions", schemas.BLOCK_LINK),
+    "link_log": ("links with their log positions", schemas.LOGGED_LINK),
+    "repairs": ("corrected texts for rejected messages", schemas.MESSAGE_REPAIR),
     "blocks": ("typed block records", schemas.BLOCK_RECORD),
     "frames": ("archived frames", schemas.WIRE_FRAME),
     "updates": ("chart updates", schemas.CHART_UPDATE),
@@ -61,6 +80,11 @@ _SETTINGS: dict[str, dict[str, Any]] = {
     "key": {"nargs": "+", "help": "the table's key columns"},
     "stages": {"nargs": "+", "choices": STAGES, "help": "the stages to run"},
     "bounds": {"nargs": "+", "type": float, "help": "amounts at which the second and later size categories begin"},
+    "branches": {"nargs": "+", "type": _branch, "help": "branches in order, each as NAME=CONDITION in SQL"},
+    "layouts": {"type": _layouts, "help": "Avro schema files by id, as ID=FILE,ID=FILE; by default the known ones"},
+    "delivered": {"type": _layout, "help": "Avro schema file of the layout to deliver, with aliases and defaults"},
+    "schema_id": {"type": int, "help": "id that tags the values"},
+    "batch_positions": {"type": int, "help": "log positions in one arrival batch"},
     "console": {"action": "store_true", "help": "also print every alert"},
     "window": {"type": float, "help": "length of the job's window"},
     "join_window": {"type": float, "help": "how far apart joined rows may lie"},
@@ -130,9 +154,7 @@ def _add_option(command: ArgumentParser, parameter: inspect.Parameter) -> None:
         if not required and parameter.default:
             option.help += " (default: %(default)s)"
     elif parameter.name == "broker":
-        place = command.add_mutually_exclusive_group(required=True)
-        place.add_argument("--servers", help="bootstrap servers of a live broker")
-        place.add_argument("--archive", metavar="PATH", help="folder of archived topics, in place of a broker")
+        command.add_argument("--servers", required=True, help="bootstrap servers of the broker")
         command.add_argument("--broker-options", type=_assignments, default={}, help="as OPTION=VALUE,OPTION=VALUE")
 
 
@@ -178,13 +200,7 @@ def _call(job: Callable, spark: SparkSession, arguments: Namespace, read: Callab
         elif name in _SETTINGS:
             values[name] = getattr(arguments, name)
         elif name == "broker":
-            values[name] = _broker(spark, arguments)
+            values[name] = LiveBroker(spark, arguments.servers, arguments.broker_options)
         elif name == "spark":
             values[name] = spark
     return job(**values)
-
-
-def _broker(spark: SparkSession, arguments: Namespace) -> Broker:
-    if arguments.archive:
-        return TopicArchive(spark, arguments.archive)
-    return LiveBroker(spark, arguments.servers, arguments.broker_options)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinwake.batch import backfill, feed, learning
 from coinwake.batch.ledger import merge_into_ledger
+from coinwake.batch.repairs import replay_repairs
 from coinwake.models import linear, series, transactions
 from coinwake.plans import catalog
 from coinwake.scratch import save
 from coinwake.sources.store import KeyedTable
-from coinwake.streaming import correlation, ingest, ledger, routing, trends
+from coinwake.streaming import allowance, correlation, ingest, ledger, routing, trends
 from coinwake.streaming.bridge import Bridge
 from coinwake.streaming.flow import Flow
 
@@ -40,6 +41,7 @@ STREAM_COMMANDS: dict[str, Callable] = {
     "split-blocks": ingest.BlockSplitJob,
     "feed-health": ingest.FeedHealthJob,
     "route": routing.RoutingJob,
+    "branch": routing.BranchingJob,
     "alerts": routing.AlertJob,
     "alert-bursts": routing.AlertBurstJob,
     "category-volume": routing.CategoryVolumeJob,
@@ -47,6 +49,7 @@ STREAM_COMMANDS: dict[str, Callable] = {
     "fee-rates": routing.FeeRateJob,
     "link": correlation.LinkJoinJob,
     "correlate": correlation.CorrelationJob,
+    "correlate-in-time": allowance.AllowanceCorrelationJob,
     "unlinked": correlation.UnlinkedJob,
     "status": correlation.StatusJob,
     "block-summary": correlation.BlockSummaryJob,
@@ -66,8 +69,11 @@ BATCH_COMMANDS: dict[str, Callable] = {
     "query": run_query,
     "snapshot": snapshot,
     "quarantine": feed.quarantine,
+    "replay-repairs": replay_repairs,
     "import-frames": feed.import_frames,
+    "import-any-layout": feed.import_any_layout,
     "export-frames": feed.export_frames,
+    "export-correlations": feed.export_correlations,
     "merge-ledger": merge_into_ledger,
     "route-days": backfill.route_days,
     "correlate-history": backfill.correlate_stored,

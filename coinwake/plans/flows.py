@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinwake.dataframes import union_all
 from coinwake.functions.amounts import severity
 from coinwake.scratch import scratch_path
 from coinwake.sources.tables import DataFolder
-from coinwake.sources.topics import TopicArchive
-from coinwake.streaming.bridge import Bridge
 from coinwake.streaming.flow import STAGES, Flow
 
 
@@ -63,24 +60,3 @@ def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     The counts must reconcile: landed is parsed plus quarantined, and each alert feed matches its category.
     """
     return _run(spark, data_dir, *STAGES).row_counts()
-
-
-def broker_topic_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frames, distinct keys and value bytes on each topic after the five jobs have run from topic to topic.
-
-    A query must not publish to live topics, so this one runs the bridge against an archive in the scratch
-    folder. The ``bridge`` command runs the same jobs against a broker and a schema registry.
-    """
-    data, root = DataFolder(spark, data_dir), scratch_path(spark, "bridge")
-    archive = TopicArchive(spark, f"{root}/topics")
-    streams = data.stream("raw_messages", spread=True), data.stream("block_links"), data.stream("block_records")
-    bridge = Bridge(archive, f"{root}/output", *streams).drain(f"{root}/checkpoints")
-    return (
-        union_all(map(archive.read, bridge.topic_names()))
-        .groupBy("topic")
-        .agg(
-            F.count("*").alias("frames"),
-            F.count_distinct("key_bytes").alias("distinct_keys"),
-            F.sum(F.zeroifnull(F.length("value_bytes"))).alias("value_bytes"),
-        )
-    )

@@ -24,15 +24,3 @@ WITH parsed AS MATERIALIZED {PARSED_MESSAGES}, written AS (
         'chart_ad', 'chart_rsi', 'chart_adx'] || ['category_' || n FOR n IN range(1, 7)]) AS output_name
 )
 SELECT output_name, count(name) AS row_count FROM outputs LEFT JOIN written ON name = output_name GROUP BY 1"""
-
-TOPIC_KEYS = f"""
-WITH parsed AS MATERIALIZED {PARSED_MESSAGES}, published AS (
-    SELECT 'raw-messages' AS topic, NULL::VARCHAR AS frame_key FROM raw_messages
-    UNION ALL SELECT 'block-links', block_hash FROM block_links
-    UNION ALL SELECT 'blocks', block_hash FROM block_records
-    UNION ALL SELECT unnest(['transactions', 'size-category-' || {CATEGORY}]), tx_hash FROM parsed
-    UNION ALL SELECT 'correlations', block_hash FROM {correlated("parsed")}
-    UNION ALL SELECT unnest(['trends', 'chart-ad', 'chart-rsi', 'chart-adx']), window_start::VARCHAR
-        FROM {bars("parsed")}
-)
-SELECT topic, count(DISTINCT frame_key) AS distinct_keys FROM published WHERE topic IS NOT NULL GROUP BY 1"""

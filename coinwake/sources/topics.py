@@ -1,4 +1,4 @@
-"""Topics of frames, on a message broker or archived in a folder."""
+"""Topics of frames on a message broker."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -8,11 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from coinwake.dataframes import no_rows
 from coinwake.functions.wire import decode_long, encode_long
-from coinwake.schemas import WIRE_FRAME
-from coinwake.sources.files import FileSystem
-from coinwake.sources.store import BATCH, AppendTable
 
 # Offsets count per partition. A frame's log position leaves room for this many partitions between offsets.
 _MAX_PARTITIONS = 1 << 16
@@ -68,31 +64,6 @@ class LiveBroker:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
-@dataclass(frozen=True)
-class TopicArchive:
-    """Topics as Parquet folders, for replays and dry runs. Frames keep the log positions they come with."""
-
-    spark: SparkSession
-    path: str
-
-    def subscribe(self, topic: str) -> DataFrame:
-        return self._load(self.spark.readStream, topic)
-
-    def read(self, topic: str) -> DataFrame:
-        if not FileSystem(self.spark, self.path).matches(self._folders(topic)):
-            return no_rows(self.spark, WIRE_FRAME)
-        return self._load(self.spark.read, topic)
-
-    def publish(self, frames: DataFrame, producer: str, batch_id: int) -> None:
-        AppendTable(self.spark, f"{self.path}/{producer}", WIRE_FRAME, ["topic"]).commit(frames, batch_id)
-
-    def _load(self, reader: DataFrameReader | DataStreamReader, topic: str) -> DataFrame:
-        return reader.load(self._folders(topic), "parquet", WIRE_FRAME).withColumn("topic", F.lit(topic))
-
-    def _folders(self, topic: str) -> str:
-        return f"{self.path}/*/{BATCH}=*/topic={topic}"
-
-
 def to_broker_records(frames: DataFrame) -> DataFrame:
     """Put frames into the columns that the connector writes."""
     header = F.struct(F.lit(_TIME_HEADER).alias("key"), encode_long(F.unix_micros("event_time")).alias("value"))

@@ -12,7 +12,7 @@ from coinwake.functions.avro import AvroCodec
 from coinwake.functions.wire import window_key_millis
 from coinwake.operators import frames
 from coinwake.operators.bars import TREND_WINDOW
-from coinwake.operators.charts import CHARTS, TREND_CODEC, chart_points, encode_trends
+from coinwake.operators.charts import TREND_CODEC, chart_points, encode_trends
 from coinwake.operators.correlation import JOIN_WINDOW
 from coinwake.operators.indicators import PERIODS
 from coinwake.operators.parsing import check_messages
@@ -37,6 +37,7 @@ class Topics:
     blocks: str = "blocks"
     transactions: str = "transactions"
     unreadable: str = "unreadable-transactions"
+    unreadable_blocks: str = "unreadable-blocks"
     correlations: str = "correlations"
     trends: str = "trends"
     category_prefix: str = "size-category-"
@@ -87,12 +88,7 @@ class Bridge(Stages):
     def tiers(self) -> Sequence[Sequence[str]]:
         given = {"message_landing": self.messages, "link_landing": self.links, "block_landing": self.blocks}
         landings = [stage for stage, stream in given.items() if stream is not None]
-        return landings, ["parsing"], ["routing", "correlation", "trends"], ["alerts"]
-
-    def topic_names(self) -> list[str]:
-        """List all topics that the jobs read or write."""
-        named = [name for role, name in vars(self.topics).items() if not role.endswith("_prefix")]
-        return [*named, *self._category_topics(), *(self.topics.chart_prefix + chart for chart in CHARTS)]
+        return landings, ["parsing"], ["routing", "block_checking", "correlation", "trends"], ["alerts"]
 
     @cached_property
     def message_landing(self) -> PublishJob:
@@ -132,6 +128,13 @@ class Bridge(Stages):
         routed = _to(topic, self._decoded(self.topics.transactions)).where("topic IS NOT NULL")
         return self._publish("routing", routed)
 
+    @cached_property
+    def block_checking(self) -> PublishJob:
+        """The stage that sets aside the block frames that correlation cannot read."""
+        blocks = self.broker.subscribe(self.topics.blocks)
+        unreadable = blocks.where(self._block_codec.decode(F.col("value_bytes")).isNull())
+        return self._publish("block_checking", _to(self.topics.unreadable_blocks, unreadable))
+
     @cached_property
     def alerts(self) -> AlertJob:
         """The stage that raises an alert for each record of the two largest categories."""

@@ -16,7 +16,8 @@ from coinwake.operators.charts import TREND_CODEC
 from coinwake.schemas import BLOCK_LINK, BLOCK_RECORD, RAW_MESSAGE, STRING, WIRE_FRAME, struct
 from coinwake.sources import registry
 from coinwake.sources.registry import SchemaRegistry
-from coinwake.sources.topics import LiveBroker, TopicArchive, to_broker_records
+from coinwake.sources.store import AppendTable
+from coinwake.sources.topics import LiveBroker, to_broker_records
 from coinwake.streaming.bridge import Bridge, Topics
 from tests.support import Folder, at, block, frame, link, message, rows_of, transaction_json, values_of
 
@@ -24,6 +25,22 @@ REGISTRY = SchemaRegistry("http://registry.invalid/")
 FRAME = {"frame_id": 1, "event_time": at(-1.000001), "topic": "typed", "key_bytes": None, "value_bytes": b"junk"}
 
 
+class FolderBroker:
+    """Stands in for a broker by keeping what is published in folders."""
+
+    def __init__(self, spark, path):
+        self.spark, self.path = spark, path
+
+    def subscribe(self, topic):
+        return self.spark.readStream.load(f"{self.path}/*/batch=*/topic={topic}", "parquet", WIRE_FRAME)
+
+    def read(self, topic):
+        return self.spark.read.load(f"{self.path}/*/batch=*/topic={topic}", "parquet", WIRE_FRAME)
+
+    def publish(self, published, producer, batch_id):
+        AppendTable(self.spark, f"{self.path}/{producer}", WIRE_FRAME, ["topic"]).commit(published, batch_id)
+
+
 @pytest.fixture
 def subjects(monkeypatch) -> dict[str, dict]:
     """Answer the registry's requests from the returned latest version of each subject."""
@@ -42,8 +59,8 @@ def subjects(monkeypatch) -> dict[str, dict]:
 
 
 def test_the_bridge_publishes_every_output_once_and_resumes(spark, tmp_path, subjects):
-    archive = TopicArchive(spark, f"{tmp_path}/topics")
-    archive.publish(frame(spark, [FRAME], WIRE_FRAME), "another-producer", 0)
+    archive = FolderBroker(spark, f"{tmp_path}/topics")
+    archive.publish(frame(spark, [FRAME, FRAME | {"topic": "blocks"}], WIRE_FRAME), "another-producer", 0)
     messages = Folder(tmp_path / "messages", RAW_MESSAGE)
     links = Folder(tmp_path / "links", BLOCK_LINK).add([link("b", 2)])
     blocks = Folder(tmp_path / "blocks", BLOCK_RECORD).add([block(5, "b")])
@@ -64,7 +81,8 @@ def test_the_bridge_publishes_every_output_once_and_resumes(spark, tmp_path, sub
     assert values_of(joined, "key_bytes", "wire.tx.hash", "wire.block.height") == [(b"b", "h2", 5)]
     assert values_of(decoded("trends", TREND_CODEC, "trends-value"), "frame_id", "wire.ticks") == [(0, 1), (1, 2)]
     assert values_of(archive.read("chart-ad"), "frame_id", "value_bytes") == [(0, b"0.0"), (1, b"1.0")]
-    assert values_of(archive.read("unreadable-transactions"), "value_bytes") == [b"junk"]
+    for topic in ("unreadable-transactions", "unreadable-blocks"):
+        assert values_of(archive.read(topic), "value_bytes") == [b"junk"]
     assert values_of(bridge.alerts.alerts.read(), "severity", "tx_hash") == [("very_high", "h2")]
     assert values_of(spark.read.parquet(f"{tmp_path}/out/parsing/quarantined"), "msg_id") == [11, 12]
 

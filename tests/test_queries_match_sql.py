@@ -30,6 +30,7 @@ BATCH_QUERIES = {
     feed.feed_schema_profile: feed_sql.SCHEMA_PROFILE,
     feed.late_arrival_report: feed_sql.LATE_ARRIVALS,
     feed.quarantine_messages: feed_sql.REJECTED_MESSAGES,
+    feed.replay_quarantine: feed_sql.REPLAYED_MESSAGES,
     wire.encode_link_frames: wire_sql.LINK_FRAMES,
     wire.decode_link_frames: wire_sql.LINK_FRAME_INDEXES,
     routing.size_category_totals: routing_sql.CATEGORY_TOTALS,
@@ -37,6 +38,7 @@ BATCH_QUERIES = {
     routing.route_backfill_by_day: routing_sql.DAILY_MANIFEST,
     routing.top_alerts_per_hour: routing_sql.HOURLY_TOP_ALERTS,
     correlation.correlate_blocks_backfill: correlation_sql.CORRELATED_HISTORY,
+    correlation.correlate_blocks_with_allowance: correlation_sql.CORRELATED_IN_TIME,
     correlation.correlation_loss_audit: correlation_sql.LINK_OUTCOMES,
     correlation.join_window_coverage: correlation_sql.WINDOW_COVERAGE,
     correlation.block_link_reconciliation: correlation_sql.LINK_RECONCILIATION,
@@ -57,6 +59,7 @@ BATCH_QUERIES = {
     ledger.address_running_balance: ledger_sql.RUNNING_BALANCES,
     ledger.unspent_outputs: ledger_sql.UNSPENT_OUTPUTS,
     ledger.category_flow_matrix: ledger_sql.CATEGORY_FLOWS,
+    ledger.verify_input_amounts: ledger_sql.VERIFIED_INPUTS,
     ledger.alert_fund_tracing: ledger_sql.TRACED_FUNDS,
     ledger.single_input_chains: ledger_sql.SINGLE_INPUT_CHAINS,
     ledger.address_clusters: ledger_sql.OWNER_CLUSTERS,
@@ -71,6 +74,7 @@ STREAM_QUERIES = {
     feed.feed_health_stream: feed_sql.FEED_HEALTH,
     wire.compact_chart_updates_stream: wire_sql.CURRENT_CHART_POINTS,
     routing.route_by_size_stream: routing_sql.ROUTED_RECORDS,
+    routing.route_by_predicates_stream: routing_sql.REVIEWED_RECORDS,
     routing.category_volume_stream: routing_sql.CATEGORY_VOLUME,
     routing.moving_volume_stream: routing_sql.MOVING_VOLUME,
     routing.alert_bursts_stream: routing_sql.ALERT_BURSTS,
@@ -91,7 +95,6 @@ STREAM_QUERIES = {
     flows.feed_to_block_correlation: flows_sql.CORRELATED_MESSAGES,
     flows.feed_to_trends: flows_sql.MESSAGE_TRENDS,
     flows.run_all_jobs: flows_sql.OUTPUT_COUNTS,
-    flows.broker_topic_bridge: flows_sql.TOPIC_KEYS,
 }
 QUERIES = BATCH_QUERIES | STREAM_QUERIES
 
