@@ -88,7 +88,9 @@ def _occurrences(
         .distinct()
     )
     verified = (
-        candidates.select("doc", "start", "window", "length", "needed", F.posexplode("shingles").alias("place", "shingle"))
+        candidates.select(
+            "doc", "start", "window", "length", "needed", F.posexplode("shingles").alias("place", "shingle")
+        )
         .withColumn("position", F.expr("start + place"))
         .join(postings, ["doc", "position", "shingle"], "left_semi")
         .groupBy("doc", "start", "window", "length", "needed")
@@ -147,7 +149,10 @@ def _scan(docs: DataFrame, shingles: DataFrame, widths: list[int]) -> DataFrame:
         .join(F.broadcast(sieve), "row", "left")
         .where(f"if(position < 0, width = {widths[0]}, {passes})")
         .selectExpr(
-            "doc", "size(words) AS n_words", "position", f"if(position < 0, NULL, array_join({shingle}, ' ')) AS shingle"
+            "doc",
+            "size(words) AS n_words",
+            "position",
+            f"if(position < 0, NULL, array_join({shingle}, ' ')) AS shingle",
         )
     )
 

@@ -39,7 +39,7 @@ _LATTICE_CELLS = 1 << 18
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Sorted ``languages`` with their ``log_priors``, and ``log_probabilities`` with a row for each of the ``pieces``."""
+    """Sorted ``languages`` with their ``log_priors``, and ``log_probabilities`` with a row per piece."""
 
     languages: list[str]
     log_priors: np.ndarray
@@ -72,8 +72,12 @@ def fit_language_model(
     if not totals:
         return LanguageModel([], np.zeros(0), pieces, log_probabilities)
 
-    numbered = labelled.select("text", (F.array_position(F.lit(list(totals)), F.col("lang")) - 1).cast("int").alias("language"))
-    sample = numbered.where(F.pmod(F.xxhash64("text"), F.get(F.lit(list(totals.values())), "language")) < documents_per_language)
+    numbered = labelled.select(
+        "text", (F.array_position(F.lit(list(totals)), F.col("lang")) - 1).cast("int").alias("language")
+    )
+    sample = numbered.where(
+        F.pmod(F.xxhash64("text"), F.get(F.lit(list(totals.values())), "language")) < documents_per_language
+    )
     context = docs.sparkSession.sparkContext
     trie = context.broadcast(piece_trie(pieces))
     with temporary_steps(docs.sparkSession):

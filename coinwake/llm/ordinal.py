@@ -37,7 +37,9 @@ def fit_ordinal(
             weights[feature] += step
             scores[rows] += step
         for level in range(1, len(cuts) - 1):
-            cuts[level] += _threshold_step(cuts[level - 1 : level + 2], scores[levels == level - 1], scores[levels == level])
+            cuts[level] += _threshold_step(
+                cuts[level - 1 : level + 2], scores[levels == level - 1], scores[levels == level]
+            )
         if np.abs(np.concatenate((weights, cuts[1:-1])) - before).max(initial=0) < _TOLERANCE:
             break
     return weights, cuts[1:-1]

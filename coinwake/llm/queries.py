@@ -109,7 +109,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the highest inner product, in steps of 1/64."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", quantize(F.col("embedding"), 64).alias("vector")
+    )
     return top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 

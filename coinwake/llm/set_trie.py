@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from coinwake.llm.arrays import changes, offsets_of, owners
+from coinwake.llm.arrays import changes, offsets_of
 
 
 def spanning_links(
@@ -43,7 +43,9 @@ def spanning_links(
         overlaps = overlaps[alive] + _count_members(members, probes, paths[low][depth:fork])
 
         while low < high and lengths[low] == fork:
-            similar = probes[(whole * overlaps >= part * (sizes[probes] + sizes[low])) & (groups[probes] != groups[low])]
+            similar = probes[
+                (whole * overlaps >= part * (sizes[probes] + sizes[low])) & (groups[probes] != groups[low])
+            ]
             others, firsts = np.unique(groups[similar], return_index=True)
             yield from ((rows[low], other) for other in rows[similar[firsts]])
             groups[np.isin(groups, others)] = groups[low]

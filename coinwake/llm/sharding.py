@@ -43,7 +43,9 @@ class KdTree:
         for level in self.levels:
             splits = _lookup(rows, level).select(F.struct("*").alias(split))
             onward = f"if(get({keys}, int({split}.dimension)) > {split}.cut, {split}.right, {node})"
-            rows = rows.join(splits, F.expr(f"{node} = {split}.node"), "left").withColumn(node, F.expr(onward)).drop(split)
+            rows = rows.join(
+                splits, F.expr(f"{node} = {split}.node"), "left"
+            ).withColumn(node, F.expr(onward)).drop(split)
         return rows.withColumn("shard", F.col(node).cast("int")).drop(keys, node)
 
 

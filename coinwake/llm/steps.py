@@ -6,17 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinwake.scratch import materialize, materialize_measured
-from coinwake.session import session_defaults
+from coinwake.session import lasting_defaults, session_defaults
 
 BROADCAST_BYTES = 16 << 20
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Once a step is stored, nothing reads its shuffle files again.
 _STEP_DEFAULTS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, free their shuffle files and return a scan of the result."""
+    """Compute rows once into the shared folder, free their shuffle files and return a scan of the result.
+
+    An aggregate is also stored before it is joined back to its rows, because Spark splits a crowded key only
+    between plain inputs.
+    """
     with session_defaults(rows.sparkSession, _STEP_DEFAULTS):
         return materialize(rows)
 
@@ -42,8 +45,7 @@ def use_small_batches(spark: SparkSession) -> None:
     The arrays that a task makes of a batch are some twenty times its size. The setting stays, because
     the DataFrames that need it run later.
     """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "2m")
+    lasting_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"})
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

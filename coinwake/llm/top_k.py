@@ -32,10 +32,14 @@ _SCORES_AT_ONCE = 1 << 20
 
 def quantize(embedding: Column, scale: int) -> Column:
     """Turn each component into ``floor(scale * x)``. One that is null, not finite or beyond 64 bits becomes null."""
-    return F.transform(embedding, lambda x: F.when(F.abs(x.cast("double") * scale) < 2.0**63, F.floor(x.cast("double") * scale)))
+    return F.transform(
+        embedding, lambda x: F.when(F.abs(x.cast("double") * scale) < 2.0**63, F.floor(x.cast("double") * scale))
+    )
 
 
-def top_k(queries: DataFrame, vectors: DataFrame, k: int = 20, slices: int = 2, block_values: int = 1 << 21) -> DataFrame:
+def top_k(
+    queries: DataFrame, vectors: DataFrame, k: int = 20, slices: int = 2, block_values: int = 1 << 21
+) -> DataFrame:
     """Return ``query_id, rank, vec_id, score``: the ``k`` highest inner products of each query, or all if fewer.
 
     Both inputs are rows ``vec_id, vector`` of integers. A row is no candidate for the query with its own id, and ties
@@ -140,7 +144,9 @@ class _Search:
             left, right = left.astype(np.float64), right.astype(np.float64)
         step, row_slices = max(_SCORES_AT_ONCE // len(rows), 1), np.array_split(right.T, self.slices)
         for first in range(0, len(queries), step):
-            asking, query_slices = queries.slice(first, step), np.array_split(left[first : first + step], self.slices, 1)
+            asking, query_slices = queries.slice(first, step), np.array_split(
+                left[first : first + step], self.slices, 1
+            )
             lists = [(ours @ theirs).astype(np.int64) for ours, theirs in zip(query_slices, row_slices)]
             is_own = asking["vec_id"].to_numpy()[:, None] == rows["vec_id"].to_numpy()
             for partial in lists:

@@ -104,8 +104,8 @@ def learn_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     weight = float(settings.prior_pages)
     elsewhere = (F.expr("host_bad - bad") + weight * bad_share) / (F.expr("host_labelled - labelled") + weight)
     purity = (F.col("bad") + weight * elsewhere) / (F.col("labelled") + weight)
-    judged = leaves.join(hosts, "host").select("host", "template", purity.alias("purity"))
-    return shapes.join(judged, ["host", "template"]).select("host", "shape", "template", "purity")
+    judged = leaves.join(store(hosts), "host").select("host", "template", purity.alias("purity"))
+    return shapes.join(store(judged), ["host", "template"]).select("host", "shape", "template", "purity")
 
 
 def _url_part(group: int, name: str) -> Column:
@@ -114,7 +114,9 @@ def _url_part(group: int, name: str) -> Column:
 
 def _shape(path: Column, depth: int) -> Column:
     """Return the segments of a path, with placeholders for identifiers and numbers."""
-    return F.slice(F.split(F.regexp_replace(F.regexp_replace(path, _IDENTIFIER, "{id}"), "[0-9]+", "{n}"), "/"), 2, depth)
+    return F.slice(
+        F.split(F.regexp_replace(F.regexp_replace(path, _IDENTIFIER, "{id}"), "[0-9]+", "{n}"), "/"), 2, depth
+    )
 
 
 def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -132,25 +134,26 @@ def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
         f"labelled >= {max(settings.min_labelled, 1)} AND {variance} > 0 "
         f"AND abs(bad - labelled * share) >= {settings.z_score} * sqrt({variance})"
     )
-    banded = branches.join(parents, node).selectExpr(
+    banded = branches.join(store(parents), node).selectExpr(
         *node, "segment", "pages", f"if({stands_out}, int(round({_SHARE_BANDS} * bad / labelled)), -1) AS band"
     )
-    merged = banded.groupBy(*node, "band").agg(
-        F.expr(
-            "CASE WHEN count(*) = 1 AND sum(pages) > 1 THEN replace(min(segment), '*', '%2A') WHEN band < 0 THEN '*' "
-            "ELSE '{' || min(segment) || ' and ' || (count(*) - 1) || ' more}' END AS branch"
-        )
-    )
+    name = """CASE
+        WHEN count(*) = 1 AND sum(pages) > 1 THEN replace(min(segment), '*', '%2A')
+        WHEN band >= 0 THEN '{' || min(segment) || ' and ' || (count(*) - 1) || ' more}' END AS branch"""
+    merged = store(banded.groupBy(*node, "band").agg(F.expr(name)).where("branch IS NOT NULL"))
     names = banded.join(merged, [*node, "band"]).select(*node, "segment", "branch")
     extended = shapes.join(names, [*node, "segment"], "left")
-    return extended.withColumn("template", F.concat_ws("/", "template", "branch")).drop("segment", "branch")
+    branch = F.expr("if(segment IS NULL, NULL, nvl(branch, '*'))")
+    return extended.withColumn("template", F.concat_ws("/", "template", branch)).drop("segment", "branch")
 
 
 def _fitting_rule(rules: Sequence[Rule]) -> Column:
     """Return ``rule, verdict`` of the best rule for the columns ``host`` and ``path``, or null."""
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("a rule's verdict is allow or block")
-    best_first = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True)
+    best_first = sorted(
+        rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True
+    )
     offers = [
         F.when(
             F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path),

@@ -64,11 +64,13 @@ def page_chunks(pages: DataFrame, revisit_from_bytes: int = 100, chunk_bytes: in
         valid_text("url").alias("target_uri"),
         F.expr("binary(ifnull(html, '')) AS payload"),
     ).selectExpr("*", "bigint(length(payload)) AS payload_bytes", "sha2(payload, 256) AS payload_digest")
-    digests = store(records.where(F.col("payload_bytes") >= revisit_from_bytes).select("page_id", "record_id", "payload_digest"))
+    digests = store(
+        records.where(F.col("payload_bytes") >= revisit_from_bytes).select("page_id", "record_id", "payload_digest")
+    )
     responses = digests.groupBy("payload_digest").agg(
         F.expr("min(struct(page_id IS NULL, page_id, record_id)).record_id AS refers_to"), F.count("*").alias("copies")
     )
-    revisits = digests.join(responses.where("copies > 1"), "payload_digest").where("record_id != refers_to")
+    revisits = digests.join(store(responses.where("copies > 1")), "payload_digest").where("record_id != refers_to")
     last_chunk = f"if(refers_to IS NULL, int(greatest(payload_bytes - 1, 0) div {chunk_bytes}), 0)"
     return (
         records.join(store_for_join(revisits.select("record_id", "refers_to").distinct(), "160"), "record_id", "left")

@@ -17,7 +17,9 @@ _MAX_HEAD_BYTES = 64 << 20
 
 def write_record(stream: BinaryIO, record: dict[str, Any], chunks: Iterable[bytes], date: str, level: int) -> None:
     """Write a response or a revisit as a gzip member of its own, so that it can be read from its offset."""
-    http = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": record["payload_bytes"]})
+    http = _head(
+        "HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": record["payload_bytes"]}
+    )
     is_revisit = record["record_type"] == "revisit"
     fields = {
         "WARC-Type": record["record_type"],
@@ -25,7 +27,9 @@ def write_record(stream: BinaryIO, record: dict[str, Any], chunks: Iterable[byte
         "WARC-Date": date,
         "WARC-Target-URI": _uri(record["target_uri"] or "about:blank"),
         "WARC-Payload-Digest": _DIGEST_LABEL + record["payload_digest"],
-        **({"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": f"<{_uri(record['refers_to'])}>"} if is_revisit else {}),
+        **(
+            {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": f"<{_uri(record['refers_to'])}>"} if is_revisit else {}
+        ),
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(http) + (0 if is_revisit else record["payload_bytes"]),
     }

@@ -40,7 +40,7 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 
 def word_bounds(strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the bytes of strings, the offsets of their words in these, and the offsets that divide words into strings."""
+    """Return the bytes of strings, the offsets of their words, and those that divide the words into strings."""
     data, offsets = bytes_of(strings)
     at = 1 + np.flatnonzero((data[1:] <= 0x20) | (data[1:] == ord(",")) | (data[1:] == ord(".")))
     byte, before = data[at], data[at - 1]

@@ -39,7 +39,9 @@ def library_ids(name, text):
 def test_repaired_chunks_give_the_ids_of_the_whole_text(name, texts, chunk_bytes):
     texts = [text * 3 for text in texts]
     nothing_shared = pa.array([], pa.list_(pa.list_(pa.int32())))
-    ids = bpe._encode(pa.array(texts, pa.string()), partial(encode_words, library(name), {}), {}, nothing_shared, chunk_bytes)
+    ids = bpe._encode(
+        pa.array(texts, pa.string()), partial(encode_words, library(name), {}), {}, nothing_shared, chunk_bytes
+    )
     assert ids.to_pylist() == [library_ids(name, text) for text in texts]
 
 
@@ -53,7 +55,9 @@ def test_a_passage_falls_into_the_same_chunks_wherever_it_stands(spark):
 
     shared = [bytes(row.chunk) for row in shared_chunks(documents(spark, texts), encoder, 64, 1 << 20).collect()]
     assert len(chunks) > 50 and set(chunks[2:]) <= set(shared) and len(shared) == len(set(shared))
-    assert 0 < sum(len(row.chunk) for row in shared_chunks(documents(spark, texts), encoder, 64, 2000).collect()) <= 2000
+    assert 0 < sum(
+        len(row.chunk) for row in shared_chunks(documents(spark, texts), encoder, 64, 2000).collect()
+    ) <= 2000
 
 
 @pytest.mark.parametrize(("name", "shared_bytes"), [(FILES[0], 1 << 20), (FILES[1], 3000)])

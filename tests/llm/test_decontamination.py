@@ -42,7 +42,15 @@ def summary(row):
 def test_occurrences_match_brute_force(spark, no_broadcasts):
     rng = random.Random(1)
     items = [(number, " ".join(prose(rng, rng.randrange(2, 30), 60))) for number in range(25)]
-    items += [(30, "ONE"), (31, "école İstanbul"), (32, "la " * 12), (33, "?!"), (34, None), (None, "one two"), items[0]]
+    items += [
+        (30, "ONE"),
+        (31, "école İstanbul"),
+        (32, "la " * 12),
+        (33, "?!"),
+        (34, None),
+        (None, "one two"),
+        items[0],
+    ]
     texts = list(ODD_TEXTS)
     for _ in range(120):
         passage = rng.choice(items[:25])[1].upper().split()[rng.randrange(4) :][: rng.randrange(8, 30)]
@@ -105,7 +113,14 @@ def test_query_matches_brute_force_without_python(spark, sample_dir, sample_rows
     docs = sample_rows("documents")
     found = brute_force([doc["text"] for doc in docs], [tuple(item.values()) for item in sample_rows("benchmark")])
     expected = [
-        (doc["doc_id"], words, len(hits), len(ids), sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), bool(hits))
+        (
+            doc["doc_id"],
+            words,
+            len(hits),
+            len(ids),
+            sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(),
+            bool(hits),
+        )
         for doc, (words, hits, ids) in zip(docs, found)
     ]
     assert sorted(result.collect()) == sorted(expected) and any(row[-1] for row in expected)

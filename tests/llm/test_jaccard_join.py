@@ -38,7 +38,10 @@ def brute_force(ids, texts, width, threshold):
     return sorted(zip(ids, map(len, sets), least_connected(ids, similar_pairs(sets, threshold))))
 
 
-@given(st.lists(st.tuples(st.sets(st.integers(0, 7)), st.integers(0, 20)), min_size=1, max_size=25), st.sampled_from([0.3, 0.5, 0.8, 1]))
+@given(
+    st.lists(st.tuples(st.sets(st.integers(0, 7)), st.integers(0, 20)), min_size=1, max_size=25),
+    st.sampled_from([0.3, 0.5, 0.8, 1]),
+)
 @settings(deadline=None, max_examples=300)
 def test_the_trie_walk_connects_what_all_pairs_would(rows, threshold):
     sets, groups = zip(*rows)

@@ -9,7 +9,9 @@ from tests.llm.corpus import with_clashing_columns
 from tests.llm.test_bpe import library_ids
 from tests.llm.test_language_id import sentence
 
-DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()})
+DOCUMENTS = pa.schema(
+    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+)
 ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 
 
@@ -22,9 +24,17 @@ def test_each_stage_removes_just_what_is_planted_for_it(spark, tmp_path):
     rng = random.Random(13)
     texts = {number: sentence(rng, "aa" if number % 2 else "bb", 200) for number in range(20)}
     item, own = sentence(rng, "aa", 15), sentence(rng, "aa", 150)
-    planted = {20: None, 21: "404 ---", 22: texts[1], 23: f"{texts[3]} kalo", 24: f"{own} {texts[5][:700].rpartition(' ')[0]}"}
+    planted = {
+        20: None,
+        21: "404 ---",
+        22: texts[1],
+        23: f"{texts[3]} kalo",
+        24: f"{own} {texts[5][:700].rpartition(' ')[0]}",
+    }
     planted |= {25: texts[7][:600].rpartition(" ")[0], 26: f"{sentence(rng, 'aa', 90)} {item.upper()}"}
-    rows = [{"doc_id": n, "text": text, "lang": "aa" if n % 2 else "bb", "n_chars": len(text)} for n, text in texts.items()]
+    rows = [
+        {"doc_id": n, "text": text, "lang": "aa" if n % 2 else "bb", "n_chars": len(text)} for n, text in texts.items()
+    ]
     rows += [rows[0], *({"doc_id": n, "text": text, "source": "planted"} for n, text in planted.items())]
     write_tables(tmp_path, rows, [{"item_id": 1, "text": item}])
 

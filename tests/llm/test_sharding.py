@@ -42,7 +42,10 @@ def test_a_cut_is_the_weighted_median(spark):
 
 def test_leaves_reach_the_target_and_are_boxes_despite_ties_and_odd_rows(spark, many_slices, tmp_path):
     rng = random.Random(8)
-    rows = [(n, rng.choice(["hot"] * 4 + ["a", "b", None]), float(rng.randrange(30)), rng.randrange(50, 150)) for n in range(3000)]
+    rows = [
+        (n, rng.choice(["hot"] * 4 + ["a", "b", None]), float(rng.randrange(30)), rng.randrange(50, 150))
+        for n in range(3000)
+    ]
     odd = [(None, "", None, None), (-1, "a", float("nan"), -5), (-2, "b", float("-inf"), 0), rows[0]]
     table = with_clashing_columns(spark.createDataFrame(rows + odd, ROWS))
     tree = fit_kd_tree(table, [F.col("source"), F.col("year")], F.col("bytes"), target_bytes=45_000)
@@ -71,7 +74,11 @@ def test_fewer_rows_than_shards(spark, rows):
 def test_query_fills_all_shards_evenly(spark, sample_dir, sample_rows):
     rows = balanced_shards(spark, sample_dir).collect()
     texts = {doc["doc_id"]: (doc["text"] or "").encode() for doc in sample_rows("documents")}
-    assert sorted(row[:4] for row in rows) == sorted((n, len(text) + 8, crc32(text), "bytes") for n, text in texts.items())
+    assert sorted(row[:4] for row in rows) == sorted(
+        (n, len(text) + 8, crc32(text), "bytes") for n, text in texts.items()
+    )
     sizes, largest = shard_sizes(rows, "size"), max(row.size for row in rows)
-    assert sorted(sizes) == list(range(24)) and all(abs(size - sizes.total() / 24) <= largest for size in sizes.values())
+    assert sorted(sizes) == list(range(24)) and all(
+        abs(size - sizes.total() / 24) <= largest for size in sizes.values()
+    )
     assert_gapless(rows)

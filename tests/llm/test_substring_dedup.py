@@ -24,7 +24,9 @@ def kept(words, gone):
 
 
 @pytest.mark.parametrize(("window", "bucket_rows", "rows_per_sort"), [(50, 1024, 4096), (12, 4, 16), (1, 8, 50)])
-def test_removal_matches_brute_force_however_buckets_are_split(spark, monkeypatch, no_broadcasts, window, bucket_rows, rows_per_sort):
+def test_removal_matches_brute_force_however_buckets_are_split(
+    spark, monkeypatch, no_broadcasts, window, bucket_rows, rows_per_sort
+):
     monkeypatch.setattr(substring_dedup, "_ROWS_PER_SORT", rows_per_sort)
     rng = random.Random(window)
     passages = [prose(rng, length) for length in (11, 12, 49, 50, 51, 130)] + [prose(rng, 300, 3)]

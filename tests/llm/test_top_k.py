@@ -13,7 +13,9 @@ VECTORS = "vec_id long, vector array<long>"
 
 def brute_force(queries, vectors, k):
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id]
+        scores = [
+            (-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id
+        ]
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1))
 
 

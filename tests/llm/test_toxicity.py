@@ -29,7 +29,8 @@ def test_the_fit_recovers_weights_and_thresholds():
 def test_held_out_grades_and_odd_rows(spark):
     rng = random.Random(5)
     grades = [rng.choice([0, 0, 0, 1, 2, 3]) for _ in range(1200)]
-    texts = [" ".join(harmless(rng, rng.randrange(5, 90)) + [f"({rng.choice(INSULTS[g]).title()}!)"] * 2 if g else harmless(rng, 40)) for g in grades]
+    insults = [[f"({rng.choice(INSULTS[grade]).title()}!)"] * 2 if grade else [] for grade in grades]
+    texts = [" ".join(harmless(rng, rng.randrange(5, 90)) + words) for words in insults]
     long = " ".join(harmless(rng, 50_000))
     docs = with_clashing_columns(documents(spark, [*texts, f"{long} vermin", long, *ODD_TEXTS]))
     labels = [*enumerate(grades[:800]), (0, 0), (1, None), (None, 3), (10**9, 2)]
@@ -49,12 +50,19 @@ def test_yes_or_no_labels_gain_degrees(spark):
     counts = [rng.choice([0, 0, 0, 1, 2, 3, 4]) for _ in range(900)]
     docs = documents(spark, [" ".join(harmless(rng, 30) + rng.sample(insults, count)) for count in counts])
     labels = spark.createDataFrame([(number, min(count, 1)) for number, count in enumerate(counts)], LABELS)
-    rows = grade_severity(docs, fit_severity_model(docs, labels, raise_at=[3], max_labels=600)).orderBy("doc_id").collect()
+    rows = grade_severity(
+        docs, fit_severity_model(docs, labels, raise_at=[3], max_labels=600)
+    ).orderBy("doc_id").collect()
     assert [row.grade for row in rows] == [(count > 0) + (count >= 3) for count in counts]
 
 
 @pytest.mark.parametrize(
-    ("texts", "labels"), [([], []), (["a", None], []), (["a", "b"], [(0, 1), (1, 1)]), (["a", None, ""], [(0, 1), (1, 0), (2, 0)])]
+    ("texts", "labels"), [
+        ([], []),
+        (["a", None], []),
+        (["a", "b"], [(0, 1), (1, 1)]),
+        (["a", None, ""], [(0, 1), (1, 0), (2, 0)]),
+    ]
 )
 def test_without_enough_evidence_nothing_is_toxic(spark, texts, labels):
     docs = documents(spark, texts)

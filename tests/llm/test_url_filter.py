@@ -9,7 +9,9 @@ from tests.llm.corpus import python_steps, with_clashing_columns
 
 
 def judged(spark, labelled_urls, *options):
-    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(labelled_urls)], "page_id long, url string, bad boolean")
+    pages = spark.createDataFrame(
+        [(i, *row) for i, row in enumerate(labelled_urls)], "page_id long, url string, bad boolean"
+    )
     return judge_urls(with_clashing_columns(pages), F.col("bad"), *options).orderBy("page_id").collect()
 
 
@@ -94,7 +96,9 @@ def test_query_judges_every_page(spark, sample_dir, sample_rows):
     assert python_steps(result) == []
     assert sorted(row.page_id for row in rows) == sorted(page["page_id"] for page in sample_rows("pages"))
     for row in rows:
-        fitting = [rule for rule in URL_RULES if f".{row.host}".endswith(f".{rule.host}") and row.path.startswith(rule.path)]
+        fitting = [
+            rule for rule in URL_RULES if f".{row.host}".endswith(f".{rule.host}") and row.path.startswith(rule.path)
+        ]
         best = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
         assert row.rule == (best and best.host + best.path)
         assert row.verdict == (best.verdict if best else "block" if row.purity >= TreeSettings.reject_at else "allow")

@@ -64,12 +64,23 @@ def test_a_large_record_is_never_held_whole(tmp_path):
     piece, pieces, digest = bytes(range(256)) * 256, 1024, sha256()
     for _ in range(pieces):
         digest.update(piece)
-    record = {"record_type": "response", "record_id": "urn:big", "target_uri": None, "payload_digest": digest.hexdigest()}
+    record = {
+        "record_type": "response",
+        "record_id": "urn:big",
+        "target_uri": None,
+        "payload_digest": digest.hexdigest(),
+    }
     tracemalloc.start()
     with open(tmp_path / "big.warc.gz", "wb") as stream:
-        write_record(stream, record | {"payload_bytes": len(piece) * pieces}, [piece] * pieces, "2024-01-01T00:00:00Z", 1)
+        write_record(
+            stream, record | {"payload_bytes": len(piece) * pieces}, [piece] * pieces, "2024-01-01T00:00:00Z", 1
+        )
     with gzip.open(tmp_path / "big.warc.gz") as stream:
-        ends = [(row["chunk_no"], row["running_digest"], row["error"]) for row in read_chunks(stream, len(piece)) if row["is_last"]]
+        ends = [
+            (row["chunk_no"], row["running_digest"], row["error"])
+            for row in read_chunks(stream, len(piece))
+            if row["is_last"]
+        ]
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert ends == [(pieces - 1, digest.hexdigest(), None)] and peak < len(piece) * pieces / 16
@@ -98,7 +109,13 @@ def test_damage_is_reported_after_the_sound_records(spark, tmp_path):
 
 
 def test_a_missing_chunk_is_refused():
-    record = {"record_type": "response", "record_id": "urn:a", "target_uri": None, "payload_bytes": 9, "payload_digest": ""}
+    record = {
+        "record_type": "response",
+        "record_id": "urn:a",
+        "target_uri": None,
+        "payload_bytes": 9,
+        "payload_digest": "",
+    }
     with pytest.raises(ValueError, match="do not add up"):
         write_record(io.BytesIO(), record, [b"short"], "2024-01-01T00:00:00Z", 1)
 
