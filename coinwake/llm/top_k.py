@@ -21,20 +21,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coinwake.functions.amounts import is_finite
 from coinwake.llm.arrays import changes, list_offsets, ranges
 from coinwake.llm.steps import store_for_join, store_measured
 
-# No inner product of vectors whose squared lengths are below this leaves 64 bits, and none is as low as _NO_SCORE.
-_MAX_SQUARED_LENGTH = 9.2e18
+# The partial scores of a row add up to no more than this, which fits 64 bits and lies above _NO_SCORE.
+_MAX_SCORE = 9 * 10**18
 _NO_SCORE = np.iinfo(np.int64).min
 _SCORES_AT_ONCE = 1 << 20
 
 
 def quantize(embedding: Column, scale: int) -> Column:
-    """Turn each component into ``floor(scale * x)``. One that is null, not finite or beyond 64 bits becomes null."""
-    return F.transform(
-        embedding, lambda x: F.when(F.abs(x.cast("double") * scale) < 2.0**63, F.floor(x.cast("double") * scale))
-    )
+    """Turn each component into ``floor(scale * x)``, as far as 64 bits reach. One that is not finite becomes null."""
+    return F.transform(embedding, lambda x: F.when(is_finite(x), F.floor(x.cast("double") * scale)))
 
 
 def top_k(
@@ -44,8 +43,8 @@ def top_k(
 
     Both inputs are rows ``vec_id, vector`` of integers. A row is no candidate for the query with its own id, and ties
     go to the smaller ``vec_id``. Shorter vectors count as padded with zeros. A row takes no part if its id, its vector
-    or a component is null, or if it is so long that a score might not fit 64 bits. Of rows with one id, that with the
-    least vector counts. A block holds about ``block_values`` components, which changes no result.
+    or a component is null. Of rows with one id, that with the least vector counts. A partial score saturates at
+    9e18 divided by ``slices``. A block holds about ``block_values`` components, which changes no result.
     """
     if min(k, slices, block_values) < 1:
         raise ValueError("k, slices and block_values must be positive")
@@ -67,9 +66,8 @@ def top_k(
 
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared_length = "aggregate(vector, 0D, (total, x) -> total + double(x) * double(x))"
-    fitting = typed.where(f"vec_id IS NOT NULL AND {squared_length} < {_MAX_SQUARED_LENGTH}")
-    return fitting.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    complete = typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+    return complete.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
 def _best(scores: DataFrame, k: int) -> DataFrame:
@@ -139,20 +137,25 @@ class _Search:
         if not len(queries) or not len(rows):
             return
         left, right = self._matrix(queries), self._matrix(rows)
-        # Doubles multiply much faster, and exactly while all sums stay within their 53 bits.
-        if self.width * int(np.abs(left).max()) * int(np.abs(right).max()) < 2**53:
-            left, right = left.astype(np.float64), right.astype(np.float64)
         step, row_slices = max(_SCORES_AT_ONCE // len(rows), 1), np.array_split(right.T, self.slices)
         for first in range(0, len(queries), step):
             asking, query_slices = queries.slice(first, step), np.array_split(
                 left[first : first + step], self.slices, 1
             )
-            lists = [(ours @ theirs).astype(np.int64) for ours, theirs in zip(query_slices, row_slices)]
+            lists = list(map(self._partial_scores, query_slices, row_slices))
             is_own = asking["vec_id"].to_numpy()[:, None] == rows["vec_id"].to_numpy()
             for partial in lists:
                 partial[is_own] = _NO_SCORE
             yield asking, lists
 
+    def _partial_scores(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Multiply in doubles, which is fast, and exact while all sums stay within 53 bits. Else use integers."""
+        ours, theirs = left.astype(np.float64), right.astype(np.float64)
+        rough, limit = ours @ theirs, _MAX_SCORE // self.slices
+        if np.abs(ours).sum(axis=1).max() * max(theirs.max(), -theirs.min()) < 2**52:
+            return rough.astype(np.int64)
+        return np.where(np.abs(rough) < limit, np.clip(left @ right, -limit, limit), np.where(rough < 0, -limit, limit))
+
     def _matrix(self, rows: pa.Table) -> np.ndarray:
         vectors = rows["vector"].combine_chunks()
         matrix = np.zeros((len(rows), self.width), np.int64)

@@ -28,12 +28,18 @@ def test_search_matches_brute_force(spark, count, scale, k, slices, block_values
     hot = [rng.randint(-scale, scale) for _ in range(8)]
     vectors = [(n, hot if n % 3 == 0 else [rng.randint(-scale, scale) for _ in range(8)]) for n in range(-4, count)]
     vectors += [(1000, []), (1004, [-scale] * 3), (1008, [0] * 8)]
-    odd = [(2000, None), (2004, [1, None]), (None, hot), (2008, [2**62, 2**62]), vectors[0]]
+    odd = [(2000, None), (2004, [1, None]), (None, hot), vectors[0]]
     table = with_clashing_columns(spark.createDataFrame(vectors + odd, VECTORS))
     found = top_k(table.where("vec_id % 4 = 0"), table, k, slices, block_values)
     assert sorted(found.collect()) == sorted(brute_force([row for row in vectors if row[0] % 4 == 0], vectors, k))
 
 
+def test_huge_scores_are_exact_as_far_as_they_fit(spark):
+    table = spark.createDataFrame([(0, [3]), (1, [2**60 + 1]), (2, [2**63 - 1]), (3, [-(2**63)])], VECTORS)
+    found = top_k(table.where("vec_id = 0"), table).orderBy("rank").select("vec_id", "score")
+    assert found.collect() == [(2, 9 * 10**18), (1, 3 * 2**60 + 3), (3, -9 * 10**18)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1])]])
 def test_nothing_to_find(spark, rows):
     table = spark.createDataFrame(rows, VECTORS)
@@ -43,7 +49,7 @@ def test_nothing_to_find(spark, rows):
 def test_quantizing_rounds_down_and_voids_odd_components(spark):
     components = [0.5, -0.001, 0.999, float("nan"), float("inf"), float("-inf"), None, 3e38]
     table = spark.createDataFrame([(components,)], "embedding array<float>")
-    assert table.select(quantize(F.col("embedding"), 64)).first()[0] == [32, -1, 63, None, None, None, None, None]
+    assert table.select(quantize(F.col("embedding"), 64)).first()[0] == [32, -1, 63, None, None, None, None, 2**63 - 1]
 
 
 def test_query_matches_brute_force(spark, sample_dir, sample_rows):
