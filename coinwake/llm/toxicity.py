@@ -17,8 +17,8 @@ from coinwake.scratch import temporary_steps
 
 # A word is worth a weight if the share of its texts above some grade is so many standard errors off that of all.
 _LEAST_EVIDENCE = 2.5
-# A word is offensive if so many texts hold it, and at least this share of them are above the lowest grade.
-_OFFENSIVE_TEXTS, _OFFENSIVE_SHARE = 8, 0.95
+# A word is offensive if this share of its texts are harmful, and they are too many for that to happen by this chance.
+_OFFENSIVE_SHARE, _BY_CHANCE = 0.95, 1e-6
 
 
 @dataclass(frozen=True)
@@ -153,5 +153,6 @@ def _raised(grades: np.ndarray, columns: list[np.ndarray], raise_at: Sequence[in
     is_harmful = grades > grades.min()
     offences = np.zeros(len(grades), np.int64)
     for rows in columns:
-        offences[rows] += len(rows) >= _OFFENSIVE_TEXTS and is_harmful[rows].mean() >= _OFFENSIVE_SHARE
+        harmful = is_harmful[rows]
+        offences[rows] += harmful.mean() >= _OFFENSIVE_SHARE and is_harmful.mean() ** harmful.sum() < _BY_CHANCE
     return grades + is_harmful * np.searchsorted(np.sort(raise_at), offences, "right")
