@@ -84,7 +84,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     signatures = store(texts.mapInArrow(partial(_signatures, shingling=shingling), _SIGNATURE))
     linkable = signatures.where("doc_id IS NOT NULL AND size > 0")
     copies = store_for_join(_copies(linkable))
-    cells = store(_cells(linkable.join(copies, "doc_id", "left_anti"), shingling.threshold))
+    cells = store(_cells(store(_postings(linkable.join(copies, "doc_id", "left_anti"), shingling.threshold))))
     roots = store_for_join(_connect(texts, cells, shingling, part_load))
     return (
         signatures.join(copies, "doc_id", "left")
@@ -110,12 +110,12 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], shingling: _Shingling) -> Iterator[pa.RecordBatch]:
-    """Describe each set by its size, a digest, and the prefix in which any similar set has an element."""
+    """Describe each set by its size, a digest and its first elements: a quarter more than a similar set can lack."""
     part, whole = shingling.threshold.as_integer_ratio()
     for batch in batches:
         keys, offsets = shingling.sets(batch["text"])
         sizes = np.diff(offsets)
-        lengths = np.minimum(sizes * (whole - part) // whole + 1, sizes)
+        lengths = np.minimum(sizes * (whole - part) // whole * 5 // 4 + 3, sizes)
         prefixes = keys[ranges(offsets[:-1], lengths)].view(np.int64)
         digests = [xxhash.xxh3_128_digest(keys[start:end]) for start, end in pairwise(offsets.tolist())]
         yield pa.record_batch(
@@ -131,7 +131,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], shingling: _Shingling) -> Ite
 def _copies(signatures: DataFrame) -> DataFrame:
     """Return ``doc_id, original`` for documents whose set a document with a smaller id has too."""
     originals = signatures.groupBy("digest").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
-    pairs = signatures.join(originals.where("original < last"), "digest", "left")
+    pairs = signatures.join(store(originals.where("original < last")), "digest", "left")
     # An id that stands for several different sets is not replaced by another.
     by_id = pairs.groupBy("doc_id").agg(
         F.min(F.coalesce("original", "doc_id")).alias("original"), F.max(F.coalesce("original", "doc_id")).alias("last")
@@ -139,35 +139,46 @@ def _copies(signatures: DataFrame) -> DataFrame:
     return by_id.where("original = last AND original < doc_id").drop("last")
 
 
-def _cells(signatures: DataFrame, threshold: Fraction) -> DataFrame:
-    """Return ``cell, doc_id, load`` such that any two similar documents share a cell.
+def _postings(signatures: DataFrame, threshold: Fraction) -> DataFrame:
+    """Return ``element, size_class, doc_id, size, leads`` for the prefix elements that several sets have.
 
-    Documents must meet if they share a prefix element, are of like size, and the smaller has the element early
-    enough. A meeting goes to the cell of its least id, so the many meetings of the same documents become one.
+    A set has no partner if more of its elements are private than a similar set can lack. Otherwise it is posted in
+    its size class, and in a lower one if a partner could be there. It ``leads`` with the elements that come early
+    enough for a larger partner.
     """
     part, whole = threshold.as_integer_ratio()
-    postings = signatures.select("doc_id", "size", F.posexplode("prefix").alias("place", "element"))
-    shared = store_for_join(postings.groupBy("element").count().where("count > 1").select("element"))
-    step = 2 * max(-log(threshold), 0.05)
-    size_classes = f"floor(ln((size * {part} + {whole - 1}) div {whole}) / {step}), floor(ln(size) / {step})"
-    postings = store(
-        postings.join(shared, "element", "left_semi").selectExpr(
-            "element",
-            f"explode(sequence({size_classes})) AS size_class",
-            "doc_id",
-            "size",
-            f"place <= size * {whole - part} div {whole + part} AS is_early",
-        )
+    lacking, step = f"size * {whole - part} div {whole}", 2 * max(-log(threshold), 0.05)
+    own_class, least_class = (f"floor(ln({size}) / {step})" for size in ("size", f"size - {lacking}"))
+    listed = signatures.select(
+        "doc_id", "size", F.size("prefix").alias("length"), F.posexplode("prefix").alias("place", "element")
     )
+    shared = store(listed.groupBy("element").count().where("count > 1").select("element"))
+    return (
+        listed.join(shared.hint("shuffle_hash"), "element", "left_semi")
+        .withColumn("private", F.expr("length - count(*) OVER (PARTITION BY doc_id)"))
+        .where(f"private <= {lacking} AND place <= {lacking}")
+        .withColumn("size_class", F.expr(f"explode(sequence({least_class}, {own_class}))"))
+        .withColumn("leads", F.expr(f"size_class = {own_class} AND place <= size * {whole - part} div {whole + part}"))
+        .select("element", "size_class", "doc_id", "size", "leads")
+    )
+
+
+def _cells(postings: DataFrame) -> DataFrame:
+    """Return ``cell, doc_id, load`` such that any two similar documents share a cell.
+
+    The documents of an element and size class must meet if one of them leads. They follow the least of them to the
+    least document that this one meets anywhere, so the many meetings within a group become one cell.
+    """
     meetings = postings.groupBy("element", "size_class").agg(
-        F.min("doc_id").alias("cell"),
-        F.expr(f"count(*) > 1 AND bool_or(is_early AND size_class = floor(ln(size) / {step})) AS is_needed"),
+        F.min("doc_id").alias("host"), F.expr("count(*) > 1 AND bool_or(leads) AS is_needed")
     )
-    return (
-        postings.join(meetings.where("is_needed"), ["element", "size_class"])
-        .groupBy("cell", "doc_id")
+    guests = store(
+        postings.join(store(meetings.where("is_needed")), ["element", "size_class"])
+        .groupBy("host", "doc_id")
         .agg(F.expr(f"max(size) div {_SHINGLES_PER_UNIT} + 1 AS load"))
     )
+    venues = store(guests.groupBy("doc_id").agg(F.min("host")).toDF("host", "cell"))
+    return guests.join(venues, "host").groupBy("cell", "doc_id").agg(F.max("load").alias("load"))
 
 
 def _connect(texts: DataFrame, cells: DataFrame, shingling: _Shingling, part_load: int) -> DataFrame:
