@@ -72,7 +72,7 @@ def indicators(
         rows = _primed(rows, resume_from.select(*SERIES_STATE.names), "resumed")
     rows, is_cut = materialize_measured(slice_by_clock(rows, "window_start", window), f"min({SLICE}) < max({SLICE})")
 
-    # DX follows from the other averages, so its own average comes right in a second round. One slice inherits nothing.
+    # DX follows from the other averages, so its own average comes right in a second pass. One slice inherits nothing.
     walked = rows if is_cut else _walk(rows, ["series_key", SLICE], periods)
     for _ in range(2 if is_cut else 0):
         primed = _primed(rows, _inheritances(walked.select(*rows.columns), periods), "inherited")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinwake.functions.amounts import SATOSHI_PER_COIN, SIZE_BOUNDS, is_finite, size_category, to_satoshi
+from coinwake.scratch import materialize
 
 
 def categorize(records: DataFrame, bounds: Sequence[float] = SIZE_BOUNDS) -> DataFrame:
@@ -45,6 +46,7 @@ def route_by_rules(records: DataFrame, rules: DataFrame) -> DataFrame:
     Rules are tried by priority, then id, and match ``lower_bound <= total_input < upper_bound``, where a
     null bound is no limit. A record appears once for every set that has a match. Rules are filed under the
     orders of magnitude they cover, so each record meets only the few that could apply, in one equi-join.
+    They are stored first, so Spark broadcasts them by their measured size, or else splits a crowded magnitude.
     """
     lowest = _magnitude(F.coalesce("lower_bound", F.lit(-math.inf)))
     highest = _magnitude(F.coalesce("upper_bound", F.lit(math.inf)))
@@ -61,7 +63,7 @@ def route_by_rules(records: DataFrame, rules: DataFrame) -> DataFrame:
     return (
         records.where("total_input IS NOT NULL AND NOT isnan(total_input)")
         .withColumn("magnitude", _magnitude(F.col("total_input")))
-        .join(filed, "magnitude")
+        .join(materialize(filed), "magnitude")
         .selectExpr("*", first_match)
         .select(*records.columns, "rule_set", "winner.rule_id", "winner.branch_name")
     )

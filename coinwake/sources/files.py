@@ -1,6 +1,7 @@
 """The few file operations that jobs, logs and tables need, on whatever file system a path names."""
 
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -31,9 +32,13 @@ class FileSystem:
         """Return the number of bytes in or below ``path``, 0 if there is nothing."""
         return self._system.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
 
-    def file_count(self, path: str) -> int:
-        """Return the number of files below a folder."""
-        return self._system.getContentSummary(self._path(path)).getFileCount()
+    def file_sizes(self, path: str) -> Iterator[int]:
+        """Yield the sizes of the files in or below ``path`` that are not hidden, listing no more than is asked for."""
+        entries = self._system.listStatusIterator(self._path(path)) if self.exists(path) else None
+        while entries and entries.hasNext():
+            entry = entries.next()
+            if not entry.getPath().getName().startswith(("_", ".")):
+                yield from self.file_sizes(entry.getPath().toString()) if entry.isDirectory() else [entry.getLen()]
 
     def row_groups(self, path: str) -> int:
         """Return the number of row groups in a Parquet file."""

@@ -1,6 +1,7 @@
 """Append-only logs in folders: the inputs of the jobs, and the outputs that Spark's file sink writes."""
 
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -90,16 +91,16 @@ class Log:
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
-        size = self._files.size(self.path)
-        tasks = min(cores, size // _LEAST_TASK_BYTES)
-        if tasks < 2 or size >= cores * _AMPLE_BYTES_PER_CORE or self._splits(size) >= tasks:
+        sizes = list(islice(self._files.file_sizes(self.path), cores))
+        tasks = min(cores, sum(sizes) // _LEAST_TASK_BYTES)
+        if tasks < 2 or sum(sizes) >= cores * _AMPLE_BYTES_PER_CORE or self._splits(sizes) >= tasks:
             return rows
         # Without columns to go by, Spark would first sort the rows, in the very task that is to be relieved.
         times = (field.name for field in self.schema if field.dataType == TIMESTAMP)
         return rows.repartition(tasks, self.schema.names[0], *times)
 
-    def _splits(self, size: int) -> int:
-        """Estimate how many tasks can share a scan of the log."""
+    def _splits(self, sizes: list[int]) -> int:
+        """Estimate, from the sizes of its first files, how many tasks can share a scan of the log."""
         if self._files.is_file(self.path):
-            return min(self._files.row_groups(self.path), size // _LEAST_SPLIT_BYTES + 1)
-        return self._files.file_count(self.path)
+            return min(self._files.row_groups(self.path), sum(sizes) // _LEAST_SPLIT_BYTES + 1)
+        return len(sizes)
