@@ -19,10 +19,12 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.decoders import Decoder
 
 from coinwake.llm.arrays import bytes_of, cut_out, list_offsets, mix, offsets_of, strings_of
 from coinwake.llm.columns import valid_text
-from coinwake.llm.steps import use_small_batches
+from coinwake.llm.steps import use_small_batches, with_fields
 from coinwake.llm.word_encoder import encode_words, load_tokenizer, word_bounds
 from coinwake.llm.words import hash_ranges
 
@@ -41,25 +43,32 @@ class _Tokens(NamedTuple):
     ids: pa.Array
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = 512, shared_bytes: int = 16 << 20) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer_file: str, chunk_bytes: int = 512, shared_bytes: int = 8 << 20, decode: bool = False
+) -> DataFrame:
     """Add ``token_ids``: what the ``tokenizers`` library makes of each whole text, without adding special tokens.
 
     A null text has none, and bytes that are not UTF-8 count as U+FFFD. Only the text is read. ``chunk_bytes`` is the
     mean length of a chunk and ``shared_bytes`` bounds the text in the broadcast table; neither changes a result.
+    ``decode`` adds the column of ``decode_tokens`` too, without the second Python worker that this would take.
     """
     use_small_batches(docs.sparkSession)
-    context = docs.sparkSession.sparkContext
+    context, tokenizer = docs.sparkSession.sparkContext, load_tokenizer(tokenizer_file)
     # A worker keeps a broadcast from task to task, and with this one the words that it has learned.
-    encoder = context.broadcast((load_tokenizer(tokenizer_file), {}))
+    encoder = context.broadcast((tokenizer, {}))
     table = shared_chunks(docs.select(valid_text().alias("text")), encoder, chunk_bytes, shared_bytes).toArrow()
     places = {chunk: place for place, chunk in enumerate(table["chunk"].to_pylist())}
     shared = context.broadcast((places, table["words"].combine_chunks()))
+    vocabulary = context.broadcast(_vocabulary(tokenizer))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("token_ids array<int>" + (", decoded string" if decode else ""))
     def encode(texts: pa.Array) -> pa.Array:
-        return _encode(texts, partial(encode_words, *encoder.value), *shared.value, chunk_bytes)
+        columns = {"token_ids": _encode(texts, partial(encode_words, *encoder.value), *shared.value, chunk_bytes)}
+        if decode:
+            columns["decoded"] = _decode(columns["token_ids"], *vocabulary.value)
+        return pa.record_batch(columns).to_struct_array()
 
-    return docs.withColumn("token_ids", encode.asNondeterministic()(valid_text()))
+    return with_fields(docs, encode.asNondeterministic()(valid_text()))
 
 
 def decode_tokens(rows: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -68,18 +77,11 @@ def decode_tokens(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     A null list gives an empty text. Null and unknown ids are skipped.
     """
     use_small_batches(rows.sparkSession)
-    tokenizer = load_tokenizer(tokenizer_file)
-    tokens = pa.array(map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1)), pa.string())
-    vocabulary = rows.sparkSession.sparkContext.broadcast((tokens, tokenizer.decoder))
+    vocabulary = rows.sparkSession.sparkContext.broadcast(_vocabulary(load_tokenizer(tokenizer_file)))
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        tokens, decoder = vocabulary.value
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        found = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-        offsets = offsets_of(found.is_valid().to_numpy(zero_copy_only=False))[list_offsets(lists)]
-        texts = pa.ListArray.from_arrays(offsets.astype(np.int32), found.drop_null())
-        return pa.array(map(decoder.decode, texts.to_pylist()), pa.string()) if decoder else pc.binary_join(texts, " ")
+        return _decode(lists, *vocabulary.value)
 
     return rows.withColumn("decoded", decode("token_ids"))
 
@@ -100,7 +102,9 @@ def shared_chunks(texts: DataFrame, encoder: Broadcast, chunk_bytes: int, shared
         offsets, _, words = encode_words(*encoder.value, chunks)
         return pa.LargeListArray.from_arrays(offsets, words).cast(pa.list_(pa.list_(pa.int32())))
 
-    chunks = texts.mapInArrow(partial(_wanted_chunks, chunk_bytes=chunk_bytes, wanted=wanted), "chunk binary").distinct()
+    chunks = texts.mapInArrow(
+        partial(_wanted_chunks, chunk_bytes=chunk_bytes, wanted=wanted), "chunk binary"
+    ).distinct()
     return chunks.select("chunk", encode("chunk").alias("words"))
 
 
@@ -197,3 +201,17 @@ def _patched(draft: _Tokens, repairs: list[_Tokens]) -> _Tokens:
     kept = np.append(np.flatnonzero(np.cumsum(depth[:-1]) == 0), np.arange(len(draft.starts), len(starts)))
     kept = kept[np.argsort(starts[kept], kind="stable")]
     return _Tokens(starts[kept], ends[kept], pa.concat_arrays(ids).take(kept))
+
+
+def _vocabulary(tokenizer: Tokenizer) -> tuple[pa.Array, Decoder | None]:
+    ids = range(max(tokenizer.get_vocab().values()) + 1)
+    return pa.array(map(tokenizer.id_to_token, ids), pa.string()), tokenizer.decoder
+
+
+def _decode(lists: pa.Array, tokens: pa.Array, decoder: Decoder | None) -> pa.Array:
+    """Turn lists of ids into texts. Without a decoder, the library joins the tokens by spaces."""
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    found = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
+    offsets = offsets_of(found.is_valid().to_numpy(zero_copy_only=False))[list_offsets(lists)]
+    texts = pa.ListArray.from_arrays(offsets.astype(np.int32), found.drop_null())
+    return pa.array(map(decoder.decode, texts.to_pylist()), pa.string()) if decoder else pc.binary_join(texts, " ")

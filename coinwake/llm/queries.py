@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinwake.llm.bpe import decode_tokens, encode_texts
+from coinwake.llm.bpe import encode_texts
 from coinwake.llm.decontamination import find_contamination
 from coinwake.llm.jaccard_join import near_duplicate_groups
 from coinwake.llm.language_id import fit_language_model, identify_language, read_pieces
@@ -117,8 +117,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of the ids and of the decoded text."""
-    docs, file = read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file(BPE_FILE)
-    return decode_tokens(encode_texts(docs, file), file).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_texts(docs, tokenizer_file(BPE_FILE), decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _digest(F.col("token_ids").cast("array<string>"), " ").alias("ids_sha256"),
