@@ -20,7 +20,6 @@ from coinwake.scratch import materialize, materialize_measured
 _JUMPS_PER_PASS = 3
 # A search that is still going after so many passes gets shortcuts.
 _PASSES_BEFORE_SHORTCUTS = 12
-_SHORTCUT_LEVELS = 30
 # A search merges the results of its passes when it has so many.
 _MAX_PARTS = 16
 
@@ -93,19 +92,17 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     length along each node's greatest parent are added, so a deep chain takes logarithmic time. Edges and
     shortcuts are partitioned once, and only the frontier moves.
     """
-    edges = materialize(edges.select("node", "parent", "length"))
-    shortcuts = edges.groupBy("node").agg(F.expr("max(parent) AS parent"), F.expr("max_by(length, parent) AS length"))
+    edges, count = materialize_measured(edges.select("node", "parent", "length"), "count(*)")
     frontier, improved = materialize_measured(
         sources.selectExpr("node", "struct(0L AS hops, node AS source) AS path"), "count(*)"
     )
-    found, passes, has_shortcuts = [frontier], 0, True
+    found, passes = [frontier], 0
     with ExitStack() as pins:
         routes = [pins.enter_context(pinned(edges, "parent"))]
         while improved:
             passes += 1
-            if has_shortcuts and 0 < passes - _PASSES_BEFORE_SHORTCUTS <= _SHORTCUT_LEVELS:
-                shortcuts, has_shortcuts = materialize_measured(_doubled(shortcuts), "count(*) > 0")
-                routes.append(pins.enter_context(pinned(shortcuts, "parent")))
+            if passes == _PASSES_BEFORE_SHORTCUTS + 1:
+                routes.append(pins.enter_context(pinned(_shortcuts(edges, count.bit_length()), "parent")))
             if len(found) > _MAX_PARTS:
                 found = [materialize(_shortest(union_all(found)))]
             frontier, improved = materialize_measured(_improvements(frontier, routes, union_all(found)), "count(*)")
@@ -113,6 +110,16 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     return _shortest(union_all(found)).select("node", "path.*")
 
 
+def _shortcuts(edges: DataFrame, max_levels: int) -> DataFrame:
+    """Return the edges that skip 2, 4, 8 and more generations along each node's greatest parent."""
+    level = edges.groupBy("node").agg(F.expr("max(parent) AS parent"), F.expr("max_by(length, parent) AS length"))
+    levels, goes_on = [], True
+    while goes_on and len(levels) < max_levels:
+        level, goes_on = materialize_measured(_doubled(level), "count(*) > 0")
+        levels.append(level)
+    return union_all(levels)
+
+
 def _doubled(edges: DataFrame) -> DataFrame:
     """From the edges of a forest, make the edges that skip a generation."""
     above = edges.selectExpr("node AS parent", "parent AS grandparent", "length AS further")
