@@ -1,10 +1,10 @@
-"""A table of fixed size that tells which words and n-grams many documents share.
+"""A table of fixed size that tells which words and n-grams are common in a corpus.
 
 Operators use it to order n-grams, so that common ones seldom become join keys. It balances their work and
 never decides a result: any table gives the same rows.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched
 
@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from coinwake.llm.arrays import changes
 from coinwake.llm.steps import use_small_batches
-from coinwake.llm.words import hash_ngrams, hash_words, sorted_sets, split_words, window_starts
 
 _SLOT_BITS = 22
-# An n-gram is reported when so many documents hold it within so many batches. Rare ones never leave their task.
-_LEAST_DOCUMENTS = 3
+# An n-gram is reported when it is met so many times within so many batches. Rare ones never leave their task.
+_LEAST_COUNT = 3
 _BATCHES_PER_COUNT = 8
 
 
@@ -28,35 +27,24 @@ def slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - _SLOT_BITS)).view(np.int64)
 
 
-def count_common_ngrams(texts: DataFrame, widths: Sequence[int]) -> np.ndarray:
-    """Estimate, over all of a column ``text``, how many documents hold the n-grams of each slot.
+def count_common_ngrams(texts: DataFrame, ngrams: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+    """Estimate for each slot how often ``ngrams`` finds its fingerprints in all of a column ``text``.
 
     What a typical slot gathers by chance is taken off, so a rare n-gram counts 0 at any corpus size.
     """
     use_small_batches(texts.sparkSession)
-    local = texts.select("text").mapInArrow(partial(_local_counts, widths=widths), "slot long, documents long")
-    summed = local.groupBy("slot").agg(F.sum("documents").alias("documents")).toArrow()
+    local = texts.select("text").mapInArrow(partial(_local_counts, ngrams=ngrams), "slot long, count long")
+    summed = local.groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(1 << _SLOT_BITS, np.float32)
-    counts[summed["slot"].to_numpy()] = summed["documents"].to_numpy()
+    counts[summed["slot"].to_numpy()] = summed["count"].to_numpy()
     return np.maximum(counts - 4 * np.median(counts), 0)
 
 
-def _local_counts(batches: Iterator[pa.RecordBatch], widths: Sequence[int]) -> Iterator[pa.RecordBatch]:
-    for group in batched((_ngram_sets(batch["text"], widths) for batch in batches), _BATCHES_PER_COUNT):
+def _local_counts(batches: Iterator[pa.RecordBatch], ngrams: Callable) -> Iterator[pa.RecordBatch]:
+    for group in batched((ngrams(batch["text"]) for batch in batches), _BATCHES_PER_COUNT):
         hashes = np.concatenate(group)
         hashes.sort()
-        skipped = _LEAST_DOCUMENTS - 1
+        skipped = _LEAST_COUNT - 1
         common = hashes[skipped:][hashes[skipped:] == hashes[:-skipped]]
         firsts = np.flatnonzero(changes(common))
-        documents = np.diff(firsts, append=len(common)) + skipped
-        yield pa.record_batch({"slot": slots(common[firsts]), "documents": documents})
-
-
-def _ngram_sets(texts: pa.Array, widths: Sequence[int]) -> np.ndarray:
-    """Return the fingerprints of the n-grams of all widths, once for each text that holds them."""
-    words = split_words(texts)
-    hashes, sets = hash_words(words), []
-    for width in widths:
-        starts, offsets = window_starts(words.offsets, width)
-        sets.append(sorted_sets(hash_ngrams(hashes, width)[starts], offsets)[0])
-    return np.concatenate(sets)
+        yield pa.record_batch({"slot": slots(common[firsts]), "count": np.diff(firsts, append=len(common)) + skipped})

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from coinwake.llm.arrays import offsets_of, ranges
 from coinwake.llm.census import count_common_ngrams, slots
-from coinwake.llm.columns import lower_ascii
 from coinwake.llm.set_trie import spanning_links
 from coinwake.llm.steps import store, store_for_join, store_measured
 from coinwake.llm.words import hash_ngrams, hash_words, sorted_sets, split_words, window_starts
@@ -77,7 +76,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    counts = count_common_ngrams(texts.select(lower_ascii(F.col("text")).alias("text")), sorted({1, width}))
+    counts = count_common_ngrams(texts, partial(_words_and_shingles, width=width))
     levels = docs.sparkSession.sparkContext.broadcast(np.log2(1 + counts).astype(np.uint8))
     shingling = _Shingling(width, Fraction(threshold).limit_denominator(1_000_000), levels)
 
@@ -109,6 +108,16 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return kept.union(repeated.select(docs["*"]).dropDuplicates(["doc_id", "text"]))
 
 
+def _words_and_shingles(texts: pa.Array, width: int) -> np.ndarray:
+    """Return the fingerprints of words and of shingles, once for each text that holds them."""
+    words = split_words(pc.ascii_lower(texts))
+    hashes, sets = hash_words(words), []
+    for length in {1, width}:
+        starts, offsets = window_starts(words.offsets, length)
+        sets.append(sorted_sets(hash_ngrams(hashes, length)[starts], offsets)[0])
+    return np.concatenate(sets)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch], shingling: _Shingling) -> Iterator[pa.RecordBatch]:
     """Describe each set by its size, a digest and its first elements: a quarter more than a similar set can lack."""
     part, whole = shingling.threshold.as_integer_ratio()

@@ -5,7 +5,7 @@ windows have equal minimisers, and neighbouring windows mostly share theirs. Eac
 super-k-mer, travels as one packed string to the bucket of its minimiser. There the windows are sorted by their
 words, so repeats are found exactly; hashes only choose the bucket.
 
-No bucket is held whole. N-grams that many documents share are ordered last, so they are minimisers only inside
+No bucket is held whole. Common n-grams are ordered last, so they are minimisers only inside
 boilerplate, and their buckets are salted. A part of a bucket settles what it can and hands on one occurrence of
 each window, and those are compared in a last aggregation.
 """
@@ -65,7 +65,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, bucket_rows: int = 1024) -
         raise ValueError("a window has at least one word")
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     width = min(_MINIMISER_WORDS, window)
-    salts = (count_common_ngrams(texts, [width]) // bucket_rows).astype(np.uint32)
+    salts = (count_common_ngrams(texts, partial(_all_ngrams, width=width)) // bucket_rows).astype(np.uint32)
     dictionary = _packing_dictionary(texts)
     pack = partial(_pack, window=window, width=width, salts=docs.sparkSession.sparkContext.broadcast(salts))
     findings = store(
@@ -76,10 +76,15 @@ def repeated_spans(docs: DataFrame, window: int = 50, bucket_rows: int = 1024) -
     )
     still_open = findings.where("open_window IS NOT NULL")
     firsts = still_open.groupBy("open_window").agg(F.min("doc_id").alias("first_id"))
-    late = still_open.join(firsts, "open_window").where("doc_id > first_id").drop("first_id")
+    late = still_open.join(store(firsts), "open_window").where("doc_id > first_id").drop("first_id")
     return findings.where("open_window IS NULL").unionByName(late).drop("open_window")
 
 
+def _all_ngrams(texts: pa.Array, width: int) -> np.ndarray:
+    """Count every occurrence, since a document that repeats itself fills a bucket as many documents would."""
+    return hash_ngrams(hash_words(split_words(texts)), width)
+
+
 def _packing_dictionary(texts: DataFrame) -> bytes:
     """Learn from a few snippets how to compress short strings of this corpus. Packing is lossless with any."""
     snippets = texts.select(F.substring("text", 1, 500).cast("binary")).limit(4000).collect()
