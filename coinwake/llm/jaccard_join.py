@@ -1,4 +1,4 @@
-"""Near-duplicate groups from an exact Jaccard join of word shingles, by prefix trees.
+"""Similar pairs and near-duplicate groups from an exact Jaccard join of word shingles, by prefix trees.
 
 All shingles are put in one global order, rare ones first. Two similar sets share an element among their first few,
 so only these prefixes are shuffled to learn which documents must meet. Those that must are sent to a *cell*, where
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from coinwake.llm.arrays import offsets_of, ranges
 from coinwake.llm.census import count_common_ngrams, slots
-from coinwake.llm.set_trie import spanning_links
-from coinwake.llm.steps import store, store_for_join, store_measured
+from coinwake.llm.set_trie import trie_join
+from coinwake.llm.steps import keeps_only_result, store, store_for_join, store_measured
 from coinwake.llm.words import hash_ngrams, hash_words, sorted_sets, split_words, window_starts
 from coinwake.operators.graph import components
 
@@ -36,6 +36,7 @@ _SIGNATURE = "doc_id long, size long, digest binary, prefix array<long>"
 _SHINGLES_PER_UNIT = 512
 # A side of a tile holds so many times the load of a first part.
 _PARTS_PER_SIDE = 8
+_LINKS_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,7 @@ class _Shingling:
         return sorted_sets(rank.astype(np.uint64) << 56 | shingles >> 8, offsets)
 
 
+@keeps_only_result
 def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8, part_load: int = 64) -> DataFrame:
     """Return ``doc_id, n_shingles, component_id`` for every row: the least id that links lead to, or its own.
 
@@ -73,17 +75,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     A null or wordless text has an empty set and links with nothing. So does a row without an id, whose component is
     null. Rows with one id share their component. ``part_load`` sizes the work of a task and changes no result.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    counts = count_common_ngrams(texts, partial(_words_and_shingles, width=width))
-    levels = docs.sparkSession.sparkContext.broadcast(np.log2(1 + counts).astype(np.uint8))
-    shingling = _Shingling(width, Fraction(threshold).limit_denominator(1_000_000), levels)
-
-    signatures = store(texts.mapInArrow(partial(_signatures, shingling=shingling), _SIGNATURE))
-    linkable = signatures.where("doc_id IS NOT NULL AND size > 0")
-    copies = store_for_join(_copies(linkable))
-    cells = store(_cells(store(_postings(linkable.join(copies, "doc_id", "left_anti"), shingling.threshold))))
+    shingling, signatures, copies, cells = _candidates(texts, width, threshold)
     roots = store_for_join(_connect(texts, cells, shingling, part_load))
     return (
         signatures.join(copies, "doc_id", "left")
@@ -93,6 +86,20 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     )
 
 
+@keeps_only_result
+def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8, part_load: int = 64) -> DataFrame:
+    """Return the links of ``near_duplicate_groups`` themselves, as ``a, b, jaccard`` with ``a`` the smaller id.
+
+    Equal sets are represented by their least id, to which each of the others has one link. Between different sets
+    no link is left out, so a crowd of near copies has very many; its group is much cheaper to find.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    shingling, _, copies, cells = _candidates(texts, width, threshold)
+    seats = _remaining_seats(cells.withColumn("root", F.col("doc_id")), part_load * _PARTS_PER_SIDE)
+    links = _join_tiles(texts, seats, shingling, spanning=False).distinct()
+    return links.union(copies.select("original", "doc_id", F.lit(1.0)))
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep the document with the least id of each group of ``near_duplicate_groups``, with all its columns.
 
@@ -108,6 +115,21 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return kept.union(repeated.select(docs["*"]).dropDuplicates(["doc_id", "text"]))
 
 
+def _candidates(texts: DataFrame, width: int, threshold: float) -> tuple[_Shingling, DataFrame, DataFrame, DataFrame]:
+    """Fix the order of the shingles, and store the signatures, the copies, and the cells of all other documents."""
+    if width < 1 or not 0 < threshold <= 1:
+        raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
+    counts = count_common_ngrams(texts, partial(_words_and_shingles, width=width))
+    levels = texts.sparkSession.sparkContext.broadcast(np.log2(1 + counts).astype(np.uint8))
+    shingling = _Shingling(width, Fraction(threshold).limit_denominator(1_000_000), levels)
+
+    signatures = store(texts.mapInArrow(partial(_signatures, shingling=shingling), _SIGNATURE))
+    linkable = signatures.where("doc_id IS NOT NULL AND size > 0")
+    copies = store_for_join(_copies(linkable))
+    postings = store(_postings(linkable.join(copies, "doc_id", "left_anti"), shingling.threshold))
+    return shingling, signatures, copies, store(_cells(postings))
+
+
 def _words_and_shingles(texts: pa.Array, width: int) -> np.ndarray:
     """Return the fingerprints of words and of shingles, once for each text that holds them."""
     words = split_words(pc.ascii_lower(texts))
@@ -208,7 +230,7 @@ def _connect(texts: DataFrame, cells: DataFrame, shingling: _Shingling, part_loa
     members = store(members.withColumn("root", F.coalesce("root", "doc_id")))
     seats = _remaining_seats(members, part_load * _PARTS_PER_SIDE)
     links, any_links = store_measured(_join_tiles(texts, seats, shingling), "count(*) > 0")
-    return components(links.union(roots.select("node", "root"))) if any_links else roots
+    return components(links.select("a", "b").union(roots.select("node", "root"))) if any_links else roots
 
 
 def _remaining_seats(members: DataFrame, side_load: int) -> DataFrame:
@@ -227,33 +249,34 @@ def _remaining_seats(members: DataFrame, side_load: int) -> DataFrame:
     side = f"if(root = crowd, outer_sides + pmod({draw}, inner_sides), pmod({draw}, outer_sides))"
     others = "array_remove(sequence(0, outer_sides + if(root = crowd, 0, inner_sides) - 1), side)"
     return (
-        members.join(layouts.where("outer_sides > 0"), "cell")
+        members.join(store(layouts.where("outer_sides > 0")), "cell")
         .withColumn("side", F.expr(side))
         .withColumn("other", F.expr(f"explode({others})"))
         .selectExpr("doc_id", "root", "cell", "shiftleft(least(side, other), 32) + greatest(side, other) AS tile")
     )
 
 
-def _join_tiles(texts: DataFrame, seats: DataFrame, shingling: _Shingling) -> DataFrame:
-    """Bring texts to their seats ``doc_id, root, cell, tile`` and return the links ``a, b`` found in the tiles."""
+def _join_tiles(texts: DataFrame, seats: DataFrame, shingling: _Shingling, spanning: bool = True) -> DataFrame:
+    """Bring texts to their seats ``doc_id, root, cell, tile`` and return the links that the tiles hold."""
     return (
         texts.join(store_for_join(seats, "64"), "doc_id")
         .repartition("cell", "tile")
         .sortWithinPartitions("cell", "tile")
-        .mapInArrow(partial(_links, shingling=shingling), "a long, b long")
+        .mapInArrow(partial(_links, shingling=shingling, spanning=spanning), "a long, b long, jaccard double")
     )
 
 
-def _links(batches: Iterator[pa.RecordBatch], shingling: _Shingling) -> Iterator[pa.RecordBatch]:
+def _links(batches: Iterator[pa.RecordBatch], shingling: _Shingling, spanning: bool) -> Iterator[pa.RecordBatch]:
     links = []
     for _, tile in groupby(_seated_sets(batches, shingling), key=lambda seat: seat[:2]):
         _, _, doc_ids, roots, sets = zip(*tile)
         offsets = offsets_of([len(keys) for keys in sets])
-        pairs = spanning_links(np.concatenate(sets), offsets, np.array(roots), shingling.threshold)
-        links.extend({"a": doc_ids[a], "b": doc_ids[b]} for a, b in pairs)
-        if len(links) >= 10_000:
-            yield pa.RecordBatch.from_pylist(links)
-            links = []
+        for *pair, jaccard in trie_join(np.concatenate(sets), offsets, np.array(roots), shingling.threshold, spanning):
+            a, b = sorted(doc_ids[row] for row in pair)
+            links.append({"a": a, "b": b, "jaccard": jaccard})
+            if len(links) == _LINKS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(links)
+                links = []
     if links:
         yield pa.RecordBatch.from_pylist(links)
 

@@ -9,17 +9,17 @@ import numpy as np
 from coinwake.llm.arrays import changes, offsets_of
 
 
-def spanning_links(
-    elements: np.ndarray, offsets: np.ndarray, groups: np.ndarray, threshold: Fraction
-) -> Iterator[tuple[int, int]]:
-    """Yield just enough pairs of similar sets to connect all that are similar.
+def trie_join(
+    elements: np.ndarray, offsets: np.ndarray, groups: np.ndarray, threshold: Fraction, spanning: bool
+) -> Iterator[tuple[int, int, float]]:
+    """Yield the pairs of similar sets that are in different ``groups``, each with its similarity.
 
-    The sets are ragged ``elements``, each ascending in one common order. Sets with equal ``groups`` are known to
-    be connected already.
+    The sets are ragged ``elements``, each ascending in one common order. A ``spanning`` join merges the groups of
+    each pair that it yields, and so finds just enough pairs to connect all that are similar.
 
     Each set is a path in a trie. One walk carries all sets down it as probes, each with its overlap so far, so the
     overlap with a shared prefix is counted once for all sets below. A probe stays out of a subtree if even the
-    longest remainder there could not give it enough overlap, or if it is connected to all of it.
+    longest remainder there could not give it enough overlap, or if all of it is in its own group.
     """
     rows, paths = _paths(elements, offsets, threshold)
     if len(rows) < 2:
@@ -43,12 +43,13 @@ def spanning_links(
         overlaps = overlaps[alive] + _count_members(members, probes, paths[low][depth:fork])
 
         while low < high and lengths[low] == fork:
-            similar = probes[
-                (whole * overlaps >= part * (sizes[probes] + sizes[low])) & (groups[probes] != groups[low])
-            ]
-            others, firsts = np.unique(groups[similar], return_index=True)
-            yield from ((rows[low], other) for other in rows[similar[firsts]])
-            groups[np.isin(groups, others)] = groups[low]
+            similar = whole * overlaps >= part * (sizes[probes] + sizes[low])
+            found = np.flatnonzero(similar & (probes < low) & (groups[probes] != groups[low]))
+            if spanning:
+                others, firsts = np.unique(groups[probes[found]], return_index=True)
+                found, groups[np.isin(groups, others)] = found[firsts], groups[low]
+            for probe, overlap in zip(probes[found], overlaps[found]):
+                yield rows[low], rows[probe], overlap / (sizes[low] + sizes[probe] - overlap)
             low += 1
         children = low + np.flatnonzero(changes(np.array([path[fork] for path in paths[low:high]])))
         nodes.extend((start, end, fork, probes, overlaps) for start, end in pairwise([*children.tolist(), high]))

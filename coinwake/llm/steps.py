@@ -1,11 +1,13 @@
 """What the corpus operators share on the Spark side: stored steps, checked broadcasts and added columns."""
 
+from collections.abc import Callable
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinwake.scratch import materialize, materialize_measured
+from coinwake.scratch import materialize, materialize_measured, save, scratch_path, temporary_steps
 from coinwake.session import lasting_defaults, session_defaults
 
 BROADCAST_BYTES = 16 << 20
@@ -39,6 +41,17 @@ def store_for_join(rows: DataFrame, row_bytes: str = "32") -> DataFrame:
     return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
 
 
+def keeps_only_result[**Arguments](operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make an operator on ``docs`` store its result and then remove the steps that it has stored on the way."""
+
+    @wraps(operator)
+    def tidy(docs: DataFrame, *arguments: Any, **named: Any) -> DataFrame:
+        with temporary_steps(docs.sparkSession):
+            return save(operator(docs, *arguments, **named), scratch_path(docs.sparkSession, operator.__name__))
+
+    return tidy
+
+
 def use_small_batches(spark: SparkSession) -> None:
     """Hand texts to Python two megabytes at a time, unless the session says otherwise.
 

@@ -8,9 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from coinwake.llm.arrays import offsets_of
-from coinwake.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from coinwake.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from coinwake.llm.queries import similar_documents
-from coinwake.llm.set_trie import spanning_links
+from coinwake.llm.set_trie import trie_join
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, spaced, with_clashing_columns
 
 
@@ -19,7 +19,7 @@ def shingles(text, width):
     return {b" ".join(words[start : start + width]) for start in range(max(len(words) - width, 0) + 1 if words else 0)}
 
 
-def similar_pairs(sets, threshold):
+def all_links(sets, threshold):
     part, whole = Fraction(str(threshold)).as_integer_ratio()
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if 0 < part * max(len(a), len(b)) <= whole * min(len(a), len(b)) and whole * len(a & b) >= part * len(a | b):
@@ -35,7 +35,7 @@ def least_connected(labels, pairs):
 
 def brute_force(ids, texts, width, threshold):
     sets = [shingles(text, width) for text in texts]
-    return sorted(zip(ids, map(len, sets), least_connected(ids, similar_pairs(sets, threshold))))
+    return sorted(zip(ids, map(len, sets), least_connected(ids, all_links(sets, threshold))))
 
 
 @given(
@@ -47,9 +47,10 @@ def test_the_trie_walk_connects_what_all_pairs_would(rows, threshold):
     sets, groups = zip(*rows)
     sets = [{20 * element + copy for element in elements for copy in range(20)} for elements in sets]
     elements = np.array([element for members in sets for element in sorted(members)], np.uint64)
-    links = list(spanning_links(elements, offsets_of(list(map(len, sets))), np.array(groups), Fraction(str(threshold))))
-    pairs = set(similar_pairs(sets, threshold))
-    assert {tuple(sorted(link)) for link in links} <= pairs
+    arguments = elements, offsets_of(list(map(len, sets))), np.array(groups), Fraction(str(threshold))
+    links, every = ([tuple(sorted(link[:2])) for link in trie_join(*arguments, spanning)] for spanning in (True, False))
+    pairs = [(i, j) for i, j in all_links(sets, threshold) if groups[i] != groups[j]]
+    assert sorted(every) == pairs and set(links) <= set(pairs)
     assert least_connected(groups, links) == least_connected(groups, pairs)
     assert len(links) == len(set(groups)) - len(set(least_connected(groups, pairs)))
 
@@ -68,6 +69,19 @@ def test_groups_match_brute_force_however_cells_are_split(spark, width, threshol
     assert sorted(found.collect()) == brute_force(ids, texts, width, threshold)
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    rng = random.Random(14)
+    bases = [prose(rng, length) for length in (30, 80, 81, 700)]
+    texts = [" ".join(edited(rng, rng.choice(bases), rng.randrange(4))) for _ in range(150)] + [None, ""]
+    sets = [shingles(text, 5) for text in texts]
+    expected = [
+        (i, j, len(sets[i] & sets[j]) / len(sets[i] | sets[j]))
+        for i, j in all_links(sets, 0.8)
+        if sets.index(sets[i]) == i and sets.index(sets[j]) in (i, j)
+    ]
+    assert sorted(similar_pairs(documents(spark, texts), part_load=1).collect()) == expected
+
+
 def test_pairs_exactly_on_the_threshold_link_at_every_size(spark, no_broadcasts):
     texts = []
     for size in range(10, 400, 10):
