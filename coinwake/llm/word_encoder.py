@@ -23,7 +23,7 @@ _IS_LETTER = np.isin(_BYTES | 0x20, list(b"abcdefghijklmnopqrstuvwxyz"))
 # The last byte but one of every white space character beyond ASCII.
 _IN_WIDE_SPACE = np.isin(_BYTES, [0x80, 0x81, 0x9A, 0xC2])
 # Every sequence of three of these is tried on a tokenizer before it is trusted.
-_PROBES = ("Ab", "7", "'s", ".", ",", "!", " ", "  ", "\n", "\r\n", " ", "é", "́", "中")
+_PROBES = ("Ab", "7", "'s", ".", ",", "!", " ", "  ", "\n", "\r\n", "\u00a0", "é", "\u0301", "中")
 
 
 def load_tokenizer(path: str) -> Tokenizer:

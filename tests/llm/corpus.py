@@ -14,9 +14,9 @@ ODD_TEXTS = [
     "ONE",
     "one two",
     "12 34 !!!",
-    "ÉCOLE école İstanbul ΟΔΟΣ Kelvin",
-    "no break thin　wide \x00 nul \x1c sep",
-    "é ́ 😀😀 中文没有空格",
+    "ÉCOLE école İstanbul ΟΔΟΣ \N{KELVIN SIGN}elvin",
+    "no\N{NO-BREAK SPACE}break thin\N{THIN SPACE}wide\N{IDEOGRAPHIC SPACE} \x00 nul \x1c sep",
+    "e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT} 😀😀 中文没有空格",
     "x" * 5000,
     "la " * 700,
 ]

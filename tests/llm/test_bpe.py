@@ -17,8 +17,10 @@ from coinwake.llm.word_encoder import encode_words, load_tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose, spaced, with_clashing_columns
 
 FILES = [BPE_FILE, "byte_bpe_50k.json"]
-FRAGMENTS = ["the", "Th", "ing", "'s", "'ll", "'", ".", ",", "...", "12", " ", "  ", "\n", "\r\n", "\x1c", "\x85", " "]
-FRAGMENTS += [" ", "　", "é", "é", "̧", "İ", "ΟΣ", "가", "😀", "中", "<|endoftext|>", "<|end"]
+FRAGMENTS = ["the", "Th", "ing", "'s", "'ll", "'", ".", ",", "...", "12", " ", "  ", "\n", "\r\n", "\x1c", "\x85"]
+FRAGMENTS += ["\N{NO-BREAK SPACE}", "\N{EN QUAD}", "\N{OGHAM SPACE MARK}", "\N{IDEOGRAPHIC SPACE}", "é", "İ", "ΟΣ"]
+FRAGMENTS += ["\N{COMBINING ACUTE ACCENT}", "\N{COMBINING CEDILLA}", "\N{COMBINING LONG SOLIDUS OVERLAY}", "😀", "中"]
+FRAGMENTS += ["\N{HANGUL CHOSEONG KIYEOK}", "\N{HANGUL JUNGSEONG A}", "<|endoftext|>", "<|end"]
 
 
 @cache

@@ -59,7 +59,7 @@ def test_whole_texts_and_odd_rows(spark, pieces):
     assert model.languages == ["aa", "bb", "cc"] and np.exp(model.log_probabilities).sum(axis=0) == pytest.approx(1)
 
     expected = {sentence(rng, language, 6): language for language in SYLLABLES for _ in range(30)}
-    expected |= {None: "und", "": "und", "12 -- ́ 😀": "und", "SCHUNGÖ, 7!": "bb", "中文" * 20_000: "cc"}
+    expected |= {None: "und", "": "und", "12 -- \u0301 😀": "und", "SCHUNGÖ, 7!": "bb", "中文" * 20_000: "cc"}
     expected[sentence(rng, "aa", 5_000) + " " + sentence(rng, "bb", 40_000)] = "bb"
     docs = with_clashing_columns(documents(spark, list(expected), [None] * len(expected)))
     found = identify_language(docs, model).collect()

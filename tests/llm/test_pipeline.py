@@ -55,4 +55,4 @@ def test_each_stage_removes_just_what_is_planted_for_it(spark, tmp_path):
 def test_empty_tables_pass_through(spark, tmp_path):
     write_tables(tmp_path, [], [])
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "n_tokens", "token_ids"] and result.isEmpty()
+    assert result.columns == ["doc_id", "n_tokens", "token_ids", "decoded_sha256"] and result.isEmpty()

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from coinwake.llm.words import hash_words, letter_words, split_words
 
-TEXTS = st.lists(st.none() | st.text("ab \t\n\x00éA1-́ 中", max_size=90), max_size=6)
+TEXTS = st.lists(st.none() | st.text("ab \t\n\x00éA1-\u0301 中", max_size=90), max_size=6)
 
 
 @given(TEXTS)
