@@ -19,9 +19,10 @@ from coinwake.llm.substring_dedup import strip_repeated_passages
 def filter_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those whose text is in none of them for certain.
 
-    Null and letterless texts go. A null ``lang`` does not matter, unless no document has one: then all go.
+    Null and letterless texts go. A null ``lang`` does not matter; if no document has one, only those texts go.
     """
-    return keep_identified(docs, fit_language_model(docs, read_pieces(tokenizer_file(PIECE_FILE))))
+    model = fit_language_model(docs, read_pieces(tokenizer_file(PIECE_FILE)))
+    return keep_identified(docs, model) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,9 +51,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Return ``doc_id, n_tokens, token_ids`` for every row. A null text has no tokens."""
-    encoded = encode_texts(docs.select("doc_id", "text"), tokenizer_file(BPE_FILE))
-    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    """Return ``doc_id, n_tokens, token_ids`` for every row, and a digest of what they decode to, for readers to check.
+
+    A null text has no tokens.
+    """
+    encoded = encode_texts(docs.select("doc_id", "text"), tokenizer_file(BPE_FILE), decode=True)
+    digest = F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", digest)
 
 
 STAGES = [
