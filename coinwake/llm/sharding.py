@@ -2,7 +2,7 @@
 
 Each node of the tree is split along its widest dimension at the median by bytes. A node with an odd number of leaves
 is split at the quantile that gives each leaf the same share. The medians of a whole level are found together, from
-histograms that narrow in on them, so no row is shuffled and only the tree reaches the client.
+histograms that narrow in on them, so no row is shuffled and only their bins reach the client.
 
 A hash of the row's id breaks ties in every dimension, so a source with a third of all rows is split like any other.
 """
@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -22,7 +22,8 @@ from coinwake.scratch import temporary_steps
 
 # A key has so many steps for the value of its dimension, and below them 32 bits that break ties.
 _STEPS = 1 << 24
-_BINS = 4096
+# The histograms of one pass share so many bins, but each has at least a few.
+_BINS, _LEAST_BINS = 1 << 14, 16
 
 
 @dataclass(frozen=True)
@@ -40,12 +41,14 @@ class KdTree:
         """Add ``shard`` to any rows that have the columns the tree was fitted on. Nothing is shuffled."""
         keys, node, split = (spare_name(rows, name) for name in ("keys", "node", "split"))
         rows = rows.withColumns({keys: self.keys, node: F.lit(0).cast("long")})
-        for level in self.levels:
-            splits = _lookup(rows, level).select(F.struct("*").alias(split))
-            onward = f"if(get({keys}, int({split}.dimension)) > {split}.cut, {split}.right, {node})"
-            rows = rows.join(
-                splits, F.expr(f"{node} = {split}.node"), "left"
-            ).withColumn(node, F.expr(onward)).drop(split)
+        for depth, level in enumerate(self.levels):
+            if depth == 0:
+                rows = rows.withColumn(split, F.struct(*(F.lit(value).alias(name) for name, value in level[0].items())))
+            else:
+                splits = _lookup(rows, level).select(F.struct("*").alias(split))
+                rows = rows.join(splits, F.expr(f"{node} = {split}.node"), "left")
+            goes_on = f"{node} = {split}.node AND get({keys}, int({split}.dimension)) > {split}.cut"
+            rows = rows.withColumn(node, F.expr(f"if({goes_on}, {split}.right, {node})")).drop(split)
         return rows.withColumn("shard", F.col(node).cast("int")).drop(keys, node)
 
 
@@ -66,20 +69,21 @@ def fit_kd_tree(
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1 or not dimensions:
         raise ValueError("give a dimension, and a positive value for either shards or target_bytes")
-    keys = _keys(rows, dimensions)
+    keys, weight = _keys(rows, dimensions), F.greatest(size, F.lit(0)).cast("long").alias("size")
     with temporary_steps(rows.sparkSession):
-        points = store(rows.select(keys.alias("keys"), F.greatest(size, F.lit(0)).cast("long").alias("size")))
+        points = store(rows.select(keys.alias("keys"), weight, F.lit(0).alias("shard")))
         all_bytes = points.agg(F.sum("size")).first()[0] or 0
         shards = shards or max(ceil(all_bytes / target_bytes), 1)
-        tree, leaves = KdTree(F.col("keys")), {0: shards}
-        while searches := _widest_dimensions(tree.assign(points), leaves):
-            cuts = _weighted_quantiles(tree.assign(points), searches, tolerance * all_bytes / shards)
+        tree, leaves, placed = KdTree(F.col("keys")), {0: shards}, points
+        while searches := _widest_dimensions(placed, leaves):
+            cuts = _weighted_quantiles(placed, searches, tolerance * all_bytes / shards)
             level = []
             for search in searches:
                 node, left = search["node"], leaves[search["node"]] // 2
                 level.append({"node": node, "dimension": search["dimension"], "cut": cuts[node], "right": node + left})
                 leaves |= {node: left, node + left: leaves[node] - left}
             tree = replace(tree, levels=(*tree.levels, level))
+            placed = tree.assign(points)
     return replace(tree, keys=keys)
 
 
@@ -137,20 +141,24 @@ def _weighted_quantiles(points: DataFrame, searches: list[dict], slack: float) -
     """Find for each node the key up to which its rows weigh ``goal`` bytes, as nearly as rows and ``slack`` allow."""
     cuts = {}
     while searches:
-        by_node = {search["node"]: search for search in searches}
-        histogram = (
+        bins = max(_BINS // len(searches), _LEAST_BINS)
+        histograms = (
             points.join(_lookup(points, searches), F.expr("shard = node"))
             .withColumn("key", F.expr("keys[int(dimension)]"))
             .where("key BETWEEN low AND high")
-            .groupBy("node", "goal", F.expr(f"(key - low) div ((high - low) div {_BINS} + 1) AS bin"))
+            .groupBy("node", F.expr(f"(key - low) div ((high - low) div {bins} + 1) AS bin"))
             .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("size"))
-            .withColumn("reached", F.sum("size").over(Window.partitionBy("node").orderBy("bin")))
+            .toArrow()
+            .sort_by("low")
         )
-        crossing = F.expr("min_by(struct(low, high, size, goal - reached + size AS goal), bin)")
-        searches = []
-        for node, (low, high, size, goal) in histogram.where("reached >= goal").groupBy("node").agg(crossing).collect():
-            if low == high or min(goal, size - goal) <= slack:
-                cuts[node] = high if 2 * goal >= size else low - 1
+        by_node, searches = {search["node"]: dict(search) for search in searches}, []
+        for node, _, low, high, size in zip(*histograms.to_pydict().values()):
+            if node not in by_node:
+                continue
+            if (goal := by_node[node]["goal"]) > size:
+                by_node[node]["goal"] -= size
+            elif low < high and min(goal, size - goal) > slack:
+                searches.append(by_node.pop(node) | {"low": low, "high": high})
             else:
-                searches.append(by_node[node] | {"low": low, "high": high, "goal": goal})
+                cuts[by_node.pop(node)["node"]] = high if 2 * goal >= size else low - 1
     return cuts
