@@ -162,12 +162,13 @@ class RsiSignalJob(TrendTableJob):
         super().__init__(records, target, window, periods, lateness)
         self.low, self.high = low, high
         self.settings |= {"low": low, "high": high}
-        self.signals = KeyedTable(self.spark, f"{target}/signals", ZONE_CHANGE, BAR_KEY)
+        self.signals = KeyedTable(self.spark, f"{target}/signals", ZONE_CHANGE, BAR_KEY, dated_by="window_start")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         super().write(batch, batch_id)
         revised = self.trends.batch(batch_id)
-        self.signals.replace(revised.select(*BAR_KEY), zone_changes(revised, self.low, self.high), batch_id)
+        stored = self.signals.lookup(revised.select(*BAR_KEY), batch_id)
+        self.signals.replace(stored, zone_changes(revised, self.low, self.high), batch_id)
 
 
 class WindowFoldJob(RefreshJob):
