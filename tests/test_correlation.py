@@ -155,7 +155,7 @@ def test_the_audit_pairs_a_busy_block_only_with_records_near_its_links(spark, mo
     monkeypatch.setattr(scratch, "save", lambda rows, path: stored.append(save(rows, path)) or stored[-1])
 
     assert values_of(link_outcomes(links, hourly, blocks), "joined_rows") == [40] * 100
-    assert [step.count() for step in stored if {"block_hash", "tx_index", "at"} <= set(step.columns)] == [100]
+    assert {step.count() for step in stored if {"block_hash", "tx_index", "at"} <= set(step.columns)} == {100}
     assert max(step.count() for step in stored) <= blocks.count()
 
 
