@@ -77,9 +77,18 @@ def unlinked_records(records: DataFrame, links: DataFrame, window: float = JOIN_
 
 
 def block_members(correlated: DataFrame) -> DataFrame:
-    """Reduce correlated records to each block's first record of each transaction and its number of ``copies``."""
-    narrow = correlated.selectExpr("block_hash", "tx.tx_index", "tx.rec_id", "tx.total_input", "1L AS copies")
-    return _merge_members(narrow)
+    """Reduce correlated records to each block's first record of each transaction and its number of ``copies``.
+
+    A member's ``pair_time`` is that of its earliest copy.
+    """
+    narrow = correlated.select("block_hash", "pair_time", "tx.tx_index", "tx.rec_id", "tx.total_input")
+    return _merge_members(narrow.selectExpr("*", "1L AS copies"))
+
+
+def block_extents(members: DataFrame) -> DataFrame:
+    """Return the ``first_pair`` and ``last_pair`` between which all members of a block lie. Runs on a stream."""
+    times = F.min("pair_time").alias("first_pair"), F.max("pair_time").alias("last_pair")
+    return members.groupBy("block_hash").agg(*times)
 
 
 def block_summaries(members: DataFrame) -> DataFrame:
@@ -105,6 +114,7 @@ def _link_id(rows: DataFrame) -> list[str]:
 
 def _merge_members(members: DataFrame) -> DataFrame:
     return members.groupBy("block_hash", "tx_index").agg(
+        F.min("pair_time").alias("pair_time"),
         F.min("rec_id").alias("rec_id"),
         F.min_by("total_input", "rec_id").alias("total_input"),
         F.sum("copies").alias("copies"),

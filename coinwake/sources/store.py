@@ -91,8 +91,8 @@ class AppendTable:
         return self._content(self._load(self.path, [batch_id]), batches=1)
 
     def stream(self) -> DataFrame:
-        """Follow the batches of a table without partitions as they are committed."""
-        return self.spark.readStream.load(f"{self.path}/{BATCH}=*", "parquet", self.schema)
+        """Follow the batches as they are committed. The table may be dated, but have no other partitions."""
+        return self.spark.readStream.load(f"{self.path}/{BATCH}=*", "parquet", self.schema, recursiveFileLookup=True)
 
     def during(self, times: Ranges, before: int) -> DataFrame:
         """Return the rows of a dated table, as of before the given batch, that lie in some ranges of time."""

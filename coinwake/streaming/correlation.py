@@ -6,6 +6,7 @@ from coinwake.operators.confirmations import mentions, transaction_status
 from coinwake.operators.correlation import (
     JOIN_WINDOW,
     attach_blocks,
+    block_extents,
     block_members,
     block_summaries,
     link_records,
@@ -13,8 +14,10 @@ from coinwake.operators.correlation import (
     usable_links,
 )
 from coinwake.schemas import BLOCK_LINK, DOUBLE, LONG, STRING, TIMESTAMP, struct
-from coinwake.sources.store import AppendTable
-from coinwake.streaming.job import RefreshJob, TableJob, commit_stateful, with_allowance
+from coinwake.scratch import materialize
+from coinwake.sources.ranges import Ranges
+from coinwake.sources.store import AppendTable, HistoryTable, KeyedTable
+from coinwake.streaming.job import RefreshJob, Steps, TableJob, commit_stateful, steps_named, with_allowance
 from coinwake.streaming.waiting import WaitingRoom
 
 # Over how many tasks a stream-stream join deals the rows of one transaction, and those of one block.
@@ -122,14 +125,15 @@ class StatusJob(RefreshJob):
         return transaction_status(facts)
 
 
-class BlockSummaryJob(RefreshJob):
-    """Keep each block's transactions, volume and alerts over the correlated stream, which is joined without bodies."""
+class BlockSummaryJob(TableJob):
+    """Keep each block's transactions, volume and alerts over the correlated stream, which is joined without bodies.
 
-    schema = struct(
-        block_hash=STRING, joined_rows=LONG, transactions=LONG, volume=DOUBLE, max_input=DOUBLE, alerts=LONG
+    One query stores the new ``members`` of the blocks by time, and a second totals the blocks that they belong to.
+    """
+
+    member_schema = struct(
+        block_hash=STRING, pair_time=TIMESTAMP, tx_index=LONG, rec_id=LONG, total_input=DOUBLE, copies=LONG
     )
-    key = group = ("block_hash",)
-    fact_schema = struct(block_hash=STRING, tx_index=LONG, rec_id=LONG, total_input=DOUBLE, copies=LONG)
 
     def __init__(
         self, records: DataFrame, links: DataFrame, blocks: DataFrame, target: str, window: float = JOIN_WINDOW
@@ -142,12 +146,36 @@ class BlockSummaryJob(RefreshJob):
             blocks=blocks.select("block_hash", "event_time"),
         )
         super().__init__(self._waiting.rows, target, window=window)
+        self.members = HistoryTable(self.spark, f"{target}/members", self.member_schema, dated_by="pair_time")
+        self._totals = _BlockTotalsJob(self.members, target)
+        self.table = self._totals.table
+
+    def steps(self) -> Steps:
+        yield from super().steps()
+        yield from steps_named("totals", self._totals)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        super().write(self._waiting.new_correlations(batch, batch_id), batch_id)
+        self.members.commit(block_members(self._waiting.new_correlations(batch, batch_id)), batch_id)
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        return block_members(batch)
 
-    def summarise(self, facts: DataFrame) -> DataFrame:
-        return block_summaries(facts)
+class _BlockTotalsJob(TableJob):
+    """Total each block again when it gains a member.
+
+    A hash does not say where in the history its block lies. Spark's state store does, by two times per block, so only
+    the minutes between them are read.
+    """
+
+    output_mode = "update"
+    schema = struct(
+        block_hash=STRING, joined_rows=LONG, transactions=LONG, volume=DOUBLE, max_input=DOUBLE, alerts=LONG
+    )
+
+    def __init__(self, members: HistoryTable, target: str):
+        super().__init__(block_extents(members.stream()), target)
+        self.members = members
+        self.table = KeyedTable(self.spark, f"{target}/table", self.schema, ["block_hash"])
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        touched = materialize(batch)
+        nearby = self.members.during(Ranges.covering(touched, "first_pair", "last_pair"), self.members.next_batch())
+        self.table.upsert(block_summaries(nearby.join(touched, "block_hash", "left_semi")), batch_id)

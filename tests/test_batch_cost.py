@@ -12,13 +12,13 @@ from coinwake.batch.ledger import Ledger
 from coinwake.functions.times import DAY, HOUR
 from coinwake.operators.bars import to_ticks
 from coinwake.operators.indicators import trends
-from coinwake.schemas import BLOCK_LINK, TX_RECORD
+from coinwake.schemas import BLOCK_LINK, BLOCK_RECORD, TX_RECORD
 from coinwake.sources.store import AppendTable
-from coinwake.streaming.correlation import LinkJoinJob
+from coinwake.streaming.correlation import BlockSummaryJob, LinkJoinJob
 from coinwake.streaming.ledger import AddressTotalsJob, DedupeJob, DoubleSpendJob
 from coinwake.streaming.routing import AlertBurstJob
 from coinwake.streaming.trends import TrendTableJob
-from tests.support import Folder, assert_same_rows, link, record, records, rows_of, spend, values_of
+from tests.support import Folder, assert_same_rows, block, link, record, records, rows_of, spend, values_of
 
 
 @contextmanager
@@ -74,6 +74,26 @@ def test_a_late_row_does_not_bring_the_hours_between_into_a_join(spark, tmp_path
     assert rows_looked_at == [11 + 6]
 
 
+def test_a_block_summary_reads_only_the_times_of_the_blocks_that_change(spark, tmp_path):
+    hours = range(120)
+    seen = Folder(tmp_path / "records", TX_RECORD).add(hourly_records(hours))
+    links = Folder(tmp_path / "links", BLOCK_LINK).add(link(f"b{hour}", hour, hour * HOUR) for hour in hours)
+    blocks = Folder(tmp_path / "blocks", BLOCK_RECORD)
+    blocks.add(block(hour, f"b{hour}", seconds=hour * HOUR) for hour in hours)
+
+    def run():
+        streams = (folder.stream(spark) for folder in (seen, links, blocks))
+        return BlockSummaryJob(*streams, f"{tmp_path}/out").drain(f"{tmp_path}/checkpoint")
+
+    run()
+    seen.add([record(1000, 108 * HOUR, 1.5)])
+    links.add([link("b108", 1000, 108 * HOUR + 60), link("b108", 108, 108 * HOUR + 90)])
+    with unreadable(tmp_path, "out/members/batch=0/day=1970-01-0[1-4]"), unreadable(tmp_path, "out/table/batch=0"):
+        job = run()
+    revised = values_of(job.table.batch(1), "block_hash", "joined_rows", "transactions", "volume")
+    assert revised == [("b108", 3, 2, 104.5)] and job.table.read().count() == len(hours)
+
+
 @pytest.mark.parametrize(
     ("job", "history", "changed"),
     [
