@@ -42,12 +42,13 @@ def store_for_join(rows: DataFrame, row_bytes: str = "32") -> DataFrame:
 
 
 def keeps_only_result[**Arguments](operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
-    """Make an operator on ``docs`` store its result and then remove the steps that it has stored on the way."""
+    """Make an operator on DataFrames store its result and then remove the steps that it has stored on the way."""
 
     @wraps(operator)
-    def tidy(docs: DataFrame, *arguments: Any, **named: Any) -> DataFrame:
-        with temporary_steps(docs.sparkSession):
-            return save(operator(docs, *arguments, **named), scratch_path(docs.sparkSession, operator.__name__))
+    def tidy(*arguments: Arguments.args, **named: Arguments.kwargs) -> DataFrame:
+        spark = next(given.sparkSession for given in (*arguments, *named.values()) if isinstance(given, DataFrame))
+        with temporary_steps(spark):
+            return save(operator(*arguments, **named), scratch_path(spark, operator.__name__))
 
     return tidy
 

@@ -5,7 +5,8 @@ The dimensions are cut into slices. Each slice gives a query a list of partial s
 1. The heads of all local lists are gathered. The k-th best of their full scores is a cutoff that the true k-th best
    cannot fall below.
 2. The cutoff goes to every list. A row that reaches it has, in some list, at least the cutoff divided by the number of
-   lists, so each list gives up just its entries from that uniform threshold.
+   lists, so each list gives up just its entries from that uniform threshold. A block of rows is asked again only by
+   the queries for which a row below all its heads could still reach the cutoff, and these get fewer as the data grows.
 3. The remaining partial scores of those entries are looked up, which makes their scores exact.
 
 A task holds one tile: a bounded block of queries and one of rows, with all slices, so entries are never shuffled.
@@ -23,12 +24,14 @@ from pyspark.sql import functions as F
 
 from coinwake.functions.amounts import is_finite
 from coinwake.llm.arrays import changes, list_offsets, ranges
-from coinwake.llm.steps import store_for_join, store_measured
+from coinwake.llm.steps import keeps_only_result, store, store_for_join, store_measured
 
 # The partial scores of a row add up to no more than this, which fits 64 bits and lies above _NO_SCORE.
 _MAX_SCORE = 9 * 10**18
 _NO_SCORE = np.iinfo(np.int64).min
 _SCORES_AT_ONCE = 1 << 20
+# No row of the block that an entry comes from scores above its ``ceiling``, unless a list has given up that row too.
+_ENTRY = ("query_id", "vec_id", "score", "row_block", "ceiling")
 
 
 def quantize(embedding: Column, scale: int) -> Column:
@@ -36,32 +39,45 @@ def quantize(embedding: Column, scale: int) -> Column:
     return F.transform(embedding, lambda x: F.when(is_finite(x), F.floor(x.cast("double") * scale)))
 
 
+@keeps_only_result
 def top_k(
-    queries: DataFrame, vectors: DataFrame, k: int = 20, slices: int = 2, block_values: int = 1 << 21
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int = 20,
+    slices: int = 2,
+    block_values: int = 1 << 21,
+    head_share: float = 0.01,
 ) -> DataFrame:
     """Return ``query_id, rank, vec_id, score``: the ``k`` highest inner products of each query, or all if fewer.
 
     Both inputs are rows ``vec_id, vector`` of integers. A row is no candidate for the query with its own id, and ties
     go to the smaller ``vec_id``. Shorter vectors count as padded with zeros. A row takes no part if its id, its vector
     or a component is null. Of rows with one id, that with the least vector counts. A partial score saturates at
-    9e18 divided by ``slices``. A block holds about ``block_values`` components, which changes no result.
+    9e18 divided by ``slices``.
+
+    A block holds about ``block_values`` components, and the head of a list is the best ``head_share`` of its entries,
+    but at least ``k``. Neither changes a result.
     """
-    if min(k, slices, block_values) < 1:
-        raise ValueError("k, slices and block_values must be positive")
+    if min(k, slices, block_values) < 1 or not 0 <= head_share <= 1:
+        raise ValueError("k, slices and block_values must be positive, and head_share between 0 and 1")
     measure = "struct(count(*), greatest(max(size(vector)), 1))"
     queries, (query_count, query_width) = store_measured(_usable(queries), measure)
     vectors, (row_count, row_width) = store_measured(_usable(vectors), measure)
     width = max(query_width, row_width)
-    search = _Search(k, min(slices, width), width)
+    search = _Search(k, min(slices, width), width, head_share)
     grid = _Grid(
         query_blocks=max(ceil(query_count * max(width, k) / block_values), 1),
         row_blocks=max(ceil(row_count * width / block_values), vectors.sparkSession.sparkContext.defaultParallelism),
     )
 
-    heads = grid.apply(search.list_heads, queries, vectors)
-    cutoffs = _best(heads, k).where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS cutoff")
-    informed = queries.join(store_for_join(cutoffs), "vec_id", "left")
-    return _best(grid.apply(search.sufficient_entries, informed, vectors), k)
+    heads = store(grid.apply(search.list_heads, grid.in_all_tiles(queries), vectors))
+    leaders = store(_best(heads, k))
+    cutoffs = store_for_join(leaders.where(F.col("rank") == k).selectExpr("query_id", "score AS cutoff"))
+    requests, any_requests = store_measured(_open_requests(heads, cutoffs), "count(*) > 0")
+    if not any_requests:
+        return leaders
+    entries = grid.apply(search.sufficient_entries, queries.join(requests, "vec_id"), vectors)
+    return _best(entries.select("query_id", "vec_id", "score").union(leaders.drop("rank")).distinct(), k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -75,6 +91,12 @@ def _best(scores: DataFrame, k: int) -> DataFrame:
     return scores.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _open_requests(heads: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Return a query's ``vec_id`` and ``cutoff`` with each ``row_block`` whose other rows may reach that cutoff."""
+    undecided = heads.join(cutoffs, "query_id").where("ceiling >= cutoff")
+    return undecided.selectExpr("query_id AS vec_id", "row_block", "cutoff").distinct()
+
+
 @dataclass(frozen=True)
 class _Grid:
     """The tiles in which every block of queries meets every block of rows."""
@@ -82,66 +104,71 @@ class _Grid:
     query_blocks: int
     row_blocks: int
 
+    def in_all_tiles(self, queries: DataFrame) -> DataFrame:
+        """Repeat each query for every ``row_block``."""
+        return queries.withColumn("row_block", F.expr(f"explode(sequence(0L, {self.row_blocks - 1}L))"))
+
     def apply(self, phase: Callable[[pa.Table, pa.Table], pa.Table], queries: DataFrame, rows: DataFrame) -> DataFrame:
-        """Run a phase on every tile."""
+        """Run a phase in which each query meets the rows of its ``row_block``."""
         queries = queries.withColumn("query_block", F.pmod(F.xxhash64("vec_id"), F.lit(self.query_blocks)))
-        queries = queries.withColumn("row_block", F.expr(f"explode(sequence(0L, {self.row_blocks - 1}L))"))
         rows = rows.withColumn("row_block", F.pmod(F.xxhash64("vec_id"), F.lit(self.row_blocks)))
         rows = rows.withColumn("query_block", F.expr(f"explode(sequence(0L, {self.query_blocks - 1}L))"))
         tiles = queries.groupBy("query_block", "row_block").cogroup(rows.groupBy("query_block", "row_block"))
-        return tiles.applyInArrow(lambda left, right: phase(left, right), "query_id long, vec_id long, score long")
+        return tiles.applyInArrow(lambda left, right: phase(left, right), ", ".join(f"{name} long" for name in _ENTRY))
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The work inside a tile. Both phases return the ``k`` best of their entries for each query."""
+    """The work inside a tile. A phase reads each list down to a floor and returns each query's ``k`` best entries."""
 
     k: int
     slices: int
     width: int
+    head_share: float
 
     def list_heads(self, queries: pa.Table, rows: pa.Table) -> pa.Table:
-        """Take the ``k`` best entries of each local list."""
+        """Take the head of each local list, with all entries that tie with its last."""
+        length = min(max(self.k, ceil(self.head_share * len(rows))), len(rows))
 
-        def heads(partial: np.ndarray, _: pa.Table) -> np.ndarray:
-            chosen, length = np.zeros(partial.shape, bool), min(self.k, partial.shape[1])
-            np.put_along_axis(chosen, np.argpartition(partial, -length)[:, -length:], True, axis=1)
-            return chosen
+        def end_of_head(partial: np.ndarray, _: pa.Table) -> np.ndarray:
+            return np.partition(partial, -length)[:, -length]
 
-        return self._resolve(queries, rows, heads)
+        return self._resolve(queries, rows, end_of_head)
 
     def sufficient_entries(self, queries: pa.Table, rows: pa.Table) -> pa.Table:
-        """Take from each list the entries that reach the uniform threshold. Without a cutoff, take all."""
+        """Take from each list the entries that reach the uniform threshold."""
 
-        def from_threshold(partial: np.ndarray, asking: pa.Table) -> np.ndarray:
-            cutoffs = asking["cutoff"].fill_null(_NO_SCORE).to_numpy()
-            return partial >= np.where(cutoffs == _NO_SCORE, _NO_SCORE, -(-cutoffs // self.slices))[:, None]
+        def uniform_threshold(_: np.ndarray, asking: pa.Table) -> np.ndarray:
+            return -(-asking["cutoff"].to_numpy() // self.slices)
 
-        return self._resolve(queries, rows, from_threshold)
+        return self._resolve(queries, rows, uniform_threshold)
 
-    def _resolve(self, queries: pa.Table, rows: pa.Table, choose: Callable) -> pa.Table:
-        """Complete the scores of the entries that ``choose`` marks in any list, and keep each query's best."""
+    def _resolve(self, queries: pa.Table, rows: pa.Table, floor_of: Callable) -> pa.Table:
+        """Complete the scores of the entries that reach the floor of any list, and keep each query's best."""
         rows = rows.sort_by("vec_id")
-        ids, found = rows["vec_id"].to_numpy(), [np.zeros((3, 0), np.int64)]
+        ids, found = rows["vec_id"].to_numpy(), [np.zeros((len(_ENTRY), 0), np.int64)]
         for asking, lists in self._lists(queries, rows):
-            chosen = reduce(np.logical_or, (choose(partial, asking) for partial in lists))
+            floors = [floor_of(partial, asking) for partial in lists]
+            chosen = reduce(np.logical_or, (partial >= floor[:, None] for partial, floor in zip(lists, floors)))
             query, row = np.nonzero(chosen & (lists[0] != _NO_SCORE))
             scores = sum(partial[query, row] for partial in lists)
             firsts = np.flatnonzero(changes(query))
             best = np.lexsort((-scores, query))[ranges(firsts, np.minimum(np.diff(firsts, append=len(query)), self.k))]
-            found.append(np.stack((asking["vec_id"].to_numpy()[query[best]], ids[row[best]], scores[best])))
-        return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+
+            query_ids, blocks = (asking[name].to_numpy()[query[best]] for name in ("vec_id", "row_block"))
+            ceilings = np.where(chosen.all(axis=1), _NO_SCORE, sum(floors) - self.slices)[query[best]]
+            found.append(np.stack((query_ids, ids[row[best]], scores[best], blocks, ceilings)))
+        return pa.table(list(np.hstack(found)), _ENTRY)
 
     def _lists(self, queries: pa.Table, rows: pa.Table) -> Iterator[tuple[pa.Table, list[np.ndarray]]]:
         """Yield a few queries at a time, and for each slice the matrix of their partial scores with all rows."""
         if not len(queries) or not len(rows):
             return
-        left, right = self._matrix(queries), self._matrix(rows)
-        step, row_slices = max(_SCORES_AT_ONCE // len(rows), 1), np.array_split(right.T, self.slices)
+        row_slices = np.array_split(self._matrix(rows).T, self.slices)
+        step = max(_SCORES_AT_ONCE // len(rows), 1)
         for first in range(0, len(queries), step):
-            asking, query_slices = queries.slice(first, step), np.array_split(
-                left[first : first + step], self.slices, 1
-            )
+            asking = queries.slice(first, step)
+            query_slices = np.array_split(self._matrix(asking), self.slices, axis=1)
             lists = list(map(self._partial_scores, query_slices, row_slices))
             is_own = asking["vec_id"].to_numpy()[:, None] == rows["vec_id"].to_numpy()
             for partial in lists:

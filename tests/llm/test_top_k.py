@@ -4,6 +4,7 @@ from math import floor
 import pytest
 from pyspark.sql import functions as F
 
+from coinwake.llm import top_k as search
 from coinwake.llm.queries import nearest_vectors
 from coinwake.llm.top_k import quantize, top_k
 from tests.llm.corpus import with_clashing_columns
@@ -34,6 +35,35 @@ def test_search_matches_brute_force(spark, count, scale, k, slices, block_values
     assert sorted(found.collect()) == sorted(brute_force([row for row in vectors if row[0] % 4 == 0], vectors, k))
 
 
+@pytest.fixture
+def requests_sent(monkeypatch) -> list[int]:
+    """Count, for each search, how often a query goes back to a block of rows."""
+    counts, open_requests = [], search._open_requests
+
+    def counted(*tables):
+        requests = open_requests(*tables)
+        counts.append(requests.count())
+        return requests
+
+    monkeypatch.setattr(search, "_open_requests", counted)
+    return counts
+
+
+def test_the_threshold_finds_a_best_row_that_heads_no_list(spark, requests_sent):
+    lopsided = [(n, [100 + n, -100] if n % 2 else [-100, 100 + n]) for n in range(2, 150)]
+    vectors = [(0, [1, 1]), (1, [90, 90]), *lopsided]
+    table = spark.createDataFrame(vectors, VECTORS)
+    found = top_k(queries=table.where("vec_id = 0"), vectors=table, k=1)
+    assert found.collect() == [(0, 1, 1, 180)] and requests_sent[0] > 0
+
+
+def test_blocks_whose_heads_reach_below_the_cutoff_are_not_asked_again(spark, requests_sent):
+    vectors = [(n, [n // 3 + 1] * 4) for n in range(300)]
+    table = spark.createDataFrame(vectors, VECTORS)
+    found = top_k(table.where("vec_id % 50 = 0"), table, k=5)
+    assert sorted(found.collect()) == sorted(brute_force(vectors[::50], vectors, 5)) and requests_sent == [0]
+
+
 def test_huge_scores_are_exact_as_far_as_they_fit(spark):
     table = spark.createDataFrame([(0, [3]), (1, [2**60 + 1]), (2, [2**63 - 1]), (3, [-(2**63)])], VECTORS)
     found = top_k(table.where("vec_id = 0"), table).orderBy("rank").select("vec_id", "score")
