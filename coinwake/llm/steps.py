@@ -1,5 +1,6 @@
 """What the corpus operators share on the Spark side: stored steps, checked broadcasts and added columns."""
 
+import uuid
 from collections.abc import Callable
 from functools import wraps
 from typing import Any
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from coinwake.scratch import materialize, materialize_measured, save, scratch_path, temporary_steps
 from coinwake.session import lasting_defaults, session_defaults
+from coinwake.sources.files import FileSystem
 
 BROADCAST_BYTES = 16 << 20
 
@@ -41,6 +43,22 @@ def store_for_join(rows: DataFrame, row_bytes: str = "32") -> DataFrame:
     return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
 
 
+def store_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Return a scan of ``folder``, which is first filled with the result of ``compute`` unless it is there already.
+
+    The folder appears only when it is complete. The steps that ``compute`` has stored on the way are removed.
+    """
+    files = FileSystem(spark, folder)
+    if not files.exists(folder):
+        staged = f"{folder.rpartition('/')[0]}/_staging/{uuid.uuid4().hex}"
+        with temporary_steps(spark):
+            rows = compute()
+            with session_defaults(spark, _STEP_DEFAULTS):
+                save(rows, staged)
+        files.publish(staged, folder)
+    return spark.read.parquet(folder)
+
+
 def keeps_only_result[**Arguments](operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
     """Make an operator on DataFrames store its result and then remove the steps that it has stored on the way."""
 

@@ -2,8 +2,13 @@
 
 Each stage is a function of ``(spark, docs, data_dir)`` that works on all that the stage before has kept. All but the
 last return the columns that they were given, whichever these are. An empty table passes through as empty.
+
+As a program it takes a data folder and a target, and resumes after the last stage that the target holds.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +17,11 @@ from coinwake.llm.decontamination import drop_contaminated
 from coinwake.llm.jaccard_join import drop_near_duplicates
 from coinwake.llm.language_id import fit_language_model, keep_identified, read_pieces
 from coinwake.llm.queries import BPE_FILE, PIECE_FILE, read_table, tokenizer_file
-from coinwake.llm.steps import store
+from coinwake.llm.steps import store_once
 from coinwake.llm.substring_dedup import strip_repeated_passages
+from coinwake.scratch import scratch_path
+from coinwake.session import build_session
+from coinwake.sources.files import FileSystem
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -71,7 +79,36 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder. Each reads the Parquet that the one before has written."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    *_, tokens = prepare(spark, sf_dir, scratch_path(spark, "corpus")).values()
+    return tokens
+
+
+def prepare(spark: SparkSession, data_dir: str, target: str) -> dict[str, DataFrame]:
+    """Write each stage into a folder of its name below ``target``, and return what they hold, in order.
+
+    A stage that the target has already is not computed again, so an interrupted run loses one stage at most. A target
+    belongs to one data folder, whose tables must not change between runs.
+    """
+    files, origin = FileSystem(spark, target), f"{target}/_origin.txt"
+    docs, outputs = read_table(spark, data_dir, "documents"), {}
+    if not files.exists(origin):
+        files.write_text(origin, data_dir)
+    elif (recorded := files.read_text(origin)) != data_dir:
+        raise ValueError(f"{target} was made from {recorded}; give {data_dir} a new target")
+    for name, stage in STAGES:
+        docs = outputs[name] = store_once(spark, f"{target}/{name}", partial(stage, spark, docs, data_dir))
+    return outputs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Prepare a corpus and print how many documents each stage has kept."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--data-dir", required=True, help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--target", required=True, help="the folder that gets one table per stage")
+    options = parser.parse_args(arguments)
+    for name, kept in prepare(build_session("corpus-pipeline"), options.data_dir, options.target).items():
+        print(f"{name}: {kept.count()} documents")
+
+
+if __name__ == "__main__":
+    main()

@@ -2,9 +2,12 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from coinwake.llm.queries import BPE_FILE
+from coinwake.llm.steps import store
+from coinwake.sources.files import FileSystem
 from tests.llm.corpus import with_clashing_columns
 from tests.llm.test_bpe import library_ids
 from tests.llm.test_language_id import sentence
@@ -56,3 +59,29 @@ def test_empty_tables_pass_through(spark, tmp_path):
     write_tables(tmp_path, [], [])
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == ["doc_id", "n_tokens", "token_ids", "decoded_sha256"] and result.isEmpty()
+
+
+def test_an_interrupted_run_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch, capsys):
+    write_tables(tmp_path, [{"doc_id": number} for number in range(6)], [])
+    steps, conditions = [], ["raise_error('failure made up for the test') IS NULL", "doc_id > 3"]
+
+    def first(spark, docs, data_dir):
+        step = store(docs.where("doc_id > 0"))
+        steps.append(step.inputFiles()[0])
+        return step
+
+    def second(spark, docs, data_dir):
+        return docs.where(conditions.pop(0))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    arguments = ["--data-dir", str(tmp_path), "--target", f"{tmp_path}/out"]
+    with pytest.raises(Exception, match="made up for the test"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+
+    assert capsys.readouterr().out.splitlines()[-2:] == ["first: 5 documents", "second: 2 documents"]
+    assert len(steps) == 1 and not FileSystem(spark, steps[0]).exists(steps[0])
+    (tmp_path / "other").mkdir()
+    write_tables(tmp_path / "other", [], [])
+    with pytest.raises(ValueError, match="new target"):
+        corpus_pipeline.prepare(spark, f"{tmp_path}/other", f"{tmp_path}/out")
