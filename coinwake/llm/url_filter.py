@@ -25,6 +25,8 @@ SPAM_WORDS = ("adult", "bets", "casino", "pills", "poker", "porn", "spam", "viag
 _IDENTIFIER = r"(?i)\b(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}+)\b"
 # Branches that stand out are alike if their shares of bad pages round to the same multiple of one over this.
 _SHARE_BANDS = 4
+_VERDICTS = ("allow", "block")
+_UNKNOWN_VERDICT = "a rule's verdict is allow or block"
 
 
 class Rule(NamedTuple):
@@ -60,7 +62,7 @@ def looks_like_spam(html: Column, words: Sequence[str] = SPAM_WORDS, symbol_shar
 
 
 def judge_urls(
-    pages: DataFrame, is_bad: Column, rules: Sequence[Rule] = (), settings: TreeSettings = TreeSettings()
+    pages: DataFrame, is_bad: Column, rules: Sequence[Rule] | DataFrame = (), settings: TreeSettings = TreeSettings()
 ) -> DataFrame:
     """Return ``page_id, host, path, rule, verdict, template, purity`` for every row ``page_id, url`` of ``pages``.
 
@@ -71,6 +73,9 @@ def judge_urls(
     The longest ``rule`` that fits gives the verdict; between equally long ones, the longer host and then ``block``
     wins. Without one, a URL is blocked if the ``purity`` of its template, the smoothed share of bad pages, is too
     high. Without any labels that is 0. Repeated rows each count, and ids are only carried along.
+
+    A list of rules becomes one expression. Give a long one, such as a public blocklist, as a table ``verdict, host,
+    path`` of any size, in which rows with a null are ignored.
     """
     urls = store(pages.select("page_id", _url_part(1, "host"), _url_part(2, "path"), is_bad.alias("is_bad")))
     urls = urls.withColumns({"host": lower_ascii(F.col("host")), "shape": _shape(F.col("path"), settings.depth)})
@@ -78,9 +83,12 @@ def judge_urls(
         learn_templates(urls, settings), "96 + octet_length(host || template || array_join(shape, '/'))"
     )
     learned = F.when(F.col("purity") >= settings.reject_at, "block").otherwise("allow")
+    if isinstance(rules, DataFrame):
+        urls = urls.join(_fitting_rules(urls, rules), ["host", "path"], "left")
+    else:
+        urls = urls.withColumn("fitting", _fitting_rule(rules))
     return (
         urls.join(templates, ["host", "shape"])
-        .withColumn("fitting", _fitting_rule(rules))
         .withColumns({"rule": F.col("fitting.rule"), "verdict": F.coalesce("fitting.verdict", learned)})
         .select("page_id", "host", "path", "rule", "verdict", "template", "purity")
     )
@@ -122,9 +130,8 @@ def _shape(path: Column, depth: int) -> Column:
 def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """Extend the template of each shape by the merged branch that its next ``segment``, if any, belongs to."""
     node = ["host", "template"]
-    branches = shapes.where("segment IS NOT NULL").groupBy(*node, "segment").agg(
-        *(F.sum(count).alias(count) for count in ("pages", "labelled", "bad"))
-    )
+    sums = [F.sum(count).alias(count) for count in ("pages", "labelled", "bad")]
+    branches = shapes.where("segment IS NOT NULL").groupBy(*node, "segment").agg(*sums)
     parents = branches.groupBy(*node).agg(
         F.expr("sum(labelled) AS all_labelled"), F.expr("try_divide(sum(bad), sum(labelled)) AS share")
     )
@@ -149,8 +156,8 @@ def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
 
 def _fitting_rule(rules: Sequence[Rule]) -> Column:
     """Return ``rule, verdict`` of the best rule for the columns ``host`` and ``path``, or null."""
-    if any(rule.verdict not in ("allow", "block") for rule in rules):
-        raise ValueError("a rule's verdict is allow or block")
+    if any(rule.verdict not in _VERDICTS for rule in rules):
+        raise ValueError(_UNKNOWN_VERDICT)
     best_first = sorted(
         rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True
     )
@@ -162,3 +169,31 @@ def _fitting_rule(rules: Sequence[Rule]) -> Column:
         for rule in best_first
     ]
     return F.coalesce(*offers, F.lit(None).cast("struct<rule: string, verdict: string>"))
+
+
+def _fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Return the best rule of a table as ``fitting``, for each distinct ``host, path`` that has one.
+
+    A URL is cut at the path lengths that the rules of its domains have and then joined by equality, so it never meets
+    the other rules of a domain, however many these are.
+    """
+    labels = "size(split({}, '[.]'))".format
+    rules, (most_labels, any_unknown) = store_measured(
+        rules.selectExpr("verdict", "host AS domain", "path AS prefix").dropna().distinct(),
+        f"struct(ifnull(max({labels('domain')}), 1), bool_or(verdict NOT IN {_VERDICTS}))",
+    )
+    if any_unknown:
+        raise ValueError(_UNKNOWN_VERDICT)
+    lengths = store(rules.select("domain", F.length("prefix").alias("length")).distinct())
+    offer = "struct(length(domain || prefix), length(domain), verdict, domain || prefix AS rule)"
+    return store(
+        store(urls.select("host", "path").distinct())
+        .selectExpr("*", f"explode(sequence(1, least({labels('host')}, {most_labels}))) AS labels")
+        .withColumn("domain", F.expr("substring_index(host, '.', -labels)"))
+        .join(lengths, "domain")
+        .where("length <= length(path)")
+        .withColumn("prefix", F.left("path", "length"))
+        .join(rules, ["domain", "prefix"])
+        .groupBy("host", "path")
+        .agg(F.expr(f"max({offer}) AS fitting"))
+    )

@@ -7,6 +7,8 @@ from coinwake.llm.queries import URL_RULES, url_verdicts
 from coinwake.llm.url_filter import Rule, TreeSettings, judge_urls, looks_like_spam
 from tests.llm.corpus import python_steps, with_clashing_columns
 
+RULES = "verdict string, host string, path string"
+
 
 def judged(spark, labelled_urls, *options):
     pages = spark.createDataFrame(
@@ -15,7 +17,16 @@ def judged(spark, labelled_urls, *options):
     return judge_urls(with_clashing_columns(pages), F.col("bad"), *options).orderBy("page_id").collect()
 
 
-def test_hosts_paths_and_rules(spark):
+@pytest.fixture(params=["list", "table"])
+def given_as(request, spark):
+    """Return a function that hands rules over as a list, or as a table with repeated and incomplete rows."""
+    if request.param == "list":
+        return list
+    odd = [(None, "com", "/"), ("block", None, "/"), ("block", "com", None)]
+    return lambda rules: with_clashing_columns(spark.createDataFrame([*rules, *rules, *odd], RULES))
+
+
+def test_hosts_paths_and_rules(spark, given_as):
     expected = {
         None: ("", "", None, "allow"),
         "example.com/en/": ("", "", None, "allow"),
@@ -31,7 +42,7 @@ def test_hosts_paths_and_rules(spark):
         "http://É.net/fr/a\nb#c": ("É.net", "/fr/a\nb", "net/fr/", "block"),
         "http://net/es/" + "a/" * 20_000: ("net", "/es/" + "a/" * 20_000, "net/es/", "block"),
     }
-    rows = judged(spark, [(url, None) for url in expected], URL_RULES, TreeSettings(depth=2))
+    rows = judged(spark, [(url, None) for url in expected], given_as(URL_RULES), TreeSettings(depth=2))
     assert [(row.host, row.path, row.rule, row.verdict) for row in rows] == list(expected.values())
 
 
@@ -66,15 +77,32 @@ def test_the_tree_generalises_to_pages_without_labels(spark, no_broadcasts):
     assert "/{blog and 1 more}/{n}.html" in {row.template for row in rows}
 
 
-def test_empty_table_and_repeated_rows(spark):
-    assert judged(spark, []) == []
+def test_empty_table_and_repeated_rows(spark, given_as):
+    assert judged(spark, [], given_as([])) == []
     pages = spark.createDataFrame([(None, "http://a.org")] * 3, "page_id long, url string")
-    assert [row.verdict for row in judge_urls(pages, F.lit(True)).collect()] == ["block"] * 3
+    assert [row.verdict for row in judge_urls(pages, F.lit(True), given_as([])).collect()] == ["block"] * 3
+
+
+def test_a_long_table_of_rules_matches_brute_force(spark, no_broadcasts):
+    rng = random.Random(5)
+
+    def place(longest: int) -> tuple[str, str]:
+        labels, letters = rng.choices("ab", k=rng.randint(1, longest)), rng.choices("xy/", k=rng.randint(0, longest))
+        return ".".join(labels), "/" + "".join(letters)
+
+    rules = [Rule(rng.choice(["allow", "block"]), *place(4)) for _ in range(300)]
+    urls = [("http://" + "".join(place(6)), None) for _ in range(400)]
+    rows = judged(spark, urls, spark.createDataFrame(rules, RULES), TreeSettings(depth=1))
+    assert len(rows) == len(urls)
+    for row in rows:
+        fitting = [r for r in rules if f".{row.host}".endswith(f".{r.host}") and row.path.startswith(r.path)]
+        best = max(fitting, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), default=None)
+        assert (row.rule, row.verdict) == ((best.host + best.path, best.verdict) if best else (None, "allow"))
 
 
-def test_a_rule_needs_a_known_verdict(spark):
+def test_a_rule_needs_a_known_verdict(spark, given_as):
     with pytest.raises(ValueError, match="allow or block"):
-        judged(spark, [], [Rule("deny", "org")])
+        judged(spark, [], given_as([Rule("deny", "org")]))
 
 
 def test_only_visible_text_labels_a_page(spark):
