@@ -102,10 +102,8 @@ def shared_chunks(texts: DataFrame, encoder: Broadcast, chunk_bytes: int, shared
         offsets, _, words = encode_words(*encoder.value, chunks)
         return pa.LargeListArray.from_arrays(offsets, words).cast(pa.list_(pa.list_(pa.int32())))
 
-    chunks = texts.mapInArrow(
-        partial(_wanted_chunks, chunk_bytes=chunk_bytes, wanted=wanted), "chunk binary"
-    ).distinct()
-    return chunks.select("chunk", encode("chunk").alias("words"))
+    chunks = texts.mapInArrow(partial(_wanted_chunks, chunk_bytes=chunk_bytes, wanted=wanted), "chunk binary")
+    return chunks.distinct().select("chunk", encode("chunk").alias("words"))
 
 
 def chunk_bounds(data: np.ndarray, offsets: np.ndarray, chunk_bytes: int) -> np.ndarray:

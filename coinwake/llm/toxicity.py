@@ -64,9 +64,8 @@ def fit_severity_model(
     id the highest counts. With fewer than two grades the model calls everything harmless.
     """
     use_small_batches(docs.sparkSession)
-    graded = labels.select(
-        "doc_id", F.col("grade").cast("int")
-    ).dropna().groupBy("doc_id").agg(F.max("grade").alias("grade"))
+    complete = labels.select("doc_id", F.col("grade").cast("int")).dropna()
+    graded = complete.groupBy("doc_id").agg(F.max("grade").alias("grade"))
     with temporary_steps(docs.sparkSession):
         sample = F.broadcast(store(graded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)))
         word_sets = F.arrow_udf(_word_sets, "array<long>")(valid_text()).alias("words")
@@ -139,10 +138,8 @@ def _design(examples: DataFrame, words: np.ndarray) -> tuple[np.ndarray, list[np
         found, offsets = _known(words, word_sets)
         return pa.ListArray.from_arrays(offsets.astype(np.int32), found.astype(np.int32))
 
-    rows = examples.withColumn("words", positions("words")).groupBy("doc_id", "grade").agg(
-        F.max("words").alias("words")
-    )
-    rows = rows.toArrow().sort_by("doc_id")
+    numbered = examples.withColumn("words", positions("words"))
+    rows = numbered.groupBy("doc_id", "grade").agg(F.max("words").alias("words")).toArrow().sort_by("doc_id")
     held = rows["words"].combine_chunks()
     features = held.flatten().to_numpy()
     by_feature = owners(list_offsets(held))[np.argsort(features, kind="stable")]
