@@ -1,10 +1,11 @@
 """What addresses receive and send. Each transaction counts by its first record."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinwake.dataframes import union_all
-from coinwake.functions.amounts import is_address, to_satoshi
+from coinwake.functions.amounts import SATOSHI_PER_COIN, is_address, size_category, to_satoshi
+from coinwake.functions.times import HOUR, window_start
 from coinwake.operators.firsts import first_per_key
 from coinwake.operators.ordered import scan_rows, total
 from coinwake.schemas import LONG, STRING, TIMESTAMP, struct
@@ -79,6 +80,48 @@ def running_balances(records: DataFrame) -> DataFrame:
     return statement.drop("rec_id")
 
 
+def net_transfers(records: DataFrame) -> DataFrame:
+    """Split what each transaction pays out into the change that returns to its own input addresses, and the rest.
+
+    ``net_category`` is the size category of that rest, beside the ``category`` of the total input. Records are reduced
+    to these numbers before their repeats are dropped, so no list is shuffled.
+    """
+
+    def paid_out(outputs: Column) -> Column:
+        return F.zeroifnull(F.aggregate(outputs, F.expr("0L"), lambda paid, output: paid + to_satoshi(output.value)))
+
+    lists = "array_intersect(outs.addr, inputs.prev_out.addr) AS own", "outs.addr AS addr", "outs.value AS value"
+    outputs = F.arrays_zip("addr", "value")
+    change = F.filter(outputs, lambda output: is_address(output.addr) & F.array_contains("own", output.addr))
+    amounts = (
+        records.selectExpr("tx_index", "rec_id", "total_input", *lists)
+        .withColumns({"paid": paid_out(outputs), "change_satoshi": paid_out(change)})
+        .drop("own", "addr", "value")
+    )
+    net = F.col("paid") - F.col("change_satoshi")
+    return first_per_key(amounts, "tx_index", "rec_id").select(
+        "tx_index",
+        "change_satoshi",
+        net.alias("net_satoshi"),
+        size_category(F.col("total_input")).alias("category"),
+        size_category(net / SATOSHI_PER_COIN).alias("net_category"),
+    )
+
+
+def address_cohorts(records: DataFrame, window: float = HOUR) -> DataFrame:
+    """Count the addresses that are active in each time window, by the window of their first appearance.
+
+    An address is reduced to one row per window first, so the clock bounds the rows of even the busiest.
+    """
+    seen = appearances(first_per_key(transfers(records).drop("amounts"), "tx_index", "rec_id"))
+    active = seen.groupBy("addr", window_start("first_seen", window).alias("window_start")).count()
+    return (
+        active.withColumn("cohort_start", F.min("window_start").over(Window.partitionBy("addr")))
+        .groupBy("cohort_start", "window_start")
+        .agg(F.count("*").alias("addresses"), F.sum("count").alias("appearances"))
+    )
+
+
 def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in _COUNTERS]
 

@@ -1,9 +1,12 @@
 """How transactions spend the outputs of earlier ones. Each transaction counts by its first record."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinwake.functions.amounts import is_finite, severity, size_category, to_satoshi
+from coinwake.functions.amounts import SATOSHI_PER_COIN, is_finite, severity, size_category, to_satoshi
+from coinwake.functions.times import DAY, HOUR, MINUTE, seconds_between, window_start
 from coinwake.operators.firsts import transactions
 from coinwake.operators.graph import climb, nearest_sources, shorten
 from coinwake.schemas import LONG, TIMESTAMP, struct
@@ -13,7 +16,10 @@ SPENT_OUTPUT = ["prev_tx_index", "prev_n"]
 DOUBLE_SPEND = struct(
     **dict.fromkeys([*SPENT_OUTPUT, "spenders", "first_tx_index", "second_tx_index"], LONG), conflict_time=TIMESTAMP
 )
+# Ages, in seconds, at which a band of spent coins begins, besides 0.
+AGE_BOUNDS = (MINUTE, 10 * MINUTE, HOUR, 6 * HOUR, DAY)
 
+_SPENT_VALUES = "transform(array_compact(inputs.prev_out), p -> struct(p.tx_index, p.value)) AS spent"
 _SPENT_LISTS = ["inputs.prev_out.tx_index AS prev_tx_index", "inputs.prev_out.n AS prev_n"]
 _EACH_SPENT = "inline(arrays_zip(prev_tx_index, prev_n))"
 
@@ -78,8 +84,7 @@ def category_flows(records: DataFrame) -> DataFrame:
     Category 0 stands for a transaction that is not stored or has no usable amount.
     """
     category = F.coalesce(size_category(F.col("total_input")), F.lit(0)).alias("category")
-    spent = F.expr("transform(array_compact(inputs.prev_out), p -> struct(p.tx_index, p.value)) AS spent")
-    firsts = materialize(transactions(records, category, spent))
+    firsts = materialize(transactions(records, category, F.expr(_SPENT_VALUES)))
     # Inputs are totalled per spent transaction first, so a much-spent one is a few rows in the join.
     flows = (
         firsts.selectExpr("category AS to_category", "inline(spent)")
@@ -93,6 +98,27 @@ def category_flows(records: DataFrame) -> DataFrame:
     )
 
 
+def coin_ages(records: DataFrame, bounds: Sequence[int] = AGE_BOUNDS, window: float = HOUR) -> DataFrame:
+    """Total the inputs of each time window by how long their coins had rested, in bands that start at ``min_age``.
+
+    An input's age runs from the stored transaction that it spends, and is 0 if that has a later time. Inputs from
+    before the stored history have no age and are left out. ``coin_days`` adds up amount times age.
+    """
+    firsts = materialize(transactions(records, "event_time", F.expr(_SPENT_VALUES)))
+    age, satoshi = F.greatest(seconds_between("made_at", "spent_at"), F.lit(0.0)), to_satoshi(F.col("value"))
+    band = F.coalesce(*(F.when(age >= bound, bound) for bound in sorted(bounds, reverse=True)), F.lit(0))
+    return (
+        firsts.selectExpr("event_time AS spent_at", "inline(spent)")
+        .join(firsts.selectExpr("tx_index", "event_time AS made_at"), "tx_index")
+        .groupBy(window_start("spent_at", window).alias("window_start"), band.alias("min_age"))
+        .agg(
+            F.count("*").alias("inputs"),
+            F.sum(satoshi).alias("satoshi"),
+            (F.sum(satoshi * age) / (SATOSHI_PER_COIN * DAY)).alias("coin_days"),
+        )
+    )
+
+
 def verify_inputs(records: DataFrame) -> DataFrame:
     """Compare the amounts that each transaction's inputs state with the stored outputs that they spend.
 

@@ -34,6 +34,30 @@ def address_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return addresses.running_balances(_records(spark, data_dir))
 
 
+def address_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the addresses that first appear in one hour are active in that hour and in each later one.
+
+    It tells growth by new addresses from the return of known ones.
+    """
+    return addresses.address_cohorts(_records(spark, data_dir))
+
+
+def net_transfer_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each transaction pays to others and takes back as change, and its size category with and without that.
+
+    Routing goes by total input, so a small payment out of a large holding raises an alert. This tells such cases apart.
+    """
+    return addresses.net_transfers(_records(spark, data_dir))
+
+
+def spent_coin_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inputs, satoshi and coin-days of each hour, by how long the spent coins had rested.
+
+    Coins that are passed on at once swell the volume, whereas old coins on the move show that holders are acting.
+    """
+    return spends.coin_ages(_records_without_scripts(spark, data_dir))
+
+
 def unspent_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outputs that no stored transaction spends.
 

@@ -1,6 +1,6 @@
 """The results of the queries on addresses and spends, stated in DuckDB's SQL."""
 
-from coinwake.plans.common_sql import CATEGORY, FIRST_RECORDS, satoshi
+from coinwake.plans.common_sql import CATEGORY, FIRST_RECORDS, floored, satoshi
 
 _ENTRIES = f"""(
     SELECT tx_index, rec_id, event_time, incoming, entry.addr, {satoshi("entry.value")} AS satoshi
@@ -21,6 +21,38 @@ SELECT addr, tx_index, event_time, sum(if(incoming, satoshi, -satoshi))::BIGINT
     (sum(change_satoshi) OVER (PARTITION BY addr ORDER BY event_time, rec_id))::BIGINT AS balance_satoshi
 FROM {_ENTRIES} GROUP BY addr, tx_index, event_time, rec_id"""
 
+ADDRESS_COHORTS = f"""
+WITH seen AS (SELECT DISTINCT addr, tx_index, {floored(3600)} AS window_start FROM {_ENTRIES})
+SELECT cohort_start, window_start, count(DISTINCT addr) AS addresses, count(*) AS appearances
+FROM seen JOIN (SELECT addr, min(window_start) AS cohort_start FROM seen GROUP BY 1) USING (addr) GROUP BY 1, 2"""
+
+NET_TRANSFERS = f"""
+WITH paid AS (
+    SELECT tx_index, sum({satoshi("made.value")}) AS paid
+    FROM (SELECT tx_index, unnest(outs) AS made FROM {FIRST_RECORDS}) GROUP BY 1
+), returned AS (
+    SELECT tx_index, sum(satoshi) AS returned FROM {_ENTRIES}
+    SEMI JOIN (SELECT tx_index, addr FROM {_ENTRIES} WHERE NOT incoming) USING (tx_index, addr)
+    WHERE incoming GROUP BY 1
+), amounts AS (
+    SELECT tx_index, coalesce(returned, 0)::BIGINT AS change_satoshi,
+        coalesce(paid, 0)::BIGINT - change_satoshi AS net_satoshi, {CATEGORY} AS category
+    FROM {FIRST_RECORDS} LEFT JOIN paid USING (tx_index) LEFT JOIN returned USING (tx_index)
+)
+SELECT * EXCLUDE (total_input), {CATEGORY} AS net_category
+FROM (SELECT *, net_satoshi / 1e8 AS total_input FROM amounts)"""
+
+COIN_AGES = f"""
+WITH aged AS (
+    SELECT spend.event_time, {satoshi("used.value")} AS amount,
+        greatest(epoch_us(spend.event_time) - epoch_us(origin.event_time), 0) / 1e6 AS age
+    FROM (SELECT event_time, unnest(inputs).prev_out AS used FROM {FIRST_RECORDS}) AS spend
+    JOIN {FIRST_RECORDS} AS origin ON origin.tx_index = used.tx_index
+)
+SELECT {floored(3600)} AS window_start, list_max([b FOR b IN [0, 60, 600, 3600, 21600, 86400] IF b <= age]) AS min_age,
+    count(*) AS inputs, sum(amount)::BIGINT AS satoshi, sum(amount * age) / 1e8 / 86400 AS coin_days
+FROM aged GROUP BY 1, 2"""
+
 UNSPENT_OUTPUTS = f"""
 SELECT o.tx_index, pos, made.n, made.addr, made.value AS amount, event_time
 FROM (SELECT *, unnest(outs) AS made, (generate_subscripts(outs, 1) - 1)::INT AS pos FROM {FIRST_RECORDS}) AS o

@@ -52,12 +52,16 @@ def test_address_reports_do_not_read_the_scripts(sample, plan_of):
 
 
 @pytest.mark.parametrize(
-    "query", [
+    "query",
+    [
         feed.validate_tx_records,
+        ledger.address_retention,
+        ledger.net_transfer_sizes,
+        ledger.spent_coin_ages,
         ledger.unspent_outputs,
         ledger.category_flow_matrix,
         ledger.verify_input_amounts,
-    ]
+    ],
 )
 def test_no_step_of_an_audit_reads_the_scripts(spark, sample_dir, plan_of, monkeypatch, query):
     plans, save = [], scratch.save

@@ -58,6 +58,9 @@ BATCH_QUERIES = {
     trends.trend_at_alert: trends_sql.ALERT_CONTEXT,
     ledger.address_running_balance: ledger_sql.RUNNING_BALANCES,
     ledger.unspent_outputs: ledger_sql.UNSPENT_OUTPUTS,
+    ledger.address_retention: ledger_sql.ADDRESS_COHORTS,
+    ledger.net_transfer_sizes: ledger_sql.NET_TRANSFERS,
+    ledger.spent_coin_ages: ledger_sql.COIN_AGES,
     ledger.category_flow_matrix: ledger_sql.CATEGORY_FLOWS,
     ledger.verify_input_amounts: ledger_sql.VERIFIED_INPUTS,
     ledger.alert_fund_tracing: ledger_sql.TRACED_FUNDS,
