@@ -65,17 +65,21 @@ def top_k(
     vectors, (row_count, row_width) = store_measured(_usable(vectors), measure)
     width = max(query_width, row_width)
     search = _Search(k, min(slices, width), width, head_share)
+    queries_per_block = max(block_values // max(width, k), 1)
     grid = _Grid(
-        query_blocks=max(ceil(query_count * max(width, k) / block_values), 1),
+        query_blocks=max(ceil(query_count / queries_per_block), 1),
         row_blocks=max(ceil(row_count * width / block_values), vectors.sparkSession.sparkContext.defaultParallelism),
     )
 
     heads = store(grid.apply(search.list_heads, grid.in_all_tiles(queries), vectors))
     leaders = store(_best(heads, k))
     cutoffs = store_for_join(leaders.where(F.col("rank") == k).selectExpr("query_id", "score AS cutoff"))
-    requests, any_requests = store_measured(_open_requests(heads, cutoffs), "count(*) > 0")
-    if not any_requests:
+    requests = store(_open_requests(heads, cutoffs))
+    most_requests = requests.groupBy("row_block").count().agg(F.max("count")).first()[0]
+    if not most_requests:
         return leaders
+    # Fewer queries need fewer blocks, and so fewer copies of the rows.
+    grid = _Grid(ceil(most_requests / queries_per_block), grid.row_blocks)
     entries = grid.apply(search.sufficient_entries, queries.join(requests, "vec_id"), vectors)
     return _best(entries.select("query_id", "vec_id", "score").union(leaders.drop("rank")).distinct(), k)
 
