@@ -5,7 +5,8 @@ level, the branches whose labels do not stand out from their parent's merge into
 alike merge with each other. A template is rejected if its share of bad pages is high after smoothing towards that of
 the host's other pages, which in turn is smoothed towards that of all pages.
 
-The tree grows on counts per host and path shape, so a host with a third of all pages is a few rows.
+The tree grows on counts per host and path shape, so a host with a third of all pages is a few rows. Paths count
+in full, and a pass takes every node down to its next fork, so the number of passes does not depend on their length.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coinwake.dataframes import union_all
 from coinwake.llm.columns import lower_ascii
 from coinwake.llm.steps import store, store_for_join, store_measured
 
@@ -41,12 +43,11 @@ class Rule(NamedTuple):
 class TreeSettings:
     """How the tree grows and judges.
 
-    A path with more segments than ``depth`` falls under the template of its first ones. A branch stands out if it has
-    ``min_labelled`` labels and its count of bad ones is ``z_score`` standard deviations off its parent's share.
-    Smoothing adds ``prior_pages`` imagined pages, more than 0. A template is rejected from the share ``reject_at``.
+    A branch stands out if it has ``min_labelled`` labels and its count of bad ones is ``z_score`` standard deviations
+    off its parent's share. Smoothing adds ``prior_pages`` imagined pages, more than 0. A template is rejected from the
+    share ``reject_at``.
     """
 
-    depth: int = 6
     min_labelled: int = 5
     z_score: float = 3.0
     prior_pages: float = 10.0
@@ -78,7 +79,7 @@ def judge_urls(
     path`` of any size, in which rows with a null are ignored.
     """
     urls = store(pages.select("page_id", _url_part(1, "host"), _url_part(2, "path"), is_bad.alias("is_bad")))
-    urls = urls.withColumns({"host": lower_ascii(F.col("host")), "shape": _shape(F.col("path"), settings.depth)})
+    urls = urls.withColumns({"host": lower_ascii(F.col("host")), "shape": _shape(F.col("path"))})
     templates = store_for_join(
         learn_templates(urls, settings), "96 + octet_length(host || template || array_join(shape, '/'))"
     )
@@ -99,12 +100,16 @@ def learn_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     counted = urls.groupBy("host", "shape").agg(
         F.count("*").alias("pages"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")
     )
-    shapes, (depth, bad_share) = store_measured(
-        counted.withColumn("template", F.lit("")),
-        "struct(zeroifnull(max(size(shape))), zeroifnull(try_divide(sum(bad), sum(labelled))))",
+    roots = {"shape_id": F.monotonically_increasing_id(), "template": F.lit(""), "rest": F.col("shape")}
+    shapes, (unfinished, bad_share) = store_measured(
+        _with_node(counted.withColumns(roots)),
+        "struct(count_if(size(rest) > 0), zeroifnull(try_divide(sum(bad), sum(labelled))))",
     )
-    for level in range(depth):
-        shapes = store(_descend(shapes.withColumn("segment", F.get("shape", level)), settings))
+    passes = [shapes]
+    while unfinished:
+        shapes, unfinished = store_measured(_descend(shapes, settings), "count_if(size(rest) > 0)")
+        passes.append(shapes)
+    shapes = union_all(passes).where("size(rest) = 0")
 
     counts = F.sum("bad"), F.sum("labelled")
     leaves = shapes.groupBy("host", "template").agg(*counts).toDF("host", "template", "bad", "labelled")
@@ -120,18 +125,27 @@ def _url_part(group: int, name: str) -> Column:
     return F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)", group).alias(name)
 
 
-def _shape(path: Column, depth: int) -> Column:
+def _shape(path: Column) -> Column:
     """Return the segments of a path, with placeholders for identifiers and numbers."""
-    return F.slice(
-        F.split(F.regexp_replace(F.regexp_replace(path, _IDENTIFIER, "{id}"), "[0-9]+", "{n}"), "/"), 2, depth
-    )
+    plain = F.regexp_replace(F.regexp_replace(path, _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
+    return F.regexp_extract_all(plain, F.lit("/([^/]*)"))
+
+
+def _with_node(shapes: DataFrame) -> DataFrame:
+    """Name the ``node`` of each shape by a digest, so that a long template is not repeated for every segment."""
+    return shapes.withColumn("node", F.unhex(F.sha2(F.concat("host", "template"), 256)))
 
 
 def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Extend the template of each shape by the merged branch that its next ``segment``, if any, belongs to."""
-    node = ["host", "template"]
-    sums = [F.sum(count).alias(count) for count in ("pages", "labelled", "bad")]
-    branches = shapes.where("segment IS NOT NULL").groupBy(*node, "segment").agg(*sums)
+    """Extend the template of each shape that has a ``rest`` of segments past its node's next fork, or to its end.
+
+    A node forks where its branches fall into several bands. Until then its shapes stay together, so all levels can be
+    judged at once. Those below the first fork are judged again in the next pass, within the new nodes.
+    """
+    counts = ["pages", "labelled", "bad"]
+    node = ["node", "level"]
+    steps = shapes.select("shape_id", "node", *counts, F.posexplode("rest").alias("level", "segment"))
+    branches = store(steps.groupBy(*node, "segment").agg(*(F.sum(count).alias(count) for count in counts)))
     parents = branches.groupBy(*node).agg(
         F.expr("sum(labelled) AS all_labelled"), F.expr("try_divide(sum(bad), sum(labelled)) AS share")
     )
@@ -146,12 +160,17 @@ def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     )
     name = """CASE
         WHEN count(*) = 1 AND sum(pages) > 1 THEN replace(min(segment), '*', '%2A')
-        WHEN band >= 0 THEN '{' || min(segment) || ' and ' || (count(*) - 1) || ' more}' END AS branch"""
-    merged = store(banded.groupBy(*node, "band").agg(F.expr(name)).where("branch IS NOT NULL"))
-    names = banded.join(merged, [*node, "band"]).select(*node, "segment", "branch")
-    extended = shapes.join(names, [*node, "segment"], "left")
-    branch = F.expr("if(segment IS NULL, NULL, nvl(branch, '*'))")
-    return extended.withColumn("template", F.concat_ws("/", "template", branch)).drop("segment", "branch")
+        WHEN band >= 0 THEN '{' || min(segment) || ' and ' || (count(*) - 1) || ' more}' ELSE '*' END AS branch"""
+    merged = store(banded.groupBy(*node, "band").agg(F.expr(name)))
+    forks = merged.groupBy(*node).count().where("count > 1").groupBy("node").agg(F.min("level").alias("fork"))
+    reached = merged.join(store(forks), "node", "left").where("fork IS NULL OR level <= fork")
+    names = store(banded.join(reached, [*node, "band"]).select(*node, "segment", "branch"))
+    in_order = F.expr("sort_array(collect_list(struct(level, branch))).branch AS walk")
+    walks = steps.join(names, [*node, "segment"]).groupBy("shape_id").agg(in_order)
+    extended = shapes.join(walks, "shape_id").withColumns(
+        {"template": F.concat_ws("/", "template", "walk"), "rest": F.expr("slice(rest, size(walk) + 1, size(rest))")}
+    )
+    return _with_node(extended.drop("walk"))
 
 
 def _fitting_rule(rules: Sequence[Rule]) -> Column:

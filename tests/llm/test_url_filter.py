@@ -1,8 +1,11 @@
+import math
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from coinwake.llm import url_filter
 from coinwake.llm.queries import URL_RULES, url_verdicts
 from coinwake.llm.url_filter import Rule, TreeSettings, judge_urls, looks_like_spam
 from tests.llm.corpus import python_steps, with_clashing_columns
@@ -42,7 +45,7 @@ def test_hosts_paths_and_rules(spark, given_as):
         "http://É.net/fr/a\nb#c": ("É.net", "/fr/a\nb", "net/fr/", "block"),
         "http://net/es/" + "a/" * 20_000: ("net", "/es/" + "a/" * 20_000, "net/es/", "block"),
     }
-    rows = judged(spark, [(url, None) for url in expected], given_as(URL_RULES), TreeSettings(depth=2))
+    rows = judged(spark, [(url, None) for url in expected], given_as(URL_RULES))
     assert [(row.host, row.path, row.rule, row.verdict) for row in rows] == list(expected.values())
 
 
@@ -77,6 +80,64 @@ def test_the_tree_generalises_to_pages_without_labels(spark, no_broadcasts):
     assert "/{blog and 1 more}/{n}.html" in {row.template for row in rows}
 
 
+@pytest.mark.parametrize("spam", [100, 700])
+def test_a_spam_branch_deep_in_the_path_is_told_apart(spark, spam):
+    # URLs made up for the test.
+    folder = "http://a.org/wp-content/uploads/sites/3/2024/05"
+    urls = [(f"{folder}/{'casino' if n < spam else 'news'}/{n}", n < spam) for n in range(1000)]
+    rows = judged(spark, urls)
+    assert [row.verdict for row in rows] == ["block"] * spam + ["allow"] * (1000 - spam)
+    assert rows[0].template == "/wp-content/uploads/sites/{n}/{n}/{n}/casino/{n}"
+
+
+def test_long_paths_take_a_pass_per_fork_and_not_per_segment(spark, monkeypatch):
+    passes, descend = [], url_filter._descend
+    monkeypatch.setattr(url_filter, "_descend", lambda *given: passes.append(1) or descend(*given))
+    run = "/a" * 10_000
+    paths = [(f"{run}/x{run}", True), (f"{run}/y{run}", False)] * 30
+    rows = judged(spark, [(f"http://a.org{path}", bad) for path, bad in paths])
+    assert [row.verdict for row in rows] == ["block", "allow"] * 30
+    assert all(row.template == path for row, (path, _) in zip(rows, paths, strict=True))
+    assert len(passes) == 2
+
+
+def templates_level_by_level(pages, level=0, template=""):
+    """Yield ``number, template`` for pages ``number, segments, label``, from a tree that grows one level at a time."""
+    branches, bands = defaultdict(list), defaultdict(list)
+    for page in pages:
+        if len(page[1]) > level:
+            branches[page[1][level]].append(page)
+        else:
+            yield page[0], template
+    labels = {segment: [bad for *_, bad in held if bad is not None] for segment, held in branches.items()}
+    parent = sum(labels.values(), [])
+    share = sum(parent) / max(len(parent), 1)
+    for segment, own in labels.items():
+        variance = len(own) * share * (1 - share) * ((len(parent) - len(own)) / max(len(parent) - 1, 1))
+        stands_out = len(own) >= 5 and variance > 0 and abs(sum(own) - len(own) * share) >= 3 * math.sqrt(variance)
+        bands[int(4 * sum(own) / len(own) + 0.5) if stands_out else -1].append(segment)
+    for band, segments in bands.items():
+        held = [page for segment in segments for page in branches[segment]]
+        merged = f"{{{min(segments)} and {len(segments) - 1} more}}" if band >= 0 else "*"
+        name = segments[0] if len(segments) == 1 and len(held) > 1 else merged
+        yield from templates_level_by_level(held, level + 1, f"{template}/{name}")
+
+
+def test_templates_match_a_tree_grown_level_by_level(spark):
+    rng = random.Random(7)
+    urls, hosts = [], defaultdict(list)
+    for number in range(2000):
+        host = int(rng.expovariate(0.7))
+        choices = [["p"], ["p", "q"], ["p"], ["p", "q", "r", ""]] * 4
+        segments = [rng.choice(choice) for choice in choices[: rng.choice([16, 13, rng.randrange(16)])]]
+        is_bad = rng.random() < (0.95 if "q" in segments[host % 6 :: 6] else 0.03)
+        label = rng.choice([is_bad, is_bad, is_bad, None])
+        urls.append(("/".join([f"http://h{host}.org", *segments]), label))
+        hosts[host].append((number, segments, label))
+    expected = sorted(found for pages in hosts.values() for found in templates_level_by_level(pages))
+    assert [(row.page_id, row.template) for row in judged(spark, urls)] == expected
+
+
 def test_empty_table_and_repeated_rows(spark, given_as):
     assert judged(spark, [], given_as([])) == []
     pages = spark.createDataFrame([(None, "http://a.org")] * 3, "page_id long, url string")
@@ -92,7 +153,7 @@ def test_a_long_table_of_rules_matches_brute_force(spark, no_broadcasts):
 
     rules = [Rule(rng.choice(["allow", "block"]), *place(4)) for _ in range(300)]
     urls = [("http://" + "".join(place(6)), None) for _ in range(400)]
-    rows = judged(spark, urls, spark.createDataFrame(rules, RULES), TreeSettings(depth=1))
+    rows = judged(spark, urls, spark.createDataFrame(rules, RULES))
     assert len(rows) == len(urls)
     for row in rows:
         fitting = [r for r in rules if f".{row.host}".endswith(f".{r.host}") and row.path.startswith(r.path)]
