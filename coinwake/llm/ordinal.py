@@ -26,9 +26,15 @@ def fit_ordinal(
     below = np.cumsum(np.bincount(levels))[:-1]
     cuts = np.concatenate(([-np.inf], np.log(below / (len(levels) - below)), [np.inf]))
     weights, scores = np.zeros(len(columns)), np.zeros(len(levels))
+    holders = np.concatenate([np.zeros(0, np.int32), *columns], dtype=np.int32)
+    features = np.repeat(np.arange(len(columns)), [len(rows) for rows in columns])
     for _ in range(sweeps):
         before = np.concatenate((weights, cuts[1:-1]))
-        for feature, rows in enumerate(columns):
+        # A weight of 0 moves only if its slope outweighs ``l1``, which every sweep tests for all features at once.
+        row_slopes = 1 - logistic(cuts[levels + 1] - scores) - logistic(cuts[levels] - scores)
+        slopes = np.bincount(features, row_slopes[holders], len(columns))
+        for feature in np.flatnonzero((weights != 0) | (np.abs(slopes) > l1)):
+            rows = columns[feature]
             upper, lower = logistic(cuts[levels[rows] + 1] - scores[rows]), logistic(cuts[levels[rows]] - scores[rows])
             slope = (1 - upper - lower).sum() + l2 * weights[feature]
             curvature = (upper * (1 - upper) + lower * (1 - lower)).sum() + l2

@@ -50,7 +50,6 @@ def fit_severity_model(
     labels: DataFrame,
     raise_at: Sequence[int] = (),
     max_labels: int = 50_000,
-    max_words: int = 1_000,
     l1: float = 0.3,
     l2: float = 0.01,
 ) -> SeverityModel:
@@ -60,8 +59,9 @@ def fit_severity_model(
     each of these numbers of distinct offensive words that it reaches. Which words offend is learned from the labels.
 
     The model is fitted on a hash sample of at most ``max_labels`` labelled documents, with their whole texts, and
-    weighs the ``max_words`` words that say most about the grade. Labels with a null are ignored, and of several for one
-    id the highest counts. With fewer than two grades the model calls everything harmless.
+    weighs every word that says something about the grade; the penalty ``l1`` selects among them. Labels with a null are
+    ignored, and of several for one id the highest counts. With fewer than two grades the model calls everything
+    harmless.
     """
     use_small_batches(docs.sparkSession)
     complete = labels.select("doc_id", F.col("grade").cast("int")).dropna()
@@ -73,7 +73,7 @@ def fit_severity_model(
         totals = dict(examples.groupBy("grade").count().collect())
         if len(totals) < 2:
             return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.array([min(totals, default=0)]), np.zeros(0))
-        words = _telling_words(examples, totals, max_words)
+        words = _telling_words(examples, totals)
         grades, columns = _design(examples, words)
 
     grades, levels = np.unique(_raised(grades, columns, raise_at), return_inverse=True)
@@ -113,21 +113,21 @@ def _known(words: np.ndarray, word_sets: pa.Array) -> tuple[np.ndarray, np.ndarr
     return places[is_known], offsets_of(is_known)[list_offsets(word_sets)]
 
 
-def _telling_words(examples: DataFrame, totals: dict[int, int], limit: int) -> np.ndarray:
-    """Return the ascending fingerprints of the words that tell most clearly on which side of a threshold a text is."""
+def _telling_words(examples: DataFrame, totals: dict[int, int]) -> np.ndarray:
+    """Return the ascending fingerprints of all words that tell on which side of a threshold a text is."""
     evidence = F.lit(0.0)
     for grade in sorted(totals)[:-1]:
         share = sum(count for other, count in totals.items() if other > grade) / sum(totals.values())
         excess = F.count_if(F.col("grade") > grade) - share * F.count("*")
         evidence = F.greatest(evidence, F.abs(excess) / F.sqrt(share * (1 - share) * F.count("*")))
-    ranked = (
+    telling = (
         examples.select("grade", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(evidence.alias("evidence"), F.count("*").alias("texts"))
         .where(f"evidence >= {_LEAST_EVIDENCE} AND texts > 1")
-        .orderBy(F.desc("evidence"), "word")
+        .select("word")
     )
-    return np.sort(ranked.limit(limit).toArrow()["word"].to_numpy())
+    return np.sort(telling.toArrow()["word"].to_numpy())
 
 
 def _design(examples: DataFrame, words: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:

@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -56,6 +57,18 @@ def test_yes_or_no_labels_gain_degrees(spark):
     assert [row.grade for row in rows] == [(count > 0) + (count >= 3) for count in counts]
 
 
+def test_every_word_of_a_large_offensive_vocabulary_counts(spark):
+    rng = random.Random(7)
+    # 1,331 insults made up for the test.
+    insults = ["zz" + "".join(letters) for letters in product("klmnopqrstu", repeat=3)]
+    endings = insults * 5 + [""] * 14_000
+    docs = documents(spark, [" ".join([*harmless(rng, 4), ending]) for ending in endings])
+    labels = spark.createDataFrame([(number, int(bool(ending))) for number, ending in enumerate(endings)], LABELS)
+    unseen = documents(spark, [" ".join([*harmless(rng, 4), ending]) for ending in insults + [""] * 500])
+    rows = grade_severity(unseen, fit_severity_model(docs, labels)).orderBy("doc_id").collect()
+    assert [row.toxic for row in rows] == [True] * len(insults) + [False] * 500
+
+
 @pytest.mark.parametrize(
     ("texts", "labels"), [
         ([], []),
