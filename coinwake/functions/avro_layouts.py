@@ -1,7 +1,8 @@
 """Decoding values by the schema id that each carries, into one delivered layout.
 
 Fields match by name, as in Avro's schema resolution. The metadata of a delivered field may give it ``aliases``, and a
-``default`` for layouts that lack it. Written fields that nothing asks for are dropped.
+``default`` for layouts that lack it. Written fields that nothing asks for are dropped. Python only reads the bytes;
+choosing the layout and resolving its fields are Spark expressions.
 """
 
 import json
@@ -11,7 +12,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Avro's primitive types by name, and the order in which its numbers may be promoted.
 _PRIMITIVES = {"boolean": BOOLEAN, "int": INT, "long": LONG, "float": FloatType(), "double": DOUBLE}
 _PRIMITIVES |= {"bytes": BINARY, "string": STRING}
-_PROMOTIONS = [pa.int32(), pa.int64(), pa.float32(), pa.float64()]
+_PROMOTIONS = [INT, LONG, FloatType(), DOUBLE]
 
 
 def header(schema_id: int) -> bytes:
@@ -74,40 +74,71 @@ def decode_by_id(
 
     Raises ``ValueError`` at once if a layout cannot be delivered.
     """
-    kinds = {header(schema_id): to_arrow_type(layout) for schema_id, layout in layouts.items()}
-    for kind in kinds.values():
-        _delivered(pa.array([], kind), delivered)
+    kind, records = without_fields(delivered), []
+    for schema_id, layout in layouts.items():
+        # Spark runs a UDF on every row even inside a branch, so the branch goes into its argument.
+        records.append(_decoded(F.when(schema_id_of(value) == schema_id, value), layout, delivered, nullable))
+    return F.coalesce(*records, F.lit(None).cast(kind))
 
-    @F.arrow_udf(without_fields(delivered))
+
+def _decoded(value: Column, written: StructType, delivered: StructType, nullable: bool) -> Column:
+    if without_fields(written) == without_fields(delivered):
+        return _read(value, without_fields(written), nullable)
+    # The lambda binds the record, which would otherwise be read anew for each of its fields.
+    record = F.array(_read(value, _numbered(written), nullable))
+    return F.transform(record, lambda read: _delivered(read, written, delivered))[0]
+
+
+def _read(value: Column, layout: StructType, nullable: bool) -> Column:
+    """Read the record that follows the header. A null value or an unreadable record gives null."""
+    kind, skip = to_arrow_type(layout), len(header(0))
+
+    @F.arrow_udf(layout)
     def from_avro(values: pa.Array) -> pa.Array:
-        parts, places = [pa.nulls(1, to_arrow_type(delivered))], np.zeros(len(values), np.int64)
-        for tag, kind in kinds.items():
-            rows = pc.indices_nonzero(pc.starts_with(values, tag))
-            places[rows.to_numpy()] = sum(map(len, parts)) + np.arange(len(rows))
-            parts.append(_delivered(read_values(values.take(rows), len(tag), kind, nullable), delivered))
-        return pa.concat_arrays(parts).take(places)
+        present = values.is_valid().to_numpy(zero_copy_only=False)
+        records = read_values(values.drop_null(), skip, kind, nullable)
+        return records.take(pa.array(np.cumsum(present) - 1, mask=~present))
 
     # Without the mark, a filter on the result would decode every value a second time.
     return from_avro.asNondeterministic()(value)
 
 
-def _delivered(values: pa.Array, layout: DataType) -> pa.Array:
-    kind = to_arrow_type(layout)
-    if isinstance(layout, StructType) and pa.types.is_struct(values.type):
-        fields = [_delivered_field(values, field) for field in layout]
-        return pa.StructArray.from_arrays(fields, type=kind, mask=values.is_null())
-    if isinstance(layout, ArrayType) and pa.types.is_list(values.type):
-        items = _delivered(values.values, layout.elementType)
-        return pa.ListArray.from_arrays(pa.array(values.offsets.to_numpy()), items, kind, mask=values.is_null())
-    if values.type == kind or values.type in _PROMOTIONS and kind in _PROMOTIONS[_PROMOTIONS.index(values.type) :]:
-        return values.cast(kind, safe=False)
-    raise ValueError(f"cannot deliver {values.type} as {layout.simpleString()}")
+def _numbered(layout: DataType) -> DataType:
+    """Name all fields by their position, because Avro tells names apart by case and Spark does not."""
+    if isinstance(layout, StructType):
+        return StructType([StructField(f"_{place}", _numbered(field.dataType)) for place, field in enumerate(layout)])
+    return ArrayType(_numbered(layout.elementType)) if isinstance(layout, ArrayType) else layout
+
 
+def _delivered(value: Column, written: DataType, layout: DataType) -> Column:
+    kind = without_fields(layout)
+    if without_fields(written) == kind or written in _PROMOTIONS and kind in _PROMOTIONS[_PROMOTIONS.index(written) :]:
+        return value.cast(kind)
+    if isinstance(layout, StructType) and isinstance(written, StructType):
+        fields = {field.name: _delivered_field(value, written, field) for field in layout}
+        return F.when(value.isNotNull(), _record(fields))
+    if isinstance(layout, ArrayType) and isinstance(written, ArrayType):
+        return F.transform(value, lambda item: _delivered(item, written.elementType, layout.elementType))
+    raise ValueError(f"cannot deliver {written.simpleString()} as {layout.simpleString()}")
 
-def _delivered_field(records: pa.Array, field: StructField) -> pa.Array:
+
+def _delivered_field(record: Column, written: StructType, field: StructField) -> Column:
     for name in (field.name, *field.metadata.get("aliases", ())):
-        if name in records.type.names:
-            return _delivered(records.field(name), field.dataType)
+        if name in written.names:
+            return _delivered(record[f"_{written.names.index(name)}"], written[name].dataType, field.dataType)
     if "default" not in field.metadata:
         raise ValueError(f"a layout lacks {field.name}, which has no default")
-    return pa.repeat(pa.scalar(field.metadata["default"], to_arrow_type(field.dataType)), len(records))
+    return _constant(field.metadata["default"], without_fields(field.dataType))
+
+
+def _record(fields: Mapping[str, Column]) -> Column:
+    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
+
+
+def _constant(value: object, kind: DataType) -> Column:
+    if value is not None and isinstance(kind, StructType):
+        return _record({field.name: _constant(value.get(field.name), field.dataType) for field in kind})
+    if value is not None and isinstance(kind, ArrayType):
+        return F.array(*(_constant(item, kind.elementType) for item in value)).cast(kind)
+    # Arrow refuses a default of the wrong type at once, where a cast would convert it or fail on the first row.
+    return F.lit(pa.scalar(value, to_arrow_type(kind)).as_py()).cast(kind)

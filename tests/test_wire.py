@@ -6,10 +6,11 @@ import struct
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coinwake.batch.feed import export_correlations, export_frames, import_any_layout, import_frames
 from coinwake.functions.avro import AvroCodec
-from coinwake.functions.avro_layouts import header, layout_of
+from coinwake.functions.avro_layouts import decode_by_id, edited, header, layout_of
 from coinwake.operators import frames
 from coinwake.plans import correlation_sql, wire
 from coinwake.schemas import BLOCK_RECORD, TX_RECORD, WIRE_FRAME
@@ -212,6 +213,24 @@ def test_a_further_layout_may_add_drop_rename_and_reorder_fields(spark, tmp_path
         import_any_layout(archive, str(tmp_path), {9: written}, layout_of(record_of(*fields, ("new", "int", {}))))
 
 
+def test_spark_resolves_the_layouts_and_each_is_read_once(spark, capsys):
+    old = StructType.fromDDL("n long, N long, items array<struct<old: long>>")
+    new = StructType.fromDDL("N double, items array<struct<old: double>>, extra struct<tags: array<string>>")
+    new = edited(new, "extra", default={"tags": ["untagged"]})
+    value = F.expr("struct(1L AS a, 2L AS b, array(struct(3L AS old), NULL) AS items)")
+    (written,) = spark.range(1).select(AvroCodec("old", old, -9, nullable=True).encode(value).alias("v")).first()
+    decoded = tx_frames(spark, [bytes(written), None]).select(
+        decode_by_id(F.col("value_bytes"), {-9: old, 10: new}, new, nullable=True)
+    )
+
+    decoded.explain()
+    plan = capsys.readouterr().out
+    assert "untagged" in plan
+    assert [step.count("from_avro(") for step in plan.splitlines() if "ArrowEvalPython" in step] == [2]
+    expected = {"N": 2.0, "items": [{"old": 3.0}, None], "extra": {"tags": ["untagged"]}}
+    assert [row["record"] for row in rows_of(decoded.toDF("record"))] == [expected, None]
+
+
 def test_the_archive_decodes_alike_by_one_layout_and_by_all(spark, sample_dir):
     by_id, by_one = wire.decode_frames_by_schema_id(spark, sample_dir), wire.decode_tx_frames(spark, sample_dir)
     current = by_id.where("schema_id = 1 AND outcome = 'decoded'").drop("schema_id", "outcome", "tx_size")
