@@ -2,10 +2,11 @@
 
 import random
 from functools import partial
-from itertools import permutations
+from itertools import permutations, product
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from coinwake import scratch
 from coinwake.batch.backfill import correlate_stored
@@ -189,3 +190,58 @@ def test_an_allowance_drops_what_the_logs_make_late_and_frees_the_state(spark, t
     assert crashes and [row["tx"] for row in joined] == list(map(tables["tx_records"][1], matched))
     state = partial(spark.read.load, f"{tmp_path}/checkpoint/join-tables", "statestore", joinSide="left")
     assert [state(operatorId=join).count() for join in range(2)] == [1, 1], "only the last match is still waiting"
+
+
+def replay(spark, folder, arrivals):
+    """Replay matches, given as the arrival batch and time of their record, link and block, and check the result."""
+    tables = {"tx_records": TX_RECORD, "link_log": LOGGED_LINK, "block_records": BLOCK_RECORD}
+    matches = [
+        (
+            record(seen[0] * BATCH_POSITIONS + n, seen[1], tx_index=n),
+            link(f"b{n}", n, linked[1]) | {"link_id": linked[0] * BATCH_POSITIONS + n},
+            block(announced[0] * BATCH_POSITIONS + n, f"b{n}", announced[1], tx_indexes=[n, None]),
+        )
+        for n, (seen, linked, announced) in enumerate(arrivals)
+    ]
+    for (table, schema), rows in zip(tables.items(), zip(*matches, strict=True), strict=True):
+        Folder(folder / f"{table}.parquet", schema).add(rows)
+    logs = [DataFolder(spark, str(folder)).log(table) for table in tables]
+    job = replay_arrivals(logs, partial(AllowanceCorrelationJob, target=f"{folder}/out"), f"{folder}/checkpoint")
+
+    matched = sorted(run_sql(correlation_sql.CORRELATED_IN_TIME, str(folder))["tx_index"].to_pylist())
+    joined = rows_of(job.joined.read().orderBy("tx.tx_index"))
+    assert matched and [(row["tx"], row["block"]) for row in joined] == [matches[n][::2] for n in matched]
+    return job
+
+
+def test_a_replay_keeps_the_joins_running_and_gives_them_only_the_rows_that_must_wait(spark, tmp_path, monkeypatch):
+    started, start = [], DataStreamWriter.start
+
+    def start_and_note(writer, **options):
+        started.append(start(writer, **options))
+        return started[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", start_and_note)
+    job = replay(spark, tmp_path, [[(day, day * DAY + hour * HOUR)] * 3 for day in range(4) for hour in range(10)])
+
+    assert job.clock.next_batch() == 4, "the arrival batches are judged one after another"
+    assert sum(query.name.endswith("join-tables") for query in started) == 2
+    assert not any(query.isActive for query in started)
+    waited = spark.read.parquet(f"{tmp_path}/out/passed_on").where("side != 'matches'")
+    numbers = values_of(waited, f"coalesce(rec_id, link_id, block_rec_id) % {BATCH_POSITIONS}")
+    assert numbers == sorted(3 * [9, 19, 29, 39]), "only the rows of each day's last match"
+
+
+def test_a_match_is_found_once_wherever_it_lies_between_two_cutoffs(spark, tmp_path, crashes):
+    # No row of a batch is newer than its end, so that the rows of every match fall on each bound in turn.
+    ends = [-3600, 0, 3600]
+    times = [
+        (seen, seen + gap, seen + max(gap, 0) + delay)
+        for seen in range(-5400, 900, 150)
+        for gap, delay in product([-300, 0, 300], repeat=2)
+    ]
+    arrivals = [list(zip(batches, rows, strict=True)) for batches in product(range(3), repeat=3) for rows in times]
+    replay(spark, tmp_path, [rows for rows in arrivals if all(time <= ends[batch] for batch, time in rows)])
+
+    sides = values_of(spark.read.parquet(f"{tmp_path}/out/passed_on").where("batch = 1"), "side")
+    assert crashes and set(sides) == {"records", "links", "blocks", "matches"}
